@@ -1,0 +1,185 @@
+"""Reading many RFC 4180 files as one table, each by its own header.
+
+``spark.read.csv`` does not fit this input. It binds all files by the positions of one header, gives no record
+numbers, hides invalid UTF-8, and cannot split a file that has line breaks inside quotes.
+
+Here a large file is split in two passes (after Ge et al., SIGMOD 2019). The first counts the quotes and line
+ends of every block, which tells for each block whether it begins inside quotes, where its first record starts
+and which number that record has. The second reads chunks of whole records. A small file is one chunk.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallymap.operators.joins import lookup
+from tallymap.operators.scratch import materialize
+from tallymap.sources.encodings import is_valid_block
+from tallymap.sources.files import FileSet
+
+# Field values that stand for a missing value.
+MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN")
+
+_MARK = "\ufeff".encode()
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
+
+
+class CsvFiles:
+    """UTF-8 files with a header that must name all of ``columns``, in any order and any case.
+
+    Lines end in LF or CRLF; empty lines and a byte order mark are ignored. A file with an odd number of quotes
+    is read as one record per line, so that a stray quote spoils one record and not the rest of the file.
+    """
+
+    def __init__(self, files: FileSet, columns: Sequence[str], separator: str = ","):
+        self.columns = list(columns)
+        self._separator = separator
+        chunks = _whole_files(files.small())
+        if not files.large().isEmpty():
+            chunks = chunks.unionByName(_split_files(files))
+        names = F.transform(self._fields(F.col("header")), lambda field: F.upper(_unquote(field)))
+        self._chunks = (
+            chunks.withColumn("names", names)
+            .withColumn("missing", F.array_join(F.array_except(F.lit(self.columns), "names"), ","))
+            .withColumn(
+                "status",
+                F.when(F.col("size") == 0, "empty")
+                .when(~F.col("is_utf8"), "not_utf8")
+                .when(F.col("missing") != "", "missing_columns")
+                .otherwise("ok"),
+            )
+        )
+
+    def report(self) -> DataFrame:
+        """``(file_path, status, missing)``. The status is ok, empty, not_utf8 or missing_columns."""
+        missing = F.when(F.col("status") == "missing_columns", F.col("missing"))
+        return self._chunks.where(F.col("first_record") == 0).select("file_path", "status", missing.alias("missing"))
+
+    def records(self) -> DataFrame:
+        """Every data record of the readable files, whatever its number of fields.
+
+        The columns are ``file_path``, ``record_no`` (from 1), the original ``text``, ``n_fields``, the header's
+        ``n_expected``, and one text column for each required one, null if the field is absent or missing.
+        """
+        texts = F.regexp_extract_all("text", _record_pattern(), 0)
+        positions = [F.array_position("names", name).cast("int") - 1 for name in self.columns]
+        # The layout and the fields pass through generators, so that later filters do not compute them again.
+        layout = F.struct(F.array(*positions).alias("positions"), F.size("names").alias("n_expected"))
+        records = (
+            self._chunks.select("*", F.inline(F.when(F.col("status") == "ok", F.array(layout))))
+            .select("file_path", "first_record", "positions", "n_expected", F.posexplode(texts).alias("index", "text"))
+            .withColumn("record_no", F.col("first_record") + F.col("index"))
+            .where(F.col("record_no") > 0)
+            .withColumn("fields", F.explode(F.array(self._fields(F.col("text")))))
+        )
+        values = {name: _unquote(F.get("fields", F.get("positions", i))) for i, name in enumerate(self.columns)}
+        return records.withColumns(values).select(
+            "file_path",
+            "record_no",
+            "text",
+            F.size("fields").alias("n_fields"),
+            "n_expected",
+            *(F.when(~F.col(name).isin(*MISSING_VALUES), F.col(name)).alias(name) for name in self.columns),
+        )
+
+    def _fields(self, record: Column) -> Column:
+        """The fields of a record, still in their quotes."""
+        separator = f"\\x{{{ord(self._separator):x}}}"
+        field = f'((?:"[^"]*+")*+[^{separator}]*+){separator}'
+        quoted = F.regexp_extract_all(F.concat(record, F.lit(self._separator)), F.lit(field), 1)
+        return F.when(record.contains('"'), quoted).otherwise(F.split(record, f"\\{self._separator}"))
+
+
+def has_surplus_fields() -> Column:
+    """A record with more fields than its header. Its values cannot be assigned to columns, so loads skip it."""
+    return F.col("n_fields") > F.col("n_expected")
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _record_pattern() -> Column:
+    return F.when(F.col("is_balanced"), _RECORD).otherwise(_LINE)
+
+
+def _whole_files(files: DataFrame) -> DataFrame:
+    """One chunk for each small file."""
+    data = F.col("data")
+    unmarked = F.when(F.substring(data, 1, 3) == F.lit(_MARK), F.substr(data, F.lit(4))).otherwise(data)
+    n_quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    return (
+        files.select("file_path", "size", unmarked.cast("string").alias("text"))
+        .withColumns({"is_utf8": F.is_valid_utf8("text"), "is_balanced": n_quotes % 2 == 0})
+        .withColumn("header", F.coalesce(F.regexp_substr("text", _record_pattern()), F.lit("")))
+        .withColumn("first_record", F.lit(0).cast("bigint"))
+    )
+
+
+def _split_files(files: FileSet) -> DataFrame:
+    """One chunk of whole records for each block of a large file in which a record starts."""
+    ranges = materialize(_record_ranges(files))
+    first = files.read(ranges.where(F.col("first_record") == 0))
+    header = F.coalesce(F.regexp_substr(F.col("data").cast("string"), _record_pattern()), F.lit(""))
+    headed = lookup(ranges, first.select("file_path", header.alias("header")), ["file_path"])
+    return files.read(headed).withColumn("text", F.col("data").cast("string")).drop("start", "end", "data")
+
+
+def _record_ranges(files: FileSet) -> DataFrame:
+    """The byte ranges of the chunks. The windows see one short summary row per block, never file content."""
+
+    @F.pandas_udf("n_quotes bigint, counts array<bigint>, firsts array<bigint>")
+    def summarize(data: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_record_starts, data, starts, lengths), columns=["n_quotes", "counts", "firsts"])
+
+    blocks = files.blocks(files.large()).withColumns(
+        {"summary": summarize("data", "start", "length"), "is_utf8": is_valid_block(F.lit("utf-8"))}
+    )
+    in_order = Window.partitionBy("file_path").orderBy("start")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = blocks.select("file_path", "size", "start", "is_utf8", "summary.*").withColumns(
+        {
+            "is_utf8": F.bool_and("is_utf8").over(whole),
+            "is_balanced": F.sum("n_quotes").over(whole) % 2 == 0,
+            "in_quotes": (F.sum("n_quotes").over(in_order) - F.col("n_quotes")) % 2,
+        }
+    )
+    case = F.when(F.col("is_balanced"), F.col("in_quotes").cast("int")).otherwise(2)
+    counted = summaries.withColumn("n_records", F.get("counts", case)).withColumns(
+        {
+            "first_record": F.sum("n_records").over(in_order) - F.col("n_records"),
+            "is_blank": F.sum("n_records").over(whole) == 0,
+        }
+    )
+    # A file of nothing but empty lines keeps one short chunk, so that it is still reported.
+    return (
+        counted.where((F.col("n_records") > 0) | (F.col("is_blank") & (F.col("start") == 0)))
+        .withColumn("start", F.col("start") + F.get("firsts", case))
+        .withColumn("end", F.when(F.col("is_blank"), 1).otherwise(F.coalesce(F.lead("start").over(in_order), "size")))
+        .select("file_path", "size", "is_utf8", "is_balanced", "first_record", "start", "end")
+    )
+
+
+def _record_starts(data: bytes, start: int, length: int) -> tuple[int, list[int], list[int]]:
+    """A block's number of quotes, and the count and first offset of its record starts in three cases.
+
+    The cases are that the block begins outside quotes, that it begins inside them, and that quotes are ignored.
+    A record start belongs to the block that holds the line feed before it.
+    """
+    octets = np.frombuffer(data + b"\0\0", np.uint8)
+    quotes = np.flatnonzero(octets[:length] == ord('"'))
+    lines = np.flatnonzero(octets[:length] == ord("\n")) + 1
+    if start == 0:
+        lines = np.append(len(_MARK) * data.startswith(_MARK), lines)
+    first, second = octets[lines], octets[lines + 1]
+    is_empty = (lines == len(data)) | (first == ord("\n")) | ((first == ord("\r")) & (second == ord("\n")))
+    lines = lines[~is_empty]
+    after_odd_quotes = np.searchsorted(quotes, lines) % 2 == 1
+    cases = [lines[~after_odd_quotes], lines[after_odd_quotes], lines]
+    return len(quotes), [len(case) for case in cases], [int(case[0]) if len(case) else 0 for case in cases]

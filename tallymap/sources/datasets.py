@@ -1,0 +1,120 @@
+"""The inputs of the jobs, found by name in a data folder.
+
+Tables are ``<name>.parquet``, a file or a folder of files. A collection of files is either a real folder
+``<name>`` or an archive table ``<name>.parquet`` with one row per file.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallymap import model, storage
+from tallymap.functions.numbers import parse_coordinate, parse_voter_count, parse_zone
+from tallymap.sources.files import BLOCK_BYTES, Archive, FileSet, Folder
+
+BLOCK_SETTING = "spark.tallymap.blockBytes"
+
+# The required columns of the delivered files, and the names that they get in the model.
+PLACE_FILE_COLUMNS = {
+    "NAME": "place_name",
+    "ZONA": "zone",
+    "LOCALIDADE": "municipality",
+    "ENDERECO": "address",
+    "BAIRRO": "neighborhood",
+    "LATITUDE": "latitude",
+    "LONGITUDE": "longitude",
+}
+VOTE_FILE_COLUMNS = {
+    "ANO_ELEICAO": "year",
+    "NR_TURNO": "round",
+    "NR_SECAO": "section",
+    "DS_CARGO": "office",
+    "NR_VOTAVEL": "candidate_number",
+    "NM_VOTAVEL": "candidate",
+    "QT_VOTOS": "votes",
+    "NM_LOCAL_VOTACAO": "place_name",
+    "NM_MUNICIPIO": "municipality",
+}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return storage.uri(data_dir, f"{name}.parquet")
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def type_places(listed: DataFrame) -> DataFrame:
+    """Parse the zone and the coordinates of listed places. Names and addresses stay as they were written."""
+    coordinates = {name: parse_coordinate(name) for name in ("latitude", "longitude")}
+    return listed.withColumns({"zone": parse_zone("zone"), **coordinates})
+
+
+def from_raw_places(raw: DataFrame) -> DataFrame:
+    """Rows of the place lists in the model's names and types, with their number of ``eligible`` voters."""
+    renamed = (F.col(column.lower()).alias(name) for column, name in PLACE_FILE_COLUMNS.items())
+    return type_places(raw.select(*model.ORIGIN, *renamed, parse_voter_count("qtd_aptos").alias("eligible")))
+
+
+def from_raw_votes(raw: DataFrame) -> DataFrame:
+    """Rows of the vote files in the model's names."""
+    renamed = (F.col(column.lower()).alias(name) for column, name in VOTE_FILE_COLUMNS.items())
+    return raw.select(*model.ORIGIN, *renamed, "counted_at")
+
+
+def listed_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly polling place lists, stacked."""
+    return from_raw_places(_read(spark, data_dir, "raw_places", model.RAW_PLACES))
+
+
+def delivered_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered vote rows, which know their place only by name."""
+    return from_raw_votes(_read(spark, data_dir, "raw_votes", model.RAW_VOTES))
+
+
+def places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored place dimension."""
+    return _read(spark, data_dir, "stored_places", model.PLACES)
+
+
+def votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored vote fact."""
+    return _read(spark, data_dir, "stored_votes", model.VOTES)
+
+
+def star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored dimension and fact."""
+    return places(spark, data_dir), votes(spark, data_dir)
+
+
+def deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The listed places and the delivered votes."""
+    return listed_places(spark, data_dir), delivered_votes(spark, data_dir)
+
+
+def selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved states of the dashboard's filters."""
+    return _read(spark, data_dir, "selections", model.SELECTIONS)
+
+
+def link_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of place names with a verdict on whether they mean the same place."""
+    return _read(spark, data_dir, "link_labels", model.LINK_LABELS)
+
+
+def block_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_SETTING, str(BLOCK_BYTES)))
+
+
+def folder(spark: SparkSession, location: str) -> FileSet:
+    """The files below ``location``."""
+    return Folder.open(spark, location, block_bytes(spark))
+
+
+def files(spark: SparkSession, data_dir: str, name: str) -> FileSet:
+    """The collection of files called ``name``."""
+    if storage.is_folder(storage.uri(data_dir, name)):
+        return folder(spark, storage.uri(data_dir, name))
+    content, data_type = ("body", "string") if name == "json_files" else ("content", "binary")
+    table = _read(spark, data_dir, name, f"file_path string, {content} {data_type}")
+    return Archive.of(table, content, block_bytes(spark))
