@@ -67,15 +67,23 @@ def active(selections: DataFrame) -> DataFrame:
     return selections.where(~_all_of([F.col(name) == ALL for name in FILTERS]))
 
 
-def wanted(selections: DataFrame, names: Sequence[str], *others: str) -> DataFrame:
-    """``selection_id``, the filters ``names`` as ``wanted_<name>``, and ``others``."""
-    return selections.select("selection_id", *(F.col(name).alias(f"wanted_{name}") for name in names), *others)
+def wanted(
+    selections: DataFrame, names: Sequence[str], *others: str, numbers: Sequence[str] = ("year", "section")
+) -> DataFrame:
+    """``selection_id``, ``others``, and the filters ``names`` as ``wanted_<name>``, which is null if off.
+
+    Filters are saved as text. Those on ``numbers`` become integers here, once, so that rows need not become text.
+    A state with a filter that no integer spells, such as ``02020``, selects nothing and is left out.
+    """
+    choices = {name: F.nullif(name, F.lit(ALL)).try_cast("int" if name in numbers else "string") for name in names}
+    spelled = [F.coalesce(choice.cast("string"), F.lit(ALL)) == F.col(name) for name, choice in choices.items()]
+    renamed = (choice.alias(f"wanted_{name}") for name, choice in choices.items())
+    return selections.where(_all_of(spelled)).select("selection_id", *renamed, *others)
 
 
 def passes(names: Sequence[str]) -> Column:
-    """Whether a row passes the ``wanted`` filters ``names``, compared as text."""
-    choices = {name: F.col(f"wanted_{name}") for name in names}
-    return _all_of([(choice == ALL) | (choice == F.col(name).cast("string")) for name, choice in choices.items()])
+    """Whether a row passes the ``wanted`` filters ``names``."""
+    return _all_of([F.isnull(f"wanted_{name}") | (F.col(f"wanted_{name}") == F.col(name)) for name in names])
 
 
 def join_wanted(rows: DataFrame, states: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -86,8 +94,8 @@ def join_wanted(rows: DataFrame, states: DataFrame, names: Sequence[str]) -> Dat
     """
     keys = [f"wanted_{name}" for name in names]
     for name, key in zip(names, keys):
-        rows = rows.withColumn(key, F.explode(F.array_distinct(F.array(F.lit(ALL), F.col(name).cast("string")))))
-    return lookup(rows, states, keys).drop(*keys)
+        rows = rows.withColumn(key, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+    return lookup(rows, states, keys, null_safe=True).drop(*keys)
 
 
 def match_saved(places: DataFrame, votes: DataFrame, selections: DataFrame, *place_columns: str) -> DataFrame:

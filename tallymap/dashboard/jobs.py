@@ -88,7 +88,7 @@ def dashboard_from_shards(spark: SparkSession, data_dir: str, target: str | None
     """
     files = datasets.files(spark, data_dir, "json_files")
     Table(spark, output_folder(spark, target), "shard_faults").replace(audits.shard_faults(files))
-    states = filters.wanted(filters.active(datasets.selections(spark, data_dir)), FILTERS)
+    states = filters.wanted(filters.active(datasets.selections(spark, data_dir)), FILTERS, numbers=["year"])
     documents = filters.join_wanted(trees.read_shard_documents(files), states, PLACE_FILTERS)
     rows = trees.flatten(documents, COMPACT_TREE).where(filters.passes(VOTE_FILTERS))
     return results.result_table(rows, ["selection_id"])

@@ -14,7 +14,8 @@ def _extract(text: Column | str, pattern: str) -> Column:
 
 def parse_integer(text: Column | str, data_type: str = "int") -> Column:
     """An optional minus, digits and an optional all-zero fraction (``12.0``). Overflow gives null."""
-    return _extract(text, r"^(-?[0-9]+)(?:\.0+)?\z").try_cast(data_type)
+    is_integer = F.regexp_like(text, F.lit(r"^-?[0-9]+(\.0+)?\z"))
+    return F.when(is_integer, F.substring_index(text, ".", 1).try_cast(data_type))
 
 
 def parse_zone(text: Column | str) -> Column:

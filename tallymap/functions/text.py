@@ -13,9 +13,15 @@ WHITE_SPACE = (
 _FRAGILE_LETTERS = "ÃãÕõÊêÑñÀàºª"
 
 
-def strip(text: Column | str) -> Column:
-    """``text`` without outer Unicode white space. ``F.trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(name: str) -> Column:
+    """The column ``name`` without outer Unicode white space. ``F.trim`` would leave tabs and no-break spaces.
+
+    Trimming a set of characters walks the whole text, so it is skipped where both ends are visible ASCII.
+    """
+    text = F.col(name)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_trimmed = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_trimmed, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def stripped(*names: str) -> dict[str, Column]:

@@ -1,13 +1,19 @@
 """Auditing downloads of unknown encoding and turning them into UTF-8."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap import storage
 from tallymap.functions.text import file_name
+from tallymap.ingest.records import FileKind
 from tallymap.operators.joins import lookup
+from tallymap.operators.scratch import materialize
 from tallymap.sinks.files import write_files
+from tallymap.sinks.tables import Table
 from tallymap.sources import datasets, encodings
+from tallymap.sources.csv_files import file_report
 from tallymap.sources.files import FileSet
 
 
@@ -32,7 +38,7 @@ def convert_files(files: FileSet, folder: str) -> DataFrame:
     """
     blocks = encodings.utf8_blocks(files).withColumn("file_name", converted_path())
     text = blocks.where(F.col("codec").isNotNull()).select("file_name", "start", "data")
-    written = write_files(text, ["start"], folder, report_errors=True)
+    written = write_files(text, ["file_name", "start"], F.col("data"), folder, report_errors=True)
     sources = blocks.groupBy("file_path", "file_name", "codec").agg(F.sum("n_replaced").alias("n_replaced"))
     ok = F.col("sha256").isNotNull()
     return sources.join(written, "file_name", "left").select(
@@ -58,6 +64,19 @@ def require_outside(output_folder: str, input_folder: str) -> None:
         raise ValueError("Converted files must go outside the input folder, or a load would read each one twice.")
 
 
+def load_decoded(files: FileSet, kind: FileKind, folder: str, name: str, **note: Any) -> DataFrame:
+    """Replace the table ``name`` by the typed records of CSV files in any of the usual encodings.
+
+    The decoded text goes straight to the CSV reader, so no converted copy is left for a later load to read. The
+    table ``<name>_skipped`` lists the files that were left out, and why.
+    """
+    decoded, skipped = decode_files(files)
+    scan = kind.scan(decoded)
+    unreadable = file_report(scan).where(F.col("status") != "ok")
+    Table(files.spark, folder, f"{name}_skipped").replace(unreadable.unionByName(skipped, allowMissingColumns=True))
+    return Table(files.spark, folder, name).replace(kind.records(scan), **note)
+
+
 def decode_files(files: FileSet) -> tuple[FileSet, DataFrame]:
     """The text files as UTF-8, and ``(file_path, status)`` of those left out.
 
@@ -65,10 +84,10 @@ def decode_files(files: FileSet) -> tuple[FileSet, DataFrame]:
     that converting another one gives.
     """
     blocks = encodings.utf8_blocks(files)
-    not_text = blocks.where(F.col("codec").isNull()).select("file_path").distinct()
-    skipped = not_text.withColumn("status", F.lit("not_text"))
-    names = blocks.where(F.col("codec").isNotNull() & (F.col("start") == 0)).select("file_path")
-    pairs = names.select(F.col("file_path").alias("original"), converted_path().alias("file_path")).join(names, "file_path")
+    codecs = materialize(blocks.where(F.col("start") == 0).select("file_path", "codec"))
+    skipped = codecs.where(F.isnull("codec")).select("file_path", F.lit("not_text").alias("status"))
+    names = codecs.dropna().select("file_path")
+    pairs = names.withColumns({"original": F.col("file_path"), "file_path": converted_path()}).join(names, "file_path")
     decoded = encodings.as_files(blocks, files.block_bytes)
     if pairs.isEmpty():
         return decoded, skipped

@@ -37,7 +37,7 @@ def guess_encodings(files: FileSet, alphabet: str = PORTUGUESE) -> DataFrame:
         return pd.DataFrame(guesses, columns=["encoding", "confidence", "method"])
 
     samples = files.small().withColumn("data", F.substring("data", 1, SAMPLE_BYTES))
-    if not files.large().isEmpty():
+    if files.has_large():
         samples = samples.unionByName(files.large_heads(F.lit(SAMPLE_BYTES)))
     is_certain = F.col("has_mark") | F.col("codec").eqNullSafe("utf-8")
     is_certain &= F.col("codec").isNotNull() & (F.substring("data", 1, 4) != F.lit("﻿".encode("utf-32-le")))

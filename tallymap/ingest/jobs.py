@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tallymap import storage
 from tallymap.functions.numbers import sum_or_zero
-from tallymap.ingest import conversion, guessing, records
+from tallymap.ingest import conversion, guessing
+from tallymap.ingest.records import PLACES, VOTES, FileKind, malformed
 from tallymap.model import RESULT_LINE
 from tallymap.operators.scratch import output_folder
 from tallymap.sinks.tables import Table
 from tallymap.sources import datasets
+from tallymap.sources.csv_files import file_report
 
 
 def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,44 +34,36 @@ def convert_files_to_utf8(spark: SparkSession, data_dir: str, target: str | None
 def load_encoded_vote_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read CSV downloads of mixed encodings into the table ``vote_records``, and total it by candidate.
 
-    The files that were left out are listed, with the reason, in the table ``skipped_files``.
+    The files that were left out are listed, with the reason, in the table ``vote_records_skipped``.
     """
-    folder = output_folder(spark, target)
     downloads = datasets.files(spark, data_dir, "encoded_files").where(F.col("file_path").endswith(".csv"))
-    decoded, skipped = conversion.decode_files(downloads)
-    files = records.vote_files(decoded)
-    unreadable = files.report().where(F.col("status") != "ok")
-    Table(spark, folder, "skipped_files").replace(unreadable.unionByName(skipped, allowMissingColumns=True))
-    votes = Table(spark, folder, "vote_records").replace(records.typed_votes(files.records()))
+    votes = conversion.load_decoded(downloads, VOTES, output_folder(spark, target), "vote_records")
     return votes.groupBy(*RESULT_LINE).agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell before a load whether each input file can be read, and which required columns it lacks."""
-    files = datasets.files(spark, data_dir, "csv_files")
-    places, votes = records.split_by_kind(files)
-    others = files.where(~records.is_csv_in(records.PLACES_FOLDER) & ~records.is_csv_in(records.VOTES_FOLDER))
+    places, votes = (file_report(_scan(spark, data_dir, kind, headers_only=True)) for kind in (PLACES, VOTES))
+    others = datasets.files(spark, data_dir, "csv_files").where(~PLACES.is_member() & ~VOTES.is_member())
     ignored = others.listing().select("file_path", F.lit("ignored").alias("status"))
-    checked = records.place_files(places).report().unionByName(records.vote_files(votes).report())
-    return checked.unionByName(ignored, allowMissingColumns=True)
+    return places.unionByName(votes).unionByName(ignored, allowMissingColumns=True)
 
 
 def scan_place_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all polling place lists, whatever their headers, as one typed table."""
-    places, _ = records.split_by_kind(datasets.files(spark, data_dir, "csv_files"))
-    return records.typed_places(records.place_files(places).records())
+    return PLACES.records(_scan(spark, data_dir, PLACES))
 
 
 def scan_vote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all vote files, whatever their headers, as one typed table."""
-    _, votes = records.split_by_kind(datasets.files(spark, data_dir, "csv_files"))
-    return records.typed_votes(records.vote_files(votes).records())
+    return VOTES.records(_scan(spark, data_dir, VOTES))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """List the records that a load skips or pads, and keep their original text in the table ``bad_records``."""
-    places, votes = records.split_by_kind(datasets.files(spark, data_dir, "csv_files"))
-    bad_places = records.malformed(records.place_files(places).records())
-    bad_votes = records.malformed(records.vote_files(votes).records())
-    table = Table(spark, output_folder(spark, target), "bad_records")
-    return table.replace(bad_places.unionByName(bad_votes)).drop("text")
+    places, votes = (malformed(_scan(spark, data_dir, kind)) for kind in (PLACES, VOTES))
+    return Table(spark, output_folder(spark, target), "bad_records").replace(places.unionByName(votes)).drop("text")
+
+
+def _scan(spark: SparkSession, data_dir: str, kind: FileKind, headers_only: bool = False) -> DataFrame:
+    return kind.scan(datasets.files(spark, data_dir, "csv_files").where(kind.is_member()), headers_only)

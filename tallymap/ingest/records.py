@@ -1,57 +1,55 @@
 """The two kinds of delivered CSV file: polling place lists and vote counts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import parse_integer
-from tallymap.sources.csv import CsvFiles, has_surplus_fields
+from tallymap.sources.csv_files import is_usable, scan_csv
 from tallymap.sources.datasets import PLACE_FILE_COLUMNS, VOTE_FILE_COLUMNS, type_places
 from tallymap.sources.files import FileSet
 
-PLACES_FOLDER = "places/"
-VOTES_FOLDER = "votes/"
-_VOTE_NUMBERS = {"year": "int", "round": "int", "section": "int", "candidate_number": "int", "votes": "bigint"}
-
 
 def is_csv_in(folder: str = "") -> Column:
     """The file is a ``*.csv`` directly in ``folder``, which is empty or ends with a slash."""
-    return F.col("file_path").rlike(rf"^\Q{folder}\E[^/]*\.csv\z")
-
-
-def place_files(files: FileSet) -> CsvFiles:
-    return CsvFiles(files, list(PLACE_FILE_COLUMNS))
-
+    return F.col("file_path").startswith(folder) & F.col("file_path").rlike(rf"^\Q{folder}\E[^/]*\.csv\z")
 
-def vote_files(files: FileSet) -> CsvFiles:
-    return CsvFiles(files, list(VOTE_FILE_COLUMNS))
 
+@dataclass(frozen=True)
+class FileKind:
+    """What files of one kind must hold. In a delivery they lie in the subfolder ``name``."""
 
-def split_by_kind(files: FileSet) -> tuple[FileSet, FileSet]:
-    """The CSV files of the subfolders ``places`` and ``votes``."""
-    return files.where(is_csv_in(PLACES_FOLDER)), files.where(is_csv_in(VOTES_FOLDER))
+    name: str
+    columns: Mapping[str, str]
+    apply_types: Callable[[DataFrame], DataFrame]
 
+    def is_member(self) -> Column:
+        return is_csv_in(f"{self.name}/")
 
-def typed_places(records: DataFrame) -> DataFrame:
-    """Place records in the model's names and types, without those that have surplus fields."""
-    return type_places(_usable(records, PLACE_FILE_COLUMNS))
+    def scan(self, files: FileSet, headers_only: bool = False) -> DataFrame:
+        """The ``scan_csv`` of ``files``, with the required columns in the model's names and types."""
+        scan = scan_csv(files, list(self.columns), headers_only=headers_only)
+        return self.apply_types(scan.withColumnsRenamed(dict(self.columns)))
 
+    def records(self, scan: DataFrame) -> DataFrame:
+        """The records of a scan that a load takes: short ones are padded, and those with surplus fields skipped."""
+        return scan.where(is_usable()).select("file_path", "record_no", *self.columns.values())
 
-def typed_votes(records: DataFrame) -> DataFrame:
-    """Vote records in the model's names and types, without those that have surplus fields."""
-    numbers = {name: parse_integer(name, data_type) for name, data_type in _VOTE_NUMBERS.items()}
-    return _usable(records, VOTE_FILE_COLUMNS).withColumns(numbers)
 
-
-def malformed(records: DataFrame) -> DataFrame:
-    """The records that a load skips for having too many fields or pads for having too few, with their text."""
-    action = F.when(has_surplus_fields(), "skipped").otherwise("padded")
-    return records.where(F.col("n_fields") != F.col("n_expected")).select(
+def malformed(scan: DataFrame) -> DataFrame:
+    """The records that a load skips or pads, with their original text."""
+    action = F.when(is_usable(), "padded").otherwise("skipped")
+    return scan.where(F.col("n_fields") != F.col("n_expected")).select(
         "file_path", "record_no", "n_fields", "n_expected", action.alias("action"), "text"
     )
 
 
-def _usable(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    renamed = (F.col(column).alias(name) for column, name in columns.items())
-    return records.where(~has_surplus_fields()).select("file_path", "record_no", *renamed)
+def _type_votes(records: DataFrame) -> DataFrame:
+    types = {"year": "int", "round": "int", "section": "int", "candidate_number": "int", "votes": "bigint"}
+    return records.withColumns({name: parse_integer(name, data_type) for name, data_type in types.items()})
+
+
+PLACES = FileKind("places", PLACE_FILE_COLUMNS, type_places)
+VOTES = FileKind("votes", VOTE_FILE_COLUMNS, _type_votes)

@@ -1,6 +1,6 @@
 """A logistic regression that tells whether a name in a vote file and a listed name mean the same place."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymap import storage
 from tallymap.functions.text import match_key
+from tallymap.operators.parallel import side_by_side
 from tallymap.operators.scratch import materialize
 from tallymap.operators.similarity import sharing_a_rare_word, words
 from tallymap.quality.links import open_questions
@@ -99,9 +100,9 @@ def training_examples(labels: DataFrame) -> DataFrame:
 
 def held_out_scores(examples: DataFrame) -> DataFrame:
     """Score every example with a model that was trained on the other folds."""
-    with ThreadPoolExecutor(N_FOLDS) as pool:
-        matchers = pool.map(Matcher.fit, [examples.where(F.col("fold") != fold) for fold in range(N_FOLDS)])
-        score = F.coalesce(*(F.when(F.col("fold") == fold, matcher.score()) for fold, matcher in enumerate(matchers)))
+    fits = (partial(Matcher.fit, examples.where(F.col("fold") != fold)) for fold in range(N_FOLDS))
+    matchers = side_by_side(examples.sparkSession, *fits)
+    score = F.coalesce(*(F.when(F.col("fold") == fold, matcher.score()) for fold, matcher in enumerate(matchers)))
     return examples.select("label_id", "same_place", score.alias("score"))
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.ballots import party
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize, task_count
+from tallymap.operators.scratch import materialize, materialize_measuring
 from tallymap.star.facts import valid_votes
 
 # Seeding samples centres in a few passes. If nearly all profiles are alike, it needs more passes to find enough.
 _SEEDING_PASSES = (2, 8, 32)
+_PLACES_PER_TASK = 20_000
 
 
 def cluster_places(votes: DataFrame, n_clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -22,19 +23,21 @@ def cluster_places(votes: DataFrame, n_clusters: int = 5, seed: int = 0) -> Data
         .groupBy("place_id", party().alias("party"))
         .agg(F.sum("votes").alias("votes"))
     )
-    # Seeding draws by partition and position, so both are fixed to make reruns agree.
-    places = materialize(
-        per_party.repartition(task_count(votes.sparkSession), "place_id")
-        .groupBy("place_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("party", "votes"))).alias("parties"), F.sum("votes").alias("votes"))
-        .sortWithinPartitions("place_id")
-    )
+    by_party = F.map_from_entries(F.collect_list(F.struct("party", "votes")))
+    places = per_party.groupBy("place_id").agg(by_party.alias("parties"), F.sum("votes").alias("votes"))
+    places, n_places = materialize_measuring(places, F.count("*"))
     parties = sorted(row[0] for row in places.select(F.explode(F.map_keys("parties"))).distinct().collect())
     if not parties:
         return places.select("place_id", "votes", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     shares = F.array(*(F.zeroifnull(F.try_element_at("parties", F.lit(number))) / F.col("votes") for number in parties))
-    profiles = places.select("place_id", "votes", shares.alias("profile"), array_to_vector(shares).alias("features"))
+    # Seeding draws by partition and position, so both are made to depend on the data alone.
+    profiles = materialize(
+        places.repartition(n_places // _PLACES_PER_TASK + 1, "place_id")
+        .sortWithinPartitions("place_id")
+        .select("place_id", "votes", shares.alias("profile"))
+        .withColumn("features", array_to_vector(F.col("profile")))
+    )
     assigned = _fit(profiles, n_clusters, seed).transform(profiles)
     mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(parties))))
     squares = F.zip_with("profile", "mean", lambda share, centre: (share - centre) ** 2)

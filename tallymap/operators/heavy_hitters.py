@@ -2,14 +2,18 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import materialize
 
+_BATCHES_PER_MERGE = 32
+
 
 def heavy_hitters(rows: DataFrame, within: Sequence[str], item: str, weight: str, share: float, error: float) -> DataFrame:
     """``(*within, item, estimate, total)`` of every item that holds ``share`` of its group's total weight.
@@ -20,24 +24,31 @@ def heavy_hitters(rows: DataFrame, within: Sequence[str], item: str, weight: str
     """
     rows = rows.select(*within, item, F.col(weight).cast("bigint").alias("estimate"))
     schema = rows.withColumn("total", F.col("estimate")).schema
-    summaries = materialize(rows.mapInPandas(partial(_summarize, list(within), item, round(1 / error)), schema))
+    summaries = materialize(rows.mapInArrow(partial(_summarize, list(within), item, round(1 / error)), schema))
     estimates = summaries.groupBy(*within, item).agg(F.sum("estimate").alias("estimate"))
     totals = summaries.groupBy(*within).agg(F.sum("total").alias("total"))
     return lookup(estimates, totals, within).where(F.col("estimate") >= (share - error) * F.col("total"))
 
 
-def _summarize(within: list[str], item: str, n_counters: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _summarize(
+    within: list[str], item: str, n_counters: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One task's counters. The exact weight of each group travels in the ``total`` of its heaviest item."""
-    summary = None
-    for batch in batches:
-        merged = pd.concat([summary, batch.assign(total=batch["estimate"])])
-        counters = merged.groupby([*within, item], as_index=False, sort=False).sum()
-        counters = counters.sort_values("estimate", ascending=False, kind="stable")
-        groups = counters.groupby(within, sort=False)
-        rank = groups.cumcount()
-        overflow = counters["estimate"].where(rank == n_counters, 0).groupby(groups.ngroup()).transform("max")
-        summary = counters.assign(
-            estimate=counters["estimate"] - overflow, total=groups["total"].transform("sum").where(rank == 0, 0)
-        )[rank < n_counters]
-    if summary is not None:
-        yield summary
+    keys, summaries = [*within, item], []
+    while arrived := list(islice(batches, _BATCHES_PER_MERGE)):
+        weighed = [batch.append_column("total", batch["estimate"]) for batch in arrived]
+        table = pa.Table.from_batches(summaries + weighed)
+        sums = table.group_by(keys, use_threads=False).aggregate([("estimate", "sum"), ("total", "sum")])
+        counters = sums.rename_columns({"estimate_sum": "estimate", "total_sum": "total"}).to_pandas()
+        summaries = [pa.RecordBatch.from_pandas(_prune(counters, within, n_counters), table.schema)]
+    yield from summaries
+
+
+def _prune(counters: pd.DataFrame, within: list[str], n_counters: int) -> pd.DataFrame:
+    """Keep each group's heaviest counters, all lowered by the heaviest one that is dropped."""
+    counters = counters.sort_values("estimate", ascending=False, kind="stable")
+    groups = counters.groupby(within, sort=False)
+    rank = groups.cumcount()
+    overflow = counters["estimate"].where(rank == n_counters, 0).groupby(groups.ngroup()).transform("max")
+    total = groups["total"].transform("sum").where(rank == 0, 0)
+    return counters.assign(estimate=counters["estimate"] - overflow, total=total)[rank < n_counters]

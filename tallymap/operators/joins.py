@@ -10,8 +10,7 @@ from tallymap.operators.scratch import materialize_measuring
 
 BROADCAST_SETTING = "spark.tallymap.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-# A key is hot if it may hold this share of all rows. At most 1 / HOT_SHARE keys are treated so.
-HOT_SHARE = 0.0002
+_MAX_HOT_KEYS = 20_000
 
 
 def equi_join(
@@ -57,9 +56,9 @@ def lookup(
     table, fits = _measure(table)
     if fits:
         return join(rows, F.broadcast(table))
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot_hashes or [0])})")
+    is_hot = _hot_keys(rows, keys)
+    if is_hot is None:
+        return join(rows, table.hint("merge"))
     hot = join(rows.where(is_hot), sized(table.where(is_hot)))
     return hot.unionByName(join(rows.where(~is_hot), table.hint("merge")))
 
@@ -70,6 +69,18 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits else table.hint("merge")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that would each fill half a shuffle partition; None if there are none.
+
+    They are found with a frequent-items sketch of fixed size, in one pass over the key columns.
+    """
+    n_hot = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_HOT_KEYS)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    frequent, n_rows = rows.selectExpr(f"approx_top_k({key_hash}, {n_hot}, {32 * n_hot})", "count(*)").first()
+    hashes = [f"{item}L" for item, count in frequent if count * n_hot >= n_rows]
+    return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
+
+
 def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize ``table`` and tell whether it is small enough to broadcast."""
     row_bytes = F.lit(16 + 8 * len(table.columns))

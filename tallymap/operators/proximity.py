@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.geo import COORDINATES, EARTH_RADIUS_M, distance_to, whole_metres
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize, materialize_measuring, task_count
+from tallymap.operators.parallel import spread
+from tallymap.operators.scratch import materialize, materialize_measuring
 
 LEAF_SITES = 64
 _SPLIT_PER_AXIS = 4
@@ -85,7 +86,7 @@ def sums_within(
     sited = lookup(points, sites.select(*COORDINATES, "site_id"), COORDINATES).select("point_id", "site_id")
     memberships = lookup(sited, reduce(DataFrame.unionByName, members), ["site_id"]).drop("site_id")
     subtotals = lookup(amounts, memberships, ["point_id"]).groupBy("depth", "part", *by).agg(*sums)
-    circles = reduce(DataFrame.unionByName, parts).repartition(task_count(points.sparkSession), *COORDINATES)
+    circles = reduce(DataFrame.unionByName, parts)
     return lookup(circles, subtotals, ["depth", "part"]).groupBy(*COORDINATES, *by).agg(*sums)
 
 
@@ -163,6 +164,7 @@ class _Grid:
 
     def start(self, sites: DataFrame) -> DataFrame:
         """Each site once for every top-level ``cell`` that its circle may reach."""
+        sites = spread(sites, *COORDINATES)
         for axis in _AXES:
             steps = F.col(axis) / self.width(0)
             sites = sites.withColumn(f"i{axis}", F.explode(F.sequence(F.floor(steps - 0.5), F.floor(steps + 0.5))))

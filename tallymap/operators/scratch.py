@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tallymap import storage
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a one-machine session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -18,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or configured.split(":")[-1].strip("./") not in current:
             context.setCheckpointDir(configured)
     elif current is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(storage.uri(tempfile.mkdtemp(prefix="tallymap-")))
     return context.getCheckpointDir()
@@ -47,6 +51,8 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return stored, observation.get["measure"]
 
 
-def task_count(spark: SparkSession) -> int:
-    """A fixed number of partitions, for a step that adaptive execution must not size by its small input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, once, into a Parquet table. Many rows are smaller and quicker to reread this way."""
+    folder = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,12 +7,13 @@ from tallymap.dashboard.filters import PLACE_FILTERS, Selection
 from tallymap.dashboard.results import result_table
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import stripped
-from tallymap.ingest import records
+from tallymap.ingest.records import PLACES, VOTES
 from tallymap.model import PLACE_KEY, RESULT_LINE
 from tallymap.operators.scratch import output_folder
 from tallymap.plans import loading
 from tallymap.publishing.audits import shard_contents
 from tallymap.sources import datasets
+from tallymap.sources.files import FileSet
 from tallymap.star.dimension import first_listings
 from tallymap.star.facts import VOTE_TEXTS
 from tallymap.star.linking import link_votes, with_place_key
@@ -32,8 +33,7 @@ def election_results(spark: SparkSession, data_dir: str, selection: Selection =
 
 def load_star_from_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the star by a load of the place and vote CSV files, and show what each place received."""
-    files = records.split_by_kind(datasets.files(spark, data_dir, "csv_files"))
-    places, votes = loading.load_files(*files, output_folder(spark, target)).read()
+    places, votes = loading.load_files(*_csv_folders(spark, data_dir), output_folder(spark, target)).read()
     totals = votes.groupBy("place_id").agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
     return places.select("place_id", "place_name", "municipality").join(totals, "place_id", "left").fillna(0)
 
@@ -50,8 +50,13 @@ def publish_site_from_downloads(spark: SparkSession, data_dir: str, target: str
 
     A rerun with the same ``target`` skips the steps that are done and whose input has not changed.
     """
-    place_lists, vote_files = records.split_by_kind(datasets.files(spark, data_dir, "csv_files"))
+    place_lists, vote_files = _csv_folders(spark, data_dir)
     downloads = datasets.files(spark, data_dir, "encoded_files").where(F.col("file_path").endswith(".csv"))
     vote_counts = {"vote_files": vote_files, "vote_downloads": downloads}
     star = loading.load_downloads(place_lists, vote_counts, output_folder(spark, target))
     return shard_contents(datasets.folder(spark, loading.publish_star(star)))
+
+
+def _csv_folders(spark: SparkSession, data_dir: str) -> tuple[FileSet, FileSet]:
+    files = datasets.files(spark, data_dir, "csv_files")
+    return files.where(PLACES.is_member()), files.where(VOTES.is_member())

@@ -1,16 +1,22 @@
 """From delivered CSV files to a star, and on to a published site."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap import storage
-from tallymap.ingest import records
-from tallymap.ingest.conversion import decode_files
-from tallymap.operators.scratch import materialize
-from tallymap.publishing.exports import publish_shards
+from tallymap.ingest.conversion import load_decoded
+from tallymap.ingest.records import PLACES, VOTES, FileKind, is_csv_in
+from tallymap.operators.parallel import side_by_side
+from tallymap.operators.scratch import stage
+from tallymap.publishing.documents import compact_tree
+from tallymap.publishing.exports import publish_tree
 from tallymap.sinks.tables import Table
 from tallymap.sinks.versions import Versions
 from tallymap.sources import datasets
+from tallymap.sources.csv_files import file_report
 from tallymap.sources.files import FileSet
 from tallymap.star.constraints import require_keys
 from tallymap.star.store import Star
@@ -21,71 +27,61 @@ _AS_ORIGIN = {"file_path": "source_file", "record_no": "line_no"}
 
 def load_folders(spark: SparkSession, places_folder: str, votes_folder: str, target: str) -> Star:
     """Replace the star in ``target`` by a load of the ``*.csv`` files in two folders."""
-    places, votes = (datasets.folder(spark, path).where(records.is_csv_in()) for path in (places_folder, votes_folder))
+    places, votes = (datasets.folder(spark, path).where(is_csv_in()) for path in (places_folder, votes_folder))
     return load_files(places, votes, target)
 
 
 def load_files(place_lists: FileSet, vote_counts: FileSet, target: str) -> Star:
-    """Replace the star in ``target`` by a load of UTF-8 CSV files.
+    """Replace the star in ``target`` by a load of UTF-8 CSV files, each of which is parsed once.
 
     Files that cannot be read are left out and listed in the table ``rejected_files``. If there is no file of
     one kind at all, the load fails before anything is replaced.
     """
-    spark = place_lists.spark
-    places, votes = records.place_files(place_lists), records.vote_files(vote_counts)
-    report = materialize(_of_kind(places.report(), "places").unionByName(_of_kind(votes.report(), "votes")))
-    absent = {"places", "votes"} - {row.kind for row in report.select("kind").distinct().collect()}
-    if absent:
-        raise FileNotFoundError(f"There is no CSV file of {' or '.join(sorted(absent))} to load.")
-    Table(spark, target, "rejected_files").replace(report.where(F.col("status") != "ok"))
-    # Linking reads the votes twice, and parsing them is the costly part.
-    delivered = Table(spark, target, "vote_records").replace(records.typed_votes(votes.records()))
-    star = Star(spark, target)
-    star.load(records.typed_places(places.records()).withColumnsRenamed(_AS_ORIGIN), delivered)
-    return star
 
+    def parse(kind: FileKind, files: FileSet) -> tuple[DataFrame, DataFrame]:
+        scan = stage(kind.scan(files))
+        if scan.isEmpty():
+            raise FileNotFoundError(f"There is no CSV file of {kind.name} to load.")
+        rejected = file_report(scan).where(F.col("status") != "ok")
+        return kind.records(scan), rejected.withColumn("kind", F.lit(kind.name))
 
-def publish_star(star: Star) -> str:
-    """Check the star's keys and publish its compact shards, unless that was done; return their folder."""
-    site = Versions(storage.uri(star.folder, SITE))
-    content = [star.load_id(), star.places.parts(), star.votes.parts()]
-    if site.noted("content") == content:
-        return site.current().folder
-    places, votes = star.read()
-    require_keys(places, votes)
-    return publish_shards(places, votes, site.root, content=content)
+    star = Star(place_lists.spark, target)
+    parsed = side_by_side(star.spark, partial(parse, PLACES, place_lists), partial(parse, VOTES, vote_counts))
+    (listed, rejected_lists), (delivered, rejected_counts) = parsed
+    Table(star.spark, target, "rejected_files").replace(rejected_lists.unionByName(rejected_counts))
+    star.load(listed.withColumnsRenamed(_AS_ORIGIN), delivered)
+    return star
 
 
-def load_downloads(place_lists: FileSet, vote_counts: dict[str, FileSet], target: str) -> Star:
+def load_downloads(place_lists: FileSet, vote_counts: Mapping[str, FileSet], target: str) -> Star:
     """Load the star from CSV files in any of the usual encodings, redoing only the steps whose input changed.
 
-    Each collection of files is decoded into a staging table, named as in ``vote_counts``, that remembers the
-    files' fingerprint. The star remembers all of them. A rerun after a stop thus resumes at the unfinished step.
+    Each collection of files is decoded into a table, named as in ``vote_counts``, that remembers the files'
+    fingerprint. The star remembers all of them. A rerun after a stop thus resumes at the unfinished step.
     """
-    listed = _stage(place_lists, "places", "place_lists", target)
-    staged = [_stage(files, "votes", name, target) for name, files in vote_counts.items()]
+
+    def decode(files: FileSet, kind: FileKind, name: str) -> Table:
+        table, fingerprint = Table(files.spark, target, name), files.fingerprint()
+        if table.noted("fingerprint") != fingerprint:
+            load_decoded(files, kind, target, name, fingerprint=fingerprint)
+        return table
+
     star = Star(place_lists.spark, target)
-    load_id = " ".join(table.noted("fingerprint") for table in (listed, *staged))
+    steps = [partial(decode, files, VOTES, name) for name, files in vote_counts.items()]
+    listed, *counts = side_by_side(star.spark, partial(decode, place_lists, PLACES, "place_lists"), *steps)
+    load_id = " ".join(table.noted("fingerprint") for table in (listed, *counts))
     if star.load_id() != load_id:
-        delivered = staged[0].read()
-        for table in staged[1:]:
-            delivered = delivered.unionByName(table.read())
+        delivered = reduce(DataFrame.unionByName, (table.read() for table in counts))
         star.load(listed.read().withColumnsRenamed(_AS_ORIGIN), delivered, load_id=load_id)
     return star
 
 
-def _stage(files: FileSet, kind: str, name: str, target: str) -> Table:
-    """The table of the typed records of ``files``. Beside it, ``<name>_skipped`` lists the files left out."""
-    table, fingerprint = Table(files.spark, target, name), files.fingerprint()
-    if table.noted("fingerprint") != fingerprint:
-        decoded, skipped = decode_files(files)
-        csv = records.place_files(decoded) if kind == "places" else records.vote_files(decoded)
-        typed = records.typed_places if kind == "places" else records.typed_votes
-        skipped = csv.report().where(F.col("status") != "ok").unionByName(skipped, allowMissingColumns=True)
-        Table(files.spark, target, f"{name}_skipped").replace(skipped)
-        table.replace(typed(csv.records()), fingerprint=fingerprint)
-    return table
-
-
-def _of_kind(report: DataFrame, kind: str) -> DataFrame:
-    return report.withColumn("kind", F.lit(kind))
+def publish_star(star: Star) -> str:
+    """Check the star's keys and publish its compact shards, unless that was done; return their folder."""
+    site = Versions(storage.uri(star.folder, SITE))
+    content = [star.load_id(), star.places.parts(), star.votes.parts()]
+    if site.noted("content") == content:
+        return site.current().folder
+    places, votes = star.read()
+    require_keys(places, votes)
+    return publish_tree(compact_tree(places, votes), site.root, content=content)

@@ -97,7 +97,7 @@ def sniffed_blocks(files: FileSet) -> DataFrame:
     """``(file_path, size, codec, has_mark, start, length, data)``: the blocks of all files, still undecoded."""
     whole = {"start": F.lit(0).cast("bigint"), "length": F.col("size")}
     blocks = files.small().withColumns({**sniff(F.substring("data", 1, SAMPLE_BYTES)), **whole})
-    if files.large().isEmpty():
+    if not files.has_large():
         return blocks
     sniffed = files.large_heads(F.lit(SAMPLE_BYTES)).withColumns(sniff(F.col("data"))).drop("data")
     return blocks.unionByName(files.blocks(materialize(sniffed)))

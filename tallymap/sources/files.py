@@ -5,14 +5,17 @@ task's memory nor its running time depends on the size of the largest file.
 """
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap import storage
 from tallymap.operators.joins import equi_join, sized
+from tallymap.operators.parallel import spread
+from tallymap.operators.scratch import materialize_measuring
 
 BLOCK_BYTES = 8 * 2**20
 # How far a block is read past its end, to finish a character or a line end that the cut went through.
@@ -23,8 +26,10 @@ _TASK_BYTES = 64 * 2**20
 class FileSet(ABC):
     """Files named by a relative ``file_path``. Those of more than ``block_bytes`` are large."""
 
-    spark: SparkSession
-    block_bytes: int
+    def __init__(self, spark: SparkSession, block_bytes: int):
+        if block_bytes % 2 or block_bytes < OVERLAP_BYTES:
+            raise ValueError(f"A block must be an even number of bytes, at least {OVERLAP_BYTES}.")
+        self.spark, self.block_bytes = spark, block_bytes
 
     @abstractmethod
     def where(self, condition: Column) -> "FileSet":
@@ -38,6 +43,10 @@ class FileSet(ABC):
     def small(self) -> DataFrame:
         """``(file_path, size, data)`` of the small files."""
 
+    @abstractmethod
+    def has_large(self) -> bool:
+        """Whether any file is large. If none is, readers can skip the passes that split files."""
+
     @abstractmethod
     def large(self) -> DataFrame:
         """``(file_path, size)`` of the large files."""
@@ -67,13 +76,17 @@ class FileSet(ABC):
         digest = F.sum(F.xxhash64("file_path", "size", "stamp").cast("decimal(38,0)"))
         return "{}:{}".format(*self.listing().agg(F.count("*"), digest).first())
 
+    def _tasks_for(self, n_bytes: int | None) -> int:
+        """Rows that name byte ranges are tiny, so Spark cannot tell from them how many tasks the bytes need."""
+        return max(self.spark.sparkContext.defaultParallelism, (n_bytes or 0) // _TASK_BYTES)
+
 
 class Folder(FileSet):
-    """The files of ``listing(file_path, size, stamp)`` below ``root``, which total at most ``n_bytes``."""
+    """The files of ``listing(file_path, size, stamp)`` below ``root``."""
 
-    def __init__(self, root: str, listing: DataFrame, n_bytes: int, block_bytes: int = BLOCK_BYTES):
-        self.spark, self.block_bytes = listing.sparkSession, block_bytes
-        self._root, self._listing, self._n_bytes = storage.uri(root), listing, n_bytes
+    def __init__(self, root: str, listing: DataFrame, block_bytes: int = BLOCK_BYTES):
+        super().__init__(listing.sparkSession, block_bytes)
+        self._root, self._listing = storage.uri(root), listing
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, block_bytes: int = BLOCK_BYTES) -> "Folder":
@@ -81,15 +94,14 @@ class Folder(FileSet):
         if not storage.is_folder(root):
             raise FileNotFoundError(f"{root} is not a folder")
         files = {path: info for path, info in storage.list_folder(root, recursive=True).items() if info.is_file}
-        sizes = [info.size for info in files.values()]
         listing = pa.table(
-            [list(files), sizes, [info.mtime_ns for info in files.values()]],
+            [list(files), [info.size for info in files.values()], [info.mtime_ns for info in files.values()]],
             schema=pa.schema({"file_path": "string", "size": "int64", "stamp": "int64"}),
         )
-        return cls(root, spark.createDataFrame(listing), sum(sizes), block_bytes)
+        return cls(root, spark.createDataFrame(listing), block_bytes)
 
     def where(self, condition: Column) -> "Folder":
-        return Folder(self._root, self._listing.where(condition), self._n_bytes, self.block_bytes)
+        return Folder(self._root, self._listing.where(condition), self.block_bytes)
 
     def listing(self) -> DataFrame:
         return self._listing
@@ -99,6 +111,9 @@ class Folder(FileSet):
         ranges = files.withColumns({"start": F.lit(0), "end": F.col("size")})
         return self.read(ranges).select("file_path", "size", "data")
 
+    def has_large(self) -> bool:
+        return (self._sizes.largest or 0) > self.block_bytes
+
     def large(self) -> DataFrame:
         return self._listing.where(F.col("size") > self.block_bytes).select("file_path", "size")
 
@@ -114,17 +129,20 @@ class Folder(FileSet):
                     contents.append(file.read_at(end - start, start))
             return pd.Series(contents, dtype=object)
 
-        n_tasks = max(self.spark.sparkContext.defaultParallelism, self._n_bytes // _TASK_BYTES)
         # Marked nondeterministic only to keep the optimizer from repeating the read for a filter.
         data = fetch.asNondeterministic()("file_path", "start", "end")
-        return ranges.repartition(n_tasks, "file_path", "start").withColumn("data", data)
+        return ranges.repartition(self._tasks_for(self._sizes.total), "file_path", "start").withColumn("data", data)
+
+    @cached_property
+    def _sizes(self) -> Row:
+        return self._listing.agg(F.sum("size").alias("total"), F.max("size").alias("largest")).first()
 
 
 class Archive(FileSet):
     """Files held in a DataFrame of ``parts(file_path, size, offset, data)`` that tile each file."""
 
     def __init__(self, parts: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self.spark, self.block_bytes = parts.sparkSession, block_bytes
+        super().__init__(parts.sparkSession, block_bytes)
         self._parts = parts
 
     @classmethod
@@ -145,32 +163,37 @@ class Archive(FileSet):
         return self._parts.groupBy("file_path", "size").agg(F.bit_xor(F.xxhash64("offset", "data")).alias("stamp"))
 
     def small(self) -> DataFrame:
-        files = self._parts.where(self._is_small()).drop("offset")
-        n_cores = self.spark.sparkContext.defaultParallelism
-        return files if files.rdd.getNumPartitions() >= 4 * n_cores else files.repartition(n_cores, "file_path")
+        return spread(self._parts.where(self._is_small()).drop("offset"), "file_path")
+
+    def has_large(self) -> bool:
+        return self._pages[1] is not None
 
     def large(self) -> DataFrame:
-        return self._parts.where(~self._is_small() & (F.col("offset") == 0)).select("file_path", "size")
+        return self._pages[0].where(F.col("offset") == 0).select("file_path", "size")
 
     def read(self, ranges: DataFrame) -> DataFrame:
-        """Cut the parts into pages, join each range to the pages it touches, and splice those."""
-        key, page_start = ["file_path", "start", "end"], F.col("page") * self.block_bytes
-        part_pages = self._pages(F.col("offset"), F.col("offset") + F.octet_length("data"))
-        pages = (
-            self._parts.where(~self._is_small())
-            .withColumn("page", part_pages)
-            .select("file_path", "page", *_clip(page_start, page_start + self.block_bytes))
-        )
-        wanted = ranges.select(*key, self._pages(F.col("start"), F.col("end")).alias("page"))
-        cuts = F.array_sort(F.collect_list(F.struct(*_clip(F.col("start"), F.col("end")))))
-        spliced = F.aggregate(cuts, F.lit(b""), lambda data, cut: F.concat(data, cut["data"]))
-        contents = pages.join(sized(wanted), ["file_path", "page"]).groupBy(*key).agg(spliced.alias("data"))
-        return equi_join(contents, sized(ranges), key)
+        """Join each range to the pages that it touches, and splice those."""
+        (pages, n_bytes), key, ranges = self._pages, ["file_path", "start", "end"], sized(ranges)
+        wanted = ranges.select(*key, self._page_numbers(F.col("start"), F.col("end")).alias("page"))
+        cuts = pages.join(sized(wanted), ["file_path", "page"]).select(*key, *_clip(F.col("start"), F.col("end")))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "data")))
+        spliced = F.aggregate(in_order, F.lit(b""), lambda data, cut: F.concat(data, cut["data"]))
+        contents = cuts.repartition(self._tasks_for(n_bytes), *key).groupBy(*key).agg(spliced.alias("data"))
+        return equi_join(contents, ranges, key)
+
+    @cached_property
+    def _pages(self) -> tuple[DataFrame, int | None]:
+        """The large files, cut into pages of one block, and their total size. They are found in one scan."""
+        numbers = self._page_numbers(F.col("offset"), F.col("offset") + F.octet_length("data"))
+        start = F.col("page") * self.block_bytes
+        pages = self._parts.where(~self._is_small()).withColumn("page", numbers)
+        pages = pages.select("file_path", "size", "page", *_clip(start, start + self.block_bytes))
+        return materialize_measuring(pages, F.sum(F.octet_length("data")))
 
     def _is_small(self) -> Column:
         return (F.col("size") <= self.block_bytes) & (F.octet_length("data") == F.col("size"))
 
-    def _pages(self, start: Column, end: Column) -> Column:
+    def _page_numbers(self, start: Column, end: Column) -> Column:
         return F.explode(F.sequence(F.floor(start / self.block_bytes), F.floor((end - 1) / self.block_bytes)))
 
 

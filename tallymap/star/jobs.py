@@ -6,6 +6,7 @@ updates the star continues from the tables in ``target``, and from those in ``da
 
 import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,12 @@ from tallymap.functions.geo import COORDINATES
 from tallymap.functions.numbers import finite, nan_to_null, sum_or_zero
 from tallymap.model import ORIGIN, PLACE_COLUMNS
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize, output_folder
+from tallymap.operators.parallel import side_by_side
+from tallymap.operators.scratch import materialize, output_folder, stage
 from tallymap.sinks.tables import Table
 from tallymap.sources import datasets
 from tallymap.sources.database import Database
 from tallymap.star import constraints, dimension, facts, layout, updates
-from tallymap.star.linking import link_votes, place_index
 from tallymap.star.store import DETAIL_VIEW, Star
 
 
@@ -52,11 +53,15 @@ def constrain_and_index_star(spark: SparkSession, data_dir: str, target: str | N
     """
     places, votes = datasets.star(spark, data_dir)
     star = Star(spark, output_folder(spark, target))
-    usage = materialize(constraints.key_usage(places, votes))
-    violations = Table(spark, star.folder, "key_violations").replace(constraints.key_violations(usage))
-    Table(spark, star.folder, "orphan_votes").replace(constraints.orphan_votes(votes, violations))
-    layout.store_places(places, star.places)
-    layout.store_votes(votes, star.votes)
+
+    def check_keys() -> DataFrame:
+        usage = materialize(constraints.key_usage(places, votes))
+        violations = Table(spark, star.folder, "key_violations").replace(constraints.key_violations(usage))
+        Table(spark, star.folder, "orphan_votes").replace(constraints.orphan_votes(votes, violations))
+        return usage
+
+    stores = partial(layout.store_places, places, star.places), partial(layout.store_votes, votes, star.votes)
+    usage, *_ = side_by_side(spark, check_keys, *stores)
     return usage.select(
         "place_id",
         "place_rows",
@@ -119,8 +124,7 @@ def merge_new_places(spark: SparkSession, data_dir: str, target: str | None = No
 
 def upsert_vote_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge deliveries and recounts into the fact, so that the latest count of each vote replaces the old one."""
-    fact, _, linked = _prepare_update(spark, data_dir, target)
-    return updates.upsert_counts(fact, linked)
+    return updates.upsert_counts(*_prepare_update(spark, data_dir, target))
 
 
 def replace_reissued_elections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -139,16 +143,16 @@ def database_round_trip(spark: SparkSession, data_dir: str, jdbc: Mapping[str, s
     database.replace("places", places.withColumns({name: finite(F.col(name)) for name in COORDINATES}))
     database.replace("votes", votes)
     fetched = database.read("votes", split_by="place_id")
-    totals = materialize(fetched.groupBy(*facts.ENTRY_KEY).agg(F.sum("votes").alias("total_votes")))
+    totals = stage(fetched.groupBy(*facts.ENTRY_KEY).agg(F.sum("votes").alias("total_votes")))
     described = database.read("places", split_by="place_id").select("place_id", "place_name", "address", *COORDINATES)
     joined = lookup(totals, described, ["place_id"])
     return joined.select(*described.columns, "year", "section", "office", "candidate", "total_votes")
 
 
 def _prepare_update(spark: SparkSession, data_dir: str, target: str | None) -> tuple[Table, DataFrame, DataFrame]:
-    """The fact to update, the dimension, and the delivered votes linked to it."""
+    """The fact to update, the dimension, and the delivered votes."""
     star = Star(spark, output_folder(spark, target))
     if not star.votes.exists():
         star.votes.replace(datasets.votes(spark, data_dir))
     places = star.read()[0] if star.places.exists() else datasets.places(spark, data_dir)
-    return star.votes, places, link_votes(datasets.delivered_votes(spark, data_dir), place_index(places))
+    return star.votes, places, datasets.delivered_votes(spark, data_dir)

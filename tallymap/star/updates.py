@@ -1,17 +1,15 @@
 """Applying a delivery to a stored fact: vote by vote, or a whole municipality and year at a time."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.model import ORIGIN, VOTE_COLUMNS
-from tallymap.operators.joins import equi_join, lookup, sized
-from tallymap.operators.scratch import materialize
+from tallymap.operators.joins import lookup
+from tallymap.operators.scratch import materialize, stage
 from tallymap.sinks.tables import Table
 from tallymap.star.facts import with_municipality_key
-from tallymap.star.linking import with_match_key
+from tallymap.star.linking import link_votes, place_index, with_match_key
 
 FACT_COLUMNS = ("place_id", *VOTE_COLUMNS)
 SLICE = ("year", "municipality_key")
@@ -23,42 +21,41 @@ def recency(*carried: str) -> Column:
     return F.struct("counted_at", *ORIGIN, *carried)
 
 
-def upsert_counts(fact: Table, linked: DataFrame) -> DataFrame:
+def upsert_counts(fact: Table, places: DataFrame, delivered: DataFrame) -> DataFrame:
     """Let the latest linked row of each vote replace its stored rows; return the fact with each row's ``action``.
 
-    Only the years in the delivery are read and rewritten, and they are switched over in one step. Stored and new
-    rows meet in one aggregation, in which copies of a row collapse before the shuffle.
+    Only the years in the delivery are compared and rewritten, and they are switched over in one step. Stored and
+    new rows meet in one aggregation, in which copies of a row collapse before the shuffle.
     """
-    years = sized(linked.select("year").distinct())
+    is_delivered = _has_year_of(delivered)
     stored = fact.read().select(*FACT_COLUMNS)
-    touched, untouched = (equi_join(stored, years, ["year"], how, null_safe=True) for how in ("semi", "anti"))
-    arrivals = linked.select(*FACT_COLUMNS, recency("office", "candidate", "votes").alias("arrival"))
-    rows = with_match_key(arrivals.unionByName(touched, allowMissingColumns=True), "office")
-    is_stored = F.col("arrival").isNull()
-    latest = materialize(
-        rows.groupBy(*_IDENTITY)
-        .agg(F.max("arrival").alias("latest"), F.bool_or(is_stored).alias("was_stored"))
-        .where(F.col("latest").isNotNull())
+    touched = with_match_key(stored.where(is_delivered), "office")
+    linked = link_votes(with_match_key(delivered, "office"), place_index(places))
+    latest = stage(
+        linked.select(*_IDENTITY, recency("office", "candidate", "votes").alias("arrival"))
+        .unionByName(touched.select(*_IDENTITY), allowMissingColumns=True)
+        .groupBy(*_IDENTITY)
+        .agg(F.max("arrival").alias("latest"), F.bool_or(F.isnull("arrival")).alias("was_stored"))
+        .where(F.isnotnull("latest"))
         .select(*_IDENTITY, "latest.office", "latest.candidate", "latest.votes", "was_stored")
     )
-    superseded = latest.where("was_stored").select(*_IDENTITY)
-    kept = lookup(rows.where(is_stored), superseded, _IDENTITY, "left_anti", null_safe=True)
+    kept = lookup(touched, latest.where("was_stored").select(*_IDENTITY), _IDENTITY, "left_anti", null_safe=True)
     action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
     merged = latest.select(*FACT_COLUMNS, action.alias("action")).unionByName(_marked_kept(kept))
     fact.replace_partitions(merged.drop("action"))
-    return merged.unionByName(_marked_kept(untouched))
+    return merged.unionByName(_marked_kept(stored.where(~is_delivered)))
 
 
-def replace_slices(fact: Table, places: DataFrame, linked: DataFrame) -> DataFrame:
-    """Let ``linked`` rows replace all stored rows of their year and municipality; return a summary per slice.
+def replace_slices(fact: Table, places: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Let linked rows replace all stored rows of their year and municipality; return a summary per slice.
 
     Years without linked rows are not rewritten, and the others are switched over in one step.
     """
+    linked = link_votes(delivered, place_index(places))
     stored = with_municipality_key(fact.read().select(*FACT_COLUMNS), places, "left")
     summary = materialize(_compare_slices(stored, linked))
-    delivered = summary.where(F.col("action") != "kept").select(*SLICE)
-    same_years = stored.where(_is_among("year", [row.year for row in delivered.select("year").distinct().collect()]))
-    kept = lookup(same_years, delivered, SLICE, "left_anti", null_safe=True)
+    covered = summary.where(F.col("action") != "kept").select(*SLICE)
+    kept = lookup(stored.where(_has_year_of(covered)), covered, SLICE, "left_anti", null_safe=True)
     fact.replace_partitions(kept.select(*FACT_COLUMNS).unionByName(linked.select(*FACT_COLUMNS)))
     return summary
 
@@ -88,7 +85,8 @@ def _marked_kept(rows: DataFrame) -> DataFrame:
     return rows.select(*FACT_COLUMNS, F.lit("kept").alias("action"))
 
 
-def _is_among(partition_column: str, values: Sequence[int | None]) -> Column:
-    """A literal filter, which prunes partitions where a join would not."""
-    column = F.col(partition_column)
-    return column.isin([value for value in values if value is not None]) | (column.isNull() & F.lit(None in values))
+def _has_year_of(rows: DataFrame) -> Column:
+    """The year, null included, is one of the few in ``rows``. As a literal filter, this prunes partitions."""
+    years = [row.year for row in rows.select("year").distinct().collect()]
+    listed = F.col("year").isin([year for year in years if year is not None])
+    return F.when(F.isnull("year"), None in years).otherwise(listed)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
-from tallymap.ingest import records
-from tallymap.model import ORIGIN, PLACE_KEY, PLACE_SPELLING, VOTE_COLUMNS
+from tallymap.ingest.records import VOTES
+from tallymap.model import ORIGIN, PLACE_COLUMNS, PLACE_KEY, PLACE_SPELLING, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize
-from tallymap.sources.csv import has_surplus_fields
+from tallymap.operators.scratch import materialize, materialize_measuring, stage
+from tallymap.sources.csv_files import file_report, is_usable
 from tallymap.sources.files import FileSet
 from tallymap.star.dimension import first_listings
 from tallymap.star.linking import place_index, resolve_spellings, with_place_key
@@ -57,15 +57,19 @@ def link_when_known(listed: DataFrame, delivered: DataFrame, folder: str, pace:
     fact, waiting = BatchTable(spark, folder, "votes"), BatchTable(spark, folder, "waiting")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        listings, votes = batch.where("is_listing"), batch.where(~F.col("is_listing")).select(*delivered.columns)
-        places.add(first_listings(with_place_key(listings)), batch_id)
-        keys = with_place_key(votes.select(*PLACE_SPELLING).distinct())
-        votes = lookup(votes, keys, PLACE_SPELLING, null_safe=True)
+        first_listing = F.min(F.when(F.col("is_listing"), F.struct(*ORIGIN, *PLACE_COLUMNS)))
+        spellings, n_listed = materialize_measuring(
+            with_place_key(batch.groupBy(*PLACE_SPELLING).agg(first_listing.alias("listing"))), F.count("listing")
+        )
+        places.add(first_listings(spellings.dropna(subset="listing").select(*PLACE_KEY, "listing.*")), batch_id)
+        votes, spellings = batch.where(~F.col("is_listing")).select(*delivered.columns), spellings.drop("listing")
         # Only a new listing can release waiting rows, so other batches neither read nor rewrite them.
-        may_release = waiting.exists() and not listings.isEmpty()
+        may_release = n_listed > 0 and waiting.exists()
         if may_release:
-            votes = votes.unionByName(waiting.read())
-        rows = lookup(votes, places.read().select(*PLACE_KEY, F.lit(True).alias("is_listed")), PLACE_KEY, "left")
+            votes = votes.unionByName(waiting.read().select(*votes.columns))
+            spellings = spellings.unionByName(waiting.read().select(*spellings.columns)).distinct()
+        known = places.read().select(*PLACE_KEY, F.lit(True).alias("is_listed"))
+        rows = lookup(votes, spellings.join(known, list(PLACE_KEY), "left"), PLACE_SPELLING, null_safe=True)
         fact.add(rows.where("is_listed").select(*ORIGIN, *PLACE_KEY, *VOTE_COLUMNS, "counted_at"), batch_id)
         if not waiting.has(batch_id):
             write = waiting.replace if may_release else waiting.append
@@ -96,13 +100,14 @@ def ingest_vote_files(
     votes, log = (BatchTable(arrivals.sparkSession, folder, name) for name in ("vote_records", "file_log"))
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        files = records.vote_files(open_batch(batch))
-        parsed = materialize(files.records().drop("text"))
-        typed = records.typed_votes(parsed)
-        votes.add(typed, batch_id)
-        kept = typed.groupBy("file_path").agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
-        skipped = parsed.where(has_surplus_fields()).groupBy("file_path").agg(F.count("*").alias("skipped_rows"))
-        log.add(files.report().join(kept, "file_path", "left").join(skipped, "file_path", "left").fillna(0), batch_id)
+        scan = stage(VOTES.scan(open_batch(batch)))
+        votes.add(VOTES.records(scan), batch_id)
+        counts = scan.groupBy("file_path").agg(
+            F.count_if(is_usable()).alias("vote_rows"),
+            F.count_if(~is_usable()).alias("skipped_rows"),
+            sum_or_zero(F.when(is_usable(), F.col("votes"))).alias("votes"),
+        )
+        log.add(file_report(scan).join(counts, "file_path"), batch_id)
 
     run(arrivals, take_batch, [votes, log], folder, pace)
     return log.read()

@@ -92,7 +92,7 @@ def file_stream(
 
     reader = pace.reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
     listing = reader.load(storage.uri(root, subfolder), format="binaryFile").select(
-        F.concat(F.lit(subfolder), file_name("path")).alias("file_path"),
+        F.concat(F.lit(f"{subfolder}/"), file_name("path")).alias("file_path"),
         F.col("length").alias("size"),
         F.unix_micros("modificationTime").alias("stamp"),
     )
@@ -123,5 +123,8 @@ def run(
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, pace: Pace) -> DataFrame:
-    # A stream's plain path must be a folder. Written as a pattern, it may also be a single file.
-    return pace.reader(spark, schema).parquet(datasets.table_path(data_dir, f"{{{name}}}"))
+    path = datasets.table_path(data_dir, name)
+    if storage.exists(path) and not storage.is_folder(path):
+        # A stream's path must be a folder or a pattern, so a single file is named by a pattern.
+        path = datasets.table_path(data_dir, f"{{{name}}}")
+    return pace.reader(spark, schema).parquet(path)

@@ -30,7 +30,7 @@ def running_results(delivered: DataFrame, listed: DataFrame, folder: str, pace:
         spelled = linked.groupBy(*line).agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
         results.add(add_up(spelled.withColumns(stripped(*VOTE_TEXTS)), *line), batch_id)
 
-    run(delivered, take_batch, [results], folder, pace)
+    run(delivered.select(*PLACE_SPELLING, *CONTEST, "candidate", "votes"), take_batch, [results], folder, pace)
     return results.read()
 
 
@@ -85,8 +85,7 @@ def count_progress(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> Da
         return parts.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        spelled = earliest(batch.dropna(subset=[*box, "counted_at"]), PLACE_SPELLING)
-        arrived = materialize(earliest(with_place_key(spelled)))
+        arrived = materialize(earliest(with_place_key(earliest(batch, PLACE_SPELLING))))
         boxes.add(arrived, batch_id)
         windows = (
             lookup(boxes.read(), arrived.select(*count).distinct(), count, "left_semi")
@@ -98,5 +97,6 @@ def count_progress(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> Da
 
     boxes = RunningTable(delivered.sparkSession, folder, "boxes", earliest)
     progress = RunningTable(delivered.sparkSession, folder, "progress", newest)
-    run(delivered, take_batch, [boxes, progress], folder, pace)
+    counted = delivered.select(*PLACE_SPELLING, *box, "counted_at").dropna(subset=[*box, "counted_at"])
+    run(counted, take_batch, [boxes, progress], folder, pace)
     return progress.read().drop("edition")
