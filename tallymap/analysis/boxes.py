@@ -67,5 +67,5 @@ def outliers(places: DataFrame, votes: DataFrame) -> DataFrame:
     )
     spread = boxes.groupBy(*contest).agg(F.avg("share").alias("mean_share"), F.stddev_pop("share").alias("deviation"))
     limit = _ROUNDING_ALLOWANCE + OUTLIER_DEVIATIONS * F.col("deviation")
-    judged = lookup(boxes, spread, contest).withColumn("is_outlier", F.abs(F.col("share") - F.col("mean_share")) > limit)
-    return judged.drop("deviation")
+    is_outlier = F.abs(F.col("share") - F.col("mean_share")) > limit
+    return lookup(boxes, spread, contest).withColumn("is_outlier", is_outlier).drop("deviation")

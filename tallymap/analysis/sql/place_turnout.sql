@@ -1,6 +1,7 @@
 WITH voters AS (
   SELECT municipality_key, place_key,
-         last(CAST(floor(CASE WHEN n < 20 THEN n * 1000 ELSE n END) AS BIGINT) ORDER BY source_file, line_no) AS eligible
+         last(CAST(floor(CASE WHEN n < 20 THEN n * 1000 ELSE n END) AS BIGINT) ORDER BY source_file, line_no)
+           AS eligible
   FROM (SELECT *, TRY_CAST(qtd_aptos AS DECIMAL(12, 3)) AS n FROM listed
         WHERE regexp_full_match(qtd_aptos, '[0-9]{1,6}(\.[0-9]{1,3})?'))
   GROUP BY ALL),

@@ -12,7 +12,7 @@ from tallymap.functions.text import match_key, strip, stripped
 from tallymap.model import CONTEST, RESULT_LINE
 from tallymap.operators.joins import lookup
 from tallymap.operators.ordering import ranked
-from tallymap.star.facts import VOTE_TEXTS, party_totals, valid_votes, with_municipality_key
+from tallymap.star.facts import VOTE_TEXTS, party_totals, valid_votes, votes_by_party, with_municipality_key
 
 # The levels of the rollup, and the place columns that each one groups by.
 LEVELS = {
@@ -105,13 +105,12 @@ def swings(places: DataFrame, votes: DataFrame) -> DataFrame:
         .groupBy(*race, "year", "party")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(*race, "year")
-        .agg(F.map_from_entries(F.collect_list(F.struct("party", "votes"))).alias("votes"), F.sum("votes").alias("total"))
+        .agg(votes_by_party().alias("votes"), F.sum("votes").alias("total"))
     )
     before = F.lag(F.struct("year", "votes", "total")).over(Window.partitionBy(*race).orderBy("year"))
     pairs = elections.withColumn("before", before).where(F.isnotnull("before"))
-    share, previous = (
-        F.zeroifnull(F.try_element_at(f"{prefix}votes", "party")) / F.col(f"{prefix}total") for prefix in ("", "before.")
-    )
+    share = F.zeroifnull(F.try_element_at("votes", "party")) / F.col("total")
+    previous = F.zeroifnull(F.try_element_at("before.votes", "party")) / F.col("before.total")
     return pairs.withColumn("party", F.explode(F.array_union(F.map_keys("votes"), F.map_keys("before.votes")))).select(
         *race,
         "year",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymap import datasets
 from tallymap.dashboard import filters, options, results
 from tallymap.dashboard.filters import FILTERS, PLACE_FILTERS, VOTE_FILTERS
 from tallymap.functions.geo import COORDINATES, is_mappable
@@ -13,7 +14,7 @@ from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import output_folder
 from tallymap.publishing import audits
 from tallymap.sinks.tables import Table
-from tallymap.sources import datasets, trees
+from tallymap.sources import trees
 
 
 def filter_vote_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def drill_down_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the labelled points of each saved state: its places that have coordinates and a selected row."""
-    return _markers(spark, data_dir).select("selection_id", "place_id", *COORDINATES, results.marker_label().alias("label"))
+    label = results.marker_label().alias("label")
+    return _markers(spark, data_dir).select("selection_id", "place_id", *COORDINATES, label)
 
 
 def map_focus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,21 @@
 """The inputs of the jobs, found by name in a data folder.
 
 Tables are ``<name>.parquet``, a file or a folder of files. A collection of files is either a real folder
-``<name>`` or an archive table ``<name>.parquet`` with one row per file.
+``<name>`` or an archive table ``<name>.parquet`` with one row per file. The stored star is the tables
+``stored_places`` and ``stored_votes``, unless the folder is the target of a load, whose star is then used.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap import model, storage
-from tallymap.functions.numbers import parse_coordinate, parse_voter_count, parse_zone
+from tallymap.functions.numbers import parse_voter_count
+from tallymap.ingest.records import PLACES, VOTES
 from tallymap.sources.files import BLOCK_BYTES, Archive, FileSet, Folder
+from tallymap.star.store import Star
 
 BLOCK_SETTING = "spark.tallymap.blockBytes"
 
-# The required columns of the delivered files, and the names that they get in the model.
-PLACE_FILE_COLUMNS = {
-    "NAME": "place_name",
-    "ZONA": "zone",
-    "LOCALIDADE": "municipality",
-    "ENDERECO": "address",
-    "BAIRRO": "neighborhood",
-    "LATITUDE": "latitude",
-    "LONGITUDE": "longitude",
-}
-VOTE_FILE_COLUMNS = {
-    "ANO_ELEICAO": "year",
-    "NR_TURNO": "round",
-    "NR_SECAO": "section",
-    "DS_CARGO": "office",
-    "NR_VOTAVEL": "candidate_number",
-    "NM_VOTAVEL": "candidate",
-    "QT_VOTOS": "votes",
-    "NM_LOCAL_VOTACAO": "place_name",
-    "NM_MUNICIPIO": "municipality",
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return storage.uri(data_dir, f"{name}.parquet")
@@ -44,21 +25,15 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def type_places(listed: DataFrame) -> DataFrame:
-    """Parse the zone and the coordinates of listed places. Names and addresses stay as they were written."""
-    coordinates = {name: parse_coordinate(name) for name in ("latitude", "longitude")}
-    return listed.withColumns({"zone": parse_zone("zone"), **coordinates})
-
-
 def from_raw_places(raw: DataFrame) -> DataFrame:
     """Rows of the place lists in the model's names and types, with their number of ``eligible`` voters."""
-    renamed = (F.col(column.lower()).alias(name) for column, name in PLACE_FILE_COLUMNS.items())
-    return type_places(raw.select(*model.ORIGIN, *renamed, parse_voter_count("qtd_aptos").alias("eligible")))
+    renamed = (F.col(column.lower()).alias(name) for column, name in PLACES.columns.items())
+    return PLACES.apply_types(raw.select(*model.ORIGIN, *renamed, parse_voter_count("qtd_aptos").alias("eligible")))
 
 
 def from_raw_votes(raw: DataFrame) -> DataFrame:
     """Rows of the vote files in the model's names."""
-    renamed = (F.col(column.lower()).alias(name) for column, name in VOTE_FILE_COLUMNS.items())
+    renamed = (F.col(column.lower()).alias(name) for column, name in VOTES.columns.items())
     return raw.select(*model.ORIGIN, *renamed, "counted_at")
 
 
@@ -72,19 +47,19 @@ def delivered_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_raw_votes(_read(spark, data_dir, "raw_votes", model.RAW_VOTES))
 
 
-def places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored place dimension."""
-    return _read(spark, data_dir, "stored_places", model.PLACES)
+def star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored place dimension and vote fact."""
+    return places(spark, data_dir), votes(spark, data_dir)
 
 
-def votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored vote fact."""
-    return _read(spark, data_dir, "stored_votes", model.VOTES)
+def places(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded = Star(spark, data_dir)
+    return loaded.read()[0] if loaded.exists() else _read(spark, data_dir, "stored_places", model.PLACES)
 
 
-def star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored dimension and fact."""
-    return places(spark, data_dir), votes(spark, data_dir)
+def votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded = Star(spark, data_dir)
+    return loaded.read()[1] if loaded.exists() else _read(spark, data_dir, "stored_votes", model.VOTES)
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymap import datasets
 from tallymap.geography import areas, places
-from tallymap.sources import datasets
 
 
 def map_tile_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,8 @@ def nearest(places: DataFrame, k: int = 3, radius_m: int = 5000) -> DataFrame:
 def coordinate_faults(places: DataFrame) -> DataFrame:
     """The places whose coordinates are missing, zero, out of range, or far from their municipality's median."""
     fault = F.when(~has_point(), "missing").when(~is_mappable(), "zero").when(~is_in_range(), "out_of_range")
-    keyed = materialize(
-        places.select("place_id", match_key("municipality").alias("municipality_key"), fault.alias("fault"), *COORDINATES)
-    )
+    keyed = places.select("place_id", *COORDINATES, match_key("municipality").alias("municipality_key"))
+    keyed = materialize(keyed.withColumn("fault", fault))
     key = ["municipality_key"]
     sound = keyed.where(F.isnull("fault") & (F.col("municipality_key") != ""))
     centres = medians(sound, key, COORDINATES).toDF(*key, "centre_latitude", "centre_longitude")

@@ -5,14 +5,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap import storage
+from tallymap import datasets, storage
 from tallymap.functions.text import file_name
 from tallymap.ingest.records import FileKind
 from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import materialize
 from tallymap.sinks.files import write_files
 from tallymap.sinks.tables import Table
-from tallymap.sources import datasets, encodings
+from tallymap.sources import encodings
 from tallymap.sources.csv_files import file_report
 from tallymap.sources.files import FileSet
 

@@ -3,7 +3,8 @@
 This needs the optional package ``charset_normalizer`` on the executors.
 """
 
-from collections import Counter
+import codecs
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ except ImportError:
 
 # The characters beyond ASCII that Portuguese names and addresses use.
 PORTUGUESE = "ÁÀÂÃÇÉÊÍÓÔÕÚÜáàâãçéêíóôõúüºª°\xa0"
+_GOOD_FIT = 0.9
 
 
 def guess_encodings(files: FileSet, alphabet: str = PORTUGUESE) -> DataFrame:
@@ -39,33 +41,36 @@ def guess_encodings(files: FileSet, alphabet: str = PORTUGUESE) -> DataFrame:
     samples = files.small().withColumn("data", F.substring("data", 1, SAMPLE_BYTES))
     if files.has_large():
         samples = samples.unionByName(files.large_heads(F.lit(SAMPLE_BYTES)))
-    is_certain = F.col("has_mark") | F.col("codec").eqNullSafe("utf-8")
-    is_certain &= F.col("codec").isNotNull() & (F.substring("data", 1, 4) != F.lit("﻿".encode("utf-32-le")))
+    # The mark of UTF-32 begins like that of UTF-16.
+    is_utf32 = F.substring("data", 1, 4) == F.lit(codecs.BOM_UTF32_LE)
+    is_certain = F.coalesce(F.col("codec").startswith("utf") & ~is_utf32, F.lit(False))
     certain = F.struct(
         encoding_name("codec").alias("encoding"),
         F.lit(1.0).alias("confidence"),
         F.when(F.col("has_mark"), "mark").otherwise("valid_utf8").alias("method"),
     )
     verdict = F.when(is_certain, certain).otherwise(guess(F.when(~is_certain, F.col("data"))))
-    return samples.withColumns(sniff(F.col("data"))).select("file_path", verdict.alias("verdict")).select("file_path", "verdict.*")
+    verdicts = samples.withColumns(sniff(F.col("data"))).withColumn("verdict", verdict)
+    return verdicts.select("file_path", "verdict.*")
 
 
 def _guess(sample: bytes | None, alphabet: str) -> tuple[str | None, float, str | None]:
-    matches = list(charset_normalizer.from_bytes(sample)) if sample else []
+    if not sample:
+        return None, 0.0, None
+    # Trying every character set is slow, so the usual one is accepted at once if it fits.
+    fit = _share_within(sample.decode("cp1252", "replace"), alphabet)
+    if fit >= _GOOD_FIT and b"\0" not in sample:
+        return "cp1252", fit, "alphabet"
+    matches = list(charset_normalizer.from_bytes(sample))
     if not matches:
         return None, 0.0, None
-    fits = [_share_within(str(match), alphabet) for match in matches]
-    if max(fits) < 0.9:
-        return _canonical(matches[0]), (1 - matches[0].chaos + matches[0].coherence) / 2, "statistics"
-    return _canonical(matches[fits.index(max(fits))]), max(fits), "alphabet"
+    fits = {match.encoding.replace("_", "-"): _share_within(str(match), alphabet) for match in matches}
+    if max(fits.values()) >= _GOOD_FIT:
+        return max(fits, key=fits.get), max(fits.values()), "alphabet"
+    return next(iter(fits)), (1 - matches[0].chaos + matches[0].coherence) / 2, "statistics"
 
 
 def _share_within(text: str, alphabet: str) -> float:
     """The share of the characters beyond ASCII that belong to ``alphabet``."""
-    counts = {character: count for character, count in Counter(text).items() if not character.isascii()}
-    return sum(counts.get(character, 0) for character in set(alphabet)) / max(sum(counts.values()), 1)
-
-
-def _canonical(match: "charset_normalizer.CharsetMatch") -> str:
-    """The best-known name among the encodings that read the sample alike."""
-    return "cp1252" if "cp1252" in match.could_be_from_charset else match.encoding.replace("_", "-")
+    special = re.sub("[\0-\x7f]+", "", text)
+    return sum(map(special.count, set(alphabet))) / max(len(special), 1)

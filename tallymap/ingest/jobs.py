@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap import storage
+from tallymap import datasets, storage
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.ingest import conversion, guessing
 from tallymap.ingest.records import PLACES, VOTES, FileKind, malformed
 from tallymap.model import RESULT_LINE
 from tallymap.operators.scratch import output_folder
 from tallymap.sinks.tables import Table
-from tallymap.sources import datasets
 from tallymap.sources.csv_files import file_report
 
 

@@ -6,11 +6,32 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.numbers import parse_integer
+from tallymap.functions.numbers import parse_coordinate, parse_integer, parse_zone
 from tallymap.sources.csv_files import is_usable, scan_csv
-from tallymap.sources.datasets import PLACE_FILE_COLUMNS, VOTE_FILE_COLUMNS, type_places
 from tallymap.sources.files import FileSet
 
+# The required columns of the delivered files, and the names that they get in the model.
+PLACE_FILE_COLUMNS = {
+    "NAME": "place_name",
+    "ZONA": "zone",
+    "LOCALIDADE": "municipality",
+    "ENDERECO": "address",
+    "BAIRRO": "neighborhood",
+    "LATITUDE": "latitude",
+    "LONGITUDE": "longitude",
+}
+VOTE_FILE_COLUMNS = {
+    "ANO_ELEICAO": "year",
+    "NR_TURNO": "round",
+    "NR_SECAO": "section",
+    "DS_CARGO": "office",
+    "NR_VOTAVEL": "candidate_number",
+    "NM_VOTAVEL": "candidate",
+    "QT_VOTOS": "votes",
+    "NM_LOCAL_VOTACAO": "place_name",
+    "NM_MUNICIPIO": "municipality",
+}
+
 
 def is_csv_in(folder: str = "") -> Column:
     """The file is a ``*.csv`` directly in ``folder``, which is empty or ends with a slash."""
@@ -46,10 +67,16 @@ def malformed(scan: DataFrame) -> DataFrame:
     )
 
 
+def _type_places(listed: DataFrame) -> DataFrame:
+    """Parse the zone and the coordinates of listed places. Names and addresses stay as they were written."""
+    coordinates = {name: parse_coordinate(name) for name in ("latitude", "longitude")}
+    return listed.withColumns({"zone": parse_zone("zone"), **coordinates})
+
+
 def _type_votes(records: DataFrame) -> DataFrame:
     types = {"year": "int", "round": "int", "section": "int", "candidate_number": "int", "votes": "bigint"}
     return records.withColumns({name: parse_integer(name, data_type) for name, data_type in types.items()})
 
 
-PLACES = FileKind("places", PLACE_FILE_COLUMNS, type_places)
+PLACES = FileKind("places", PLACE_FILE_COLUMNS, _type_places)
 VOTES = FileKind("votes", VOTE_FILE_COLUMNS, _type_votes)

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymap import storage
+from tallymap import datasets, storage
 from tallymap.learning import matcher, profiles, runoffs
 from tallymap.learning.matcher import Matcher
 from tallymap.operators.scratch import output_folder
-from tallymap.sources import datasets
 
 
 def learn_link_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -42,7 +42,8 @@ class Matcher:
         version = Versions(folder).current()
         if version is None:
             raise FileNotFoundError(f"No matcher has been saved to {folder}")
-        return cls(LogisticRegressionModel.load(storage.uri(version.folder, "model")) if version.note["fitted"] else None)
+        path = storage.uri(version.folder, "model")
+        return cls(LogisticRegressionModel.load(path) if version.note["fitted"] else None)
 
     def save(self, folder: str) -> None:
         versions = Versions(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymap.functions.ballots import party
 from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import materialize, materialize_measuring
-from tallymap.star.facts import valid_votes
+from tallymap.star.facts import valid_votes, votes_by_party
 
 # Seeding samples centres in a few passes. If nearly all profiles are alike, it needs more passes to find enough.
 _SEEDING_PASSES = (2, 8, 32)
@@ -23,8 +23,7 @@ def cluster_places(votes: DataFrame, n_clusters: int = 5, seed: int = 0) -> Data
         .groupBy("place_id", party().alias("party"))
         .agg(F.sum("votes").alias("votes"))
     )
-    by_party = F.map_from_entries(F.collect_list(F.struct("party", "votes")))
-    places = per_party.groupBy("place_id").agg(by_party.alias("parties"), F.sum("votes").alias("votes"))
+    places = per_party.groupBy("place_id").agg(votes_by_party().alias("parties"), F.sum("votes").alias("votes"))
     places, n_places = materialize_measuring(places, F.count("*"))
     parties = sorted(row[0] for row in places.select(F.explode(F.map_keys("parties"))).distinct().collect())
     if not parties:

@@ -85,48 +85,53 @@ def _moments(boxes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     constant = F.struct(F.lit(0).alias("round"), F.lit(0).alias("choice"), F.lit(1.0).alias("share"))
     terms = boxes.withColumn("shares", F.array_append("shares", constant))
     products = terms.withColumn("row", F.explode("shares")).withColumn("column", F.explode("shares"))
-    cell = (F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("row", "column") for name in ("round", "choice"))
-    return products.groupBy(*_RACE, *by, *cell).agg(F.sum(F.col("row.share") * F.col("column.share")).alias("product"))
+    cell = {f"{side}_{name}": F.col(side)[name] for side in ("row", "column") for name in ("round", "choice")}
+    product = F.sum(F.col("row.share") * F.col("column.share"))
+    return products.withColumns(cell).groupBy(*_RACE, *by, *cell).agg(product.alias("product"))
 
 
-def _choices(moments: pd.DataFrame, round_number: int) -> np.ndarray:
-    return np.unique(moments["row_choice"][moments["row_round"] == round_number])
+class _Matrix:
+    """The moments of one contest. ``choices`` lists, by round, what its rows and columns stand for."""
 
+    def __init__(self, moments: pd.DataFrame):
+        self._moments = moments
+        self.choices = [np.unique(moments["row_choice"][moments["row_round"] == number]) for number in range(3)]
 
-def _block(moments: pd.DataFrame, choices: Sequence[np.ndarray], row_round: int, column_round: int) -> np.ndarray:
-    """The part of the moment matrix between the choices of two rounds."""
-    cells = moments[(moments["row_round"] == row_round) & (moments["column_round"] == column_round)]
-    rows, columns = choices[row_round], choices[column_round]
-    matrix = np.zeros((len(rows), len(columns)))
-    np.add.at(matrix, (rows.searchsorted(cells["row_choice"]), columns.searchsorted(cells["column_choice"])), cells["product"])
-    return matrix
+    def block(self, row_round: int, column_round: int, without_fold: int | None = None) -> np.ndarray:
+        """The part between the choices of two rounds."""
+        cells = self._moments
+        cells = cells[(cells["row_round"] == row_round) & (cells["column_round"] == column_round)]
+        if without_fold is not None:
+            cells = cells[cells["fold"] != without_fold]
+        rows, columns = self.choices[row_round], self.choices[column_round]
+        block = np.zeros((len(rows), len(columns)))
+        positions = rows.searchsorted(cells["row_choice"]), columns.searchsorted(cells["column_choice"])
+        np.add.at(block, positions, cells["product"])
+        return block
 
-
-def _as_rows(moments: pd.DataFrame, choices: Sequence[np.ndarray], names: Sequence[str], matrix: np.ndarray) -> pd.DataFrame:
-    """One row per first-round choice and runoff choice, in columns called ``names``."""
-    sources, targets = np.meshgrid(choices[1], choices[2], indexing="ij")
-    rows = pd.DataFrame(dict(zip(names, (sources.ravel(), targets.ravel(), matrix.ravel()))))
-    return rows.assign(**{name: moments[name].iloc[0] for name in _RACE})
+    def as_rows(self, solution: np.ndarray, *names: str) -> pd.DataFrame:
+        """One row per first-round choice and runoff choice, with those two and the value called ``names``."""
+        sources, targets = np.meshgrid(self.choices[1], self.choices[2], indexing="ij")
+        rows = pd.DataFrame(dict(zip(names, (sources.ravel(), targets.ravel(), solution.ravel()))))
+        return rows.assign(**{name: self._moments[name].iloc[0] for name in _RACE})
 
 
 def _held_out_weights(moments: pd.DataFrame) -> pd.DataFrame:
     """For each fold, the ridge regression on all other folds. With nothing to learn from, shares are equal."""
-    choices = [_choices(moments, number) for number in range(3)]
-    models = []
+    matrix, models = _Matrix(moments), []
     for fold in moments["fold"].unique():
-        others = moments[moments["fold"] != fold]
-        mean = _block(others, choices, 0, 2) if len(others) else np.ones((1, len(choices[2])))
-        gram = _block(others, choices, 1, 1) + _SHRINKAGE * np.eye(len(choices[1]))
-        weights = np.linalg.solve(gram, _block(others, choices, 1, 2) + _SHRINKAGE * mean / mean.sum())
-        models.append(_as_rows(moments, choices, ("choice", "candidate_number", "weight"), weights).assign(fold=fold))
+        sums = matrix.block(0, 2, fold)
+        mean = sums / sums.sum() if sums.any() else np.full(sums.shape, 1 / sums.size)
+        gram = matrix.block(1, 1, fold) + _SHRINKAGE * np.eye(len(matrix.choices[1]))
+        weights = np.linalg.solve(gram, matrix.block(1, 2, fold) + _SHRINKAGE * mean)
+        models.append(matrix.as_rows(weights, "choice", "candidate_number", "weight").assign(fold=fold))
     return pd.concat(models)
 
 
 def _constrained_rates(moments: pd.DataFrame) -> pd.DataFrame:
     """Accelerated projected gradient descent, until the duality gap proves the error within 0.01% of the least."""
-    choices = [_choices(moments, number) for number in range(3)]
-    gram, cross = _block(moments, choices, 1, 1), _block(moments, choices, 1, 2)
-    total_square = np.trace(_block(moments, choices, 2, 2))
+    matrix = _Matrix(moments)
+    gram, cross, total_square = matrix.block(1, 1), matrix.block(1, 2), np.trace(matrix.block(2, 2))
     # Row sums bound the curvature, so rare choices take long steps and common ones short steps.
     step = 1 / gram.sum(axis=1, keepdims=True)
     rates = ahead = np.full(cross.shape, 1 / cross.shape[1])
@@ -139,8 +144,8 @@ def _constrained_rates(moments: pd.DataFrame) -> pd.DataFrame:
         error = total_square + np.sum(rates * (slope - cross))
         if 2 * (np.sum(rates * slope) - slope.min(axis=1).sum()) <= 1e-4 * error + 1e-8:
             break
-    n_boxes = round(_block(moments, choices, 0, 0).item())
-    return _as_rows(moments, choices, ("from_number", "to_number", "rate"), rates.round(12)).assign(n_boxes=n_boxes)
+    n_boxes = round(matrix.block(0, 0).item())
+    return matrix.as_rows(rates.round(12), "from_number", "to_number", "rate").assign(n_boxes=n_boxes)
 
 
 def _onto_simplex(matrix: np.ndarray) -> np.ndarray:

@@ -15,7 +15,9 @@ from tallymap.operators.scratch import materialize
 _BATCHES_PER_MERGE = 32
 
 
-def heavy_hitters(rows: DataFrame, within: Sequence[str], item: str, weight: str, share: float, error: float) -> DataFrame:
+def heavy_hitters(
+    rows: DataFrame, within: Sequence[str], item: str, weight: str, share: float, error: float
+) -> DataFrame:
     """``(*within, item, estimate, total)`` of every item that holds ``share`` of its group's total weight.
 
     An estimate is never too high, and too low by at most ``error`` times the total, which is exact. Items below

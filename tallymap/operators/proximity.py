@@ -34,7 +34,9 @@ def nearest_neighbors(points: DataFrame, k: int, radius_m: int, leaf_sites: int
     # A site's list is searched for all its points at once, so it needs one spare entry for the point itself.
     at_site = Window.partitionBy(*COORDINATES).orderBy("point_id")
     lowest = points.withColumn("rank", F.row_number().over(at_site)).where(F.col("rank") <= k + 1)
-    sites = lowest.groupBy(*COORDINATES).agg(F.min("point_id").alias("site_id"), F.collect_list("point_id").alias("ids"))
+    sites = lowest.groupBy(*COORDINATES).agg(
+        F.min("point_id").alias("site_id"), F.collect_list("point_id").alias("ids")
+    )
     grid = _Grid(radius_m, leaf_sites)
     sites = materialize(_with_position(sites))
 
@@ -90,7 +92,9 @@ def sums_within(
     return lookup(circles, subtotals, ["depth", "part"]).groupBy(*COORDINATES, *by).agg(*sums)
 
 
-def chain_edges(points: DataFrame, radius_m: int, within: Sequence[str] = (), leaf_sites: int = LEAF_SITES) -> DataFrame:
+def chain_edges(
+    points: DataFrame, radius_m: int, within: Sequence[str] = (), leaf_sites: int = LEAF_SITES
+) -> DataFrame:
     """Edges ``(a, b)`` that connect two ids if and only if a chain of steps within the radius does.
 
     Only points that agree in the columns ``within`` are joined. There are a few edges per point, however dense
@@ -98,9 +102,9 @@ def chain_edges(points: DataFrame, radius_m: int, within: Sequence[str] = (), le
     forms a *clique*, and the search between two cliques ends with the first pair that joins them.
     """
     grid = _Grid(radius_m, leaf_sites, within)
-    celled = _with_position(points).withColumn("cell", grid.cell(1))
+    celled = _with_position(points.select("point_id", *within, *COORDINATES)).withColumn("cell", grid.cell(1))
     cliques = celled.groupBy("cell").agg(F.min("point_id").alias("site_id"))
-    members = materialize(lookup(celled, cliques, ["cell"]).select("point_id", "site_id", *within, *COORDINATES, *_AXES))
+    members = materialize(lookup(celled, cliques, ["cell"]).drop("cell"))
     edges = [members.select(F.col("point_id").alias("a"), F.col("site_id").alias("b"))]
 
     sites = materialize(members.drop("point_id").distinct())
@@ -183,10 +187,12 @@ class _Grid:
                 yield _Level(number, self.radius_m, sites.select(*single), None)
                 return
             sites = lookup(sites, crowded, ["cell"], "left")
-            split = materialize(sites.where(F.isnotnull("count")).drop("count").withColumn("inner", self.cell(number + 1)))
+            split = sites.where(F.isnotnull("count")).drop("count")
+            split = materialize(split.withColumn("inner", self.cell(number + 1)))
             summaries = split.groupBy("cell", "inner").agg(
                 F.min_by(sample, F.struct("site_id", *COORDINATES)).alias("sample"),
-                *(bound(axis).alias(f"{side}_{axis}") for side, bound in (("low", F.min), ("high", F.max)) for axis in _AXES),
+                *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+                *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
             )
             contents = sites.where(F.isnull("count")).select(*single).unionByName(summaries)
             sites = split.drop("cell").withColumnRenamed("inner", "cell")

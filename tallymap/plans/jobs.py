@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymap import datasets
 from tallymap.dashboard.filters import PLACE_FILTERS, Selection
 from tallymap.dashboard.results import result_table
 from tallymap.functions.numbers import sum_or_zero
@@ -12,7 +13,6 @@ from tallymap.model import PLACE_KEY, RESULT_LINE
 from tallymap.operators.scratch import output_folder
 from tallymap.plans import loading
 from tallymap.publishing.audits import shard_contents
-from tallymap.sources import datasets
 from tallymap.sources.files import FileSet
 from tallymap.star.dimension import first_listings
 from tallymap.star.facts import VOTE_TEXTS

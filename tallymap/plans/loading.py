@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap import storage
+from tallymap import datasets, storage
 from tallymap.ingest.conversion import load_decoded
 from tallymap.ingest.records import PLACES, VOTES, FileKind, is_csv_in
 from tallymap.operators.parallel import side_by_side
@@ -15,7 +15,6 @@ from tallymap.publishing.documents import compact_tree
 from tallymap.publishing.exports import publish_tree
 from tallymap.sinks.tables import Table
 from tallymap.sinks.versions import Versions
-from tallymap.sources import datasets
 from tallymap.sources.csv_files import file_report
 from tallymap.sources.files import FileSet
 from tallymap.star.constraints import require_keys

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymap import datasets
 from tallymap.functions.geo import COORDINATES, has_point, is_mappable
 from tallymap.model import ORIGIN
 from tallymap.quality import duplicates, links
-from tallymap.sources import datasets
 
 
 def normalize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:

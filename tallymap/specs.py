@@ -14,7 +14,9 @@ _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # Each shorthand takes column names, which fill in $1, $2, ...
 SHORTHANDS = {
     "strip": f"regexp_replace($1, '^{_SPACE}+|{_SPACE}+$', '', 'g')",
-    "match_key": f"trim(regexp_replace(strip_accents(upper(replace(coalesce($1, ''), 'ß', 'ss'))), '{_SPACE}+', ' ', 'g'))",
+    "match_key": (
+        f"trim(regexp_replace(strip_accents(upper(replace(coalesce($1, ''), 'ß', 'ss'))), '{_SPACE}+', ' ', 'g'))"
+    ),
     "zone_of": r"nullif(regexp_extract($1, '^0*([1-9][0-9]*|0)(\.0+)?$', 1), '')",
     "coordinate_of": (
         "nullif(nullif(TRY_CAST(regexp_extract(regexp_replace($1, ',', '.'), "

@@ -52,6 +52,11 @@ def party_totals(valid: DataFrame, by: Sequence[str]) -> DataFrame:
     return valid.groupBy(*by, *CONTEST, party().alias("party")).agg(F.sum("votes").alias("votes"))
 
 
+def votes_by_party() -> Column:
+    """The aggregate that turns totals with one row per ``party`` into a map, of at most 90 entries."""
+    return F.map_from_entries(F.collect_list(F.struct("party", "votes")))
+
+
 def most_voted(number: str) -> Column:
     """The aggregate that picks the ``number`` with most ``votes``; ties go to the lower one."""
     return F.min_by(number, F.struct(-F.col("votes"), number))

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymap import datasets
 from tallymap.functions.geo import COORDINATES
 from tallymap.functions.numbers import finite, nan_to_null, sum_or_zero
 from tallymap.model import ORIGIN, PLACE_COLUMNS
@@ -18,7 +19,6 @@ from tallymap.operators.joins import lookup
 from tallymap.operators.parallel import side_by_side
 from tallymap.operators.scratch import materialize, output_folder, stage
 from tallymap.sinks.tables import Table
-from tallymap.sources import datasets
 from tallymap.sources.database import Database
 from tallymap.star import constraints, dimension, facts, layout, updates
 from tallymap.star.store import DETAIL_VIEW, Star
@@ -36,7 +36,9 @@ def build_vote_fact(spark: SparkSession, data_dir: str, target: str | None = Non
     return votes
 
 
-def reload_star(spark: SparkSession, data_dir: str, target: str | None = None, namespace: str = "elections") -> DataFrame:
+def reload_star(
+    spark: SparkSession, data_dir: str, target: str | None = None, namespace: str = "elections"
+) -> DataFrame:
     """Drop the star and its views from the catalog, load it from the raw history, and summarize it by year."""
     _, votes = Star(spark, output_folder(spark, target)).reload(*datasets.deliveries(spark, data_dir), namespace)
     return votes.groupBy("year").agg(

@@ -24,6 +24,9 @@ class Star:
         self.places = Table(spark, folder, "places")
         self.votes = Table(spark, folder, "votes", partition_by="year")
 
+    def exists(self) -> bool:
+        return self.places.exists() and self.votes.exists()
+
     def load_id(self) -> str | None:
         """The load that wrote both tables; None if there was none or it stopped between them."""
         load_id = self.places.noted("load_id")

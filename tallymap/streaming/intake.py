@@ -23,7 +23,8 @@ def append_fact(delivered: DataFrame, places: DataFrame, folder: str, pace: Pace
     A batch's links are stored before either table is written. If the run stops between the two and the dimension
     then changes, the replay still divides the rows as the first attempt did.
     """
-    links, fact, quarantine = (BatchTable(delivered.sparkSession, folder, name) for name in ("links", "votes", "quarantine"))
+    spark = delivered.sparkSession
+    links, fact, quarantine = (BatchTable(spark, folder, name) for name in ("links", "votes", "quarantine"))
     index = materialize(place_index(places))
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:

@@ -3,25 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymap import datasets
 from tallymap.ingest.records import VOTES
 from tallymap.operators.scratch import output_folder
-from tallymap.sources import datasets
 from tallymap.streaming import intake, tallies
 from tallymap.streaming.runtime import Pace, file_stream, place_stream, vote_stream
 
 
-def stream_running_results(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_running_results(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each municipality's candidate totals up to date while vote rows arrive."""
     delivered, listed = vote_stream(spark, data_dir, pace), datasets.listed_places(spark, data_dir)
     return tallies.running_results(delivered, listed, output_folder(spark, target), pace)
 
 
-def stream_latest_counts(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_latest_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep live totals in which resent files count once and recounts replace earlier counts, in any order."""
     return tallies.latest_counts(vote_stream(spark, data_dir, pace), output_folder(spark, target), pace)
 
 
-def stream_count_progress(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_count_progress(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Track how many ballot boxes each municipality has counted, in ten-minute windows of counting time."""
     return tallies.count_progress(vote_stream(spark, data_dir, pace), output_folder(spark, target), pace)
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymap import model, storage
+from tallymap import datasets, model, storage
 from tallymap.functions.text import file_name
 from tallymap.sinks.tables import Table
-from tallymap.sources import datasets
 from tallymap.sources.files import Archive, FileSet, Folder
 
 COMPACT_AFTER = 16
@@ -87,16 +86,13 @@ def file_stream(
         archived = _table_stream(spark, data_dir, name, "file_path string, content binary", pace)
         return archived, lambda batch: Archive.of(batch, block_bytes=block_bytes)
 
-    def open_batch(batch: DataFrame) -> FileSet:
-        return Folder(root, batch, batch.agg(F.zeroifnull(F.sum("size"))).first()[0], block_bytes)
-
     reader = pace.reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
     listing = reader.load(storage.uri(root, subfolder), format="binaryFile").select(
         F.concat(F.lit(f"{subfolder}/"), file_name("path")).alias("file_path"),
         F.col("length").alias("size"),
         F.unix_micros("modificationTime").alias("stamp"),
     )
-    return listing, open_batch
+    return listing, lambda batch: Folder(root, batch, block_bytes)
 
 
 def run(

@@ -122,7 +122,7 @@ def convert_files_to_utf8(data_dir):
             continue
         name = re.sub(r"(\.[^.]*)?\Z", r"_utf8\1", path.rpartition("/")[2], count=1)
         digest = hashlib.sha256(text).hexdigest()
-        yield path, encoding_of(content), True, name, len(text), digest, text.decode().count("�")
+        yield path, encoding_of(content), True, name, len(text), digest, text.decode().count("\ufffd")
 
 
 def load_encoded_vote_files(data_dir):

@@ -1,12 +1,14 @@
 """One Spark session for all tests, and the data folders that they share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
+from tallymap.datasets import BLOCK_SETTING
 from tallymap.operators.joins import BROADCAST_SETTING
 from tallymap.session import local_session
-from tallymap.sources.datasets import BLOCK_SETTING
+from tallymap.sinks.versions import Versions
 from tests import samples
 
 pytest.register_assert_rewrite("tests.expectations")
@@ -59,3 +61,35 @@ def awkward_dir(tmp_path_factory, awkward_tables):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The ordinary data folder, and then the awkward one."""
+    return request.getfixturevalue(request.param)
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@pytest.fixture
+def stopping_before_commit(monkeypatch):
+    """A context in which the job must stop, just before it commits its ``nth`` version of the folder ``name``."""
+
+    @contextmanager
+    def stopping(name, nth=1):
+        commit, seen = Versions.commit, []
+
+        def interrupted(self, draft, **note):
+            if self.root.endswith(f"/{name}"):
+                seen.append(draft)
+                if len(seen) == nth:
+                    raise Stopped("stopped on purpose")
+            commit(self, draft, **note)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Versions, "commit", interrupted)
+            yield
+
+    return stopping

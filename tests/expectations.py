@@ -59,5 +59,5 @@ def assert_as_stated(name, result, data_dir):
         assert_same_rows(tuples(actual), BRUTE_FORCE[name](data_dir))
         return
     expected = database(data_dir).sql(STATEMENTS[name]).to_arrow_table()
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(tuples(actual), tuples(expected))

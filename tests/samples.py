@@ -40,6 +40,7 @@ OFFICES = ["Prefeito"] * 3 + ["PREFEITO", "Prefeito ", "Vereador", "", None]
 CANDIDATES = ["ANA", "ANA ", "ana", "JOÃO", "JOĂO", "A|B", 'Zé "do Gás"]', "Ａ", "🗳", "VOTO NULO", "", None]
 YEARS = [2020] * 4 + [2022] * 4 + [2016, 0, -1, None]
 NUMBERS = [11, 11, 22, 22, 11222, 22001, 33, 95, 96, 95001, 7, -11, None]
+VERDICTS = [True, False, None]
 POINTS = [
     *[(-5.0 - step / 130, -42.0) for step in range(12)],
     *[(-5.0, -42.0)] * 5,
@@ -47,7 +48,8 @@ POINTS = [
     *((89.9999, 1.0), (89.9999, -179.0), (90.0, 5.0), (85.0, 0.125), (0.0, -42.0), (-0.0, -0.0), (-95.0, -42.0)),
     *((None, -42.0), (None, None), (math.nan, -42.0), (math.inf, -math.inf), (-5e7, 1e-7)),
 ]
-COORDINATE_TEXTS = ["-5.0003", "-5,0006", " -5.0009° S", "-5.1", "-5.2", "-5.234,5", "+.5e1", "1e999", "0", "sem", "", None]
+COORDINATE_TEXTS = ["-5.0003", "-5,0006", " -5.0009° S", "-5.1", "-5.2", "-5.234,5", "+.5e1"]
+COORDINATE_TEXTS += ["1e999", "0", "sem", "", None]
 
 
 def write_table(folder, name, rows, part=None):
@@ -102,10 +104,12 @@ def awkward_tables(seed=0):
     def raw_place(line_no):
         name, zone, municipality, *rest = listing()
         voters = pick(["412.0", "1.27", "19.999", "20.9", "0", "1234567", "1.2345", "x", None])
-        return pick(["2020.csv", "2022.csv", "Z.csv", "é.csv"]), line_no, name, None, zone, municipality, None, voters, *rest
+        source_file = pick(["2020.csv", "2022.csv", "Z.csv", "é.csv"])
+        return source_file, line_no, name, None, zone, municipality, None, voters, *rest
 
     def counted_at():
-        return pick([None, *(datetime(2022, 10, 2, 17, 55) + timedelta(minutes=minutes) for minutes in (0, 5, 14, 9000))])
+        first = datetime(2022, 10, 2, 17, 55)
+        return pick([None, *(first + timedelta(minutes=minutes) for minutes in (0, 5, 14, 9000))])
 
     place_ids = [-3, 0, *range(1, 56), 2**40]
     stored_places = [
@@ -138,7 +142,7 @@ def awkward_tables(seed=0):
         "stored_votes": stored_votes + stored_votes[:40],
         "selections": selections,
         "link_labels": [
-            (number, pick(MUNICIPALITIES), pick(PLACE_NAMES + MISSPELLINGS), pick(PLACE_NAMES), pick([True, False, None]))
+            (number, pick(MUNICIPALITIES), pick(PLACE_NAMES + MISSPELLINGS), pick(PLACE_NAMES), pick(VERDICTS))
             for number in range(60)
         ],
         "csv_files": list(_csv_files(listing, vote).items()),
@@ -152,21 +156,22 @@ def _csv_files(listing, vote):
         return csv_text(VOTE_HEADER, [vote() for _ in range(n_records)], **dialect)
 
     places = csv_text(PLACE_HEADER, [listing() for _ in range(30)])
-    reordered = csv_text(["icon", *map(str.title, PLACE_HEADER[::-1]), "name"], [(1, *listing()[::-1], 2) for _ in range(30)])
+    other_header = ["icon", *map(str.title, PLACE_HEADER[::-1]), "name"]
+    reordered = csv_text(other_header, [(1, *listing()[::-1], 2) for _ in range(30)])
     odd_numbers = '2022.0,1,12a,NA,2147483648,"N/A",9223372036854775808,NULL,NaN\n-0,01,1.,x,+1,na,-7.00,"",Vila Açu\n'
     texts = {
         "places/b.csv": places + '\n\r\nLinha Longa,1,"a,b",c,d,1,2,\nCurta,9\n \n""\n',
-        "places/A.csv": "﻿\n\n" + reordered.rstrip(),
+        "places/A.csv": "\ufeff\n\n" + reordered.rstrip(),
         "places/padded.csv": places.replace("ZONA", " ZONA", 1),
         "places/old/c.csv": places,
         "places/d.CSV": places,
         "votes/a.csv": votes(lineterminator="\n") + odd_numbers + ",,,,,,,,,\n2022,1\n",
-        "votes/b.csv": "﻿" + votes(quoting=csv.QUOTE_ALL),
+        "votes/b.csv": "\ufeff" + votes(quoting=csv.QUOTE_ALL),
         "votes/_c d%20[1].csv": votes(),
         "votes/header_only.csv": votes(0),
         "votes/semicolons.csv": votes(delimiter=";"),
         "votes/blank.csv": "\r\n" * 400,
-        "votes/mark_only.csv": "﻿",
+        "votes/mark_only.csv": "\ufeff",
         "votes/empty.csv": "",
         "votes/a.csv.bak": votes(),
     }
@@ -189,7 +194,7 @@ def _encoded_files(vote):
         "inbox/image.csv": b"\x89PNG\x00\x01" * 200,
         "inbox/marked_zero.csv": codecs.BOM_UTF8 + b"a\x00",
         "inbox/empty.csv": b"",
-        "inbox/v1.0/README": "﻿﻿olá\r\r\n�".encode(),
+        "inbox/v1.0/README": "\ufeff\ufeffolá\r\r\n\ufffd".encode(),
         "later/plain.csv": votes().encode(),
     }
 
@@ -202,7 +207,9 @@ def _json_files(pick):
 
         def document():
             texts = (pick(PLACE_NAMES), pick(MUNICIPALITIES), pick(NEIGHBORHOODS), pick(["9", "31", ""]))
-            sections = [{section_key: pick(["0", "1", None]), entries_key: [entry() for _ in range(4)]} for _ in range(2)]
+            sections = [
+                {section_key: pick(["0", "1", None]), entries_key: [entry() for _ in range(4)]} for _ in range(2)
+            ]
             point = {"lat": pick([-5.25, 0, -5e-7, "-5,5", "x", None]), "lng": -42.0123456}
             return {**dict(zip(place_keys, texts)), **point, sections_key: [*sections, {section_key: "5"}, None]}
 
