@@ -16,6 +16,7 @@ from tallymap.ingest.conversion import convert_folder
 from tallymap.plans.loading import load_folders, publish_star
 from tallymap.session import build_session
 from tallymap.sinks.tables import Table
+from tallymap.sinks.versions import Versions
 from tallymap.star.store import Star
 from tallymap.streaming.runtime import Pace
 
@@ -36,21 +37,29 @@ def publish(spark: SparkSession, star_folder: str) -> DataFrame:
     return datasets.folder(spark, publish_star(Star(spark, star_folder))).listing().drop("stamp")
 
 
+def versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the current version of a table or export, and the superseded ones, which are safe to delete."""
+    history = Versions(folder)
+    current = [(history.current().folder, "current")] if history.current() else []
+    superseded = [(path, "superseded") for path in history.superseded()]
+    return spark.createDataFrame(current + superseded, "folder string, status string")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     result = options.run(build_session(), options)
     if options.output:
         result.write.parquet(storage.uri(options.output))
     else:
-        result.show(options.show, truncate=60)
+        result.show(options.show, truncate=200)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymap", description="Election results by polling place on Apache Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in {"convert": convert, "load": load, "publish": publish, **catalog.jobs()}.items():
+    for function in (convert, load, publish, versions, *catalog.jobs().values()):
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(function.__name__, help=description.splitlines()[0], description=description)
         readers = {
             parameter.name: _declare(command, parameter)
             for parameter in list(inspect.signature(function).parameters.values())[1:]

@@ -83,6 +83,11 @@ def candidate_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return options.saved_options(*datasets.star(spark, data_dir), datasets.selections(spark, data_dir), "candidate")
 
 
+def check_saved_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the saved choices that their option list no longer offers, so that the state cannot be restored."""
+    return options.lost_choices(*datasets.star(spark, data_dir), datasets.selections(spark, data_dir))
+
+
 def dashboard_from_shards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Answer each saved state from the published compact shards, exactly as a browser would see them.
 

@@ -11,8 +11,8 @@ from tallymap import storage
 from tallymap.functions.text import match_key
 from tallymap.operators.parallel import side_by_side
 from tallymap.operators.scratch import materialize
-from tallymap.operators.similarity import sharing_a_rare_word, words
-from tallymap.quality.links import open_questions
+from tallymap.operators.similarity import sharing_a_phrase, within_edit_distance, words
+from tallymap.quality.links import MAX_EDITS, open_questions
 from tallymap.sinks.versions import Versions
 
 N_FOLDS = 4
@@ -110,7 +110,9 @@ def held_out_scores(examples: DataFrame) -> DataFrame:
 def suggest_links(listed: DataFrame, delivered: DataFrame, matcher: Matcher) -> DataFrame:
     """For each name that does not link, the likeliest listed one in its municipality, if it is likelier than not."""
     queries, options = open_questions(listed, delivered)
-    scored = with_features(sharing_a_rare_word(queries, options)).withColumn("score", matcher.score())
+    misspelled = within_edit_distance(queries, options, MAX_EDITS).drop("distance")
+    candidates = misspelled.unionByName(sharing_a_phrase(queries, options)).distinct()
+    scored = with_features(candidates).withColumn("score", matcher.score())
     best = scored.groupBy("scope", "query").agg(F.min(F.struct(-F.col("score"), "option", "score")).alias("best"))
     return queries.join(best.where(F.col("best.score") > UNDECIDED), ["scope", "query"], "left").select(
         F.col("scope").alias("municipality_key"),

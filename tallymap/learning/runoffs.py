@@ -4,8 +4,6 @@ Spark reduces any number of boxes to sums of products of shares. Those form one
 side is the number of choices on the ballot, and only that matrix is solved in a task.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -26,11 +24,20 @@ _BOX = (*_RACE, "place_id", "section")
 
 
 def predict_shares(votes: DataFrame) -> DataFrame:
-    """Each box's actual runoff shares, and those predicted from its first round by a model blind to its place."""
+    """Each box's actual runoff shares, and those predicted from its first round by a model blind to its place.
+
+    Rows do get lost. The model is therefore also told which parties a box has any votes for, and it all but
+    ignores boxes whose runoff shows a single candidate.
+    """
     choice = F.when(F.col("round") == 1, party()).otherwise(F.col("candidate_number"))
     fold = F.pmod(F.xxhash64("place_id"), F.lit(N_FOLDS)).cast("int")
-    boxes = materialize(_runoff_boxes(valid_votes(votes), choice).withColumn("fold", fold))
-    weights = _moments(boxes, ["fold"]).groupBy(*_RACE).applyInPandas(
+    # The further predictors pose as first-round choices: 0 is the intercept, and -p says that party p has votes.
+    parties = F.filter("shares", lambda entry: entry["round"] == 1)["choice"]
+    flags = F.transform(F.array_append(parties, 0), lambda number: _unit_term(1, -number))
+    boxes = _runoff_boxes(valid_votes(votes), choice).withColumns({"fold": fold, "shares": F.concat("shares", flags)})
+    boxes = materialize(boxes)
+    is_contested = F.size(F.filter("shares", lambda entry: entry["round"] == 2)) > 1
+    weights = _moments(boxes, F.when(is_contested, 1.0).otherwise(0.01), "fold").groupBy(*_RACE).applyInPandas(
         _held_out_weights, "year int, office string, fold int, choice int, candidate_number int, weight double"
     )
     first_round = boxes.select(*_BOX, "fold", F.col("shares").alias("box"), F.inline("shares")).where("round = 1")
@@ -53,7 +60,7 @@ def transfer_rates(votes: DataFrame) -> DataFrame:
     This is ecological regression by least squares, with each choice's rates held non-negative and summing to 1.
     """
     rows = votes.where(F.col("votes") > 0).dropna(subset=[*_RACE, "candidate_number"]).withColumns(stripped("office"))
-    return _moments(_runoff_boxes(rows, F.col("candidate_number"))).groupBy(*_RACE).applyInPandas(
+    return _moments(_runoff_boxes(rows, F.col("candidate_number")), F.lit(1.0)).groupBy(*_RACE).applyInPandas(
         _constrained_rates, "year int, office string, from_number int, to_number int, n_boxes bigint, rate double"
     )
 
@@ -80,13 +87,16 @@ def _runoff_boxes(rows: DataFrame, choice: Column) -> DataFrame:
     return boxes.select(*_BOX, F.transform("counts", as_share).alias("shares"))
 
 
-def _moments(boxes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Over the boxes of each contest, the sum of the ``product`` of any two shares. Round 0 is the constant 1."""
-    constant = F.struct(F.lit(0).alias("round"), F.lit(0).alias("choice"), F.lit(1.0).alias("share"))
-    terms = boxes.withColumn("shares", F.array_append("shares", constant))
+def _unit_term(round_number: int, choice: Column) -> Column:
+    return F.struct(F.lit(round_number).alias("round"), choice.alias("choice"), F.lit(1.0).alias("share"))
+
+
+def _moments(boxes: DataFrame, weight: Column, *by: str) -> DataFrame:
+    """Over the boxes of each contest, the weighted ``product`` of any two shares. Round 0 is the constant 1."""
+    terms = boxes.withColumns({"weight": weight, "shares": F.array_append("shares", _unit_term(0, F.lit(0)))})
     products = terms.withColumn("row", F.explode("shares")).withColumn("column", F.explode("shares"))
     cell = {f"{side}_{name}": F.col(side)[name] for side in ("row", "column") for name in ("round", "choice")}
-    product = F.sum(F.col("row.share") * F.col("column.share"))
+    product = F.sum(F.col("weight") * F.col("row.share") * F.col("column.share"))
     return products.withColumns(cell).groupBy(*_RACE, *by, *cell).agg(product.alias("product"))
 
 
@@ -123,7 +133,8 @@ def _held_out_weights(moments: pd.DataFrame) -> pd.DataFrame:
         sums = matrix.block(0, 2, fold)
         mean = sums / sums.sum() if sums.any() else np.full(sums.shape, 1 / sums.size)
         gram = matrix.block(1, 1, fold) + _SHRINKAGE * np.eye(len(matrix.choices[1]))
-        weights = np.linalg.solve(gram, matrix.block(1, 2, fold) + _SHRINKAGE * mean)
+        prior = np.outer(matrix.choices[1] > 0, mean)
+        weights = np.linalg.solve(gram, matrix.block(1, 2, fold) + _SHRINKAGE * prior)
         models.append(matrix.as_rows(weights, "choice", "candidate_number", "weight").assign(fold=fold))
     return pd.concat(models)
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,6 +55,28 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a Parquet table. Many rows are smaller and quicker to reread this way."""
-    folder = new_folder(rows.sparkSession, "stage")
+    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``stage``, but the table is removed when the block ends, so that a long stream leaves none behind."""
+    with temporary_folder(rows.sparkSession, "stage") as folder:
+        yield _write_and_read(rows, storage.uri(folder, "rows"))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, made here and removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    store, path = storage.resolve(folder)
+    store.create_dir(path)
+    try:
+        yield folder
+    finally:
+        store.delete_dir(path)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

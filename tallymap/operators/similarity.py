@@ -13,7 +13,9 @@ from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import materialize, materialize_measuring
 
 BLOCK_PAIRS = 4096
-RARE_WORD_OPTIONS = 16
+# A word or number. Ordinal signs end one, and like a dot they mark it as abbreviated, as in ``Nº`` and ``PROFª``.
+_WORD = r"[\p{L}\p{N}&&[^ºª]]+"
+_ABBREVIATION_MARK = "[.ºª]"
 
 
 def within_edit_distance(
@@ -55,28 +57,41 @@ def within_edit_distance(
     return pairs.withColumn("distance", F.levenshtein("query", "option", max_edits)).where("distance >= 0").distinct()
 
 
-def sharing_a_rare_word(queries: DataFrame, options: DataFrame) -> DataFrame:
-    """``(scope, query, option)`` of the pairs that share a telling word or beginning of a word.
+def sharing_a_phrase(queries: DataFrame, options: DataFrame) -> DataFrame:
+    """``(scope, query, option)`` of every option that has the query's most distinctive phrase.
 
-    A word is telling if few options of the scope have it. A query made only of common words is paired through
-    the least common of them, so it still meets every option that could stand for all its words.
+    Abbreviating a name or dropping its common words leaves that phrase intact. It is the two adjacent spelled-out
+    words that are rarest in the scope; failing that, the rarest such word; failing that, the name's initials.
+    A word that no option has is the rarest of all, so the name of an unlisted place is paired with nothing.
     """
-    asked = queries.select("scope", "query", F.explode(_word_keys("query")).alias("word"))
-    offered = materialize(options.select("scope", "option", F.explode(_word_keys("option")).alias("word")))
-    counted = lookup(asked, offered.groupBy("scope", "word").count(), ["scope", "word"])
-    rank = F.row_number().over(Window.partitionBy("scope", "query").orderBy("count", "word"))
-    telling = counted.withColumn("rank", rank).where((F.col("count") <= RARE_WORD_OPTIONS) | (F.col("rank") == 1))
-    pairs = lookup(offered, telling.select("scope", "word", "query"), ["scope", "word"])
-    return pairs.select("scope", "query", "option").distinct()
+    offered = options.withColumn("words", words("option"))
+    counts = offered.withColumn("word", F.explode(F.array_distinct("words"))).groupBy("scope", "word").count()
+    tokens = F.posexplode(F.regexp_extract_all("query", F.lit(f"{_WORD}{_ABBREVIATION_MARK}?"), 0))
+    spelled = queries.select("scope", "query", tokens.alias("index", "word"))
+    spelled = lookup(spelled.where(~F.col("word").rlike(_ABBREVIATION_MARK)), counts, ["scope", "word"], "left")
+
+    following = F.lead(F.struct("index", "word", "count")).over(Window.partitionBy("scope", "query").orderBy("index"))
+    adjacent = F.when(following["index"] == F.col("index") + 1, following)
+    spelled = spelled.fillna({"count": 0}).withColumn("next", adjacent)
+    rarity = F.struct(F.isnull("next"), F.col("count") * F.coalesce("next.count", F.lit(1.0)), "index")
+    phrase = F.min_by(F.concat_ws(" ", "word", "next.word"), rarity)
+    rarest = spelled.groupBy("scope", "query").agg(phrase.alias("phrase"))
+    asked = queries.join(rarest, ["scope", "query"], "left")
+    asked = asked.select("scope", "query", F.coalesce("phrase", _initials(words("query"))).alias("phrase"))
+
+    pairs = F.transform("words", lambda word, index: F.concat_ws(" ", word, F.get("words", index + 1)))
+    phrases = F.array_append(F.array_union("words", pairs), _initials(F.col("words")))
+    offered = offered.select("scope", "option", F.explode(phrases).alias("phrase"))
+    return lookup(offered, asked, ["scope", "phrase"]).select("scope", "query", "option")
 
 
 def words(key: Column | str) -> Column:
-    """The words and numbers of a match key. Ordinal signs, as in ``Nº`` and ``PROFª``, end a word."""
-    return F.regexp_extract_all(key, F.lit(r"[\p{L}\p{N}&&[^ºª]]+"), 0)
+    """The words and numbers of a match key."""
+    return F.regexp_extract_all(key, F.lit(_WORD), 0)
 
 
-def _word_keys(key: str) -> Column:
-    return F.array_union(words(key), F.transform(words(key), lambda word: F.substring(word, 1, 3)))
+def _initials(word_list: Column) -> Column:
+    return F.concat(F.array_join(F.transform(word_list, lambda word: F.substring(word, 1, 1)), "."), F.lit("."))
 
 
 def _refine(names: DataFrame, max_edits: int) -> DataFrame:

@@ -33,9 +33,13 @@ def election_results(spark: SparkSession, data_dir: str, selection: Selection =
 
 def load_star_from_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the star by a load of the place and vote CSV files, and show what each place received."""
-    places, votes = loading.load_files(*_csv_folders(spark, data_dir), output_folder(spark, target)).read()
-    totals = votes.groupBy("place_id").agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
-    return places.select("place_id", "place_name", "municipality").join(totals, "place_id", "left").fillna(0)
+    return _place_totals(loading.load_files(*_csv_folders(spark, data_dir), output_folder(spark, target)))
+
+
+def restore_star_from_site(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild a star from published shards, for elections whose deliveries are gone, and total it by place."""
+    published = datasets.files(spark, data_dir, "json_files")
+    return _place_totals(loading.restore_star(published, output_folder(spark, target)))
 
 
 def publish_site_from_raw(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -60,3 +64,9 @@ def publish_site_from_downloads(spark: SparkSession, data_dir: str, target: str
 def _csv_folders(spark: SparkSession, data_dir: str) -> tuple[FileSet, FileSet]:
     files = datasets.files(spark, data_dir, "csv_files")
     return files.where(PLACES.is_member()), files.where(VOTES.is_member())
+
+
+def _place_totals(star: Star) -> DataFrame:
+    places, votes = star.read()
+    totals = votes.groupBy("place_id").agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
+    return places.select("place_id", "place_name", "municipality").join(totals, "place_id", "left").fillna(0)

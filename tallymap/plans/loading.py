@@ -1,4 +1,4 @@
-"""From delivered CSV files to a star, and on to a published site."""
+"""From delivered CSV files to a star, on to a published site, and back."""
 
 from collections.abc import Mapping
 from functools import partial, reduce
@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap import datasets, storage
+from tallymap.functions.numbers import parse_integer
 from tallymap.ingest.conversion import load_decoded
 from tallymap.ingest.records import PLACES, VOTES, FileKind, is_csv_in
+from tallymap.model import COMPACT_TREE
 from tallymap.operators.parallel import side_by_side
 from tallymap.operators.scratch import stage
 from tallymap.publishing.documents import compact_tree
 from tallymap.publishing.exports import publish_tree
 from tallymap.sinks.tables import Table
 from tallymap.sinks.versions import Versions
+from tallymap.sources import trees
 from tallymap.sources.csv_files import file_report
 from tallymap.sources.files import FileSet
 from tallymap.star.constraints import require_keys
@@ -75,6 +78,21 @@ def load_downloads(place_lists: FileSet, vote_counts: Mapping[str, FileSet], tar
     return star
 
 
+def restore_star(published: FileSet, target: str) -> Star:
+    """Replace the star in ``target`` by what all declared compact shards hold.
+
+    Shards have no addresses, rounds or ballot numbers, so those are null.
+    """
+    documents = stage(trees.read_shard_documents(published))
+    origin = {"source_file": F.col("folder"), "line_no": F.struct("shard", "place_pos")}
+    listed = documents.withColumns({**origin, "address": F.lit(None).cast("string")})
+    unknown = dict.fromkeys(("round", "candidate_number"), F.lit(None).cast("int"))
+    delivered = trees.flatten(documents, COMPACT_TREE).withColumns({**unknown, "section": parse_integer("section")})
+    star = Star(published.spark, target)
+    star.load(listed, delivered)
+    return star
+
+
 def publish_star(star: Star) -> str:
     """Check the star's keys and publish its compact shards, unless that was done; return their folder."""
     site = Versions(storage.uri(star.folder, SITE))

@@ -34,6 +34,11 @@ def fuzzy_link_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.suggest_by_spelling(*datasets.deliveries(spark, data_dir))
 
 
+def link_losses_by_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many votes each candidate loses to unmatched place names, and how many fixing typos gives back."""
+    return links.recoverable_votes(*datasets.deliveries(spark, data_dir))
+
+
 def merged_place_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the places that the dimension merges although their listings give different addresses or zones."""
     return duplicates.place_conflicts(datasets.listed_places(spark, data_dir))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
-from tallymap.functions.text import match_key
-from tallymap.model import PLACE_KEY, PLACE_SPELLING
+from tallymap.functions.text import match_key, stripped
+from tallymap.model import PLACE_KEY, PLACE_SPELLING, RESULT_LINE
 from tallymap.operators.joins import lookup
 from tallymap.operators.ordering import ranked
 from tallymap.operators.scratch import materialize
 from tallymap.operators.similarity import within_edit_distance
-from tallymap.star.linking import listed_keys, totals_by_place_key
+from tallymap.star.facts import VOTE_TEXTS
+from tallymap.star.linking import link_votes, listed_keys, totals_by_place_key
 
 MAX_EDITS = 3
 
@@ -87,3 +88,16 @@ def suggest_by_spelling(listed: DataFrame, delivered: DataFrame) -> DataFrame:
         F.zeroifnull("nearest.n_options").alias("n_nearest"),
         "votes",
     )
+
+
+def recoverable_votes(listed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each candidate's delivered votes, as linked, recoverable by an unambiguous spelling suggestion, or lost."""
+    fixes = suggest_by_spelling(listed, delivered).where(F.col("n_nearest") == 1)
+    fates = listed_keys(listed).withColumn("fate", F.lit("linked"))
+    fates = fates.unionByName(fixes.select(*PLACE_KEY, F.lit("recoverable").alias("fate")))
+    spelled = link_votes(delivered, fates, "left").groupBy(*RESULT_LINE, "fate").agg(F.sum("votes").alias("votes"))
+    sums = (
+        sum_or_zero(F.when(F.col("fate") == fate, F.col("votes"))).alias(f"{fate}_votes")
+        for fate in ("linked", "recoverable", "lost")
+    )
+    return spelled.fillna({"fate": "lost"}).withColumns(stripped(*VOTE_TEXTS)).groupBy(*RESULT_LINE).agg(*sums)

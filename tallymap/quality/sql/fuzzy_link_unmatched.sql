@@ -1,20 +1,2 @@
-WITH unmatched AS (
-  SELECT municipality_key, place_key, total(votes) AS votes
-  FROM delivered ANTI JOIN listed USING (municipality_key, place_key)
-  WHERE place_key <> ''
-  GROUP BY ALL),
-pairs AS (
-  -- DuckDB counts bytes, so characters beyond ASCII first become lower-case letters, which no key has.
-  SELECT municipality_key, u.place_key, p.place_key AS suggested_key,
-         array_to_string(list_distinct(regexp_extract_all(u.place_key || p.place_key, '[^\x00-\x7f]')), '') AS wide,
-         CAST(levenshtein(translate(u.place_key, wide, 'abcdefghijklmnopqrstuvwxyz'),
-                          translate(p.place_key, wide, 'abcdefghijklmnopqrstuvwxyz')) AS INTEGER) AS distance
-  FROM unmatched u JOIN numbered_places p USING (municipality_key)
-  WHERE p.place_key <> ''),
-closest AS (
-  SELECT *, count(*) OVER (PARTITION BY municipality_key, place_key, distance) AS n_nearest
-  FROM pairs
-  WHERE distance <= 3
-  QUALIFY row_number() OVER (PARTITION BY municipality_key, place_key ORDER BY distance, suggested_key) = 1)
 SELECT municipality_key, place_key, suggested_key, distance, coalesce(n_nearest, 0) AS n_nearest, votes
 FROM unmatched LEFT JOIN closest USING (municipality_key, place_key)

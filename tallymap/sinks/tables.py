@@ -57,20 +57,21 @@ class Table:
         """
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in bloom_filters}
         draft, written = self._write(rows, options, catalog_name)
-        return self._commit(draft, rows, written, note)
+        self._commit(draft, rows, written, note)
+        return self.read()
 
-    def replace_partitions(self, rows: DataFrame, **note: Any) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, **note: Any) -> None:
         """Replace the partitions that occur in ``rows``, all in one step; the others are not rewritten."""
         if not self.partition_by:
             raise ValueError("The table is not partitioned.")
         draft, written = self._write(rows)
         replaced = {posixpath.basename(part) for part in written}
         kept = [part for part in self.parts() if posixpath.basename(part) not in replaced]
-        return self._commit(draft, rows, kept + written, note)
+        self._commit(draft, rows, kept + written, note)
 
-    def append(self, rows: DataFrame, **note: Any) -> DataFrame:
+    def append(self, rows: DataFrame, **note: Any) -> None:
         draft, written = self._write(rows)
-        return self._commit(draft, rows, self.parts() + written, note)
+        self._commit(draft, rows, self.parts() + written, note)
 
     def _write(
         self, rows: DataFrame, options: dict[str, str] | None = None, catalog_name: str | None = None
@@ -88,8 +89,7 @@ class Table:
             return draft, [version]
         return draft, [f"{version}/{name}" for name in storage.list_folder(draft) if "=" in name]
 
-    def _commit(self, draft: str, rows: DataFrame, parts: list[str], note: dict[str, Any]) -> DataFrame:
+    def _commit(self, draft: str, rows: DataFrame, parts: list[str], note: dict[str, Any]) -> None:
         previous = self._versions.current()
         note = {**(previous.note if previous else {}), **note, "schema": rows.schema.jsonValue(), "parts": parts}
         self._versions.commit(draft, **note)
-        return self.read()

@@ -18,8 +18,8 @@ class Versions:
     """Numbered subfolders of ``root``, of which the highest committed one is current.
 
     A writer fills a new subfolder and then commits it with one small marker file. A run that stops before
-    that leaves the previous version current, and readers never see a mix of the two. Nothing is deleted:
-    superseded versions are left to the store's retention rules. One writer at a time is assumed.
+    that leaves the previous version current, and readers never see a mix of the two. A version may go on
+    using data of earlier ones, which it then names in the note ``parts``. One writer at a time is assumed.
     """
 
     def __init__(self, root: str):
@@ -45,6 +45,15 @@ class Versions:
         version = self.current()
         return version.note.get(name) if version else None
 
+    def superseded(self) -> list[str]:
+        """The earlier folders that the current version does not use. Deleting them is left to the operator."""
+        version = self.current()
+        if version is None:
+            return []
+        used = {storage.uri(self.root, part.split("/")[0]) for part in version.note.get("parts", [])}
+        folders = [self._folder(number) for number in sorted(self._numbers())]
+        return [folder for folder in folders[: folders.index(version.folder)] if folder not in used]
+
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in storage.list_folder(self.root) if re.fullmatch(r"v[0-9]{6,}", name)]
 

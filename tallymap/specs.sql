@@ -22,6 +22,30 @@ numbered_places AS (
 linked AS (
   SELECT place_id, v.* FROM delivered v JOIN numbered_places USING (municipality_key, place_key))
 
+-- The non-empty names in vote files that no list has.
+unmatched AS (
+  SELECT municipality_key, place_key, total(votes) AS votes
+  FROM delivered ANTI JOIN listed USING (municipality_key, place_key)
+  WHERE place_key <> ''
+  GROUP BY ALL)
+
+-- Each of them with every listed name of its municipality.
+name_pairs AS (
+  -- DuckDB counts bytes, so characters beyond ASCII first become lower-case letters, which no key has.
+  SELECT municipality_key, u.place_key, p.place_key AS suggested_key,
+         array_to_string(list_distinct(regexp_extract_all(u.place_key || p.place_key, '[^\x00-\x7f]')), '') AS wide,
+         CAST(levenshtein(translate(u.place_key, wide, 'abcdefghijklmnopqrstuvwxyz'),
+                          translate(p.place_key, wide, 'abcdefghijklmnopqrstuvwxyz')) AS INTEGER) AS distance
+  FROM unmatched u JOIN numbered_places p USING (municipality_key)
+  WHERE p.place_key <> '')
+
+-- The nearest listed name within three edits.
+closest AS (
+  SELECT *, count(*) OVER (PARTITION BY municipality_key, place_key, distance) AS n_nearest
+  FROM name_pairs
+  WHERE distance <= 3
+  QUALIFY row_number() OVER (PARTITION BY municipality_key, place_key ORDER BY distance, suggested_key) = 1)
+
 -- Stored places with their match keys.
 keyed_places AS (
   SELECT *, match_key(municipality) AS municipality_key, match_key(place_name) AS place_key FROM stored_places)

@@ -35,7 +35,7 @@ class Star:
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The dimension and the fact. Every load numbers places anew, so tables of two loads are refused."""
         if self.places.noted("load_id") != self.votes.noted("load_id"):
-            raise RuntimeError(f"The last load of {self.folder} stopped between its two tables; run it again.")
+            raise RuntimeError(f"The two tables of {self.folder} come from different loads; load both again.")
         return self.places.read(), self.votes.read()
 
     def load(

@@ -9,7 +9,7 @@ from tallymap.functions.numbers import sum_or_zero
 from tallymap.ingest.records import VOTES
 from tallymap.model import ORIGIN, PLACE_COLUMNS, PLACE_KEY, PLACE_SPELLING, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize, materialize_measuring, stage
+from tallymap.operators.scratch import materialize, materialize_measuring, staged
 from tallymap.sources.csv_files import file_report, is_usable
 from tallymap.sources.files import FileSet
 from tallymap.star.dimension import first_listings
@@ -101,14 +101,14 @@ def ingest_vote_files(
     votes, log = (BatchTable(arrivals.sparkSession, folder, name) for name in ("vote_records", "file_log"))
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        scan = stage(VOTES.scan(open_batch(batch)))
-        votes.add(VOTES.records(scan), batch_id)
-        counts = scan.groupBy("file_path").agg(
-            F.count_if(is_usable()).alias("vote_rows"),
-            F.count_if(~is_usable()).alias("skipped_rows"),
-            sum_or_zero(F.when(is_usable(), F.col("votes"))).alias("votes"),
-        )
-        log.add(file_report(scan).join(counts, "file_path"), batch_id)
+        with staged(VOTES.scan(open_batch(batch))) as scan:
+            votes.add(VOTES.records(scan), batch_id)
+            counts = scan.groupBy("file_path").agg(
+                F.count_if(is_usable()).alias("vote_rows"),
+                F.count_if(~is_usable()).alias("skipped_rows"),
+                sum_or_zero(F.when(is_usable(), F.col("votes"))).alias("votes"),
+            )
+            log.add(file_report(scan).join(counts, "file_path"), batch_id)
 
     run(arrivals, take_batch, [votes, log], folder, pace)
     return log.read()

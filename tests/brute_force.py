@@ -165,15 +165,21 @@ def stream_vote_files(data_dir):
         yield path, status == "ok", len(votes), len(records) - len(votes), sum(votes)
 
 
-def load_star_from_csv(data_dir):
+def place_totals(listed, delivered):
+    """Number the first of each ``(name, municipality)``, and total ``(votes, name, municipality)`` for it."""
     places, votes = {}, defaultdict(list)
-    for _, _, name, _, municipality, *_ in scan_place_files(data_dir):
+    for name, municipality in listed:
         places.setdefault((match_key(name), match_key(municipality)), (len(places) + 1, name, municipality))
-    for *_, count, name, municipality in scan_vote_files(data_dir):
+    for count, name, municipality in delivered:
         votes[match_key(name), match_key(municipality)].append(count or 0)
     return [(*place, len(votes[key]), sum(votes[key])) for key, place in places.items()]
 
 
+def load_star_from_csv(data_dir):
+    listed = [(row[2], row[4]) for row in scan_place_files(data_dir)]
+    return place_totals(listed, [row[-3:] for row in scan_vote_files(data_dir)])
+
+
 def parse_json(body, expected_type):
     def refuse(constant):
         raise ValueError(constant)
@@ -249,6 +255,29 @@ def dashboard_from_shards(data_dir):
             yield state["selection_id"], position, *line, totals[line], totals.total()
 
 
+def restore_star_from_site(data_dir):
+    listed = [
+        ((document or {}).get("n"), (document or {}).get("m"))
+        for _, (declared, shards) in sorted(published_folders(data_dir).items())
+        for number in range(1, (declared or 0) + 1)
+        for document in shards.get(number) or []
+    ]
+    return place_totals(listed, [(row[13], row[4], row[3]) for row in read_compact_shards(data_dir)])
+
+
+def check_municipality_lists(data_dir):
+    files = {path.rpartition("/")[::2]: body for path, body in archive(data_dir, "json_files").items()}
+    for (folder, name), body in files.items():
+        if name == "lista_municipios.json":
+            listed = {}
+            for municipality in sorted(parse_json(body, list) or [], reverse=True):
+                listed[f"votos_{re.sub('[^a-z0-9]+', '_', match_key(municipality).lower())}.json"] = municipality
+            present = {other for there, other in files if there == folder and re.fullmatch(r"votos_.*\.json", other)}
+            for tree in {*listed, *present}:
+                status = "missing" if tree not in present else "ok" if tree in listed else "unlisted"
+                yield folder, tree, listed.get(tree), status
+
+
 JOBS = (
     detect_file_encodings,
     convert_files_to_utf8,
@@ -263,4 +292,6 @@ JOBS = (
     read_compact_shards,
     read_keyed_trees,
     dashboard_from_shards,
+    restore_star_from_site,
+    check_municipality_lists,
 )

@@ -236,6 +236,6 @@ def _json_files(pick):
         **{f"bad{index}/dados_votos_1.json": shard() for index in range(3)},
         "d/votos_vila_acu.json": verbose,
         "d/votos_cut.json": verbose[: len(verbose) // 2],
-        "d/lista_municipios.json": '["VILA ACU"]',
+        "d/lista_municipios.json": '["Vila Açu", "VILA ACU", "PORTO BELO"]',
         "e/dados_votos.json": tree(("nome",), "secoes", "numero_secao", "votos", keyed=True, indent=4),
     }

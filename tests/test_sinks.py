@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tallymap import storage
 from tallymap.sinks.files import write_files
 from tallymap.sinks.tables import Table
+from tallymap.sinks.versions import Versions
 from tests.expectations import assert_same_rows, rows
 
 SCHEMA = "year int, name string"
@@ -23,7 +24,10 @@ def test_a_stopped_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, tmp
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path):
     table = Table(spark, tmp_path, "t", partition_by="year")
     before = table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], SCHEMA))
-    after = table.replace_partitions(spark.createDataFrame([(2, "B"), (3, "D"), (None, "")], SCHEMA))
+    for _ in range(2):
+        table.replace_partitions(spark.createDataFrame([(2, "B"), (3, "D"), (None, "")], SCHEMA))
+    after = table.read()
+    assert Versions(tmp_path / "t").superseded() == [storage.uri(tmp_path, "t", "v000002")]
     assert_same_rows(rows(after), [(1, "a"), (2, "B"), (3, "D"), (None, "")])
     shared = set(before.inputFiles()) & set(after.inputFiles())
     assert shared == {path for path in before.inputFiles() if "year=1" in path}

@@ -74,7 +74,7 @@ def test_a_reload_drops_dependent_views_and_completes_after_a_stop(
     spark.sql("CREATE VIEW polls.unrelated AS SELECT 1 AS votes")
     with stopping_before_commit("votes"):
         jobs.reload_star(spark, awkward_dir, str(tmp_path), "polls")
-    with pytest.raises(RuntimeError, match="stopped between"):
+    with pytest.raises(RuntimeError, match="different loads"):
         Star(spark, tmp_path).read()
 
     summary = jobs.reload_star(spark, awkward_dir, str(tmp_path), "polls")
