@@ -1,11 +1,12 @@
 """Positions, running totals and medians within groups of any size.
 
 A window function sends each group to one task. These operators sort by range instead, so a large group is cut
-into slices that are numbered side by side, and only one summary row per slice passes through a window.
+into slices that are numbered side by side, and then shifted by what the slices before them hold.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,26 +29,16 @@ def ranked(
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     slice_key = ["_slice", *within]
-    group = Window.partitionBy(*within).orderBy("_slice")
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    sums = [F.count("*").alias("_rows"), F.min("_serial").alias("_first")]
-    offsets = [
-        (F.sum("_rows").over(so_far) - F.col("_rows") - F.col("_first") + 1).alias("_shift"),
-        F.sum("_rows").over(whole).alias("group_rows"),
-    ]
-    added = {"position": F.col("_serial") + F.col("_shift")}
-    if weight:
-        sums.append(F.sum(weight).alias("_weight"))
-        offsets.append((F.sum("_weight").over(so_far) - F.col("_weight")).alias("_carried"))
-        offsets.append(F.sum("_weight").over(whole).alias("group_weight"))
-        in_slice = Window.partitionBy(*slice_key).orderBy("_serial")
-        added["running_weight"] = F.col("_carried") + F.sum(weight).over(in_slice)
-
-    slices = sliced.groupBy(*slice_key).agg(*sums).select(*slice_key, *offsets)
-    joined = equi_join(sliced, sized(slices), slice_key, null_safe=True)
-    return joined.withColumns(added).drop("_slice", "_serial", "_shift", "_carried")
+    summaries = sliced.groupBy(*slice_key).agg(
+        F.min("_serial").alias("_first"), F.count("*").alias("rows"), F.sum(weight or F.lit(0)).alias("weight")
+    )
+    offsets = _offsets_by_group(summaries, within) if within else _offsets_overall(summaries)
+    placed = equi_join(sliced, offsets, slice_key, null_safe=True)
+    placed = placed.withColumn("position", F.col("_rows_before") + F.col("_serial") - F.col("_first") + 1)
+    if not weight:
+        return placed.select(*rows.columns, "position", "group_rows")
+    running = F.col("_weight_before") + F.sum(weight).over(Window.partitionBy(*slice_key).orderBy("_serial"))
+    return placed.select(*rows.columns, "position", "group_rows", running.alias("running_weight"), "group_weight")
 
 
 def medians(rows: DataFrame, within: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -78,3 +69,23 @@ def clustered(
     tagged = rows.withColumn("_input", F.spark_partition_id())
     ranged = tagged.repartitionByRange(n_files, *keys) if n_files else tagged.repartitionByRange(*keys)
     return ranged.drop("_input").sortWithinPartitions(*inside)
+
+
+def _offsets_by_group(summaries: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The rows and weight before each slice of a group, and in all of it. A window sees one row per slice."""
+    whole = Window.partitionBy(*within)
+    for amount in ("rows", "weight"):
+        before = F.sum(amount).over(whole.orderBy("_slice")) - F.col(amount)
+        summaries = summaries.withColumns({f"_{amount}_before": before, f"group_{amount}": F.sum(amount).over(whole)})
+    return sized(summaries.drop("rows", "weight"))
+
+
+def _offsets_overall(summaries: DataFrame) -> DataFrame:
+    """The same for a single group. There is then one short summary per partition, so they are added up here."""
+    slices = summaries.toArrow().sort_by("_slice")
+    offsets = slices.select(["_slice", "_first"])
+    for amount in ("rows", "weight"):
+        values = slices[amount].to_numpy()
+        offsets = offsets.append_column(f"_{amount}_before", [values.cumsum() - values])
+        offsets = offsets.append_column(f"group_{amount}", [np.full_like(values, values.sum())])
+    return F.broadcast(summaries.sparkSession.createDataFrame(offsets))
