@@ -8,7 +8,7 @@ from tallymap.functions.text import match_key
 from tallymap.model import CONTEST, ORIGIN, PLACE_KEY
 from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import materialize
-from tallymap.star.facts import most_voted, valid_votes, with_municipality_key
+from tallymap.star.facts import most_voted, municipal_totals, municipality_keys, valid_votes
 from tallymap.star.linking import add_up, totals_by_place_key, with_place_key
 
 OUTLIER_DEVIATIONS = 3.5
@@ -20,12 +20,13 @@ def moves(places: DataFrame, votes: DataFrame) -> DataFrame:
 
     A section is a number within a municipality's zone. Its place in a year is the one with most of its rows.
     """
-    zoned = places.dropna(subset="zone").select("place_id", "zone", match_key("municipality").alias("municipality_key"))
+    zoned = municipality_keys(places.dropna(subset="zone"), "zone")
     section = ("municipality_key", "zone", "section")
     homes = (
-        lookup(votes.where(F.isnotnull("section") & (F.col("year") != 0)), zoned, ["place_id"])
-        .groupBy(*section, "year", "place_id")
+        votes.where(F.isnotnull("section") & (F.col("year") != 0))
+        .groupBy("place_id", "section", "year")
         .count()
+        .join(zoned, "place_id")
         .groupBy(*section, "year")
         .agg(F.min_by("place_id", F.struct(-F.col("count"), "place_id")).alias("to_place_id"))
     )
@@ -56,8 +57,8 @@ def turnout(listed: DataFrame, delivered: DataFrame) -> DataFrame:
 def outliers(places: DataFrame, votes: DataFrame) -> DataFrame:
     """The share of the municipality's leader in every box, flagged where it is far from the contest's mean."""
     contest = ("municipality_key", *CONTEST)
-    rows = with_municipality_key(valid_votes(votes), places)
-    totals = rows.groupBy(*contest, "candidate_number").agg(F.sum("votes").alias("votes"))
+    rows = lookup(valid_votes(votes), municipality_keys(places), ["place_id"])
+    totals = municipal_totals(places, votes)
     leaders = totals.groupBy(*contest).agg(most_voted("candidate_number").alias("leader_number"))
     for_leader = F.when(F.col("candidate_number") == F.col("leader_number"), F.col("votes"))
     boxes = materialize(

@@ -6,13 +6,13 @@ The windows here run over totals per ballot number or party, whose count does no
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.ballots import BLANK_NUMBER, SPOILED_NUMBER, is_counted, is_valid_choice
+from tallymap.functions.ballots import BLANK_NUMBER, SPOILED_NUMBER, is_counted, is_valid_choice, party
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import match_key, strip, stripped
 from tallymap.model import CONTEST, RESULT_LINE
 from tallymap.operators.joins import lookup
 from tallymap.operators.ordering import ranked
-from tallymap.star.facts import VOTE_TEXTS, party_totals, valid_votes, votes_by_party, with_municipality_key
+from tallymap.star.facts import VOTE_TEXTS, municipal_totals, sums_by_municipality, valid_votes, votes_by_party
 
 # The levels of the rollup, and the place columns that each one groups by.
 LEVELS = {
@@ -40,8 +40,7 @@ def rollup(places: DataFrame, votes: DataFrame) -> DataFrame:
 
 def leaders(places: DataFrame, votes: DataFrame) -> DataFrame:
     """The leader of each contest in each municipality, with their share and their margin over the second."""
-    local = with_municipality_key(valid_votes(votes), places)
-    totals = local.groupBy(*_LOCAL_CONTEST, "candidate_number").agg(F.sum("votes").alias("votes"))
+    totals = municipal_totals(places, votes)
     contest = Window.partitionBy(*_LOCAL_CONTEST)
     standing = contest.orderBy(F.desc("votes"), "candidate_number")
     return (
@@ -88,19 +87,19 @@ def ballot_kinds(places: DataFrame, votes: DataFrame) -> DataFrame:
         "spoiled_votes": number == SPOILED_NUMBER,
         "unknown_votes": number.isNull() | (number < 10),
     }
-    counted = with_municipality_key(votes.where(is_counted()).withColumns(stripped("office")), places)
-    sums = counted.groupBy(*_LOCAL_CONTEST).agg(
-        *(sum_or_zero(F.when(condition, F.col("votes"))).alias(name) for name, condition in kinds.items())
-    )
+    split = (F.when(condition, F.col("votes")).alias(name) for name, condition in kinds.items())
+    counted = votes.where(is_counted()).withColumns(stripped("office")).select("place_id", *CONTEST, *split)
+    sums = sums_by_municipality(counted, places, CONTEST)
     return sums.withColumn("invalid_rate", (F.col("blank_votes") + F.col("spoiled_votes")) / sum(map(F.col, kinds)))
 
 
 def swings(places: DataFrame, votes: DataFrame) -> DataFrame:
     """How each party's first-round share changed since the last election for that office in the municipality."""
-    first_round = with_municipality_key(valid_votes(votes).where(F.col("round") == 1), places)
+    first_round = valid_votes(votes).where(F.col("round") == 1).withColumn("party", party())
+    by = ("year", "office", "party")
     race = ("municipality_key", "office_key")
     elections = (
-        party_totals(first_round, ["municipality_key"])
+        sums_by_municipality(first_round.select("place_id", *by, "votes"), places, by)
         .withColumn("office_key", match_key("office"))
         .groupBy(*race, "year", "party")
         .agg(F.sum("votes").alias("votes"))

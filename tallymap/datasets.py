@@ -92,4 +92,4 @@ def files(spark: SparkSession, data_dir: str, name: str) -> FileSet:
         return folder(spark, storage.uri(data_dir, name))
     content, data_type = ("body", "string") if name == "json_files" else ("content", "binary")
     table = _read(spark, data_dir, name, f"file_path string, {content} {data_type}")
-    return Archive.of(table, content, block_bytes(spark))
+    return Archive(table.toDF("file_path", "data"), block_bytes=block_bytes(spark))

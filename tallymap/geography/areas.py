@@ -14,7 +14,7 @@ from tallymap.operators.components import with_component
 from tallymap.operators.joins import lookup
 from tallymap.operators.proximity import chain_edges, sums_within
 from tallymap.operators.scratch import materialize
-from tallymap.star.facts import most_voted, party_totals, valid_votes
+from tallymap.star.facts import most_voted, valid_votes
 
 MERCATOR_MAX_LATITUDE = 85
 NEARBY_METRES = 1000
@@ -29,7 +29,8 @@ def tile_results(
     tiles = places.where(is_on_map).withColumn("zoom", F.explode(F.lit(list(zooms))))
     tiles = tiles.withColumns(mercator_tile(F.col("zoom"))).select("place_id", *tile)
     sums = (
-        lookup(_place_amounts(votes), tiles, ["place_id"])
+        _place_amounts(votes)
+        .join(tiles, "place_id")
         .groupBy(*tile, *CONTEST, "party")
         .agg(F.sum("votes").alias("votes"), F.sum("n_places").alias("n_places"))
     )
@@ -47,11 +48,13 @@ def circle_results(places: DataFrame, votes: DataFrame, radius_m: int = NEARBY_M
 def strongholds(places: DataFrame, votes: DataFrame, radius_m: int = NEARBY_METRES) -> DataFrame:
     """Join the places where one party leads a contest, in steps of at most ``radius_m``, into named areas."""
     leads = (
-        party_totals(valid_votes(votes), ["place_id"])
+        valid_votes(votes)
+        .groupBy(*CONTEST, "place_id", party().alias("party"))
+        .agg(F.sum("votes").alias("votes"))
         .groupBy(*CONTEST, "place_id")
         .agg(most_voted("party").alias("party"), F.max("votes").alias("votes"))
     )
-    located = lookup(leads, places.where(is_located()).select("place_id", *COORDINATES), ["place_id"])
+    located = leads.join(places.where(is_located()).select("place_id", *COORDINATES), "place_id")
     points = materialize(located.withColumn("point_id", F.monotonically_increasing_id()))
     labelled = with_component(points, "point_id", chain_edges(points, radius_m, within=[*CONTEST, "party"]))
     areas = labelled.groupBy("component").agg(

@@ -12,10 +12,11 @@ from tallymap.functions.text import match_key
 from tallymap.operators.parallel import side_by_side
 from tallymap.operators.scratch import materialize
 from tallymap.operators.similarity import sharing_a_phrase, within_edit_distance, words
-from tallymap.quality.links import MAX_EDITS, open_questions
+from tallymap.quality.links import open_questions
 from tallymap.sinks.versions import Versions
 
 N_FOLDS = 4
+MAX_TYPOS = 2
 UNDECIDED = 0.5
 
 
@@ -108,9 +109,12 @@ def held_out_scores(examples: DataFrame) -> DataFrame:
 
 
 def suggest_links(listed: DataFrame, delivered: DataFrame, matcher: Matcher) -> DataFrame:
-    """For each name that does not link, the likeliest listed one in its municipality, if it is likelier than not."""
+    """For each name that does not link, the likeliest listed one in its municipality, if it is likelier than not.
+
+    The model judges every listed name that is within two typos or has the name's most distinctive phrase.
+    """
     queries, options = open_questions(listed, delivered)
-    misspelled = within_edit_distance(queries, options, MAX_EDITS).drop("distance")
+    misspelled = within_edit_distance(queries, options, MAX_TYPOS).drop("distance")
     candidates = misspelled.unionByName(sharing_a_phrase(queries, options)).distinct()
     scored = with_features(candidates).withColumn("score", matcher.score())
     best = scored.groupBy("scope", "query").agg(F.min(F.struct(-F.col("score"), "option", "score")).alias("best"))

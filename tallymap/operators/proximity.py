@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.geo import COORDINATES, EARTH_RADIUS_M, distance_to, whole_metres
-from tallymap.operators.joins import lookup
+from tallymap.operators.joins import lookup, sized
 from tallymap.operators.parallel import spread
 from tallymap.operators.scratch import materialize, materialize_measuring
 
@@ -67,7 +67,8 @@ def sums_within(
 ) -> DataFrame:
     """Around each distinct position, sum ``amounts(point_id, *by, ...)`` over the points within the radius.
 
-    Returns ``(latitude, longitude, *by, ...)``. A cell that lies wholly within a circle adds its subtotal.
+    ``amounts`` must be aggregated per point. Returns ``(latitude, longitude, *by, ...)``. A cell that lies wholly
+    within a circle adds its subtotal.
     """
     grid = _Grid(radius_m, leaf_sites)
     sites = materialize(_with_position(points.groupBy(*COORDINATES).agg(F.min("point_id").alias("site_id"))))
@@ -83,11 +84,13 @@ def sums_within(
             cells = met.where(is_inside & F.isnotnull("inner")).select(F.col("inner").alias("cell"), depth, part)
             members.append(lookup(level.deeper, cells.distinct(), ["cell"]).select("site_id", "depth", "part"))
             searches = _descend(met.where(~is_inside), searches)
+            if searches.isEmpty():
+                break
 
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in ("point_id", *by)]
     sited = lookup(points, sites.select(*COORDINATES, "site_id"), COORDINATES).select("point_id", "site_id")
     memberships = lookup(sited, reduce(DataFrame.unionByName, members), ["site_id"]).drop("site_id")
-    subtotals = lookup(amounts, memberships, ["point_id"]).groupBy("depth", "part", *by).agg(*sums)
+    subtotals = amounts.join(sized(memberships), "point_id").groupBy("depth", "part", *by).agg(*sums)
     circles = reduce(DataFrame.unionByName, parts)
     return lookup(circles, subtotals, ["depth", "part"]).groupBy(*COORDINATES, *by).agg(*sums)
 
@@ -176,10 +179,12 @@ class _Grid:
         return sites.withColumn("cell", F.struct(*self.within, *indexes)).drop(*self.within, *indexes)
 
     def levels(self, sites: DataFrame) -> Iterator[_Level]:
+        """The levels from the widest down, each computed on demand, until no cell is crowded."""
         sample = F.struct(*sites.drop(*self.within, *_AXES).columns)
         sites = sites.withColumn("cell", self.cell(0))
         corners = [F.col(axis).alias(f"{side}_{axis}") for side in ("low", "high") for axis in _AXES]
-        single = ["cell", F.when(F.lit(False), F.col("cell")).alias("inner"), sample.alias("sample"), *corners]
+        no_cell = F.lit(None).cast(sites.schema["cell"].dataType)
+        single = ["cell", no_cell.alias("inner"), sample.alias("sample"), *corners]
         for number in count():
             crowded = sites.groupBy("cell").count().where(F.col("count") > self.leaf_sites)
             crowded, n_crowded = materialize_measuring(crowded, F.count("*"))

@@ -122,10 +122,8 @@ def as_files(blocks: DataFrame, block_bytes: int) -> Archive:
     """The text files among ``utf8_blocks``, to be read on without first joining each into one real file."""
     text = blocks.where(F.col("codec").isNotNull()).withColumn("n_bytes", F.octet_length("data").cast("bigint"))
     is_whole = F.col("length") == F.col("size")
-    whole = text.where(is_whole).select(
-        "file_path", F.col("n_bytes").alias("size"), F.lit(0).cast("bigint").alias("offset"), "data"
-    )
     split = text.where(~is_whole & (F.col("n_bytes") > 0))
+    # The window sees only the length of each block.
     file = Window.partitionBy("file_path")
     offsets = split.select(
         "file_path",
@@ -134,4 +132,4 @@ def as_files(blocks: DataFrame, block_bytes: int) -> Archive:
         (F.sum("n_bytes").over(file.orderBy("start")) - F.col("n_bytes")).alias("offset"),
     )
     parts = equi_join(split.select("file_path", "start", "data"), sized(offsets), ["file_path", "start"])
-    return Archive(whole.unionByName(parts.drop("start")), block_bytes)
+    return Archive(text.where(is_whole), parts.drop("start"), block_bytes)

@@ -139,31 +139,26 @@ class Folder(FileSet):
 
 
 class Archive(FileSet):
-    """Files held in a DataFrame of ``parts(file_path, size, offset, data)`` that tile each file."""
+    """Files held in DataFrames: ``whole(file_path, data)``, and optionally others cut into ``parts``.
 
-    def __init__(self, parts: DataFrame, block_bytes: int = BLOCK_BYTES):
-        super().__init__(parts.sparkSession, block_bytes)
-        self._parts = parts
+    ``parts(file_path, size, offset, data)`` tile their files, which count as large whatever their size.
+    """
 
-    @classmethod
-    def of(cls, table: DataFrame, content: str = "content", block_bytes: int = BLOCK_BYTES) -> "Archive":
-        """The files of a table with one row per ``file_path``."""
-        parts = table.select(
-            "file_path",
-            F.octet_length(content).cast("bigint").alias("size"),
-            F.lit(0).cast("bigint").alias("offset"),
-            F.col(content).cast("binary").alias("data"),
-        )
-        return cls(parts, block_bytes)
+    def __init__(self, whole: DataFrame, parts: DataFrame | None = None, block_bytes: int = BLOCK_BYTES):
+        super().__init__(whole.sparkSession, block_bytes)
+        size, offset = F.octet_length("data").cast("bigint").alias("size"), F.lit(0).cast("bigint").alias("offset")
+        self._whole = whole.select("file_path", size, offset, F.col("data").cast("binary"))
+        self._parts = self._whole.limit(0) if parts is None else parts
 
     def where(self, condition: Column) -> "Archive":
-        return Archive(self._parts.where(condition), self.block_bytes)
+        return Archive(self._whole.where(condition), self._parts.where(condition), self.block_bytes)
 
     def listing(self) -> DataFrame:
-        return self._parts.groupBy("file_path", "size").agg(F.bit_xor(F.xxhash64("offset", "data")).alias("stamp"))
+        stamp = F.bit_xor(F.xxhash64("offset", "data"))
+        return self._whole.unionByName(self._parts).groupBy("file_path", "size").agg(stamp.alias("stamp"))
 
     def small(self) -> DataFrame:
-        return spread(self._parts.where(self._is_small()).drop("offset"), "file_path")
+        return spread(self._whole.where(F.col("size") <= self.block_bytes).drop("offset"), "file_path")
 
     def has_large(self) -> bool:
         return self._pages[1] is not None
@@ -186,13 +181,11 @@ class Archive(FileSet):
         """The large files, cut into pages of one block, and their total size. They are found in one scan."""
         numbers = self._page_numbers(F.col("offset"), F.col("offset") + F.octet_length("data"))
         start = F.col("page") * self.block_bytes
-        pages = self._parts.where(~self._is_small()).withColumn("page", numbers)
+        large = self._whole.where(F.col("size") > self.block_bytes).unionByName(self._parts)
+        pages = large.withColumn("page", numbers)
         pages = pages.select("file_path", "size", "page", *_clip(start, start + self.block_bytes))
         return materialize_measuring(pages, F.sum(F.octet_length("data")))
 
-    def _is_small(self) -> Column:
-        return (F.col("size") <= self.block_bytes) & (F.octet_length("data") == F.col("size"))
-
     def _page_numbers(self, start: Column, end: Column) -> Column:
         return F.explode(F.sequence(F.floor(start / self.block_bytes), F.floor((end - 1) / self.block_bytes)))
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.ballots import is_counted, is_valid_choice, party
+from tallymap.functions.ballots import is_counted, is_valid_choice
+from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import match_key, strip, stripped
 from tallymap.model import CONTEST, RESULT_LINE
 from tallymap.operators.joins import lookup
@@ -47,9 +48,10 @@ def valid_votes(votes: DataFrame) -> DataFrame:
     return votes.where(is_counted() & is_valid_choice()).withColumn("office", strip("office"))
 
 
-def party_totals(valid: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``votes`` per contest, ``party`` and the columns ``by``."""
-    return valid.groupBy(*by, *CONTEST, party().alias("party")).agg(F.sum("votes").alias("votes"))
+def municipal_totals(places: DataFrame, votes: DataFrame) -> DataFrame:
+    """The valid ``votes`` per ``municipality_key``, contest and ``candidate_number``."""
+    by = (*CONTEST, "candidate_number")
+    return sums_by_municipality(valid_votes(votes).select("place_id", *by, "votes"), places, by)
 
 
 def votes_by_party() -> Column:
@@ -62,7 +64,16 @@ def most_voted(number: str) -> Column:
     return F.min_by(number, F.struct(-F.col("votes"), number))
 
 
-def with_municipality_key(votes: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the match key of the municipality of each row's place."""
-    keys = places.select("place_id", match_key("municipality").alias("municipality_key"))
-    return lookup(votes, keys, ["place_id"], how)
+def municipality_keys(places: DataFrame, *others: str) -> DataFrame:
+    """``place_id``, the ``municipality_key`` and the columns ``others`` of every place."""
+    return places.select("place_id", match_key("municipality").alias("municipality_key"), *others)
+
+
+def sums_by_municipality(votes: DataFrame, places: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Sum the other columns of ``votes(place_id, *by, ...)`` per ``municipality_key`` and ``by``; null adds 0.
+
+    They are summed per place first. The join then moves a fraction of the fact, and no place can be a hot key.
+    """
+    sums = [sum_or_zero(name).alias(name) for name in votes.drop("place_id", *by).columns]
+    per_place = votes.groupBy("place_id", *by).agg(*sums)
+    return per_place.join(municipality_keys(places), "place_id", how).groupBy("municipality_key", *by).agg(*sums)

@@ -8,7 +8,7 @@ from tallymap.model import ORIGIN, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import materialize, stage
 from tallymap.sinks.tables import Table
-from tallymap.star.facts import with_municipality_key
+from tallymap.star.facts import municipality_keys, sums_by_municipality
 from tallymap.star.linking import link_votes, place_index, with_match_key
 
 FACT_COLUMNS = ("place_id", *VOTE_COLUMNS)
@@ -51,20 +51,19 @@ def replace_slices(fact: Table, places: DataFrame, delivered: DataFrame) -> Data
 
     Years without linked rows are not rewritten, and the others are switched over in one step.
     """
-    linked = link_votes(delivered, place_index(places))
-    stored = with_municipality_key(fact.read().select(*FACT_COLUMNS), places, "left")
-    summary = materialize(_compare_slices(stored, linked))
+    linked, stored = link_votes(delivered, place_index(places)), fact.read()
+    summary = materialize(_compare_slices(stored, places, linked))
     covered = summary.where(F.col("action") != "kept").select(*SLICE)
-    kept = lookup(stored.where(_has_year_of(covered)), covered, SLICE, "left_anti", null_safe=True)
+    replaced = lookup(municipality_keys(places), covered, ["municipality_key"]).select("place_id", "year")
+    kept = lookup(stored.where(_has_year_of(covered)), replaced, ["place_id", "year"], "left_anti", null_safe=True)
     fact.replace_partitions(kept.select(*FACT_COLUMNS).unionByName(linked.select(*FACT_COLUMNS)))
     return summary
 
 
-def _compare_slices(stored: DataFrame, linked: DataFrame) -> DataFrame:
-    old, new = (
-        rows.select(*SLICE, F.lit(1).alias(f"{age}_rows"), F.col("votes").alias(f"{age}_votes"))
-        for age, rows in (("old", stored), ("new", linked))
-    )
+def _compare_slices(stored: DataFrame, places: DataFrame, linked: DataFrame) -> DataFrame:
+    old = stored.select("place_id", "year", F.lit(1).alias("old_rows"), F.col("votes").alias("old_votes"))
+    old = sums_by_municipality(old, places, ["year"], "left")
+    new = linked.select(*SLICE, F.lit(1).alias("new_rows"), F.col("votes").alias("new_votes"))
     sums = (sum_or_zero(name).alias(name) for name in ("old_rows", "old_votes", "new_rows", "new_votes"))
     is_kept = F.col("new_rows") == 0
     return (

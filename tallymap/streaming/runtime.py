@@ -84,7 +84,7 @@ def file_stream(
     root, block_bytes = storage.uri(data_dir, name), datasets.block_bytes(spark)
     if not storage.is_folder(root):
         archived = _table_stream(spark, data_dir, name, "file_path string, content binary", pace)
-        return archived, lambda batch: Archive.of(batch, block_bytes=block_bytes)
+        return archived.toDF("file_path", "data"), lambda batch: Archive(batch, block_bytes=block_bytes)
 
     reader = pace.reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
     listing = reader.load(storage.uri(root, subfolder), format="binaryFile").select(

@@ -119,7 +119,7 @@ def test_a_reissue_leaves_other_years_in_place(spark, data_dir, tmp_path, stoppi
     assert {"v000001/year=2016", "v000001/year=2018", "v000003/year=2020"} <= set(fact.parts())
 
     written = fact.read()
-    keyed = facts.with_municipality_key(written, datasets.places(spark, data_dir), "left")
+    keyed = written.join(facts.municipality_keys(datasets.places(spark, data_dir)), "place_id", "left")
     slices = keyed.groupBy("year", "municipality_key").agg(F.count("*"), F.zeroifnull(F.sum("votes")))
     assert_same_rows(rows(slices), rows(summary.drop("action", "old_rows")))
     jobs.replace_reissued_elections(spark, data_dir, str(tmp_path))
