@@ -53,13 +53,15 @@ def star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def places(spark: SparkSession, data_dir: str) -> DataFrame:
-    loaded = Star(spark, data_dir)
-    return loaded.read()[0] if loaded.exists() else _read(spark, data_dir, "stored_places", model.PLACES)
+    if (loaded := Star(spark, data_dir)).exists():
+        return loaded.read()[0].select("place_id", *model.PLACE_COLUMNS)
+    return _read(spark, data_dir, "stored_places", model.PLACES)
 
 
 def votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    loaded = Star(spark, data_dir)
-    return loaded.read()[1] if loaded.exists() else _read(spark, data_dir, "stored_votes", model.VOTES)
+    if (loaded := Star(spark, data_dir)).exists():
+        return loaded.read()[1].select("place_id", *model.VOTE_COLUMNS)
+    return _read(spark, data_dir, "stored_votes", model.VOTES)
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
@@ -46,15 +46,20 @@ def append_fact(delivered: DataFrame, places: DataFrame, folder: str, pace: Pace
     return linked.join(unlinked, "source_file", "full").fillna(0)
 
 
+def places_table(spark: SparkSession, folder: str) -> RunningTable:
+    """The first listing of each place key among those that have arrived."""
+    return RunningTable(spark, folder, "places", first_listings)
+
+
 def link_when_known(listed: DataFrame, delivered: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Link two independent streams; return the state of every place key that either has brought.
 
-    The table ``places`` keeps the first listing of each key. A vote row goes to ``votes`` as soon as its key is
-    listed, and until then stays in ``waiting``. That table is written last, so a replayed batch finds it as the
-    first attempt did. Rows carry the key and no id, since a late listing could change the numbering.
+    Listings go to the ``places_table``. A vote row goes to the table ``votes`` as soon as its key is listed, and
+    until then stays in ``waiting``. That table is written last, so a replayed batch finds it as the first attempt
+    did. Rows carry the key and no id, since a late listing could change the numbering.
     """
     spark = delivered.sparkSession
-    places = RunningTable(spark, folder, "places", first_listings)
+    places = places_table(spark, folder)
     fact, waiting = BatchTable(spark, folder, "votes"), BatchTable(spark, folder, "waiting")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:

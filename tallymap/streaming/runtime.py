@@ -107,9 +107,13 @@ def run(
 
     If nothing has ever arrived, ``tables`` are created empty.
     """
+    progress = storage.uri(folder, "_stream")
+    if not storage.exists(progress) and any(table.exists() for table in tables):
+        # A new stream numbers its batches from 0 again, and the tables would ignore them as replays.
+        raise FileExistsError(f"{folder} holds tables that this stream did not write; give it a target of its own.")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(take_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", storage.uri(folder, "_stream")).start()
+    query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:

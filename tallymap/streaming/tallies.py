@@ -1,9 +1,9 @@
-"""Live totals. Each function runs a stream of delivered votes into tables in ``folder`` and returns the result.
+"""Live totals. Each stream of delivered votes runs into tables in a folder, which others can read meanwhile.
 
 There are no watermarks: a ballot box that is reported days late still counts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
@@ -17,35 +17,48 @@ from tallymap.star.updates import recency
 from tallymap.streaming.runtime import Pace, RunningTable, run
 
 PROGRESS_WINDOW = "10 minutes"
+_BY_NAME = ("municipality_key", *CONTEST, "candidate")
+_BY_NUMBER = ("municipality_key", "year", "round", "office_key", "candidate_number")
+_VOTE = (*_BY_NUMBER, "place_key", "section")
+_COUNT = ("municipality_key", "year", "round")
+_BOX = ("year", "round", "section")
+
+
+def results_table(spark: SparkSession, folder: str) -> RunningTable:
+    """The linked rows and their votes so far, per municipality, contest and candidate."""
+    return RunningTable(spark, folder, "results", lambda parts: add_up(parts, *_BY_NAME))
 
 
 def running_results(delivered: DataFrame, listed: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the table ``results``: the votes of linked rows per municipality, contest and candidate."""
-    line = ("municipality_key", *CONTEST, "candidate")
-    results = RunningTable(delivered.sparkSession, folder, "results", lambda parts: add_up(parts, *line))
-    known = materialize(listed_keys(listed))
+    """Keep the ``results_table``, in which repeats and recounts add up, and return it."""
+    results, known = results_table(delivered.sparkSession, folder), materialize(listed_keys(listed))
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         linked = link_votes(batch, known)
-        spelled = linked.groupBy(*line).agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
-        results.add(add_up(spelled.withColumns(stripped(*VOTE_TEXTS)), *line), batch_id)
+        spelled = linked.groupBy(*_BY_NAME).agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
+        results.add(add_up(spelled.withColumns(stripped(*VOTE_TEXTS)), *_BY_NAME), batch_id)
 
     run(delivered.select(*PLACE_SPELLING, *CONTEST, "candidate", "votes"), take_batch, [results], folder, pace)
     return results.read()
 
 
+def latest_counts_table(spark: SparkSession, folder: str) -> RunningTable:
+    """The latest count of each ballot number in each box, and how often it was ``reported``."""
+
+    def newest(parts: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*parts.drop(*_VOTE).columns), "reported")
+        return parts.groupBy(*_VOTE).agg(last.alias("last")).select(*_VOTE, "last.*")
+
+    return RunningTable(spark, folder, "latest_counts", newest)
+
+
 def latest_counts(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the table ``latest_counts``, one row per vote, and total it by municipality, contest and number.
+    """Keep the ``latest_counts_table``, and total it by municipality, contest and ballot number.
 
-    Spark's state store holds each vote's latest count and how often it was ``reported``. The table takes the
-    votes that a batch touched; of two rows for one vote, that with more reports is the later one.
+    Spark's state store holds the counts, and the table takes those that a batch touched. The state grows with the
+    election, so the session should use the RocksDB store, as ``tallymap.session`` does.
     """
-    line = ("municipality_key", "year", "round", "office_key", "candidate_number")
-    identity = (*line, "place_key", "section")
-
-    def newest(parts: DataFrame) -> DataFrame:
-        values = F.struct(*parts.drop(*identity).columns)
-        return parts.groupBy(*identity).agg(F.max_by(values, "reported").alias("last")).select(*identity, "last.*")
+    counts = latest_counts_table(delivered.sparkSession, folder)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         if counts.has(batch_id):
@@ -53,50 +66,54 @@ def latest_counts(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> Dat
             batch.write.format("noop").mode("append").save()
         counts.add(batch, batch_id)
 
-    counts = RunningTable(delivered.sparkSession, folder, "latest_counts", newest)
     state = (
         with_place_key(delivered)
         .withColumn("office_key", match_key("office"))
-        .groupBy(*identity)
+        .groupBy(*_VOTE)
         .agg(F.max(recency("votes")).alias("latest"), F.count("*").alias("reported"))
     )
-    run(state.select(*identity, "latest.*", "reported"), take_batch, [counts], folder, pace, "update")
-    return counts.read().groupBy(*line).agg(
+    run(state.select(*_VOTE, "latest.*", "reported"), take_batch, [counts], folder, pace, "update")
+    return counts.read().groupBy(*_BY_NUMBER).agg(
         F.count("*").alias("n_sections"),
         sum_or_zero("votes").alias("votes"),
         F.sum(F.col("reported") - 1).alias("superseded_rows"),
     )
 
 
+def progress_table(spark: SparkSession, folder: str) -> RunningTable:
+    """How many ballot boxes each municipality first counted in each time window, and up to its end."""
+
+    def newest(parts: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*_COUNT).orderBy(F.desc("edition")))
+        return parts.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    return RunningTable(spark, folder, "progress", newest)
+
+
 def count_progress(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the table ``progress``: how many ballot boxes each municipality first counted in each time window.
+    """Keep the ``progress_table``, and return it.
 
     A late row can move a box into an earlier window. The table ``boxes`` therefore keeps each box's earliest
-    time, and a batch publishes anew all windows of the counts that it touched.
+    time, and a batch writes a new edition of all windows of the municipalities and rounds that it touched.
     """
-    count = ("municipality_key", "year", "round")
-    box = ("year", "round", "section")
-
-    def earliest(rows: DataFrame, place: tuple[str, str] = PLACE_KEY) -> DataFrame:
-        return rows.groupBy(*place, *box).agg(F.min("counted_at").alias("counted_at"))
-
-    def newest(parts: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*count).orderBy(F.desc("edition")))
-        return parts.withColumn("age", age).where(F.col("age") == 1).drop("age")
+    boxes = RunningTable(delivered.sparkSession, folder, "boxes", _earliest)
+    progress = progress_table(delivered.sparkSession, folder)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(earliest(with_place_key(earliest(batch, PLACE_SPELLING))))
+        arrived = materialize(_earliest(with_place_key(_earliest(batch, PLACE_SPELLING))))
         boxes.add(arrived, batch_id)
         windows = (
-            lookup(boxes.read(), arrived.select(*count).distinct(), count, "left_semi")
-            .groupBy(*count, F.window("counted_at", PROGRESS_WINDOW)["start"].alias("window_start"))
+            lookup(boxes.read(), arrived.select(*_COUNT).distinct(), _COUNT, "left_semi")
+            .groupBy(*_COUNT, F.window("counted_at", PROGRESS_WINDOW)["start"].alias("window_start"))
             .agg(F.count("*").alias("n_boxes"))
         )
-        so_far = F.sum("n_boxes").over(Window.partitionBy(*count).orderBy("window_start"))
+        so_far = F.sum("n_boxes").over(Window.partitionBy(*_COUNT).orderBy("window_start"))
         progress.add(windows.withColumns({"boxes_so_far": so_far, "edition": F.lit(batch_id).cast("bigint")}), batch_id)
 
-    boxes = RunningTable(delivered.sparkSession, folder, "boxes", earliest)
-    progress = RunningTable(delivered.sparkSession, folder, "progress", newest)
-    counted = delivered.select(*PLACE_SPELLING, *box, "counted_at").dropna(subset=[*box, "counted_at"])
+    counted = delivered.select(*PLACE_SPELLING, *_BOX, "counted_at").dropna(subset=[*_BOX, "counted_at"])
     run(counted, take_batch, [boxes, progress], folder, pace)
     return progress.read().drop("edition")
+
+
+def _earliest(rows: DataFrame, place: tuple[str, str] = PLACE_KEY) -> DataFrame:
+    return rows.groupBy(*place, *_BOX).agg(F.min("counted_at").alias("counted_at"))

@@ -1,3 +1,5 @@
+"""The column functions on single values. The garbled names and numbers are made up for the tests."""
+
 import math
 import random
 import sys

@@ -1,6 +1,8 @@
 """Streams must end in the batch answer, whatever the arrival order, the batch boundaries and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +11,7 @@ from tallymap.sinks.tables import Table
 from tallymap.streaming import runtime
 from tallymap.streaming.jobs import stream_append_fact, stream_link_waiting_votes, stream_vote_files
 from tallymap.streaming.runtime import Pace
+from tallymap.streaming.tallies import results_table
 from tests import brute_force, samples
 from tests.expectations import assert_as_stated, assert_same_rows, rows
 
@@ -72,6 +75,35 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
         jobs()["stream_latest_counts"](spark, str(tmp_path))
 
 
+def test_a_stream_refuses_tables_whose_progress_it_does_not_know(spark, awkward_dir, tmp_path):
+    Table(spark, tmp_path, "votes").replace(spark.range(1), batch_id=5)
+    with pytest.raises(FileExistsError, match="target of its own"):
+        stream_append_fact(spark, awkward_dir, str(tmp_path))
+
+
+def test_results_can_be_read_while_the_stream_watches(spark, tmp_path):
+    def wait_for(votes):
+        deadline = time.monotonic() + 120
+        while not (live.exists() and rows(live.read().select("votes")) == [(votes,)]):
+            assert time.monotonic() < deadline and not stream.done()
+            time.sleep(0.2)
+
+    live = results_table(spark, tmp_path / "out")
+    samples.write_table(tmp_path, "raw_places", [listing("2024", "Escola")])
+    samples.write_table(tmp_path, "raw_votes", [vote(1, "Escola")], 0)
+    samples.write_table(tmp_path, "raw_votes", [vote(2, "ESCOLA")], "_uploading")
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        stream = pool.submit(jobs()["stream_running_results"], spark, str(tmp_path), str(tmp_path / "out"), pace)
+        try:
+            wait_for(5)
+            (tmp_path / "raw_votes.parquet/_uploading.parquet").rename(tmp_path / "raw_votes.parquet/1.parquet")
+            wait_for(10)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_vote_waits_for_its_place_and_an_earlier_listing_may_come_later(spark, tmp_path):
     def run():
         result = stream_link_waiting_votes(spark, str(tmp_path), str(tmp_path / "out"))
