@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallymap.functions.geo import COORDINATES, EARTH_RADIUS_M, distance_to, whole_metres
 from tallymap.operators.joins import lookup, sized
 from tallymap.operators.parallel import spread
-from tallymap.operators.scratch import materialize, materialize_measuring
+from tallymap.operators.scratch import materialize, materialize_measuring, stage
 
 LEAF_SITES = 64
 _SPLIT_PER_AXIS = 4
@@ -76,14 +76,19 @@ def sums_within(
     members = [sites.select("site_id", F.lit(0).alias("depth"), F.col("site_id").alias("part"))]
     parts, searches = [], grid.start(sites)
     for level in grid.levels(sites):
-        met = level.meet(searches) if level.is_last else materialize(level.meet(searches))
-        depth = F.when(F.isnull("inner"), 0).otherwise(level.number + 1).alias("depth")
-        part, is_inside = F.col("sample.site_id").alias("part"), F.col("farthest_m") <= radius_m
-        parts.append(met.where(is_inside).select(*COORDINATES, depth, part))
+        met = level.meet(searches).select(
+            *searches.drop("cell").columns,
+            "inner",
+            F.when(F.isnull("inner"), 0).otherwise(level.number + 1).alias("depth"),
+            F.col("sample.site_id").alias("part"),
+            (F.col("farthest_m") <= radius_m).alias("is_inside"),
+        )
+        parts.append(met.where("is_inside").select(*COORDINATES, "depth", "part"))
         if not level.is_last:
-            cells = met.where(is_inside & F.isnotnull("inner")).select(F.col("inner").alias("cell"), depth, part)
-            members.append(lookup(level.deeper, cells.distinct(), ["cell"]).select("site_id", "depth", "part"))
-            searches = _descend(met.where(~is_inside), searches)
+            cells = level.deeper.groupBy("cell").agg(F.min("site_id").alias("part"))
+            cells = cells.withColumn("depth", F.lit(level.number + 1))
+            members.append(lookup(level.deeper, cells, ["cell"]).select("site_id", "depth", "part"))
+            searches = stage(_descend(met.where("NOT is_inside"), searches))
             if searches.isEmpty():
                 break
 
