@@ -1,6 +1,6 @@
 """Approximate answers from sketches and samples, each with a stated error."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.ballots import party
@@ -15,30 +15,33 @@ from tallymap.star.facts import VOTE_TEXTS, valid_votes
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 SAMPLE_ONE_IN = 20
 SAMPLE_AT_LEAST = 100
+_SKETCH_BITS = 14
+_SKETCH_MERGERS = 512
 _BOX = (*CONTEST, "place_id", "section")
 
 
 def option_counts(places: DataFrame, votes: DataFrame) -> DataFrame:
     """Distinct municipalities, places, sections and candidates per year and office, in one pass.
 
-    The theta sketches are exact up to 16,384 values and have a standard error of 0.8% beyond that.
+    The theta sketches are exact up to 16,384 values and have a standard error of 0.8% beyond that. They are merged
+    in two steps, so that no task has to take in the sketches of all others.
     """
-
-    def distinct(condition: Column, *columns: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.when(condition, F.xxhash64(*columns)), 14))
-
+    counted = {
+        "n_municipalities": F.when(F.col("municipality") != "", F.xxhash64("municipality")),
+        "n_places": F.col("place_id"),
+        "n_sections": F.when(F.isnotnull("section"), F.xxhash64("place_id", "section")),
+        "n_candidates": F.when(F.col("candidate") != "", F.xxhash64("candidate")),
+    }
+    sketches = (F.theta_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items())
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in counted)
     municipalities = places.select("place_id", strip("municipality").alias("municipality"))
-    rows = lookup(votes.dropna(subset=["year", "office"]), municipalities, ["place_id"])
     return (
-        rows.withColumns(stripped(*VOTE_TEXTS))
+        lookup(votes.dropna(subset=["year", "office"]), municipalities, ["place_id"])
+        .withColumns({**stripped(*VOTE_TEXTS), "merger": F.spark_partition_id() % _SKETCH_MERGERS})
+        .groupBy("year", "office", "merger")
+        .agg(F.count("*").alias("vote_rows"), *sketches)
         .groupBy("year", "office")
-        .agg(
-            F.count("*").alias("vote_rows"),
-            distinct(F.col("municipality") != "", "municipality").alias("n_municipalities"),
-            distinct(F.isnotnull("place_id"), "place_id").alias("n_places"),
-            distinct(F.isnotnull("section"), "place_id", "section").alias("n_sections"),
-            distinct(F.col("candidate") != "", "candidate").alias("n_candidates"),
-        )
+        .agg(F.sum("vote_rows").alias("vote_rows"), *estimates)
     )
 
 

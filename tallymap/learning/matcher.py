@@ -111,7 +111,7 @@ def held_out_scores(examples: DataFrame) -> DataFrame:
 def suggest_links(listed: DataFrame, delivered: DataFrame, matcher: Matcher) -> DataFrame:
     """For each name that does not link, the likeliest listed one in its municipality, if it is likelier than not.
 
-    The model judges every listed name that is within two typos or has the name's most distinctive phrase.
+    The model scores every listed name that is within two typos or has the name's most distinctive phrase.
     """
     queries, options = open_questions(listed, delivered)
     misspelled = within_edit_distance(queries, options, MAX_TYPOS).drop("distance")

@@ -10,7 +10,6 @@ from tallymap.operators.scratch import materialize_measuring
 
 BROADCAST_SETTING = "spark.tallymap.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_MAX_HOT_KEYS = 20_000
 
 
 def equi_join(
@@ -72,13 +71,13 @@ def sized(table: DataFrame) -> DataFrame:
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that would each fill half a shuffle partition; None if there are none.
 
-    They are found with a frequent-items sketch of fixed size, in one pass over the key columns.
+    There can be at most two per partition. They are found by counting key hashes, which reads only the keys.
     """
-    n_hot = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_HOT_KEYS)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    frequent, n_rows = rows.selectExpr(f"approx_top_k({key_hash}, {n_hot}, {32 * n_hot})", "count(*)").first()
-    hashes = [f"{item}L" for item, count in frequent if count * n_hot >= n_rows]
-    return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys)
+    counts, n_rows = materialize_measuring(rows.groupBy(key_hash.alias("key_hash")).count(), F.sum("count"))
+    hot = counts.where(F.col("count") * 2 * n_partitions >= n_rows).collect()
+    return key_hash.isin([row.key_hash for row in hot]) if hot else None
 
 
 def _measure(table: DataFrame) -> tuple[DataFrame, bool]:

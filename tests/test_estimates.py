@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tallymap.analysis import jobs
+from tallymap.analysis import estimates, jobs
 from tallymap.sinks.tables import Table
 from tallymap.specs import expand
 from tests.expectations import assert_same_rows, database, rows
@@ -31,6 +31,14 @@ def test_option_counts(spark, any_dir):
         assert counts == pytest.approx(expected[key][1:], rel=0.05, abs=2)
 
 
+def test_option_counts_beyond_the_exact_range_ignore_repeats(spark):
+    places = spark.range(100_000).selectExpr("id AS place_id", "string(id % 50) AS municipality")
+    votes = places.selectExpr("place_id", "2020 AS year", "'X' AS office", "1 AS section", "'ANA' AS candidate")
+    once = estimates.option_counts(places, votes.coalesce(1)).first()
+    twice = estimates.option_counts(places, votes.union(votes.repartition(5))).first()
+    assert once[3:] == twice[3:] == pytest.approx((50, 100_000, 100_000, 1), rel=0.05)
+
+
 def test_box_size_quantiles(spark, any_dir):
     expected = exact(
         any_dir,
