@@ -15,6 +15,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 
 _SCHEME = re.compile(r"[a-z][a-z0-9+.-]*:/")
+# Connecting to a remote store is slow, and a task may write thousands of files to one.
+_CONNECTED: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def uri(location: str | os.PathLike, *names: str) -> str:
@@ -31,7 +33,10 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")
     scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location, re.DOTALL).groups()
-    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    address = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
+    if address not in _CONNECTED:
+        _CONNECTED[address] = fs.FileSystem.from_uri(address)
+    store, root = _CONNECTED[address]
     return store, root.rstrip("/") + path
 
 

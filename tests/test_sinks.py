@@ -1,4 +1,5 @@
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tallymap import storage
@@ -62,3 +63,15 @@ def test_a_file_that_spans_tasks_and_batches_is_written_in_order(cramped_spark,
 )
 def test_locations_get_an_explicit_scheme(location, expected):
     assert storage.uri(location, "c") == expected
+
+
+def test_versions_in_a_bucket(tmp_path, monkeypatch):
+    # A local folder stands in for the object store, whose paths begin with the bucket.
+    bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "bucket"
+    monkeypatch.setitem(storage._CONNECTED, "s3://bucket/", bucket)
+    versions = Versions("s3a://bucket/site")
+    for edition in (1, 2):
+        versions.commit(versions.draft(), edition=edition)
+    assert versions.current() == ("s3a://bucket/site/v000002", {"edition": 2})
+    assert versions.superseded() == ["s3a://bucket/site/v000001"]
+    assert (tmp_path / "bucket/site/v000002/_COMMITTED").exists()
