@@ -39,6 +39,11 @@ def integer(text, bits=32):
     return int(number[1]) if number and -(2 ** (bits - 1)) <= int(number[1]) < 2 ** (bits - 1) else None
 
 
+def zone_text(text):
+    digits = re.fullmatch(r"([0-9]+)(\.0+)?", text or "")
+    return digits and str(int(digits[1]))
+
+
 def metres(a, b):
     (north_a, east_a), (north_b, east_b) = (map(math.radians, point) for point in (a, b))
     across = math.cos(north_a) * math.cos(north_b) * math.sin((east_b - east_a) / 2) ** 2
@@ -143,9 +148,7 @@ def scan_place_files(data_dir):
     for path, (_, _, records) in csv_folder(data_dir, "places").items():
         for number, n_fields, n_expected, (name, zone, *texts, latitude, longitude) in records:
             if n_fields <= n_expected:
-                digits = re.fullmatch(r"([0-9]+)(\.0+)?", zone or "")
-                zone = digits and str(int(digits[1]))
-                yield path, number, name, zone, *texts, coordinate(latitude), coordinate(longitude)
+                yield path, number, name, zone_text(zone), *texts, coordinate(latitude), coordinate(longitude)
 
 
 def scan_vote_files(data_dir):
@@ -180,6 +183,26 @@ def load_star_from_csv(data_dir):
     return place_totals(listed, [row[-3:] for row in scan_vote_files(data_dir)])
 
 
+def publish_site_from_downloads(data_dir):
+    def records(collection, pattern, header):
+        files = [data for path, data in sorted(archive(data_dir, collection).items()) if re.fullmatch(pattern, path)]
+        return [record for data in files for record in read_csv(converted(data), header)[2] if record[1] <= record[2]]
+
+    places, tuples = {}, defaultdict(Counter)
+    for *_, (name, zone, municipality, _, area, _, _) in records("csv_files", r"places/[^/]*\.csv", PLACE_HEADER):
+        place = municipality, name, area or "", zone_text(zone) or ""
+        places.setdefault((match_key(name), match_key(municipality)), place)
+    delivered = records("csv_files", r"votes/[^/]*\.csv", VOTE_HEADER)
+    delivered += records("encoded_files", r".*\.csv", VOTE_HEADER)
+    for _, year, _, section, office, _, candidate, votes, name, municipality in vote_rows(delivered):
+        place = places.get((match_key(name), match_key(municipality)))
+        if place and None not in place and section is not None:
+            tuples[place][section, year, office, candidate] += votes or 0
+    for index, (place, totals) in enumerate(sorted(tuples.items())):
+        counts = len({line[0] for line in totals}), len(totals), totals.total()
+        yield index // 200 + 1, index % 200 + 1, *map(str.strip, place), *counts
+
+
 def parse_json(body, expected_type):
     def refuse(constant):
         raise ValueError(constant)
@@ -288,6 +311,7 @@ JOBS = (
     quarantine_bad_records,
     stream_vote_files,
     load_star_from_csv,
+    publish_site_from_downloads,
     check_shard_manifests,
     read_compact_shards,
     read_keyed_trees,
