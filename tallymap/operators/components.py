@@ -46,6 +46,21 @@ def with_component(rows: DataFrame, vertex: str, edges: DataFrame) -> DataFrame:
     return lookup(rows, labels, [vertex], "left").withColumn("component", F.coalesce("component", vertex))
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vertices of a graph that fits a task, and the lowest vertex that each is connected to.
+
+    Each root is hooked under a lower one until no edge joins two roots.
+    """
+    vertices, indexes = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = indexes.reshape(2, -1)
+    root = np.arange(len(vertices))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return vertices, vertices[root]
+
+
 def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
     """Each edge once and without loops, and how many there are."""
     ordered = edges.where(F.col("a") != F.col("b")).select(
@@ -61,15 +76,6 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking each root under a lower one until no edge joins two roots."""
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    vertices, indexes = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    a, b = indexes.reshape(2, -1)
-    root = np.arange(len(vertices))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"vertex": vertices, "component": vertices[root]})
+    if ends:
+        yield pa.record_batch(list(lowest_reachable(*np.concatenate(ends, axis=1))), ["vertex", "component"])
