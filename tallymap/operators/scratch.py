@@ -35,9 +35,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return storage.uri(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def shared_location(spark: SparkSession, location: str) -> str:
+    """The URI of a place to write to. On a cluster a plain path is refused: it may be each executor's own disk."""
+    if not storage.has_scheme(location) and not is_one_machine(spark):
+        raise ValueError(f"Name {location} by a URI; write file:{location} if every machine has it mounted.")
+    return storage.uri(location)
+
+
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """Where a job writes: ``target``, or for a trial run without one a new scratch folder."""
-    return storage.uri(target) if target else new_folder(spark, "output")
+    return shared_location(spark, target) if target else new_folder(spark, "output")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

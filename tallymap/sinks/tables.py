@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymap import storage
+from tallymap.operators.scratch import shared_location
 from tallymap.sinks.versions import Versions
 
 
@@ -22,7 +23,7 @@ class Table:
     def __init__(self, spark: SparkSession, folder: str, name: str, partition_by: str | None = None):
         self.spark = spark
         self.partition_by = partition_by
-        self._versions = Versions(storage.uri(folder, name))
+        self._versions = Versions(storage.uri(shared_location(spark, folder), name))
 
     def exists(self) -> bool:
         return self._versions.current() is not None
@@ -36,11 +37,15 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
+        return self.read_parts(slice(None))
+
+    def read_parts(self, which: slice) -> DataFrame:
+        """The rows of some of the ``parts``, as stored."""
         root, version = self._versions.root, self._versions.current()
         if version is None:
             raise FileNotFoundError(f"No table has been written to {root}")
         schema = StructType.fromJson(version.note["schema"])
-        parts = sorted(storage.uri(root, part) for part in version.note["parts"]) or [version.folder]
+        parts = sorted(storage.uri(root, part) for part in version.note["parts"][which]) or [version.folder]
         scans = []
         for parent, folders in groupby(parts, posixpath.dirname):
             options = {} if parent == root else {"basePath": parent}
@@ -69,9 +74,10 @@ class Table:
         kept = [part for part in self.parts() if posixpath.basename(part) not in replaced]
         self._commit(draft, rows, kept + written, note)
 
-    def append(self, rows: DataFrame, **note: Any) -> None:
-        draft, written = self._write(rows)
-        self._commit(draft, rows, self.parts() + written, note)
+    def append(self, rows: DataFrame, *, instead_of_last: int = 0, **note: Any) -> None:
+        """Add ``rows`` as a new part, which may take the place of the last few."""
+        (draft, written), parts = self._write(rows), self.parts()
+        self._commit(draft, rows, parts[: len(parts) - instead_of_last] + written, note)
 
     def _write(
         self, rows: DataFrame, options: dict[str, str] | None = None, catalog_name: str | None = None

@@ -1,12 +1,18 @@
 """Replacing a folder's content in one step, on file systems and object stores alike."""
 
 import json
+import posixpath
 import re
+from collections.abc import Iterator
+from itertools import count
 from typing import Any, NamedTuple
 
 from tallymap import storage
 
-_MARKER = "_COMMITTED"
+MARKER = "_COMMITTED"
+VERSION_NAME = "v[0-9]{6,}"
+# Names the version whose commit began last, which spares a long stream from listing all of them again and again.
+_LATEST = "_LATEST"
 
 
 class Version(NamedTuple):
@@ -26,19 +32,21 @@ class Versions:
         self.root = storage.uri(root)
 
     def current(self) -> Version | None:
-        for number in sorted(self._numbers(), reverse=True):
-            marker = storage.uri(self._folder(number), _MARKER)
+        for number in self._newest_first():
+            marker = storage.uri(self._folder(number), MARKER)
             if storage.exists(marker):
                 return Version(self._folder(number), json.loads(storage.read_text(marker)))
         return None
 
     def draft(self) -> str:
         """The folder to write the next version into."""
-        return self._folder(max(self._numbers(), default=0) + 1)
+        later = map(self._folder, count(next(self._newest_first(), 0) + 1))
+        return next(folder for folder in later if not storage.exists(folder))
 
     def commit(self, draft: str, **note: Any) -> None:
         """Make ``draft`` current, and keep ``note`` with it."""
-        storage.write_text(storage.uri(draft, _MARKER), json.dumps(note))
+        storage.write_text(storage.uri(self.root, _LATEST), posixpath.basename(draft))
+        storage.write_text(storage.uri(draft, MARKER), json.dumps(note))
 
     def noted(self, name: str) -> Any:
         """What the current version was committed with under ``name``, or None."""
@@ -54,8 +62,13 @@ class Versions:
         folders = [self._folder(number) for number in sorted(self._numbers())]
         return [folder for folder in folders[: folders.index(version.folder)] if folder not in used]
 
+    def _newest_first(self) -> Iterator[int]:
+        if storage.exists(latest := storage.uri(self.root, _LATEST)):
+            yield int(storage.read_text(latest)[1:])
+        yield from sorted(self._numbers(), reverse=True)
+
     def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in storage.list_folder(self.root) if re.fullmatch(r"v[0-9]{6,}", name)]
+        return [int(name[1:]) for name in storage.list_folder(self.root) if re.fullmatch(VERSION_NAME, name)]
 
     def _folder(self, number: int) -> str:
         return storage.uri(self.root, f"v{number:06d}")

@@ -1,7 +1,7 @@
 """File access that works the same in the application and inside tasks.
 
 A location is a URI (``s3a://``, ``gs://``, ``hdfs://``, ``file:``) or a plain path. A plain path names a
-mounted file system, which on a cluster must be mounted on every machine.
+mounted file system. On a cluster, jobs write to one only if it is spelled ``file:``, which says that it is shared.
 """
 
 import os
@@ -19,10 +19,14 @@ _SCHEME = re.compile(r"[a-z][a-z0-9+.-]*:/")
 _CONNECTED: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
+def has_scheme(location: str | os.PathLike) -> bool:
+    return bool(_SCHEME.match(os.fspath(location)))
+
+
 def uri(location: str | os.PathLike, *names: str) -> str:
     """``location`` with an explicit scheme, so that Spark and Arrow agree on it, and ``names`` appended."""
     location = os.fspath(location)
-    if not _SCHEME.match(location):
+    if not has_scheme(location):
         location = f"file:{os.path.abspath(location)}"
     return "/".join([re.sub(r"^file:/+", "file:/", location).rstrip("/"), *names])
 
@@ -55,17 +59,17 @@ def is_folder(location: str) -> bool:
     return store.get_file_info(path).type == fs.FileType.Directory
 
 
-def list_folder(folder: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
-    """The entries of ``folder`` by relative path; nothing if it does not exist."""
+def list_folder(folder: str) -> dict[str, fs.FileInfo]:
+    """The entries of ``folder`` by name; nothing if it does not exist."""
     store, path = resolve(folder)
-    entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-    return {posixpath.relpath(entry.path, path): entry for entry in entries}
+    entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return {entry.base_name: entry for entry in entries}
 
 
-def read_text(location: str) -> str:
+def read_text(location: str, n_bytes: int | None = None) -> str:
     store, path = resolve(location)
     with store.open_input_file(path) as stream:
-        return stream.read().decode()
+        return stream.read(n_bytes).decode()
 
 
 def write_text(location: str, text: str) -> None:
