@@ -40,26 +40,28 @@ def lookup(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
+    row_counts: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a ``table`` that has few rows per key.
 
-    The table is computed and measured first. If it fits, it is broadcast and ``rows`` are not shuffled.
-    Otherwise the join is split: rows with a hot key stay where they are and meet a broadcast of just their
-    part of the table, and the evenly spread rest is joined by shuffle. Unlike a salt made from the row's
-    values, this also spreads identical rows. Both sides must have the same key types.
-    """
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return equi_join(left, right, keys, how, null_safe=null_safe, condition=condition)
+    The table is computed and measured first. If it fits, it is broadcast and ``rows`` are not shuffled. Otherwise
+    both are shuffled, and the rows of a hot key are dealt to as many tasks as their number calls for, each with its
+    own copy of that key's part of the table. They are dealt by their input partition, so identical rows spread too.
 
+    Finding the hot keys takes a pass over ``rows``, unless the table's column ``row_counts`` tells how many have
+    each key; that column is left out of the result. Both sides must have the same key types.
+    """
     table, fits = _measure(table)
+    options = {"null_safe": null_safe, "condition": condition}
+    offered = table.drop(row_counts) if row_counts else table
     if fits:
-        return join(rows, F.broadcast(table))
-    is_hot = _hot_keys(rows, keys)
-    if is_hot is None:
-        return join(rows, table.hint("merge"))
-    hot = join(rows.where(is_hot), sized(table.where(is_hot)))
-    return hot.unionByName(join(rows.where(~is_hot), table.hint("merge")))
+        return equi_join(rows, F.broadcast(offered), keys, how, **options)
+    n_salts = _salts_per_key(table, keys, F.sum(row_counts)) if row_counts else _salts_per_key(rows, keys, F.count("*"))
+    if n_salts is None:
+        return equi_join(rows, offered.hint("merge"), keys, how, **options)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = offered.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return equi_join(salted, copies.hint("merge"), [*keys, "_salt"], how, **options).drop("_salt")
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -68,16 +70,19 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits else table.hint("merge")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that would each fill half a shuffle partition; None if there are none.
+def _salts_per_key(source: DataFrame, keys: Sequence[str], count: Column) -> Column | None:
+    """To how many tasks a key is dealt, so that none gets over half a shuffle partition of it; None if always one.
 
-    There can be at most two per partition. They are found by counting key hashes, which reads only the keys.
+    At most two keys per partition can need more than one. They are found by their hashes.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shares = 2 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
-    counts, n_rows = materialize_measuring(rows.groupBy(key_hash.alias("key_hash")).count(), F.sum("count"))
-    hot = counts.where(F.col("count") * 2 * n_partitions >= n_rows).collect()
-    return key_hash.isin([row.key_hash for row in hot]) if hot else None
+    counts = source.groupBy(key_hash.alias("key_hash")).agg(count.alias("count"))
+    counts, n_rows = materialize_measuring(counts, F.sum("count"))
+    needed = F.ceil(F.col("count") * n_shares / (n_rows or 1)).cast("int")
+    hot = dict(counts.where(needed > 1).select("key_hash", needed).collect())
+    salts = F.create_map(*(F.lit(value) for pair in hot.items() for value in pair))
+    return F.when(key_hash.isin(list(hot)), salts[key_hash]).otherwise(1) if hot else None
 
 
 def _measure(table: DataFrame) -> tuple[DataFrame, bool]:

@@ -36,9 +36,14 @@ def resolve_spellings(delivered: DataFrame, index: DataFrame) -> DataFrame:
 def link_votes(delivered: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
     """Give each vote row its ``municipality_key`` and the other columns of ``index``, such as ``place_id``.
 
-    Rows that find no place are dropped, or with ``how="left"`` kept with nulls.
+    Rows that find no place are dropped, or with ``how="left"`` kept with nulls. ``delivered`` is read twice: the
+    pass that finds its spellings also counts them, which tells the join its hot keys.
     """
-    return lookup(delivered, resolve_spellings(delivered, index), PLACE_SPELLING, how, null_safe=True)
+    spellings = with_place_key(delivered.groupBy(*PLACE_SPELLING).agg(F.count("*").alias("_n_rows")))
+    known = index.withColumn("_is_known", F.lit(True))
+    resolved = spellings.join(known, list(PLACE_KEY), "left").drop("place_key")
+    options = {"null_safe": True, "condition": F.col("_is_known"), "row_counts": "_n_rows"}
+    return lookup(delivered, resolved, PLACE_SPELLING, how, **options).drop("_is_known")
 
 
 def with_match_key(rows: DataFrame, column: str) -> DataFrame:
