@@ -59,10 +59,10 @@ def box_size_quantiles(votes: DataFrame) -> DataFrame:
 
 
 def leading_candidates(delivered: DataFrame) -> DataFrame:
-    """The names with 1% of an office's votes in a year. Estimates are low by less than 0.1% of those votes."""
+    """The names with 1% of an office's votes in a year."""
     rows = delivered.where(F.col("votes") > 0).dropna(subset=list(RESULT_LINE)).withColumns(stripped(*VOTE_TEXTS))
-    leading = heavy_hitters(rows, ["year", "office"], "candidate", "votes", share=0.01, error=0.001)
-    return leading.withColumnsRenamed({"estimate": "est_votes", "total": "total_votes"})
+    leading = heavy_hitters(rows, ["year", "office"], "candidate", "votes", share=0.01)
+    return leading.withColumnsRenamed({"amount": "est_votes", "total": "total_votes"})
 
 
 def draw_boxes(votes: DataFrame, seed: int = 0) -> DataFrame:

@@ -1,56 +1,26 @@
-"""Weighted frequent items by mergeable Misra-Gries summaries (Agarwal et al., PODS 2012)."""
+"""Weighted frequent items behind a hashed filter (the multistage filter of Estan and Varghese, SIGCOMM 2002)."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import islice
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize
 
-_BATCHES_PER_MERGE = 32
+# A group has this many cells for each item that can be frequent in it.
+CELLS_PER_ITEM = 64
 
 
-def heavy_hitters(
-    rows: DataFrame, within: Sequence[str], item: str, weight: str, share: float, error: float
-) -> DataFrame:
-    """``(*within, item, estimate, total)`` of every item that holds ``share`` of its group's total weight.
+def heavy_hitters(rows: DataFrame, within: Sequence[str], item: str, weight: str, share: float) -> DataFrame:
+    """``(*within, item, amount, total)`` of every item that holds ``share`` of its group's total weight.
 
-    An estimate is never too high, and too low by at most ``error`` times the total, which is exact. Items below
-    ``share - error`` never appear. Each task keeps about ``1 / error`` counters per group, so the long tail is
-    never shuffled. All columns must be non-null and weights positive.
+    Weights are first summed by a hash of the item, into a fixed number of cells per group. Only the items of cells
+    that reach the share can be frequent, and a second pass sums just those, exactly. So the long tail is never
+    shuffled, and all of it runs in the JVM. All columns must be non-null and weights positive.
     """
-    rows = rows.select(*within, item, F.col(weight).cast("bigint").alias("estimate"))
-    schema = rows.withColumn("total", F.col("estimate")).schema
-    summaries = materialize(rows.mapInArrow(partial(_summarize, list(within), item, round(1 / error)), schema))
-    estimates = summaries.groupBy(*within, item).agg(F.sum("estimate").alias("estimate"))
-    totals = summaries.groupBy(*within).agg(F.sum("total").alias("total"))
-    return lookup(estimates, totals, within).where(F.col("estimate") >= (share - error) * F.col("total"))
-
-
-def _summarize(
-    within: list[str], item: str, n_counters: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One task's counters. The exact weight of each group travels in the ``total`` of its heaviest item."""
-    keys, summaries = [*within, item], []
-    while arrived := list(islice(batches, _BATCHES_PER_MERGE)):
-        weighed = [batch.append_column("total", batch["estimate"]) for batch in arrived]
-        table = pa.Table.from_batches(summaries + weighed)
-        sums = table.group_by(keys, use_threads=False).aggregate([("estimate", "sum"), ("total", "sum")])
-        counters = sums.rename_columns({"estimate_sum": "estimate", "total_sum": "total"}).to_pandas()
-        summaries = [pa.RecordBatch.from_pandas(_prune(counters, within, n_counters), table.schema)]
-    yield from summaries
-
-
-def _prune(counters: pd.DataFrame, within: list[str], n_counters: int) -> pd.DataFrame:
-    """Keep each group's heaviest counters, all lowered by the heaviest one that is dropped."""
-    counters = counters.sort_values("estimate", ascending=False, kind="stable")
-    groups = counters.groupby(within, sort=False)
-    rank = groups.cumcount()
-    overflow = counters["estimate"].where(rank == n_counters, 0).groupby(groups.ngroup()).transform("max")
-    total = groups["total"].transform("sum").where(rank == 0, 0)
-    return counters.assign(estimate=counters["estimate"] - overflow, total=total)[rank < n_counters]
+    cell = F.pmod(F.hash(item), F.lit(round(CELLS_PER_ITEM / share)))
+    hashed, key = rows.select(*within, item, weight, cell.alias("_cell")), [*within, "_cell"]
+    amount, is_heavy = F.sum(weight).alias("amount"), F.col("amount") / F.col("total") >= share
+    cells = hashed.groupBy(*key).agg(amount).withColumn("total", F.sum("amount").over(Window.partitionBy(*within)))
+    candidates = lookup(hashed, cells.where(is_heavy).drop("amount"), key)
+    return candidates.groupBy(*within, item).agg(amount, F.max("total").alias("total")).where(is_heavy)
