@@ -4,22 +4,24 @@
 numbers, hides invalid UTF-8, and cannot split a file that has line breaks inside quotes. So Spark cuts the files
 into chunks of whole records, and Arrow's CSV reader reads each chunk in a task.
 
-A small file is one chunk. A large one is cut in two passes (after Ge et al., SIGMOD 2019): the first counts the
-quotes and line ends of every block, which tells for each block whether it begins inside quotes, where its first
-record starts and which number that record has. The second reads from one such start to the next.
+A small file is one chunk. A large one is cut in two passes (after Ge et al., SIGMOD 2019). The first follows the
+quotes of every block from each state that the parser can be in at its start. Chaining those outcomes tells the true
+state, where the block's first record starts and which number that has. The second pass reads from one such start to
+the next. So a file gives the same records at every block size, however its quotes are placed.
 """
 
 import codecs
 import csv
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.operators.joins import lookup
@@ -30,7 +32,13 @@ from tallymap.sources.files import FileSet
 # Field values that stand for a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN")
 
-_LINE_ENDS = list(b"\r\n")
+# A longer record is taken for a quote that is never closed, and its file is rejected.
+MAX_RECORD_BYTES = 256 * 2**20
+
+_LINE_ENDS, _QUOTE = list(b"\r\n"), ord('"')
+# What a quote would do next: open a quoted field, be plain text within a field, or close a quoted field.
+_STATES = _OPENS, _IS_TEXT, _CLOSES = range(3)
+_RANGES = "file_path string, size bigint, fault string, first_record bigint, start bigint, end bigint"
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
 _BOOKKEEPING = {
     "file_path": "string",
@@ -50,16 +58,19 @@ def scan_csv(files: FileSet, columns: Sequence[str], separator: str = ",", heade
     follow from ``record_no`` 1, empty lines not counted. Each has ``n_fields``, the header's ``n_expected``, its
     original ``text`` if those two differ, and ``columns`` as text, null where a field is absent or missing.
     """
-    reader = _ChunkReader(tuple(columns), separator, headers_only)
-    is_utf8 = F.is_valid_utf8(F.col("data").cast("string"))
-    chunks = files.small().withColumns({"is_utf8": is_utf8, "first_record": F.lit(0).cast("bigint")})
+    files, reader = files.reporting_errors(), _ChunkReader(tuple(columns), separator, headers_only)
+    fault = F.when(~F.is_valid_utf8(F.col("data").cast("string")), "not_utf8")
+    chunks = files.small().withColumns({"fault": fault, "first_record": F.lit(0).cast("bigint")})
     if files.has_large():
         chunks = chunks.unionByName(_split_files(files, reader), allowMissingColumns=True)
     return chunks.mapInArrow(reader.read, ", ".join(f"`{name}` {kind}" for name, kind in reader.types.items()))
 
 
 def file_report(scan: DataFrame) -> DataFrame:
-    """``(file_path, status, missing)`` of a scan. The status is ok, empty, not_utf8 or missing_columns."""
+    """``(file_path, status, missing)`` of a scan.
+
+    The status is ok, unreadable, empty, not_utf8, record_too_long or missing_columns.
+    """
     return scan.where(F.col("record_no") == 0).select("file_path", "status", "missing")
 
 
@@ -89,10 +100,12 @@ class _ChunkReader:
 
     def _read_chunk(self, chunk: dict) -> Iterator[pa.Table]:
         path, data, first = chunk["file_path"], chunk["data"], chunk["first_record"]
+        if first and (chunk["error"] or not chunk["header"]):
+            raise OSError(f"{path} became unreadable while it was read: {chunk['error']}")
         header = chunk["header"] if first else self.header(data)
         missing = ",".join(name for name in self.columns if name not in header)
-        faults = {"empty": not chunk["size"], "not_utf8": not chunk["is_utf8"], "missing_columns": missing}
-        status = next((fault for fault, applies in faults.items() if applies), "ok")
+        faults = chunk["error"] and "unreadable", not chunk["size"] and "empty", chunk["fault"]
+        status = next(filter(None, faults), "missing_columns" if missing else "ok")
         if first == 0:
             missing = missing if status == "missing_columns" else None
             yield self._table(1, file_path=path, record_no=0, status=status, missing=missing)
@@ -159,63 +172,81 @@ def _split_files(files: FileSet, reader: _ChunkReader) -> DataFrame:
     def header_of(data: pd.Series) -> pd.Series:
         return data.map(reader.header)
 
-    ranges = materialize(_record_ranges(files))
+    ranges = materialize(_record_ranges(files, reader.separator))
     first = files.read(ranges.where(F.col("first_record") == 0))
     if reader.headers_only:
         return first
     return files.read(lookup(ranges, first.select("file_path", header_of("data").alias("header")), ["file_path"]))
 
 
-def _record_ranges(files: FileSet) -> DataFrame:
-    """The byte ranges of the chunks. The windows see one short summary row per block, never file content.
+def _record_ranges(files: FileSet, separator: str) -> DataFrame:
+    """The byte ranges of the chunks. Each file is chained from one short summary per block, never from content."""
+    follow, max_record_bytes = partial(follow_quotes, separator=separator), MAX_RECORD_BYTES
 
-    A file with an odd number of quotes is cut at any line end, so that a stray quote cannot keep it in one piece.
-    """
+    @F.pandas_udf("array<array<bigint>>")
+    def summarize(data: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series(map(follow, data, starts, lengths))
 
-    @F.pandas_udf("n_quotes bigint, counts array<bigint>, firsts array<bigint>")
-    def summarize(data: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_record_starts, data, starts, lengths), columns=["n_quotes", "counts", "firsts"])
+    def ranges_of_file(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values("start")
+        path, size = blocks["file_path"].iloc[0], blocks["size"].iloc[0]
+        cuts, longest = record_cuts(zip(blocks["start"], blocks["outcomes"]), size)
+        faults = {
+            "unreadable": blocks["error"].notna().any(),
+            "not_utf8": not blocks["is_utf8"].all(),
+            "record_too_long": longest > max_record_bytes,
+        }
+        fault = next((name for name, applies in faults.items() if applies), None)
+        # A file without usable records keeps one short chunk, so that it is still reported.
+        ends = [start for _, start in cuts[1:]] + [size]
+        ranges = [(0, 0, 1)] if fault or not cuts else [(*cut, end) for cut, end in zip(cuts, ends)]
+        return pd.DataFrame([(path, size, fault, *chunk) for chunk in ranges])
 
     blocks = files.blocks(files.large()).withColumns(
-        {"summary": summarize("data", "start", "length"), "is_utf8": is_valid_block(F.lit("utf-8"))}
-    )
-    in_order = Window.partitionBy("file_path").orderBy("start")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summaries = blocks.select("file_path", "size", "start", "is_utf8", "summary.*").withColumns(
-        {
-            "is_utf8": F.bool_and("is_utf8").over(whole),
-            "is_balanced": F.sum("n_quotes").over(whole) % 2 == 0,
-            "in_quotes": (F.sum("n_quotes").over(in_order) - F.col("n_quotes")) % 2,
-        }
-    )
-    case = F.when(F.col("is_balanced"), F.col("in_quotes").cast("int")).otherwise(2)
-    counted = summaries.withColumn("n_records", F.get("counts", case)).withColumns(
-        {
-            "first_record": F.sum("n_records").over(in_order) - F.col("n_records"),
-            "is_blank": F.sum("n_records").over(whole) == 0,
-        }
-    )
-    # A file of nothing but empty lines keeps one short chunk, so that it is still reported.
-    return (
-        counted.where((F.col("n_records") > 0) | (F.col("is_blank") & (F.col("start") == 0)))
-        .withColumn("start", F.col("start") + F.get("firsts", case))
-        .withColumn("end", F.when(F.col("is_blank"), 1).otherwise(F.coalesce(F.lead("start").over(in_order), "size")))
-        .select("file_path", "size", "is_utf8", "first_record", "start", "end")
+        {"outcomes": summarize("data", "start", "length"), "is_utf8": is_valid_block(F.lit("utf-8"))}
     )
+    return blocks.drop("data").groupBy("file_path").applyInPandas(ranges_of_file, _RANGES)
 
 
-def _record_starts(data: bytes, start: int, length: int) -> tuple[int, list[int], list[int]]:
-    """A block's number of quotes, and the count and first offset of its record starts in three cases.
+def follow_quotes(data: bytes, start: int, length: int, separator: str = ",") -> list[list[int]]:
+    """For each state at a block's start: the state at its end, and the count, first and last of its record starts.
 
-    The cases are that the block begins outside quotes, that it begins inside them, and that quotes are ignored.
-    A record start belongs to the block that holds the line end before it.
+    An even run of quotes changes nothing. An odd run closes an open field; otherwise it opens one at the start of a
+    field, and is plain text elsewhere. A record start belongs to the block that holds the line end before it.
     """
-    octets = np.frombuffer(data + b"\n", np.uint8)
-    quotes = np.flatnonzero(octets[:length] == ord('"'))
+    mark = len(codecs.BOM_UTF8) * (start == 0 and data.startswith(codecs.BOM_UTF8))
+    octets = np.frombuffer((b"\n" * mark + data[mark:]).ljust(length + 1, b"\n"), np.uint8)
+    breaks = [*_LINE_ENDS, ord(separator)]
+    runs, run_ends = np.flatnonzero(np.diff(octets[:length] == _QUOTE, prepend=False, append=False)).reshape(-1, 2).T
+    is_odd, follows_break = (run_ends - runs) % 2 == 1, np.isin(octets[runs - 1], breaks)
     lines = np.flatnonzero(np.isin(octets[:length], _LINE_ENDS, kind="sort")) + 1
-    if start == 0:
-        lines = np.append(len(codecs.BOM_UTF8) * data.startswith(codecs.BOM_UTF8), lines)
+    lines = np.append(0, lines) if start == 0 else lines
     lines = lines[~np.isin(octets[lines], _LINE_ENDS)]
-    after_odd_quotes = np.searchsorted(quotes, lines) % 2 == 1
-    cases = [lines[~after_odd_quotes], lines[after_odd_quotes], lines]
-    return len(quotes), [len(case) for case in cases], [int(case[0]) if len(case) else 0 for case in cases]
+    runs_before_line = np.searchsorted(runs, lines)
+
+    outcomes = []
+    for state in _STATES:
+        may_open = np.where(runs == 0, state == _OPENS, follows_break)
+        toggles = np.cumsum(np.append(state == _CLOSES, is_odd & may_open))
+        is_open = (toggles - np.maximum.accumulate(toggles * np.append(False, is_odd & ~may_open))) % 2 == 1
+        has_just_closed = octets[length - 1] == _QUOTE and (may_open[-1] or is_open[-2])
+        outside = _OPENS if has_just_closed or octets[length - 1] in breaks else _IS_TEXT
+        records = lines[~is_open[runs_before_line]]
+        ends = records[[0, -1]].tolist() if len(records) else [0, 0]
+        outcomes.append([_CLOSES if is_open[-1] else outside, len(records), *ends])
+    return outcomes
+
+
+def record_cuts(blocks: Iterable[tuple[int, Sequence]], size: int) -> tuple[list[tuple[int, int]], int]:
+    """Chain the start and ``follow_quotes`` of all blocks of a file.
+
+    Returns the number and position of the first record of each block that has one, and the length of the longest
+    record that reaches from one block into another.
+    """
+    cuts, state, n_records, last_start, longest = [], _OPENS, 0, size, 0
+    for start, outcomes in blocks:
+        state, count, first, last = outcomes[state]
+        if count:
+            cuts.append((n_records, start + first))
+            n_records, last_start, longest = n_records + count, start + last, max(longest, start + first - last_start)
+    return cuts, max(longest, size - last_start)

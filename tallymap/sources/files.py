@@ -4,11 +4,14 @@ Small files are read whole, in one pass. Large ones are read as byte ranges by m
 task's memory nor its running time depends on the size of the largest file.
 """
 
+import posixpath
 from abc import ABC, abstractmethod
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, partial, reduce
 
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +24,15 @@ BLOCK_BYTES = 8 * 2**20
 # How far a block is read past its end, to finish a character or a line end that the cut went through.
 OVERLAP_BYTES = 8
 _TASK_BYTES = 64 * 2**20
+_ENTRIES = "file_path string, size bigint, stamp bigint, is_folder boolean"
 
 
 class FileSet(ABC):
-    """Files named by a relative ``file_path``. Those of more than ``block_bytes`` are large."""
+    """Files named by a relative ``file_path``. Those of more than ``block_bytes`` are large.
+
+    Wherever there is ``data``, there is also an ``error``. It is always null, and a file that cannot be read fails
+    the job, unless the reader has asked for ``reporting_errors``.
+    """
 
     def __init__(self, spark: SparkSession, block_bytes: int):
         if block_bytes % 2 or block_bytes < OVERLAP_BYTES:
@@ -55,6 +63,10 @@ class FileSet(ABC):
     def read(self, ranges: DataFrame) -> DataFrame:
         """Add ``data``, the bytes from ``start`` up to ``end``, to distinct, non-empty ranges of large files."""
 
+    def reporting_errors(self) -> "FileSet":
+        """The same files, but a failed read gives its ``error`` and empty ``data``."""
+        return self
+
     def blocks(self, files: DataFrame) -> DataFrame:
         """Cut large ``files`` into blocks ``(..., start, length, data)``; ``data`` includes the overlap."""
         starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(self.block_bytes))
@@ -66,11 +78,16 @@ class FileSet(ABC):
         )
         return self.read(ranges).drop("end")
 
-    def large_heads(self, n_bytes: Column) -> DataFrame:
+    def large_heads(self, n_bytes: int) -> DataFrame:
         """``(file_path, size, data)`` with the first ``n_bytes`` of the large files."""
-        ranges = self.large().withColumns({"start": F.lit(0).cast("bigint"), "end": F.least("size", n_bytes)})
+        ranges = self.large().withColumns({"start": F.lit(0).cast("bigint"), "end": F.least("size", F.lit(n_bytes))})
         return self.read(ranges).drop("start", "end")
 
+    def heads(self, n_bytes: int) -> DataFrame:
+        """``(file_path, size, data)`` with the first ``n_bytes`` of all files."""
+        heads = self.small().withColumn("data", F.substring("data", 1, n_bytes))
+        return heads.unionByName(self.large_heads(n_bytes)) if self.has_large() else heads
+
     def fingerprint(self) -> str:
         """A short text that changes when a file is added, removed or changed."""
         digest = F.sum(F.xxhash64("file_path", "size", "stamp").cast("decimal(38,0)"))
@@ -82,26 +99,48 @@ class FileSet(ABC):
 
 
 class Folder(FileSet):
-    """The files of ``listing(file_path, size, stamp)`` below ``root``."""
+    """The files of ``listing(file_path, size, stamp)`` below ``root``.
+
+    ``sizes`` may give bounds on their ``total`` and ``largest`` size, which are otherwise measured when needed.
+    """
 
-    def __init__(self, root: str, listing: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(
+        self,
+        root: str,
+        listing: DataFrame,
+        block_bytes: int = BLOCK_BYTES,
+        sizes: Row | None = None,
+        report_errors: bool = False,
+    ):
         super().__init__(listing.sparkSession, block_bytes)
         self._root, self._listing = storage.uri(root), listing
+        self._known_sizes, self._report_errors = sizes, report_errors
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, block_bytes: int = BLOCK_BYTES) -> "Folder":
-        """List ``root`` and its subfolders. Unlike Spark's file sources, this also finds empty files."""
+        """List ``root`` and its subfolders on the executors, all folders of one depth at a time.
+
+        Unlike Spark's file sources, this also finds empty files and those whose name begins with ``_`` or ``.``.
+        """
         if not storage.is_folder(root):
             raise FileNotFoundError(f"{root} is not a folder")
-        files = {path: info for path, info in storage.list_folder(root, recursive=True).items() if info.is_file}
-        listing = pa.table(
-            [list(files), [info.size for info in files.values()], [info.mtime_ns for info in files.values()]],
-            schema=pa.schema({"file_path": "string", "size": "int64", "stamp": "int64"}),
-        )
-        return cls(root, spark.createDataFrame(listing), block_bytes)
+        measures = F.struct(F.count_if("is_folder"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size")))
+        folders, levels, total, largest = spark.sql("SELECT '' AS file_path"), [], 0, 0
+        while folders:
+            entries = folders.mapInArrow(partial(_list_folders, storage.uri(root)), _ENTRIES)
+            entries, (n_folders, n_bytes, longest) = materialize_measuring(entries, measures)
+            levels.append(entries.where("NOT is_folder").drop("is_folder"))
+            total, largest = total + n_bytes, max(largest, longest)
+            n_tasks = min(n_folders, spark.sparkContext.defaultParallelism)
+            folders = entries.where("is_folder").repartition(n_tasks, "file_path") if n_folders else None
+        return cls(root, reduce(DataFrame.union, levels), block_bytes, Row(total=total, largest=largest))
 
     def where(self, condition: Column) -> "Folder":
-        return Folder(self._root, self._listing.where(condition), self.block_bytes)
+        chosen = self._listing.where(condition)
+        return Folder(self._root, chosen, self.block_bytes, self._known_sizes, self._report_errors)
+
+    def reporting_errors(self) -> "Folder":
+        return Folder(self._root, self._listing, self.block_bytes, self._known_sizes, report_errors=True)
 
     def listing(self) -> DataFrame:
         return self._listing
@@ -109,7 +148,7 @@ class Folder(FileSet):
     def small(self) -> DataFrame:
         files = self._listing.where(F.col("size") <= self.block_bytes)
         ranges = files.withColumns({"start": F.lit(0), "end": F.col("size")})
-        return self.read(ranges).select("file_path", "size", "data")
+        return self.read(ranges).select("file_path", "size", "data", "error")
 
     def has_large(self) -> bool:
         return (self._sizes.largest or 0) > self.block_bytes
@@ -118,24 +157,21 @@ class Folder(FileSet):
         return self._listing.where(F.col("size") > self.block_bytes).select("file_path", "size")
 
     def read(self, ranges: DataFrame) -> DataFrame:
-        root = self._root
+        read_range = partial(_read_range, self._root, self._report_errors)
 
-        @F.pandas_udf("binary")
-        def fetch(paths: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-            store, folder = storage.resolve(root)
-            contents = []
-            for path, start, end in zip(paths, starts, ends):
-                with store.open_input_file(f"{folder}/{path}") as file:
-                    contents.append(file.read_at(end - start, start))
-            return pd.Series(contents, dtype=object)
+        @F.pandas_udf("data binary, error string")
+        def fetch(paths: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame(map(read_range, paths, starts, ends), columns=["data", "error"])
 
         # Marked nondeterministic only to keep the optimizer from repeating the read for a filter.
-        data = fetch.asNondeterministic()("file_path", "start", "end")
-        return ranges.repartition(self._tasks_for(self._sizes.total), "file_path", "start").withColumn("data", data)
+        fetched = fetch.asNondeterministic()("file_path", "start", "end")
+        tasks = ranges.repartition(self._tasks_for(self._sizes.total), "file_path", "start")
+        return tasks.withColumn("_fetched", fetched).select(*ranges.drop("error").columns, "_fetched.*")
 
     @cached_property
     def _sizes(self) -> Row:
-        return self._listing.agg(F.sum("size").alias("total"), F.max("size").alias("largest")).first()
+        measures = F.sum("size").alias("total"), F.max("size").alias("largest")
+        return self._known_sizes or self._listing.agg(*measures).first()
 
 
 class Archive(FileSet):
@@ -158,7 +194,8 @@ class Archive(FileSet):
         return self._whole.unionByName(self._parts).groupBy("file_path", "size").agg(stamp.alias("stamp"))
 
     def small(self) -> DataFrame:
-        return spread(self._whole.where(F.col("size") <= self.block_bytes).drop("offset"), "file_path")
+        files = spread(self._whole.where(F.col("size") <= self.block_bytes).drop("offset"), "file_path")
+        return files.withColumn("error", F.lit(None).cast("string"))
 
     def has_large(self) -> bool:
         return self._pages[1] is not None
@@ -174,7 +211,7 @@ class Archive(FileSet):
         in_order = F.sort_array(F.collect_list(F.struct("offset", "data")))
         spliced = F.aggregate(in_order, F.lit(b""), lambda data, cut: F.concat(data, cut["data"]))
         contents = cuts.repartition(self._tasks_for(n_bytes), *key).groupBy(*key).agg(spliced.alias("data"))
-        return equi_join(contents, ranges, key)
+        return equi_join(contents, ranges, key).withColumn("error", F.lit(None).cast("string"))
 
     @cached_property
     def _pages(self) -> tuple[DataFrame, int | None]:
@@ -190,6 +227,32 @@ class Archive(FileSet):
         return F.explode(F.sequence(F.floor(start / self.block_bytes), F.floor((end - 1) / self.block_bytes)))
 
 
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of some folders below ``root``."""
+    schema = pa.schema({"file_path": "string", "size": "int64", "stamp": "int64", "is_folder": "bool"})
+    for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        entries = [
+            (posixpath.join(folder, name), info.size or 0, info.mtime_ns, info.type == fs.FileType.Directory)
+            for name, info in storage.list_folder(storage.uri(root, folder)).items()
+            if info.type != fs.FileType.Unknown
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(schema)))
+
+
+def _read_range(root: str, report_errors: bool, path: str, start: int, end: int) -> tuple[bytes, str | None]:
+    store, folder = storage.resolve(root)
+    try:
+        with store.open_input_file(f"{folder}/{path}") as file:
+            data = file.read_at(end - start, start)
+        if len(data) < end - start:
+            raise OSError(f"{path} has become shorter since it was listed")
+    except OSError as error:
+        if not report_errors:
+            raise
+        return b"", str(error)
+    return data, None
+
+
 def _clip(start: Column, end: Column) -> tuple[Column, Column]:
     """``offset`` and ``data`` of a part, narrowed to the file positions from ``start`` up to ``end``."""
     first = F.greatest("offset", start)
