@@ -1,5 +1,7 @@
 """Auditing downloads of unknown encoding and turning them into UTF-8."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallymap import datasets, storage
 from tallymap.functions.text import file_name
+from tallymap.ingest import guessing
 from tallymap.ingest.records import FileKind
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize
-from tallymap.sinks.files import write_files
+from tallymap.operators.parallel import side_by_side
+from tallymap.operators.scratch import materialize, materialize_measuring, shared_location
+from tallymap.sinks.files import write_files, write_whole_files
 from tallymap.sinks.tables import Table
 from tallymap.sources import encodings
 from tallymap.sources.csv_files import file_report
@@ -31,32 +35,57 @@ def audit_encodings(files: FileSet) -> DataFrame:
     ).agg(F.bool_and("is_valid").alias("decodes_cleanly"))
 
 
-def convert_files(files: FileSet, folder: str) -> DataFrame:
+def convert_files(files: FileSet, folder: str, guess: bool = False) -> DataFrame:
     """Write a UTF-8 copy of each file below ``folder``, in the same subfolder as the original.
 
-    Returns one row per file. One that is not text or cannot be written has an ``error`` and stops no other.
+    Files are taken for UTF-8, UTF-16 or cp1252, unless their encoding is to be a ``guess`` among all, which has a
+    ``confidence``. Returns one row per file. One that is not text, or cannot be read or written, has an ``error``
+    and stops no other.
     """
-    blocks = encodings.utf8_blocks(files).withColumn("file_name", converted_path())
-    text = blocks.where(F.col("codec").isNotNull()).select("file_name", "start", "data")
-    written = write_files(text, ["file_name", "start"], F.col("data"), folder, report_errors=True)
-    sources = blocks.groupBy("file_path", "file_name", "codec").agg(F.sum("n_replaced").alias("n_replaced"))
-    ok = F.col("sha256").isNotNull()
-    return sources.join(written, "file_name", "left").select(
+    files, detect = files.reporting_errors(), guessing.guessed if guess else _sniffed
+    about = ["file_path", "file_name", "codec", "encoding", "confidence"]
+
+    def decoded(blocks: DataFrame) -> DataFrame:
+        named = encodings.in_utf8(blocks).withColumn("file_name", converted_path())
+        return named.select(*about, "n_replaced", "start", "data", "error")
+
+    report = write_whole_files(decoded(encodings.small_blocks(files, detect)).drop("start"), folder)
+    if files.has_large():
+        blocks = materialize(decoded(encodings.large_blocks(files, detect)))
+        sources = blocks.groupBy(*about).agg(F.sum("n_replaced").alias("n_replaced"), F.max("error").alias("failure"))
+        intact = sources.where(F.isnotnull("codec") & F.isnull("failure")).select("file_name")
+        text = lookup(blocks.select("file_name", "start", "data"), intact, ["file_name"], "left_semi")
+        written = write_files(text, ["file_name", "start"], F.col("data"), folder, report_errors=True)
+        large = sources.join(written, "file_name", "left").withColumn("error", F.coalesce("failure", "error"))
+        report = report.unionByName(large.drop("failure"))
+    ok = F.isnotnull("sha256")
+    return report.select(
         "file_path",
-        encodings.encoding_name("codec").alias("encoding"),
+        *(F.when(F.isnotnull("codec"), F.col(name)).alias(name) for name in ("encoding", "confidence")),
         ok.alias("ok"),
         F.when(ok, file_name("file_name")).alias("target_name"),
         "n_bytes",
         "sha256",
         F.when(ok, F.col("n_replaced")).alias("n_replaced"),
-        F.when(F.col("codec").isNull(), "not a text file").otherwise(F.col("error")).alias("error"),
+        F.coalesce("error", F.when(F.isnull("codec"), "not a text file")).alias("error"),
     )
 
 
-def convert_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def convert_collections(collections: Mapping[str, FileSet], folder: str) -> DataFrame:
+    """Convert each collection, by guessed encodings, into the subfolder of its name, which is its ``source``."""
+
+    def convert(name: str) -> DataFrame:
+        report = convert_files(collections[name], storage.uri(folder, name), guess=True)
+        return report.select(F.lit(name).alias("source"), "*")
+
+    spark = next(iter(collections.values())).spark
+    return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(convert, name) for name in collections)))
+
+
+def convert_folder(spark: SparkSession, input_folder: str, output_folder: str, guess: bool = False) -> DataFrame:
     """Convert every file below ``input_folder``, which is left unchanged."""
     require_outside(output_folder, input_folder)
-    return convert_files(datasets.folder(spark, input_folder), output_folder)
+    return convert_files(datasets.folder(spark, input_folder), shared_location(spark, output_folder), guess)
 
 
 def require_outside(output_folder: str, input_folder: str) -> None:
@@ -80,13 +109,17 @@ def load_decoded(files: FileSet, kind: FileKind, folder: str, name: str, **note:
 def decode_files(files: FileSet) -> tuple[FileSet, DataFrame]:
     """The text files as UTF-8, and ``(file_path, status)`` of those left out.
 
-    Left out are files that are ``not_text``, and any ``converted_copy``: a file that has the name and the text
-    that converting another one gives.
+    Left out are files that are ``unreadable`` or ``not_text``, and any ``converted_copy``: a file that has the name
+    and the text that converting another one gives.
     """
-    blocks = encodings.utf8_blocks(files)
-    codecs = materialize(blocks.where(F.col("start") == 0).select("file_path", "codec"))
-    skipped = codecs.where(F.isnull("codec")).select("file_path", F.lit("not_text").alias("status"))
-    names = codecs.dropna().select("file_path")
+    blocks = materialize(encodings.in_utf8(encodings.sniffed_blocks(files.reporting_errors())))
+    status = F.when(F.count("error") > 0, "unreadable").when(F.count("codec") == 0, "not_text")
+    verdicts, n_unreadable = materialize_measuring(
+        blocks.groupBy("file_path").agg(status.alias("status")), F.count_if(F.col("status") == "unreadable")
+    )
+    skipped, names = verdicts.dropna(), verdicts.where(F.isnull("status")).select("file_path")
+    if n_unreadable:
+        blocks = lookup(blocks, skipped, ["file_path"], "left_anti")
     pairs = names.withColumns({"original": F.col("file_path"), "file_path": converted_path()}).join(names, "file_path")
     decoded = encodings.as_files(blocks, files.block_bytes)
     if pairs.isEmpty():
@@ -100,6 +133,11 @@ def decode_files(files: FileSet) -> tuple[FileSet, DataFrame]:
     return encodings.as_files(others, files.block_bytes), skipped
 
 
+def _sniffed(sample: Column) -> dict[str, Column]:
+    codec = encodings.sniff(sample)["codec"]
+    return {"codec": codec, "encoding": encodings.encoding_name(codec), "confidence": F.lit(None).cast("double")}
+
+
 def _text_digests(files: FileSet) -> DataFrame:
     blocks = files.small().withColumn("start", F.lit(0)).unionByName(files.blocks(files.large()).drop("length"))
     return blocks.groupBy("file_path").agg(F.bit_xor(F.xxhash64("size", "start", "data")).alias("digest"))

@@ -1,16 +1,19 @@
 """Guessing an encoding among all character sets, for files from an unfamiliar source.
 
-This needs the optional package ``charset_normalizer`` on the executors.
+Letter statistics of prose cannot tell cp1252 from cp1250 or cp850 on lists of names, and so turn ``Ã`` into ``Ă``.
+The common character sets are therefore judged by whether they give words that some alphabet could spell. Only if none
+does are all others tried, by the statistics of the optional package ``charset_normalizer``.
 """
 
 import codecs
 import re
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.sources.encodings import SAMPLE_BYTES, encoding_name, sniff
+from tallymap.sources.encodings import SAMPLE_BYTES
 from tallymap.sources.files import FileSet
 
 try:
@@ -18,59 +21,131 @@ try:
 except ImportError:
     charset_normalizer = None
 
-# The characters beyond ASCII that Portuguese names and addresses use.
-PORTUGUESE = "ÁÀÂÃÇÉÊÍÓÔÕÚÜáàâãçéêíóôõúüºª°\xa0"
-_GOOD_FIT = 0.9
+# Byte order marks. That of UTF-32 begins like that of UTF-16, and so comes first.
+_MARKS = {
+    codecs.BOM_UTF32_LE: "utf-32-le",
+    codecs.BOM_UTF32_BE: "utf-32-be",
+    codecs.BOM_UTF16_LE: "utf-16-le",
+    codecs.BOM_UTF16_BE: "utf-16-be",
+    codecs.BOM_UTF8: "utf-8",
+}
+_WIDE_CODECS = ("utf-16-le", "utf-16-be", "utf-32-le", "utf-32-be")
+_ESCAPE_CODECS = ("iso-2022-jp", "iso-2022-jp-2", "iso-2022-jp-2004")
+# What a lower-case word looks like in the languages of each common character set. The first that fits best wins.
+_LATIN = "(?!.*[^a-z]{4})[a-z%s]+"
+_PORTUGUESE = _LATIN % "áàâãçéêíóôõúüñºª"
+_CENTRAL = _LATIN % "áąčćďéęěíłńňóôřśšťúůýźżžäöüőű"
+_WESTERN = "|".join(_LATIN % letters for letters in ("àâçèéêëîïôœùûü", "äöüß", "àèéìòù", "åäæöøé"))
+_CYRILLIC = "(?=.*[аеёиоуыэюяіїє]|.{1,2}$)[а-яёіїєґў]+"
+_GREEK = "(?=.*[αεηιουωάέήίόύώ])[α-ρσ-ωάέήίόύώϊϋ]+ς?"
+_JAPANESE = "[a-z]*(?=.*[ぁ-ヺ]|.{1,4}$)[ぁ-ヺー一-鿿々]+[a-z]*"
+_SPELLINGS = (
+    ("cp1252", _PORTUGUESE),
+    ("cp850", _PORTUGUESE),
+    ("cp1250", _CENTRAL),
+    ("cp1252", _WESTERN),
+    ("cp850", _WESTERN),
+    ("cp860", _PORTUGUESE),
+    ("macintosh", _PORTUGUESE),
+    ("iso-8859-2", _CENTRAL),
+    ("cp852", _CENTRAL),
+    ("cp1254", _LATIN % "âçğıîöşûü\u0307"),
+    ("cp1251", _CYRILLIC),
+    ("shift_jis", _JAPANESE),
+    ("cp932", _JAPANESE),
+    ("koi8-r", _CYRILLIC),
+    ("cp866", _CYRILLIC),
+    ("cp1253", _GREEK),
+)
+_WORD = re.compile("[^\0-@[-`{-\x7f\xa0°«»–—‘’“”…€、。・「」（）\u3000]+")
+_CONTROL = re.compile("[\0-\x08\x0e-\x19\x1c-\x1f]")
+_GOOD_FIT, _POOR_FIT = 0.8, 0.5
 
 
-def guess_encodings(files: FileSet, alphabet: str = PORTUGUESE) -> DataFrame:
+class Guess(NamedTuple):
+    """``codec`` decodes any part of the file. ``encoding`` is its name, without the byte order if a mark gives that."""
+
+    codec: str | None
+    confidence: float
+    method: str | None
+
+    @property
+    def encoding(self) -> str | None:
+        return re.sub("-[lb]e$", "", self.codec) if self.method == "mark" else self.codec
+
+
+def guess_encodings(files: FileSet) -> DataFrame:
     """``(file_path, encoding, confidence, method)`` from the first 512 KiB of each file.
 
-    The method says what decided: a byte order ``mark``, ``valid_utf8``, the expected ``alphabet``, or the
-    ``statistics`` of all known languages. The alphabet comes before statistics, which cannot tell cp1252 from
-    cp1250 on lists of names and so turn ``Ã`` into ``Ă``. A file that is not text gets no encoding.
+    The method says what decided: a byte order ``mark``, the pattern of ``zero_bytes``, ``escapes``, being (nearly)
+    ``valid_utf8``, an ``alphabet``, or ``statistics``. A file that is not text gets no encoding.
     """
-    if charset_normalizer is None:
-        raise ImportError("Guessing among all encodings needs the package charset_normalizer.")
-
-    @F.pandas_udf("encoding string, confidence double, method string")
-    def guess(samples: pd.Series) -> pd.DataFrame:
-        guesses = (_guess(sample, alphabet) for sample in samples)
-        return pd.DataFrame(guesses, columns=["encoding", "confidence", "method"])
-
-    samples = files.small().withColumn("data", F.substring("data", 1, SAMPLE_BYTES))
-    if files.has_large():
-        samples = samples.unionByName(files.large_heads(F.lit(SAMPLE_BYTES)))
-    # The mark of UTF-32 begins like that of UTF-16.
-    is_utf32 = F.substring("data", 1, 4) == F.lit(codecs.BOM_UTF32_LE)
-    is_certain = F.coalesce(F.col("codec").startswith("utf") & ~is_utf32, F.lit(False))
-    certain = F.struct(
-        encoding_name("codec").alias("encoding"),
-        F.lit(1.0).alias("confidence"),
-        F.when(F.col("has_mark"), "mark").otherwise("valid_utf8").alias("method"),
-    )
-    verdict = F.when(is_certain, certain).otherwise(guess(F.when(~is_certain, F.col("data"))))
-    verdicts = samples.withColumns(sniff(F.col("data"))).withColumn("verdict", verdict)
-    return verdicts.select("file_path", "verdict.*")
-
-
-def _guess(sample: bytes | None, alphabet: str) -> tuple[str | None, float, str | None]:
-    if not sample:
-        return None, 0.0, None
-    # Trying every character set is slow, so the usual one is accepted at once if it fits.
-    fit = _share_within(sample.decode("cp1252", "replace"), alphabet)
-    if fit >= _GOOD_FIT and b"\0" not in sample:
-        return "cp1252", fit, "alphabet"
-    matches = list(charset_normalizer.from_bytes(sample))
-    if not matches:
-        return None, 0.0, None
-    fits = {match.encoding.replace("_", "-"): _share_within(str(match), alphabet) for match in matches}
-    if max(fits.values()) >= _GOOD_FIT:
-        return max(fits, key=fits.get), max(fits.values()), "alphabet"
-    return next(iter(fits)), (1 - matches[0].chaos + matches[0].coherence) / 2, "statistics"
-
-
-def _share_within(text: str, alphabet: str) -> float:
-    """The share of the characters beyond ASCII that belong to ``alphabet``."""
-    special = re.sub("[\0-\x7f]+", "", text)
-    return sum(map(special.count, set(alphabet))) / max(len(special), 1)
+    guesses = files.heads(SAMPLE_BYTES).withColumns(guessed(F.col("data")))
+    return guesses.select("file_path", "encoding", "confidence", "method")
+
+
+def guessed(sample: Column) -> dict[str, Column]:
+    """``codec``, ``confidence``, ``method`` and ``encoding`` of a file that begins with ``sample``."""
+    names = [*Guess._fields, "encoding"]
+
+    @F.pandas_udf("codec string, confidence double, method string, encoding string")
+    def guess_all(samples: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(*found, found.encoding) for found in map(guess, samples)], columns=names)
+
+    return {name: guess_all(sample)[name] for name in names}
+
+
+def guess(sample: bytes) -> Guess:
+    for mark, codec in _MARKS.items():
+        if sample.startswith(mark):
+            return Guess(codec, 1.0, "mark")
+    if b"\0" in sample:
+        return _guess_wide(sample)
+    if len(_CONTROL.findall(sample.decode("latin-1"))) > 1 + len(sample) / 25:
+        return Guess(None, 0.0, None)
+    if b"\x1b$" in sample:
+        fits = {codec: _valid_share(sample, codec) for codec in _ESCAPE_CODECS}
+        if max(fits.values()) >= _GOOD_FIT:
+            return Guess(max(fits, key=fits.get), max(fits.values()), "escapes")
+    # Text in other character sets forms valid sequences only by accident.
+    if (fit := _valid_share(sample, "utf-8")) >= _POOR_FIT:
+        return Guess("utf-8", fit * (_POOR_FIT if b"\x1b" in sample else 1), "valid_utf8")
+    spelled = _guess_by_spelling(sample)
+    if spelled.confidence < _GOOD_FIT and charset_normalizer:
+        match = charset_normalizer.from_bytes(sample).best()
+        if match and (confidence := (1 - match.chaos + match.coherence) / 2) > spelled.confidence:
+            return Guess(codecs.lookup(match.encoding).name, confidence, "statistics")
+    return spelled
+
+
+def _guess_wide(sample: bytes) -> Guess:
+    """The right unit and order give a text with separators and digits of ASCII, and without control characters."""
+    fits = {}
+    for codec in _WIDE_CODECS:
+        text = codecs.getincrementaldecoder(codec)("replace").decode(sample)
+        is_text = len(text) > 1 and len(_CONTROL.findall(text)) + text.count("\ufffd") <= len(text) / 500
+        fits[codec] = len(text.encode("ascii", "ignore")) / len(text) if is_text else 0
+    codec = max(fits, key=fits.get)
+    return Guess(codec, (1 + fits[codec]) / 2, "zero_bytes") if fits[codec] >= 0.1 else Guess(None, 0.0, None)
+
+
+def _valid_share(sample: bytes, codec: str) -> float:
+    """The share of the characters beyond ASCII that decode. One that the sample's end cuts short is left out."""
+    valid, with_invalid = (codecs.getincrementaldecoder(codec)(how).decode(sample) for how in ("ignore", "replace"))
+    n_special = len(with_invalid) - len(valid.encode("ascii", "ignore"))
+    return 1 - (len(with_invalid) - len(valid)) / max(n_special, 1)
+
+
+def _guess_by_spelling(sample: bytes) -> Guess:
+    """The character set in which most distinct words with special letters are spelled and capitalized plausibly."""
+    special = b" ".join({field for field in re.split(rb"[\0-/]+", sample) if not field.isascii()})
+    best = Guess(_SPELLINGS[0][0], 0.0, "alphabet")
+    for codec, spelling in _SPELLINGS:
+        words = [word for word in _WORD.findall(special.decode(codec, "replace")) if not word.isascii()]
+        evenly_cased = (word.lower() for word in words if word in (word.upper(), word.lower(), word.capitalize()))
+        fit = sum(bool(re.fullmatch(spelling, word)) for word in evenly_cased) / len(words) if words else 1.0
+        if fit > best.confidence:
+            best = Guess(codec, fit, "alphabet")
+        if fit == 1:
+            break
+    return best

@@ -1,4 +1,4 @@
-"""Jobs on the delivered files: ``csv_files``, with its subfolders ``places`` and ``votes``, and ``encoded_files``."""
+"""Jobs on the delivered files: ``csv_files`` (``places`` and ``votes``), ``encoded_files`` and ``legacy_files``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,21 @@ def convert_files_to_utf8(spark: SparkSession, data_dir: str, target: str | None
     """Rewrite every download as UTF-8 below ``target``, and report how each one went."""
     folder = output_folder(spark, target)
     conversion.require_outside(folder, storage.uri(data_dir, "encoded_files"))
-    return conversion.convert_files(datasets.files(spark, data_dir, "encoded_files"), folder).drop("error")
+    report = conversion.convert_files(datasets.files(spark, data_dir, "encoded_files"), folder)
+    return report.drop("confidence", "error")
+
+
+def convert_guessed_encodings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite every download and archived file as UTF-8 by its guessed character set, so that accents survive.
+
+    Each collection gets its own subfolder of ``target``. The table ``conversions`` there also tells each guess's
+    confidence, and why a file failed.
+    """
+    folder, names = output_folder(spark, target), ("encoded_files", "legacy_files")
+    for name in names:
+        conversion.require_outside(storage.uri(folder, name), storage.uri(data_dir, name))
+    report = conversion.convert_collections({name: datasets.files(spark, data_dir, name) for name in names}, folder)
+    return Table(spark, folder, "conversions").replace(report).drop("confidence", "error")
 
 
 def load_encoded_vote_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,16 +1,23 @@
-"""Recognizing and decoding the encodings that election downloads come in: UTF-8, UTF-16 and cp1252."""
+"""Decoding files of any size, and recognizing the usual encodings of election downloads: UTF-8, UTF-16 and cp1252."""
 
 import codecs
+import re
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.operators.joins import equi_join, sized
-from tallymap.operators.scratch import materialize
+from tallymap.operators.scratch import materialize_measuring
 from tallymap.sources.files import Archive, FileSet
 
 SAMPLE_BYTES = 512 * 1024
+# Gives the ``codec``, and any further columns, for a file that begins with a sample.
+Detector = Callable[[Column], dict[str, Column]]
+
+# In these families of codecs only a line end shows where a character starts.
+_LINE_BOUND_CODECS = "^(big5|cp932|cp949|cp950|euc|gb|hz|iso-?2022|johab|shift)"
 
 # Whatever UTF-8 character was cut short, one of these endings completes it.
 _UTF8_ENDINGS = (b"\x80", b"\x80\x80", b"\xa0\x80", b"\x80\x80\x80", b"\x90\x80\x80")
@@ -46,7 +53,11 @@ def sniff(sample: Column) -> dict[str, Column]:
 
 def own_bytes(data: bytes, start: int, length: int, codec: str) -> bytes:
     """The bytes that a block answers for, once both of its cuts are moved past any split character or CRLF."""
-    return data[_next_boundary(data, 0, codec) if start else 0 : _next_boundary(data, length, codec)]
+    if re.match(_LINE_BOUND_CODECS, codec):
+        return data
+    unit = len("\n".encode(codec))
+    first, last = -start % unit, length + -(start + length) % unit
+    return data[_next_boundary(data, first, codec) if start else 0 : _next_boundary(data, last, codec)]
 
 
 def _next_boundary(data: bytes, cut: int, codec: str) -> int:
@@ -93,18 +104,30 @@ def is_valid_block(codec: Column) -> Column:
     return check("data", "start", "length", codec)
 
 
-def sniffed_blocks(files: FileSet) -> DataFrame:
-    """``(file_path, size, codec, has_mark, start, length, data)``: the blocks of all files, still undecoded."""
+def small_blocks(files: FileSet, detect: Detector = sniff) -> DataFrame:
+    """``(file_path, size, codec, ..., start, length, data, error)``: each small file as one undecoded block."""
     whole = {"start": F.lit(0).cast("bigint"), "length": F.col("size")}
-    blocks = files.small().withColumns({**sniff(F.substring("data", 1, SAMPLE_BYTES)), **whole})
-    if not files.has_large():
-        return blocks
-    sniffed = files.large_heads(F.lit(SAMPLE_BYTES)).withColumns(sniff(F.col("data"))).drop("data")
-    return blocks.unionByName(files.blocks(materialize(sniffed)))
+    return _with_codec(files.small(), detect).withColumns(whole)
+
+
+def large_blocks(files: FileSet, detect: Detector = sniff) -> DataFrame:
+    """The same for the blocks of the large files."""
+    detected = _with_codec(files.large_heads(SAMPLE_BYTES), detect).withColumnRenamed("error", "early_error")
+    by_line = F.coalesce(F.col("codec").rlike(_LINE_BOUND_CODECS), F.lit(False))
+    detected, any_by_line = materialize_measuring(detected.drop("data"), F.bool_or(by_line))
+    blocks = files.blocks(detected.where(~by_line))
+    if any_by_line:
+        blocks = blocks.unionByName(_blocks_of_whole_lines(files, detected.where(by_line)))
+    return blocks.withColumn("error", F.coalesce("early_error", "error")).drop("early_error")
+
+
+def sniffed_blocks(files: FileSet) -> DataFrame:
+    """The blocks of all files, with the ``codec`` and ``has_mark`` of ``sniff``."""
+    return small_blocks(files).unionByName(large_blocks(files)) if files.has_large() else small_blocks(files)
 
 
-def utf8_blocks(files: FileSet) -> DataFrame:
-    """The blocks of all files with ``data`` as UTF-8, and ``n_replaced``, their count of U+FFFD.
+def in_utf8(blocks: DataFrame) -> DataFrame:
+    """The blocks with ``data`` as UTF-8, and ``n_replaced``, their count of U+FFFD.
 
     The byte order mark is dropped, invalid bytes become U+FFFD, and CRLF and CR become LF. Files that are not
     text have a null ``codec`` and null ``data``.
@@ -114,12 +137,12 @@ def utf8_blocks(files: FileSet) -> DataFrame:
     def convert(data: pd.Series, starts: pd.Series, lengths: pd.Series, names: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_to_utf8, data, starts, lengths, names), columns=["data", "n_replaced"])
 
-    converted = sniffed_blocks(files).withColumn("utf8", convert("data", "start", "length", "codec"))
-    return materialize(converted.select("file_path", "size", "codec", "start", "length", "utf8.*"))
+    converted = blocks.withColumn("utf8", convert("data", "start", "length", "codec"))
+    return converted.select(*blocks.drop("data").columns, "utf8.*")
 
 
 def as_files(blocks: DataFrame, block_bytes: int) -> Archive:
-    """The text files among ``utf8_blocks``, to be read on without first joining each into one real file."""
+    """The text files among blocks ``in_utf8``, to be read on without first joining each into one real file."""
     text = blocks.where(F.col("codec").isNotNull()).withColumn("n_bytes", F.octet_length("data").cast("bigint"))
     is_whole = F.col("length") == F.col("size")
     split = text.where(~is_whole & (F.col("n_bytes") > 0))
@@ -133,3 +156,22 @@ def as_files(blocks: DataFrame, block_bytes: int) -> Archive:
     )
     parts = equi_join(split.select("file_path", "start", "data"), sized(offsets), ["file_path", "start"])
     return Archive(text.where(is_whole), parts.drop("start"), block_bytes)
+
+
+def _with_codec(heads: DataFrame, detect: Detector) -> DataFrame:
+    detected = heads.withColumns(detect(F.substring("data", 1, SAMPLE_BYTES)))
+    return detected.withColumn("codec", F.when(F.isnull("error"), F.col("codec")))
+
+
+def _blocks_of_whole_lines(files: FileSet, large: DataFrame) -> DataFrame:
+    """Blocks that reach from the first line start in one regular block to that in another."""
+
+    @F.pandas_udf("bigint")
+    def first_line_start(data: pd.Series, lengths: pd.Series) -> pd.Series:
+        line_ends = zip((re.search(rb"\r\n?|\n", block) for block in data), lengths)
+        return pd.Series([end.end() if end and end.start() < n else None for end, n in line_ends], dtype="Int64")
+
+    start = F.when(F.col("start") == 0, 0).otherwise(F.col("start") + first_line_start("data", "length"))
+    starts = files.blocks(large).select(*large.columns, start.alias("start")).distinct().where("start < size")
+    end = F.coalesce(F.lead("start").over(Window.partitionBy("file_path").orderBy("start")), "size")
+    return files.read(starts.withColumns({"end": end, "length": end - F.col("start")})).drop("end")

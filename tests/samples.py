@@ -24,6 +24,7 @@ SCHEMAS = {
     "link_labels": model.LINK_LABELS,
     "csv_files": "file_path string, content binary",
     "encoded_files": "file_path string, content binary",
+    "legacy_files": "file_path string, content binary",
     "json_files": "file_path string, body string",
 }
 _ARROW_TYPES = {"bigint": "int64", "int": "int32", "timestamp_ntz": "timestamp[us]"}
@@ -229,6 +230,8 @@ def _json_files(pick):
         "b/c/dados_votos_3.json": " [ ]\n",
         "b/c/dados_votos_4.json": '{"m": "Vila Açu"}',
         "b/c/dados_votos_5.json": "",
+        "b/c/dados_votos_6.json": '[],"x":1',
+        "b/c/dados_votos_7.json": f"{shard()},{shard()}",
         "b/c/dados_votos_10.json": shard(),
         "unlisted/dados_votos_1.json": shard(),
         "nothing/manifesto.json": '{"total_arquivos": 0}',

@@ -1,6 +1,12 @@
 """Files in real folders. Their content is made up, and partly corrupted on purpose."""
 
 import codecs
+import csv
+import hashlib
+import io
+import json
+import random
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -9,8 +15,9 @@ from hypothesis import strategies as st
 from tallymap import datasets
 from tallymap.catalog import jobs
 from tallymap.ingest import conversion, guessing
-from tallymap.ingest.jobs import load_encoded_vote_files, quarantine_bad_records
+from tallymap.ingest.jobs import convert_guessed_encodings, load_encoded_vote_files, quarantine_bad_records
 from tallymap.sinks.tables import Table
+from tallymap.sources import csv_files, json_arrays
 from tallymap.sources.csv_files import file_report, is_usable, scan_csv
 from tallymap.sources.encodings import SAMPLE_BYTES, own_bytes
 from tallymap.sources.files import OVERLAP_BYTES, Folder
@@ -33,7 +40,7 @@ def test_a_folder_reads_like_its_archive(cramped_spark, tmp_path, awkward_tables
 @settings(max_examples=1500, deadline=None, database=None)
 @given(
     content=st.lists(st.sampled_from(b"\x00\n\rA\x80\xa0\xc3\xd8\xdc\xe2\xf0\x9f"), max_size=40).map(bytes),
-    codec=st.sampled_from(["utf-8", "utf-16-le", "utf-16-be", "cp1252"]),
+    codec=st.sampled_from(["utf-8", "utf-16-le", "utf-16-be", "utf-32-le", "cp1252"]),
 )
 def test_blocks_decode_like_the_whole_file(content, codec):
     def decode(data):
@@ -80,6 +87,87 @@ def test_a_stray_quote_spoils_no_other_record(cramped_spark, tmp_path):
     assert_same_rows(rows(scan.where(is_usable()).select("record_no", "A", "B")), expected)
 
 
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.text('""",,a\r\n', max_size=60), st.booleans(), st.sampled_from([8, 10, 16]))
+def test_every_block_finds_its_first_record_however_quotes_are_placed(text, has_mark, block_bytes):
+    def records(data):
+        return list(filter(None, csv.reader(io.StringIO(data.decode("utf-8-sig"), newline=""))))
+
+    def cuts(n_bytes):
+        starts = range(0, len(content), n_bytes)
+        blocks = [(content[n : n + n_bytes + OVERLAP_BYTES], n, min(n_bytes, len(content) - n)) for n in starts]
+        return csv_files.record_cuts(zip(starts, (csv_files.follow_quotes(*block) for block in blocks)), len(content))
+
+    content = codecs.BOM_UTF8 * has_mark + text.encode()
+    found, longest = cuts(block_bytes)
+    chunks = [content[start:end] for (_, start), (_, end) in zip(found, [*found[1:], (None, None)])]
+    numbered = [pair for (first, _), chunk in zip(found, chunks) for pair in enumerate(records(chunk), first)]
+    assert numbered == list(enumerate(records(content)))
+    assert all(len(chunk) <= block_bytes + longest for chunk in chunks)
+
+
+def test_stray_quotes_and_quoted_line_breaks_give_the_same_rows_at_every_block_size(spark, tmp_path):
+    draw, fields = random.Random(0), ["x", '5" x', '"a\nb"', '"a""\r\n,"', '"a"b"', 'x""', '""', "", "é"]
+    lines = {n: [",".join(draw.choices(fields, k=draw.choice([2, 2, 2, 3]))) for _ in range(100)] for n in range(6)}
+    contents = {f"{n}.csv": "\n".join(["a,b", *own, '"never closed\n1,2' * (n % 2)]) for n, own in lines.items()}
+    expected = [
+        (path, number, n_fields, *values)
+        for path, text in contents.items()
+        for number, n_fields, _, values in brute_force.read_csv(text.encode(), ["A", "B"])[2]
+    ]
+    for block_bytes in (8, 50, 256, 10_000):
+        scan = scan_csv(Folder.open(spark, samples.write_files(tmp_path, contents), block_bytes), ["A", "B"])
+        found = scan.where("record_no > 0").select("file_path", "record_no", "n_fields", "A", "B")
+        assert_same_rows(rows(found), expected)
+
+
+def test_a_quote_that_swallows_a_large_file_rejects_it(cramped_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 1000)
+    files = datasets.folder(cramped_spark, samples.write_files(tmp_path, {"x.csv": 'a\n"' + "1\n" * 600}))
+    assert rows(scan_csv(files, ["A"]).select("record_no", "status")) == [(0, "record_too_long")]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.recursive(st.text('"\\,[]{é', max_size=5) | st.none(), st.lists, max_leaves=6), max_size=8))
+def test_a_json_array_is_cut_at_the_first_comma_between_elements_of_each_block(elements):
+    content = json.dumps(elements).encode()
+    commas = [len(json.dumps(elements[:n])) - 1 for n in range(1, len(elements))]
+    blocks = [(start, json_arrays.follow_brackets(content[start : start + 8])) for start in range(0, len(content), 8)]
+    assert list(json_arrays.element_cuts(blocks)) == sorted({comma // 8: comma for comma in commas[::-1]}.values())
+
+
+@pytest.mark.parametrize("block_bytes", [8, 1000])
+def test_only_one_whole_json_array_is_valid_at_any_size(spark, tmp_path, block_bytes):
+    gap = " " * 9
+    bodies = ["[]", f"[{gap}]", f"[1,{gap}[2],{gap}3]\n", '[],"x":1', f"[1,{gap}]", f"[{gap},1]", f"[1,{gap},2]"]
+    bodies += [f"[1,{gap}2]{gap},[3,{gap}4]", f'{{"a":1,{gap}"b":2}}', f"[1,{gap}2]]", f"[1,{gap}2", gap, "[NaN]"]
+    folder = samples.write_files(tmp_path, {str(number): body for number, body in enumerate(bodies)})
+    found = {}
+    for path, offset, elements in sorted(rows(json_arrays.read_arrays(Folder.open(spark, folder, block_bytes)))):
+        assert offset == len(found.get(path, []))
+        found[path] = elements and found.get(path, []) + list(map(json.loads, elements))
+    assert found == {str(number): brute_force.parse_json(body, list) for number, body in enumerate(bodies)}
+
+
+def test_unreadable_files_are_reported_and_stop_no_other(spark, tmp_path):
+    contents = {"small.csv": VOTES, "large.csv": VOTES * 9, "small_gone.csv": VOTES, "large_gone.csv": VOTES * 9}
+    inbox = Path(samples.write_files(tmp_path / "in", {**contents, "large_cut.csv": VOTES * 4000}))
+    files = Folder.open(spark, str(inbox), 512)
+    for name in ("small_gone.csv", "large_gone.csv"):
+        (inbox / name).unlink()
+    (inbox / "large_cut.csv").write_text(VOTES * 3999)
+    unreadable = {"small_gone.csv", "large_gone.csv", "large_cut.csv"}
+
+    report = conversion.convert_files(files, str(tmp_path / "out")).collect()
+    assert {row.file_path for row in report if not row.ok and row.error} == unreadable and len(report) == 5
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"small_utf8.csv", "large_utf8.csv"}
+    statuses = dict(rows(file_report(scan_csv(files, VOTE_HEADER)).select("file_path", "status")))
+    assert statuses == {"small.csv": "ok", "large.csv": "ok", **dict.fromkeys(unreadable, "unreadable")}
+    assert dict(rows(conversion.decode_files(files)[1])) == dict.fromkeys(unreadable, "unreadable")
+    with pytest.raises(Exception, match="small_gone"):
+        files.small().collect()
+
+
 def test_conversion_leaves_its_input_alone_and_survives_a_failing_file(spark, tmp_path):
     text = "JOÃO – Açu\r\n"
     originals = {f"{codec}.csv": text.encode(codec) for codec in ("utf-8-sig", "utf-16", "cp1252")}
@@ -129,7 +217,6 @@ def test_the_quarantine_keeps_the_original_text(spark, tmp_path):
 
 
 def test_guessing_tells_look_alike_encodings_apart(spark, tmp_path):
-    pytest.importorskip("charset_normalizer")
     portuguese = "2020,1,4,PREFEITO,22,SEBASTIÃO MAGALHÃES SIMÕES,9,GINÁSIO,Vila Açu\r\n" * 30
     russian = "Результаты голосования по избирательным участкам города были опубликованы вчера вечером. " * 20
     files = {
@@ -146,3 +233,37 @@ def test_guessing_tells_look_alike_encodings_apart(spark, tmp_path):
         zip(files, ["cp1252", "cp1251", "utf-16-le", "utf-32", "utf-16", "utf-8", None])
     )
     assert all(0 <= row.confidence <= 1 for row in guesses)
+
+
+def test_a_damaged_or_escaped_text_is_not_guessed_with_certainty():
+    damaged = guessing.guess(VOTES.encode() + b"\xff" + VOTES.encode())
+    assert damaged.encoding == "utf-8" and damaged.confidence < 1
+    assert guessing.guess(b"plain \x1b[1m text").confidence < 1
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_conversion_by_guess_keeps_every_accent(request, session, tmp_path):
+    portuguese = ["JOÃO SIMÕES", "PRAÇA DA SÉ", "GINÁSIO Nº 1"]
+    names = dict.fromkeys(("cp850", "cp1252", "utf-8", "utf-16-le", "utf-16-be", "utf-32"), portuguese)
+    names |= dict.fromkeys(("iso-2022-jp", "shift_jis"), ["ジョアン ソウザ", "プラサ", "ガッコウ"])
+    names |= {"cp1250": ["JIŘÍ ČECH", "ŁÓDŹ", "MĚSTO"], "cp1251": ["Жоао Симоес", "Школа", "Порто"]}
+    texts = {codec: "".join(f'"{own[n % 3]}",{n}\r\n' for n in range(90)) for codec, own in names.items()}
+    archive = [(f"archive/{codec}.csv", text.encode(codec)) for codec, text in texts.items()]
+    data_dir = samples.write_tables(tmp_path, legacy_files=archive, encoded_files=[("archive/utf-8.csv", b"\0\1\2\3")])
+
+    report = convert_guessed_encodings(request.getfixturevalue(session), data_dir, str(tmp_path / "out"))
+    expected = [("legacy_files", f"archive/{codec}.csv", codec, True) for codec in texts]
+    expected.append(("encoded_files", "archive/utf-8.csv", None, False))
+    assert_same_rows([row[:4] for row in rows(report)], expected)
+    for codec, text in texts.items():
+        assert (tmp_path / f"out/legacy_files/archive/{codec}_utf8.csv").read_bytes() == text.replace("\r", "").encode()
+
+
+def test_guessed_conversions_are_exact_and_give_vote_files(spark, data_dir):
+    contents = {name: brute_force.archive(data_dir, name) for name in ("encoded_files", "legacy_files")}
+    report = convert_guessed_encodings(spark, data_dir).collect()
+    assert len(report) == sum(map(len, contents.values())) and sum(row.ok for row in report) > 0.9 * len(report)
+    for row in filter(lambda row: row.ok, report):
+        text = contents[row.source][row.file_path].decode(row.encoding, "replace").removeprefix("\ufeff")
+        assert row.sha256 == hashlib.sha256(text.replace("\r\n", "\n").replace("\r", "\n").encode()).hexdigest()
+        assert not text or "NR_TURNO" in text.upper()
