@@ -18,6 +18,7 @@ from tallymap.sinks.versions import Versions
 N_FOLDS = 4
 MAX_TYPOS = 2
 UNDECIDED = 0.5
+MAX_ITERATIONS = 500
 
 
 class Matcher:
@@ -36,7 +37,10 @@ class Matcher:
         if lowest == highest:
             return cls(None)
         # Some verdicts are wrong; the penalty keeps those from bending the model.
-        return cls(LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4).fit(decided))
+        model = LogisticRegression(regParam=0.003, maxIter=MAX_ITERATIONS, tol=1e-4).fit(decided)
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"The matcher did not converge in {MAX_ITERATIONS} iterations.")
+        return cls(model)
 
     @classmethod
     def load(cls, folder: str) -> "Matcher":
@@ -111,7 +115,7 @@ def held_out_scores(examples: DataFrame) -> DataFrame:
 def suggest_links(listed: DataFrame, delivered: DataFrame, matcher: Matcher) -> DataFrame:
     """For each name that does not link, the likeliest listed one in its municipality, if it is likelier than not.
 
-    The model scores every listed name that is within two typos or has the name's most distinctive phrase.
+    The model scores every listed name that is within two typos or shares a selective word or phrase with it.
     """
     queries, options = open_questions(listed, delivered)
     misspelled = within_edit_distance(queries, options, MAX_TYPOS).drop("distance")

@@ -13,6 +13,7 @@ from tallymap.star.facts import valid_votes, votes_by_party
 # Seeding samples centres in a few passes. If nearly all profiles are alike, it needs more passes to find enough.
 _SEEDING_PASSES = (2, 8, 32)
 _PLACES_PER_TASK = 20_000
+MAX_ITERATIONS = 1000
 
 
 def cluster_places(votes: DataFrame, n_clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -46,10 +47,12 @@ def cluster_places(votes: DataFrame, n_clusters: int = 5, seed: int = 0) -> Data
 
 
 def _fit(profiles: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
-    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster")
+    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, predictionCol="cluster")
     for passes in _SEEDING_PASSES:
         model = kmeans.setInitSteps(passes).fit(profiles)
         n_used = sum(size > 0 for size in model.summary.clusterSizes)
         if n_used == n_clusters or n_used == profiles.select("profile").distinct().count():
             break
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The clusters did not converge in {MAX_ITERATIONS} iterations.")
     return model

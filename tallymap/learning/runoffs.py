@@ -18,7 +18,7 @@ from tallymap.star.facts import valid_votes
 N_FOLDS = 10
 # How strongly a party's rates are drawn towards the contest's mean shares. It matters only for rare parties.
 _SHRINKAGE = 0.01
-_MAX_STEPS = 200_000
+MAX_STEPS = 200_000
 _RACE = ("year", "office")
 _BOX = (*_RACE, "place_id", "section")
 
@@ -26,16 +26,22 @@ _BOX = (*_RACE, "place_id", "section")
 def predict_shares(votes: DataFrame) -> DataFrame:
     """Each box's actual runoff shares, and those predicted from its first round by a model blind to its place.
 
-    Rows do get lost. The model is therefore also told which parties a box has any votes for, and it all but
-    ignores boxes whose runoff shows a single candidate.
+    Rows do get lost. The model is therefore also told which parties a box has any votes for, and what share of its
+    first round is lacking, judged by the box's office with most votes. It all but ignores boxes whose runoff shows a
+    single candidate.
     """
+    rows, ballot_box = valid_votes(votes), ["year", "place_id", "section"]
+    offices = rows.where("round = 1").groupBy(*_BOX).agg(F.sum("votes").alias("votes"))
+    turnout = offices.groupBy(*ballot_box).agg(F.max("votes").alias("turnout"))
     choice = F.when(F.col("round") == 1, party()).otherwise(F.col("candidate_number"))
     fold = F.pmod(F.xxhash64("place_id"), F.lit(N_FOLDS)).cast("int")
     # The further predictors pose as first-round choices: 0 is the intercept, and -p says that party p has votes.
-    parties = F.filter("shares", lambda entry: entry["round"] == 1)["choice"]
-    flags = F.transform(F.array_append(parties, 0), lambda number: _unit_term(1, -number))
-    boxes = _runoff_boxes(valid_votes(votes), choice).withColumns({"fold": fold, "shares": F.concat("shares", flags)})
-    boxes = materialize(boxes)
+    # Each of them comes again 100 lower, multiplied by the lacking share.
+    present = F.array_append(F.filter("shares", lambda entry: entry["round"] == 1)["choice"], 0)
+    flags = F.transform(present, lambda number: _term(1, -number))
+    lacks = F.transform(present, lambda number: _term(1, -number - 100, 1 - F.col("first_total") / F.col("turnout")))
+    boxes = _runoff_boxes(rows, choice).join(turnout, ballot_box)
+    boxes = materialize(boxes.withColumns({"fold": fold, "shares": F.concat("shares", flags, lacks)}))
     is_contested = F.size(F.filter("shares", lambda entry: entry["round"] == 2)) > 1
     weights = _moments(boxes, F.when(is_contested, 1.0).otherwise(0.01), "fold").groupBy(*_RACE).applyInPandas(
         _held_out_weights, "year int, office string, fold int, choice int, candidate_number int, weight double"
@@ -84,16 +90,17 @@ def _runoff_boxes(rows: DataFrame, choice: Column) -> DataFrame:
     def as_share(count: Column) -> Column:
         return count.withField("share", count["votes"] / F.element_at("totals", count["round"])).dropFields("votes")
 
-    return boxes.select(*_BOX, F.transform("counts", as_share).alias("shares"))
+    shares = F.transform("counts", as_share).alias("shares")
+    return boxes.select(*_BOX, shares, F.get("totals", 0).alias("first_total"))
 
 
-def _unit_term(round_number: int, choice: Column) -> Column:
-    return F.struct(F.lit(round_number).alias("round"), choice.alias("choice"), F.lit(1.0).alias("share"))
+def _term(round_number: int, choice: Column, share: Column | float = 1.0) -> Column:
+    return F.struct(F.lit(round_number).alias("round"), choice.alias("choice"), F.lit(share).alias("share"))
 
 
 def _moments(boxes: DataFrame, weight: Column, *by: str) -> DataFrame:
     """Over the boxes of each contest, the weighted ``product`` of any two shares. Round 0 is the constant 1."""
-    terms = boxes.withColumns({"weight": weight, "shares": F.array_append("shares", _unit_term(0, F.lit(0)))})
+    terms = boxes.withColumns({"weight": weight, "shares": F.array_append("shares", _term(0, F.lit(0)))})
     products = terms.withColumn("row", F.explode("shares")).withColumn("column", F.explode("shares"))
     cell = {f"{side}_{name}": F.col(side)[name] for side in ("row", "column") for name in ("round", "choice")}
     product = F.sum(F.col("weight") * F.col("row.share") * F.col("column.share"))
@@ -147,7 +154,7 @@ def _constrained_rates(moments: pd.DataFrame) -> pd.DataFrame:
     step = 1 / gram.sum(axis=1, keepdims=True)
     rates = ahead = np.full(cross.shape, 1 / cross.shape[1])
     streak = 0
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         moved = _onto_simplex(ahead - step * (gram @ ahead - cross))
         streak = 0 if np.sum((ahead - moved) * (moved - rates) / step) > 0 else streak + 1
         ahead, rates = moved + streak / (streak + 3) * (moved - rates), moved
@@ -155,6 +162,8 @@ def _constrained_rates(moments: pd.DataFrame) -> pd.DataFrame:
         error = total_square + np.sum(rates * (slope - cross))
         if 2 * (np.sum(rates * slope) - slope.min(axis=1).sum()) <= 1e-4 * error + 1e-8:
             break
+    else:
+        raise ArithmeticError(f"The transfer rates did not converge in {MAX_STEPS} steps.")
     n_boxes = round(matrix.block(0, 0).item())
     return matrix.as_rows(rates.round(12), "from_number", "to_number", "rate").assign(n_boxes=n_boxes)
 

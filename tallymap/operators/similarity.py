@@ -13,6 +13,8 @@ from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import materialize, materialize_measuring
 
 BLOCK_PAIRS = 4096
+# A phrase that more names of a scope have, such as ``ESCOLA ESTADUAL``, does not tell which one is meant.
+SELECTIVE_OPTIONS = 32
 # A word or number. Ordinal signs end one, and like a dot they mark it as abbreviated, as in ``Nº`` and ``PROFª``.
 _WORD = r"[\p{L}\p{N}&&[^ºª]]+"
 _ABBREVIATION_MARK = "[.ºª]"
@@ -58,31 +60,28 @@ def within_edit_distance(
 
 
 def sharing_a_phrase(queries: DataFrame, options: DataFrame) -> DataFrame:
-    """``(scope, query, option)`` of every option that has the query's most distinctive phrase.
+    """``(scope, query, option)`` of every option that has a selective phrase of the query.
 
-    Abbreviating a name or dropping its common words leaves that phrase intact. It is the two adjacent spelled-out
-    words that are rarest in the scope; failing that, the rarest such word; failing that, the name's initials.
-    A word that no option has is the rarest of all, so the name of an unlisted place is paired with nothing.
+    Abbreviating a name, misspelling a word or dropping common words leaves such a phrase intact. Phrases are a
+    name's spelled-out words, its pairs of adjacent ones, and its initials; those that no option has are ignored.
+    A query whose words are all known is also paired by its rarest phrase, however common that is.
     """
-    offered = options.withColumn("words", words("option"))
-    counts = offered.withColumn("word", F.explode(F.array_distinct("words"))).groupBy("scope", "word").count()
-    tokens = F.posexplode(F.regexp_extract_all("query", F.lit(f"{_WORD}{_ABBREVIATION_MARK}?"), 0))
-    spelled = queries.select("scope", "query", tokens.alias("index", "word"))
-    spelled = lookup(spelled.where(~F.col("word").rlike(_ABBREVIATION_MARK)), counts, ["scope", "word"], "left")
-
-    following = F.lead(F.struct("index", "word", "count")).over(Window.partitionBy("scope", "query").orderBy("index"))
-    adjacent = F.when(following["index"] == F.col("index") + 1, following)
-    spelled = spelled.fillna({"count": 0}).withColumn("next", adjacent)
-    rarity = F.struct(F.isnull("next"), F.col("count") * F.coalesce("next.count", F.lit(1.0)), "index")
-    phrase = F.min_by(F.concat_ws(" ", "word", "next.word"), rarity)
-    rarest = spelled.groupBy("scope", "query").agg(phrase.alias("phrase"))
-    asked = queries.join(rarest, ["scope", "query"], "left")
-    asked = asked.select("scope", "query", F.coalesce("phrase", _initials(words("query"))).alias("phrase"))
-
-    pairs = F.transform("words", lambda word, index: F.concat_ws(" ", word, F.get("words", index + 1)))
-    phrases = F.array_append(F.array_union("words", pairs), _initials(F.col("words")))
-    offered = offered.select("scope", "option", F.explode(phrases).alias("phrase"))
-    return lookup(offered, asked, ["scope", "phrase"]).select("scope", "query", "option")
+
+    def phrases(names: DataFrame, name: str, spelled_out: Column) -> DataFrame:
+        pairs = F.transform("words", lambda word, index: F.concat(word, F.lit(" "), F.get("words", index + 1)))
+        found = F.array_append(F.array_compact(F.array_union("words", pairs)), _initials(words(name)))
+        return names.withColumn("words", spelled_out).select("scope", name, F.explode(found).alias("phrase"))
+
+    tokens = F.regexp_extract_all("query", F.lit(f"{_WORD}{_ABBREVIATION_MARK}?"), 0)
+    asked = phrases(queries, "query", F.transform(tokens, lambda word: F.when(~word.rlike(_ABBREVIATION_MARK), word)))
+    offered = phrases(options, "option", words("option"))
+    counted = lookup(asked, offered.groupBy("scope", "phrase").count(), ["scope", "phrase"], "left")
+
+    own, count = Window.partitionBy("scope", "query"), F.col("count")
+    has_unknown_word = F.bool_or(F.isnull(count) & ~F.col("phrase").rlike("[ .]")).over(own)
+    is_used = (count <= SELECTIVE_OPTIONS) | (count == F.min(count).over(own)) & ~has_unknown_word
+    used = counted.withColumn("is_used", is_used).where("is_used").select("scope", "query", "phrase")
+    return lookup(offered, used, ["scope", "phrase"]).select("scope", "query", "option").distinct()
 
 
 def words(key: Column | str) -> Column:

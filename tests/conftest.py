@@ -48,6 +48,15 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A copy of the ordinary tables with more nulls and repeats, where the test data includes one."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("The test data has no folder odd.")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def awkward_tables():
     return samples.awkward_tables()
@@ -63,9 +72,9 @@ def empty_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
+@pytest.fixture(params=["data_dir", "odd_dir", "awkward_dir"])
 def any_dir(request):
-    """The ordinary data folder, and then the awkward one."""
+    """The ordinary data folder, and then the odd and the awkward one."""
     return request.getfixturevalue(request.param)
 
 
