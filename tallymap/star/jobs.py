@@ -20,7 +20,7 @@ from tallymap.operators.parallel import side_by_side
 from tallymap.operators.scratch import materialize, output_folder, stage
 from tallymap.sinks.tables import Table
 from tallymap.sources.database import Database
-from tallymap.star import constraints, dimension, facts, layout, updates
+from tallymap.star import constraints, corrections, dimension, facts, layout, updates
 from tallymap.star.store import DETAIL_VIEW, Star
 
 
@@ -36,6 +36,11 @@ def build_vote_fact(spark: SparkSession, data_dir: str, target: str | None = Non
     return votes
 
 
+def load_corrected_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load each vote once, with misspelled places recovered and recounts applied, and tell every row's fate."""
+    return corrections.load_corrected(Star(spark, output_folder(spark, target)), *datasets.deliveries(spark, data_dir))
+
+
 def reload_star(
     spark: SparkSession, data_dir: str, target: str | None = None, namespace: str = "elections"
 ) -> DataFrame:
@@ -93,7 +98,7 @@ def section_totals_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_detail_for_filters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the joined, trimmed vote rows so that dashboard filters skip data, and summarize what was written."""
-    table = Table(spark, output_folder(spark, target), "detail", partition_by="year")
+    table = layout.detail_table(spark, output_folder(spark, target))
     detail = layout.store_detail(facts.trimmed_rows(*datasets.star(spark, data_dir)), table)
     return detail.groupBy("year", "office", "municipality").agg(
         F.count("*").alias("vote_rows"),
@@ -105,7 +110,7 @@ def layout_detail_for_filters(spark: SparkSession, data_dir: str, target: str |
 
 def layout_places_by_location(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store nearby places together, and list the grid cells of what was written with their bounds."""
-    table = Table(spark, output_folder(spark, target), "places_by_location")
+    table = layout.location_table(spark, output_folder(spark, target))
     return layout.cell_bounds(layout.store_by_location(datasets.places(spark, data_dir), table))
 
 

@@ -38,6 +38,11 @@ class Star:
             raise RuntimeError(f"The two tables of {self.folder} come from different loads; load both again.")
         return self.places.read(), self.votes.read()
 
+    def replace(self, places: DataFrame, votes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Replace both tables by rows that already have their ids."""
+        load_id = uuid.uuid4().hex
+        return self.places.replace(places, load_id=load_id), self.votes.replace(votes, load_id=load_id)
+
     def load(
         self,
         listed: DataFrame,

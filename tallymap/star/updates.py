@@ -13,7 +13,7 @@ from tallymap.star.linking import link_votes, place_index, with_match_key
 
 FACT_COLUMNS = ("place_id", *VOTE_COLUMNS)
 SLICE = ("year", "municipality_key")
-_IDENTITY = ("place_id", "year", "round", "section", "office_key", "candidate_number")
+VOTE_IDENTITY = ("place_id", "year", "round", "section", "office_key", "candidate_number")
 
 
 def recency(*carried: str) -> Column:
@@ -32,14 +32,15 @@ def upsert_counts(fact: Table, places: DataFrame, delivered: DataFrame) -> DataF
     touched = with_match_key(stored.where(is_delivered), "office")
     linked = link_votes(with_match_key(delivered, "office"), place_index(places))
     latest = stage(
-        linked.select(*_IDENTITY, recency("office", "candidate", "votes").alias("arrival"))
-        .unionByName(touched.select(*_IDENTITY), allowMissingColumns=True)
-        .groupBy(*_IDENTITY)
+        linked.select(*VOTE_IDENTITY, recency("office", "candidate", "votes").alias("arrival"))
+        .unionByName(touched.select(*VOTE_IDENTITY), allowMissingColumns=True)
+        .groupBy(*VOTE_IDENTITY)
         .agg(F.max("arrival").alias("latest"), F.bool_or(F.isnull("arrival")).alias("was_stored"))
         .where(F.isnotnull("latest"))
-        .select(*_IDENTITY, "latest.office", "latest.candidate", "latest.votes", "was_stored")
+        .select(*VOTE_IDENTITY, "latest.office", "latest.candidate", "latest.votes", "was_stored")
     )
-    kept = lookup(touched, latest.where("was_stored").select(*_IDENTITY), _IDENTITY, "left_anti", null_safe=True)
+    replaced = latest.where("was_stored").select(*VOTE_IDENTITY)
+    kept = lookup(touched, replaced, VOTE_IDENTITY, "left_anti", null_safe=True)
     action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
     merged = latest.select(*FACT_COLUMNS, action.alias("action")).unionByName(_marked_kept(kept))
     fact.replace_partitions(merged.drop("action"))

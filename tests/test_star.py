@@ -133,3 +133,24 @@ def test_a_second_database_load_doubles_nothing(spark, awkward_dir):
     query = 'SELECT "place_id", COUNT(*) AS n FROM votes GROUP BY "place_id"'
     counts = Database(spark, options).query(query, split_by="place_id")
     assert_same_rows(rows(counts), rows(datasets.votes(spark, awkward_dir).groupBy("place_id").count()))
+
+
+def test_a_far_off_id_does_not_put_a_database_read_in_one_task(spark):
+    database = Database(spark, {"url": "jdbc:derby:memory:gaps;create=true", "numPartitions": "4"}, max_writers=1)
+    ids = [*range(2000), 2**40, 2**63 - 1, -(2**62), None]
+    database.replace("gaps", spark.createDataFrame([(number,) for number in ids], "place_id bigint"))
+    fetched = database.read("gaps", split_by="place_id")
+    assert_same_rows(rows(fetched), [(number,) for number in ids])
+    assert max(count for _, count in rows(fetched.groupBy(F.spark_partition_id()).count())) < 750
+
+
+def test_a_corrected_load_divides_all_rows_and_can_be_repeated_after_a_stop(
+    spark, awkward_dir, tmp_path, stopping_before_commit
+):
+    with stopping_before_commit("quarantine"):
+        jobs.load_corrected_fact(spark, awkward_dir, str(tmp_path))
+    fates = jobs.load_corrected_fact(spark, awkward_dir, str(tmp_path)).select(*model.ORIGIN, "fate")
+    places, votes = Star(spark, tmp_path).read()
+    constraints.require_keys(places, votes)
+    quarantine = Table(spark, tmp_path, "quarantine").read().select(*fates.columns)
+    assert_same_rows(rows(votes.select(*model.ORIGIN, F.lit("loaded"))) + rows(quarantine), rows(fates))
