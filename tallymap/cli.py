@@ -3,27 +3,35 @@
 import argparse
 import inspect
 import json
+import posixpath
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymap import catalog, datasets, storage
 from tallymap.dashboard.filters import FILTERS, Selection
 from tallymap.ingest.conversion import convert_folder
+from tallymap.model import COMPACT_TREE
+from tallymap.operators.scratch import shared_location
 from tallymap.plans.loading import load_folders, publish_star
 from tallymap.session import build_session
 from tallymap.sinks.tables import Table
 from tallymap.sinks.versions import Versions
+from tallymap.sources import trees
 from tallymap.star.store import Star
 from tallymap.streaming.runtime import Pace
 
 
-def convert(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Write a UTF-8 copy of every file below a folder, and report how each one went."""
-    return convert_folder(spark, input_folder, output_folder)
+def convert(spark: SparkSession, input_folder: str, output_folder: str, guess: bool = False) -> DataFrame:
+    """Write a UTF-8 copy of every file below a folder, and report how each one went.
+
+    Files are taken for UTF-8, UTF-16 or cp1252. With --guess they may be in any character set.
+    """
+    return convert_folder(spark, input_folder, output_folder, guess)
 
 
 def load(spark: SparkSession, places_folder: str, votes_folder: str, star_folder: str) -> DataFrame:
@@ -34,7 +42,16 @@ def load(spark: SparkSession, places_folder: str, votes_folder: str, star_folder
 
 def publish(spark: SparkSession, star_folder: str) -> DataFrame:
     """Check a star's keys, publish its compact shards in its subfolder ``site``, and list the files."""
-    return datasets.folder(spark, publish_star(Star(spark, star_folder))).listing().drop("stamp")
+    return publish_star(Star(spark, star_folder)).listing().drop("stamp")
+
+
+def read_bundle(spark: SparkSession, file: str) -> DataFrame:
+    """Flatten a lone compact file of any size, without a manifest, back into vote rows."""
+    folder, name = posixpath.split(storage.uri(file))
+    if not storage.exists(file):
+        raise FileNotFoundError(file)
+    lone = datasets.folder(spark, folder).where(F.col("file_path") == name)
+    return trees.flatten(trees.read_documents(lone, COMPACT_TREE), COMPACT_TREE).drop("file_path")
 
 
 def versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     result = options.run(build_session(), options)
     if options.output:
-        result.write.parquet(storage.uri(options.output))
+        result.write.parquet(shared_location(result.sparkSession, options.output))
     else:
         result.show(options.show, truncate=200)
 
@@ -57,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymap", description="Election results by polling place on Apache Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for function in (convert, load, publish, versions, *catalog.jobs().values()):
+    for function in (convert, load, publish, read_bundle, versions, *catalog.jobs().values()):
         description = inspect.getdoc(function)
         command = commands.add_parser(function.__name__, help=description.splitlines()[0], description=description)
         readers = {
@@ -88,6 +105,8 @@ def _declare(command: argparse.ArgumentParser, parameter: inspect.Parameter) ->
         command.add_argument(name)
     elif name == "target":
         command.add_argument("--target", required=True, help="the folder that the job writes to")
+    elif default is False:
+        command.add_argument(f"--{name}", action="store_true")
     else:
         value_type = str if default is None else type(default)
         command.add_argument(f"--{name.replace('_', '-')}", default=default, type=value_type)

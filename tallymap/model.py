@@ -96,8 +96,11 @@ COMPACT_TREE = TreeShape(
 )
 MAP_FILE = "dados_votos.json"
 VERBOSE_FILE = "votos_%s.json"
+VERBOSE_PART_FILE = "detalhes_%s.json"
+BUNDLE_FILE = "dados_votos_ultra.json"
 SHARD_FILE = "dados_votos_%s.json"
 MANIFEST_FILE = "manifesto.json"
 MANIFEST_KEY = "total_arquivos"
 MUNICIPALITY_LIST_FILE = "lista_municipios.json"
+INDEX_FILE = "index.json"
 PLACES_PER_FILE = 200

@@ -9,8 +9,8 @@ from tallymap.dashboard.results import result_table
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import stripped
 from tallymap.ingest.records import PLACES, VOTES
-from tallymap.model import PLACE_KEY, RESULT_LINE
-from tallymap.operators.scratch import output_folder
+from tallymap.model import PLACE_KEY, PLACE_SPELLING, RESULT_LINE
+from tallymap.operators.scratch import materialize, output_folder
 from tallymap.plans import loading
 from tallymap.publishing.audits import shard_contents
 from tallymap.sources.files import FileSet
@@ -25,9 +25,10 @@ def election_results(spark: SparkSession, data_dir: str, selection: Selection =
     listed, delivered = datasets.deliveries(spark, data_dir)
     places = first_listings(with_place_key(listed)).withColumns(stripped(*PLACE_FILTERS))
     chosen = places.where(selection.predicate(PLACE_FILTERS) & F.lit(selection.is_active())).select(*PLACE_KEY)
-    linked = link_votes(delivered.where(selection.predicate(["year", "section"])), chosen, "left_semi")
-    # Summed as spelled first, so that text is trimmed per result line and not per vote row.
-    spelled = linked.groupBy(*RESULT_LINE).agg(F.sum("votes").alias("votes")).withColumns(stripped(*VOTE_TEXTS))
+    # Summing by spelling first reads the deliveries once, and trims text per result line and not per vote row.
+    rows, votes = delivered.where(selection.predicate(["year", "section"])), F.sum("votes").alias("votes")
+    linked = link_votes(materialize(rows.groupBy(*PLACE_SPELLING, *RESULT_LINE).agg(votes)), chosen, "left_semi")
+    spelled = linked.groupBy(*RESULT_LINE).agg(votes).withColumns(stripped(*VOTE_TEXTS))
     return result_table(spelled.where(selection.predicate(VOTE_TEXTS))).drop("total")
 
 
@@ -46,19 +47,19 @@ def publish_site_from_raw(spark: SparkSession, data_dir: str, target: str | None
     """Load the star from the raw rows, check it, publish its shards, and summarize each published document."""
     star = Star(spark, output_folder(spark, target))
     star.load(*datasets.deliveries(spark, data_dir))
-    return shard_contents(datasets.folder(spark, loading.publish_star(star)))
+    return shard_contents(loading.publish_star(star))
 
 
 def publish_site_from_downloads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Decode all delivered files, load and check the star, publish it, and summarize each published document.
 
+    Every download is tried, whatever its name; the table ``vote_downloads_skipped`` lists those without vote records.
     A rerun with the same ``target`` skips the steps that are done and whose input has not changed.
     """
     place_lists, vote_files = _csv_folders(spark, data_dir)
-    downloads = datasets.files(spark, data_dir, "encoded_files").where(F.col("file_path").endswith(".csv"))
-    vote_counts = {"vote_files": vote_files, "vote_downloads": downloads}
+    vote_counts = {"vote_files": vote_files, "vote_downloads": datasets.files(spark, data_dir, "encoded_files")}
     star = loading.load_downloads(place_lists, vote_counts, output_folder(spark, target))
-    return shard_contents(datasets.folder(spark, loading.publish_star(star)))
+    return shard_contents(loading.publish_star(star))
 
 
 def _csv_folders(spark: SparkSession, data_dir: str) -> tuple[FileSet, FileSet]:

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap import datasets, storage
+from tallymap.functions.geo import COORDINATES
 from tallymap.functions.numbers import parse_integer
 from tallymap.ingest.conversion import load_decoded
 from tallymap.ingest.records import PLACES, VOTES, FileKind, is_csv_in
-from tallymap.model import COMPACT_TREE
+from tallymap.model import COMPACT_TREE, PLACE_COLUMNS, VOTE_COLUMNS
+from tallymap.operators.joins import lookup
+from tallymap.operators.ordering import ranked
 from tallymap.operators.parallel import side_by_side
-from tallymap.operators.scratch import stage
-from tallymap.publishing.documents import compact_tree
+from tallymap.operators.scratch import materialize, stage
+from tallymap.publishing import audits
+from tallymap.publishing.documents import Totals, compact_tree
 from tallymap.publishing.exports import publish_tree
+from tallymap.publishing.site import Site, superseded_folders, version_folder
 from tallymap.sinks.tables import Table
-from tallymap.sinks.versions import Versions
 from tallymap.sources import trees
 from tallymap.sources.csv_files import file_report
 from tallymap.sources.files import FileSet
@@ -24,6 +28,7 @@ from tallymap.star.constraints import require_keys
 from tallymap.star.store import Star
 
 SITE = "site"
+_DOCUMENT_KEY = ("municipality", "place_name", "neighborhood", "zone")
 _AS_ORIGIN = {"file_path": "source_file", "record_no": "line_no"}
 
 
@@ -50,8 +55,8 @@ def load_files(place_lists: FileSet, vote_counts: FileSet, target: str) -> Star:
     star = Star(place_lists.spark, target)
     parsed = side_by_side(star.spark, partial(parse, PLACES, place_lists), partial(parse, VOTES, vote_counts))
     (listed, rejected_lists), (delivered, rejected_counts) = parsed
-    Table(star.spark, target, "rejected_files").replace(rejected_lists.unionByName(rejected_counts))
-    star.load(listed.withColumnsRenamed(_AS_ORIGIN), delivered)
+    report = partial(Table(star.spark, target, "rejected_files").replace, rejected_lists.unionByName(rejected_counts))
+    side_by_side(star.spark, report, partial(star.load, listed.withColumnsRenamed(_AS_ORIGIN), delivered))
     return star
 
 
@@ -79,26 +84,37 @@ def load_downloads(place_lists: FileSet, vote_counts: Mapping[str, FileSet], tar
 
 
 def restore_star(published: FileSet, target: str) -> Star:
-    """Replace the star in ``target`` by what all declared compact shards hold.
+    """Replace the star in ``target`` by what the declared compact shards hold; of a site, in its current version.
 
-    Shards have no addresses, rounds or ballot numbers, so those are null.
+    There is a place for each published municipality, name, neighborhood and zone, described by its first document.
+    Shards have no addresses, rounds or ballot numbers, so those are null. The table ``shard_faults`` lists the
+    declared shards that are absent or invalid, and whose votes are therefore lacking.
     """
-    documents = stage(trees.read_shard_documents(published))
-    origin = {"source_file": F.col("folder"), "line_no": F.struct("shard", "place_pos")}
-    listed = documents.withColumns({**origin, "address": F.lit(None).cast("string")})
+    star, superseded = Star(published.spark, target), materialize(superseded_folders(published))
+
+    def current(rows: DataFrame) -> DataFrame:
+        versioned = rows.withColumn("version", version_folder(F.concat("folder", F.lit("/"))))
+        return lookup(versioned, superseded, ["version"], "left_anti").drop("version")
+
+    Table(star.spark, target, "shard_faults").replace(audits.shard_faults(current(audits.inventory(published))))
+    documents = stage(current(trees.read_shard_documents(published)))
+    first = F.min(F.struct("folder", "shard", "place_pos", *COORDINATES)).alias("first")
+    places = ranked(documents.groupBy(*_DOCUMENT_KEY).agg(first), ["first"]).select(
+        F.col("position").alias("place_id"), *_DOCUMENT_KEY, "first.*", F.lit(None).cast("string").alias("address")
+    )
+    numbered = lookup(documents, places.select("place_id", *_DOCUMENT_KEY), _DOCUMENT_KEY, null_safe=True)
     unknown = dict.fromkeys(("round", "candidate_number"), F.lit(None).cast("int"))
-    delivered = trees.flatten(documents, COMPACT_TREE).withColumns({**unknown, "section": parse_integer("section")})
-    star = Star(published.spark, target)
-    star.load(listed, delivered)
+    votes = trees.flatten(numbered, COMPACT_TREE).withColumns({**unknown, "section": parse_integer("section")})
+    star.replace(places.select("place_id", *PLACE_COLUMNS), votes.select("place_id", *VOTE_COLUMNS))
     return star
 
 
-def publish_star(star: Star) -> str:
-    """Check the star's keys and publish its compact shards, unless that was done; return their folder."""
-    site = Versions(storage.uri(star.folder, SITE))
+def publish_star(star: Star) -> FileSet:
+    """Check the star's keys and publish its compact shards, unless that was done; return the shards."""
+    site = Site(star.spark, storage.uri(star.folder, SITE))
     content = [star.load_id(), star.places.parts(), star.votes.parts()]
-    if site.noted("content") == content:
-        return site.current().folder
+    if site.holds(content=content):
+        return site.open(materialize(site.index().where(F.col("shape") == COMPACT_TREE.name)))
     places, votes = star.read()
     require_keys(places, votes)
-    return publish_tree(compact_tree(places, votes), site.root, content=content)
+    return publish_tree(compact_tree(Totals.of_star(places, votes)), site.versions.root, content=content)

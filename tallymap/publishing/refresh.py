@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.text import match_key
-from tallymap.model import MUNICIPALITY_LIST_FILE
+from tallymap.functions.text import file_name, match_key
 from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import materialize, staged
-from tallymap.publishing.exports import municipality_file, write_municipalities
-from tallymap.sinks.trees import write_list
+from tallymap.publishing.documents import Totals
+from tallymap.publishing.exports import municipality_file, write_municipalities, write_municipality_list
+from tallymap.publishing.site import Site
 from tallymap.star.facts import ENTRY_KEY, municipality_keys
 from tallymap.star.linking import link_votes, place_index
 
@@ -16,13 +16,13 @@ _COLUMNS = ("municipality_key", *ENTRY_KEY, "votes")
 
 
 def refresh_municipalities(
-    places: DataFrame, votes: DataFrame, delivered: DataFrame, year: int, folder: str
+    places: DataFrame, votes: DataFrame, delivered: DataFrame, year: int, site: Site
 ) -> DataFrame:
-    """Rewrite in ``folder`` the files of the municipalities whose numbers a reissue of ``year`` changes.
+    """Release new files for the municipalities whose numbers a reissue of ``year`` changes.
 
     The delivered rows of that year that link replace all its stored rows in their municipality. Returns one row
     per municipality with the counts of added, removed and changed entries. Only that year is compared, and other
-    municipalities' files are not touched.
+    municipalities' files stay where they are, in earlier versions of the site.
     """
     is_year, keys = F.col("year").eqNullSafe(year), municipality_keys(places)
     with staged(link_votes(delivered.where(is_year), place_index(places)).select(*_COLUMNS)) as reissued:
@@ -38,7 +38,7 @@ def refresh_municipalities(
             .fillna(0)
             .withColumn("rewritten", F.greatest("n_added", "n_removed", "n_changed") > 0)
         )
-        _rewrite(places, kept.unionByName(reissued), report, folder)
+        _rewrite(places, kept.unionByName(reissued), report, site)
     return report
 
 
@@ -55,12 +55,18 @@ def _compare_entries(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite(places: DataFrame, votes: DataFrame, report: DataFrame, folder: str) -> None:
+def _rewrite(places: DataFrame, votes: DataFrame, report: DataFrame, site: Site) -> None:
     """Municipalities whose names differ only in punctuation share a file, and so are rewritten together."""
     files = report.groupBy(municipality_file("municipality_key").alias("file_name")).agg(
         F.min("municipality_key").alias("municipality"), F.bool_or("rewritten").alias("rewritten")
     )
     filed = places.withColumn("file_name", municipality_file(match_key("municipality")))
     affected = lookup(filed, files.where("rewritten").select("file_name"), ["file_name"], "left_semi")
-    write_municipalities(affected, votes, folder)
-    write_list(files.select("municipality"), MUNICIPALITY_LIST_FILE, folder)
+    votes = lookup(votes, affected.select("place_id"), ["place_id"], "left_semi")
+    draft, kept = site.versions.draft(), None
+    trees, _ = write_municipalities(Totals.of_star(affected, votes), draft)
+    written = trees.unionByName(write_municipality_list(files, draft))
+    if site.is_released():
+        named = site.index().withColumn("file_name", file_name("path"))
+        kept = materialize(named.join(written, ["shape", "file_name"], "left_anti").drop("file_name"))
+    site.release(draft, written, kept)

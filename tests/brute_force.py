@@ -193,7 +193,7 @@ def publish_site_from_downloads(data_dir):
         place = municipality, name, area or "", zone_text(zone) or ""
         places.setdefault((match_key(name), match_key(municipality)), place)
     delivered = records("csv_files", r"votes/[^/]*\.csv", VOTE_HEADER)
-    delivered += records("encoded_files", r".*\.csv", VOTE_HEADER)
+    delivered += records("encoded_files", ".*", VOTE_HEADER)
     for _, year, _, section, office, _, candidate, votes, name, municipality in vote_rows(delivered):
         place = places.get((match_key(name), match_key(municipality)))
         if place and None not in place and section is not None:
@@ -279,13 +279,31 @@ def dashboard_from_shards(data_dir):
 
 
 def restore_star_from_site(data_dir):
-    listed = [
-        ((document or {}).get("n"), (document or {}).get("m"))
+    votes = {
+        tuple(map((document or {}).get, "mnbz")): []
         for _, (declared, shards) in sorted(published_folders(data_dir).items())
         for number in range(1, (declared or 0) + 1)
         for document in shards.get(number) or []
-    ]
-    return place_totals(listed, [(row[13], row[4], row[3]) for row in read_compact_shards(data_dir)])
+    }
+    for row in read_compact_shards(data_dir):
+        votes[row[3:7]].append(row[13] or 0)
+    return [(number, key[1], key[0], len(votes[key]), sum(votes[key])) for number, key in enumerate(votes, 1)]
+
+
+def bundles(data_dir):
+    """The documents that each folder's bundle must hold."""
+    return {
+        folder: [document for n in sorted(shards) if declared is None or n <= declared for document in shards[n] or []]
+        for folder, (declared, shards) in published_folders(data_dir).items()
+    }
+
+
+def bundle_compact_shards(data_dir):
+    for folder, documents in bundles(data_dir).items():
+        for position, document in enumerate((document or {} for document in documents), 1):
+            sections = document.get("s") or []
+            votes = [entry[3] or 0 for section in sections for entry in (section or {}).get("v") or []]
+            yield folder, position, *map(document.get, "mnbz"), len(sections), len(votes), sum(votes)
 
 
 def check_municipality_lists(data_dir):
@@ -317,5 +335,6 @@ JOBS = (
     read_keyed_trees,
     dashboard_from_shards,
     restore_star_from_site,
+    bundle_compact_shards,
     check_municipality_lists,
 )

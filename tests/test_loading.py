@@ -144,7 +144,7 @@ def test_results_from_raw_rows_heed_all_seven_filters(spark, data_dir):
 def test_the_whole_chain_resumes_where_it_stopped(spark, tmp_path, stopping_before_commit):
     def versions():
         steps = ("place_lists", "vote_downloads", "votes", "site")
-        return {name: len(list((target / name).iterdir())) for name in steps}
+        return {name: len(list((target / name).glob("v*"))) for name in steps}
 
     def run():
         return dict(rows(publish_site_from_downloads(spark, str(tmp_path), str(target)).select("place_pos", "votes")))
@@ -160,7 +160,7 @@ def test_the_whole_chain_resumes_where_it_stopped(spark, tmp_path, stopping_befo
     assert run() == run() == {1: 0, 2: 56, 3: 230, 4: 5}
     assert versions() == {"place_lists": 1, "vote_downloads": 1, "votes": 2, "site": 2}
 
-    samples.write_files(tmp_path / "encoded_files", {"b.csv": download.encode("utf-16")})
+    samples.write_files(tmp_path / "encoded_files", {"b.txt": download.encode("utf-16")})
     assert run()[2] == 62
     assert versions() == {"place_lists": 1, "vote_downloads": 2, "votes": 3, "site": 3}
     tuples = [[2018, "SENADOR", "JOÃO", 12], [2024, "Prefeito", "BRUNO", 50]]

@@ -1,15 +1,20 @@
 """The published files themselves, byte for byte."""
 
+import hashlib
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from tallymap import datasets, model
+from tallymap import cli, datasets, model
+from tallymap.plans import loading
 from tallymap.publishing import audits, documents, exports, jobs
+from tallymap.sinks.tables import Table
 from tallymap.sinks.versions import Versions
-from tests import samples
-from tests.expectations import assert_same_rows, rows
+from tallymap.star.jobs import vote_detail_view
+from tests import brute_force, samples
+from tests.expectations import assert_as_stated, assert_same_rows, rows
 
 PLACES = [
     (1, ' Escola "São João" ', "24", "Vila Açu", "Rua A", "CENTRO ", -4.75, float("nan")),
@@ -25,8 +30,12 @@ VOTES = [
 
 
 def current_files(target):
-    folder = Path(Versions(target).current().folder.removeprefix("file:"))
-    return {str(path.relative_to(folder)): path.read_text("utf-8") for path in folder.rglob("*.json")}
+    """What a static client finds from the index alone, by its path within a version."""
+    index = json.loads(Path(target, "index.json").read_bytes())
+    assert index["counts"] == Counter(file["shape"] for file in index["files"])
+    contents = [Path(target, file["path"]).read_bytes() for file in index["files"]]
+    assert [file["sha256"] for file in index["files"]] == [hashlib.sha256(data).hexdigest() for data in contents]
+    return {file["path"].partition("/")[2]: data.decode() for file, data in zip(index["files"], contents)}
 
 
 def entries(*tuples):
@@ -55,7 +64,7 @@ def test_files_are_what_a_json_library_would_write(request, session, small_dir,
         | {"secoes": [{"secao": section, "votos": entries(*votes)} for section, votes in sections.items()]}
         for head, sections in reversed(trees)
     ]
-    assert current_files(tmp_path / "verbose") == {"votos_1.json": json.dumps(verbose, ensure_ascii=False, indent=2)}
+    assert current_files(tmp_path / "verbose") == {"detalhes_1.json": json.dumps(verbose, ensure_ascii=False, indent=2)}
 
     jobs.export_compact_shards(spark, small_dir, tmp_path / "compact")
     compact = [
@@ -82,7 +91,7 @@ def test_each_export_replaces_the_last_and_counts_its_shards(spark, tmp_path):
     for n_places, sizes in [(401, [200, 200, 1]), (200, [200]), (0, [])]:
         places = spark.createDataFrame([(n, f"Escola {n}", *PLACES[0][2:]) for n in range(n_places)], model.PLACES)
         votes = spark.createDataFrame([(n, *VOTES[0][1:]) for n in range(n_places)], model.VOTES)
-        exports.publish_tree(documents.compact_tree(places, votes), tmp_path)
+        exports.publish_tree(documents.compact_tree(documents.Totals.of_star(places, votes)), tmp_path)
         files = {name: json.loads(text) for name, text in current_files(tmp_path).items()}
         assert files.pop("manifesto.json") == {"total_arquivos": len(sizes)}
         assert {name: len(shard) for name, shard in files.items()} == {
@@ -115,7 +124,7 @@ def test_municipality_files_hold_what_the_report_says(spark, awkward_dir, empty_
     assert current_files(tmp_path) == {"lista_municipios.json": "[]"}
 
 
-def test_a_refresh_equals_a_full_export_but_touches_only_what_changed(spark, tmp_path):
+def test_a_refresh_equals_a_full_export_but_touches_only_what_changed(spark, tmp_path, stopping_before_commit):
     site = (None, None, 1.0, 2.0)
     places = [*PLACES, (3, "Posto", "9", "Vila-Açu", *site), (4, "Clube", "9", "Novo", *site)]
     votes = [*VOTES, (3, 2020, 1, 1, "PREFEITO", 44, "D", 4)]
@@ -128,14 +137,64 @@ def test_a_refresh_equals_a_full_export_but_touches_only_what_changed(spark, tmp
 
     jobs.export_by_municipality(spark, before, tmp_path / "refreshed")
     unchanged = tmp_path / "refreshed/v000001/votos_porto_belo.json"
-    written_at = unchanged.stat().st_mtime_ns
+    written_at, published = unchanged.stat().st_mtime_ns, current_files(tmp_path / "refreshed")
+    with stopping_before_commit("refreshed"):
+        jobs.refresh_municipality_exports(spark, before, tmp_path / "refreshed")
+    assert current_files(tmp_path / "refreshed") == published
     jobs.refresh_municipality_exports(spark, before, tmp_path / "refreshed")
     jobs.export_by_municipality(spark, after, tmp_path / "full")
     assert current_files(tmp_path / "refreshed") == current_files(tmp_path / "full")
     assert unchanged.stat().st_mtime_ns == written_at
+    assert [Path(folder).name for folder in Versions(tmp_path / "refreshed").superseded()] == ["v000002"]
 
 
 def test_absent_and_invalid_shards_are_named(spark, awkward_dir):
-    faults = audits.shard_faults(datasets.files(spark, awkward_dir, "json_files"))
-    invalid = [("b/c", shard, shard, "invalid") for shard in (1, 2, 4, 5)]
-    assert_same_rows(rows(faults), [*invalid, ("b/c", 6, 9, "absent")])
+    faults = audits.shard_faults(audits.inventory(datasets.files(spark, awkward_dir, "json_files")))
+    invalid = [("b/c", shard, shard, "invalid") for shard in (1, 2, 4, 5, 6, 7)]
+    assert_same_rows(rows(faults), [*invalid, ("b/c", 8, 9, "absent")])
+
+
+def test_a_site_is_released_whole_from_the_star_or_from_a_view(
+    spark, small_dir, awkward_dir, tmp_path, stopping_before_commit
+):
+    jobs.publish_indexed_site(spark, small_dir, tmp_path / "site")
+    published = current_files(tmp_path / "site")
+    assert set(published) == {
+        *("map/1/dados_votos.json", "verbose/detalhes_1.json", "compact/dados_votos_1.json", "compact/manifesto.json"),
+        *(f"municipality/{name}.json" for name in ("votos_vila_acu", "votos_porto_belo", "lista_municipios")),
+    }
+    with stopping_before_commit("site"):
+        jobs.publish_indexed_site(spark, awkward_dir, tmp_path / "site")
+    assert current_files(tmp_path / "site") == published
+    vote_detail_view(spark, small_dir, "small_detail")
+    again = jobs.publish_indexed_site(spark, "unused", tmp_path / "site", view="small_detail")
+    assert_as_stated("publish_indexed_site", again, small_dir)
+    assert current_files(tmp_path / "site") == published
+
+
+def test_bundles_hold_the_documents_unchanged_and_faults_are_reported(spark, cramped_spark, awkward_dir, tmp_path):
+    jobs.bundle_compact_shards(spark, awkward_dir, tmp_path)
+    texts = {path.parent: path.read_text("utf-8") for path in tmp_path.rglob("dados_votos_ultra.json")}
+    expected = {tmp_path / "bundles" / folder: found for folder, found in brute_force.bundles(awkward_dir).items()}
+    assert {folder: json.loads(text) for folder, text in texts.items()} == expected
+    assert not any('": ' in text or "\\u00" in text for text in texts.values())
+    faults = set(rows(Table(spark, tmp_path, "shard_faults").read()))
+    assert {("a", 3, 3, "stale"), ("b/c", 8, 9, "absent"), ("unlisted", None, None, "unusable_manifest")} < faults
+
+    lone = cli.read_bundle(cramped_spark, str(tmp_path / "bundles/a/dados_votos_ultra.json"))
+    from_shards = [row[3:] for row in brute_force.read_compact_shards(awkward_dir) if row[0] == "a"]
+    assert_same_rows(rows(lone.drop("place_pos", "section_pos")), from_shards)
+
+
+def test_publishing_twice_and_restoring_keeps_every_place_and_total(spark, tmp_path):
+    places = [(n, "Escola", zone, "Vila", None, "Centro", -5.0, -42.0) for n, zone in enumerate(("1", "2"))]
+    votes = [(n, 2020, 1, 1, "PREFEITO", 11, "ANA", count) for n, count in enumerate((10, 5))]
+    data_dir, site = samples.write_tables(tmp_path, stored_places=places, stored_votes=votes), tmp_path / "sites/a"
+    for _ in range(2):
+        jobs.export_compact_shards(spark, data_dir, site)
+    samples.write_files(tmp_path / "sites", {"b/manifesto.json": '{"total_arquivos": 1}'})
+
+    star = loading.restore_star(datasets.folder(spark, tmp_path / "sites"), str(tmp_path / "star"))
+    assert rows(Table(spark, star.folder, "shard_faults").read()) == [("b", 1, 1, "absent")]
+    loading.publish_star(star)
+    assert current_files(tmp_path / "star/site") == current_files(site)

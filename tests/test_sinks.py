@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from tallymap import storage
 from tallymap.sinks.files import write_files
 from tallymap.sinks.tables import Table
+from tallymap.sinks.trees import write_arrays
 from tallymap.sinks.versions import Versions
 from tests.expectations import assert_same_rows, rows
 
@@ -57,6 +60,13 @@ def test_a_file_that_spans_tasks_and_batches_is_written_in_order(cramped_spark,
     assert (tmp_path / "b/c.txt").read_text().split() == [str(number) for number in range(3, 60_000)]
 
 
+def test_files_within_and_across_the_ranges_of_tasks_get_the_same_punctuation(cramped_spark, tmp_path):
+    elements = cramped_spark.range(60_000).withColumn("file_name", F.floor(F.sqrt("id") / 5).cast("string"))
+    assert write_arrays(elements, ["id"], F.col("id").cast("string"), tmp_path).count() == 49
+    written = [number for n in range(49) for number in json.loads((tmp_path / str(n)).read_text())]
+    assert written == list(range(60_000))
+
+
 @pytest.mark.parametrize(
     ("location", "expected"),
     [("/a/b/", "file:/a/b/c"), ("file:///a b", "file:/a b/c"), ("s3a://bucket/a", "s3a://bucket/a/c")],
