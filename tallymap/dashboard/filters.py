@@ -4,12 +4,14 @@ Filters test exact equality, so case and accents matter and null equals nothing.
 off selects nothing, because the map cannot draw everything at once.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallymap.functions.text import stripped
 from tallymap.operators.joins import lookup
@@ -20,6 +22,8 @@ ALL = "TODOS"
 PLACE_FILTERS = ("municipality", "zone", "neighborhood")
 VOTE_FILTERS = ("year", "office", "section", "candidate")
 FILTERS = (*PLACE_FILTERS, *VOTE_FILTERS)
+# Up to this many saved states are written into the plan as constants. More are joined, with the same result.
+INLINE_STATES = 1000
 
 # The filters that narrow each option list. Changing one of them clears the choice made in that list.
 NARROWED_BY = {
@@ -98,15 +102,41 @@ def join_wanted(rows: DataFrame, states: DataFrame, names: Sequence[str]) -> Dat
     return lookup(rows, states, keys, null_safe=True).drop(*keys)
 
 
+def few(states: DataFrame) -> list[Row] | None:
+    """The rows of ``states``, if there are few enough to write them into a plan."""
+    rows = states.limit(INLINE_STATES + 1).collect()
+    return rows if len(rows) <= INLINE_STATES else None
+
+
+def any_may_pass(states: list[Row] | None) -> Column:
+    """A test that reaches the scan of the fact, and that every row passes which one of the ``wanted`` states does."""
+    columns = {"place_id": "place_id", "year": "wanted_year", "section": "wanted_section"}
+    choices = {name: {state.asDict().get(field) for state in states or ()} for name, field in columns.items()}
+    return _all_of([F.col(name).isin(values) for name, values in choices.items() if values and None not in values])
+
+
 def match_saved(places: DataFrame, votes: DataFrame, selections: DataFrame, *place_columns: str) -> DataFrame:
     """The trimmed vote rows that each saved state selects, with ``selection_id`` and ``place_columns``.
 
-    Place filters are settled on the dimension. The fact is then scanned once for all states, and a vote row is
-    tested only against those that want its place.
+    Place filters are settled on the dimension, which keeps one row per place with the numbers of the states that
+    want it. The fact is joined to that once for all states, and a vote row is tested only against those.
     """
-    places = places.withColumns(stripped(*PLACE_FILTERS))
-    pairs = join_wanted(places, wanted(active(selections), FILTERS), PLACE_FILTERS)
-    return match_votes(votes, pairs, *place_columns)
+    places, states = places.withColumns(stripped(*PLACE_FILTERS)), wanted(active(selections), FILTERS)
+    if (inlined := few(states)) is None:
+        return match_votes(votes, join_wanted(places, states, PLACE_FILTERS), *place_columns)
+
+    constants = F.from_json(F.lit(json.dumps([state.asDict() for state in inlined])), ArrayType(states.schema))
+
+    def number_if_wanted(state: Column, number: Column) -> Column:
+        choices = {name: state[f"wanted_{name}"] for name in PLACE_FILTERS}
+        return F.when(_all_of([F.isnull(choice) | (choice == F.col(name)) for name, choice in choices.items()]), number)
+
+    numbers = F.array_compact(F.transform(constants, number_if_wanted)).alias("_states")
+    chosen = places.select("place_id", *place_columns, numbers).where(F.size("_states") > 0)
+    rows = lookup(votes.where(any_may_pass(inlined)).withColumns(stripped(*VOTE_TEXTS)), chosen, ["place_id"])
+    paired = rows.withColumn("_number", F.explode("_states")).withColumn("_state", F.get(constants, "_number"))
+    matched = paired.select("*", "_state.*").where(passes(VOTE_FILTERS))
+    return matched.select(*votes.columns, "selection_id", *place_columns)
 
 
 def match_votes(votes: DataFrame, pairs: DataFrame, *place_columns: str) -> DataFrame:

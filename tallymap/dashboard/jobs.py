@@ -1,20 +1,37 @@
-"""Jobs that answer all saved filter states at once, with one scan of the fact."""
+"""Jobs that answer filter states: all saved ones at once with one scan of the fact, or one from a stored layout."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap import datasets
-from tallymap.dashboard import filters, options, results
-from tallymap.dashboard.filters import FILTERS, PLACE_FILTERS, VOTE_FILTERS
-from tallymap.functions.geo import COORDINATES, is_mappable
+from tallymap.dashboard import filters, options, results, viewports
+from tallymap.dashboard.filters import FILTERS, PLACE_FILTERS, VOTE_FILTERS, Selection
+from tallymap.dashboard.view import DashboardView
+from tallymap.functions.geo import COORDINATES, is_located, is_mappable
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import strip
 from tallymap.model import COMPACT_TREE, RESULT_LINE
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import output_folder
+from tallymap.operators.scratch import materialize, output_folder
 from tallymap.publishing import audits
 from tallymap.sinks.tables import Table
 from tallymap.sources import trees
+from tallymap.star import facts, layout
+
+OPENING_STATE = Selection(year=2018, municipality="PORTO ZAVELÚ", office="DEPUTADO FEDERAL")
+
+
+def dashboard_from_layout(
+    spark: SparkSession, data_dir: str, target: str | None = None, selection: Selection = OPENING_STATE
+) -> DataFrame:
+    """Answer one filter state with its ranked results, total and markers, from the table stored for fast filters.
+
+    The table is written only if ``target`` lacks it. After a new load, ``layout_detail_for_filters`` renews it.
+    """
+    table = layout.detail_table(spark, output_folder(spark, target))
+    if not table.exists():
+        layout.store_detail(facts.trimmed_rows(*datasets.star(spark, data_dir)), table)
+    return DashboardView(table.read(), selection).page()
 
 
 def filter_vote_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +60,11 @@ def selection_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def drill_down_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the candidates at the place that each saved state picked; its place filters no longer apply."""
     places, votes = datasets.star(spark, data_dir)
-    picks = filters.wanted(filters.active(datasets.selections(spark, data_dir)), VOTE_FILTERS, "place_id")
+    states = filters.active(datasets.selections(spark, data_dir)).dropna(subset="place_id")
+    picks = filters.wanted(states, VOTE_FILTERS, "place_id")
     picked = lookup(places.select("place_id", strip("place_name").alias("place_name")), picks, ["place_id"])
-    table = results.result_table(filters.match_votes(votes, picked, "place_name"), ["selection_id", "place_name"])
+    rows = filters.match_votes(votes.where(filters.any_may_pass(filters.few(picks))), picked, "place_name")
+    table = results.result_table(rows, ["selection_id", "place_name"])
     return table.select("selection_id", "position", "place_name", *RESULT_LINE, "votes", "total")
 
 
@@ -55,6 +74,27 @@ def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _markers(spark, data_dir).select("selection_id", "place_id", *COORDINATES, label)
 
 
+def places_in_viewport(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """List the places in view around each saved state's picked place, at both zoom levels, with their filtered votes.
+
+    The places are looked up in the table stored by location, which is written only if ``target`` lacks it.
+    """
+    table = layout.location_table(spark, output_folder(spark, target))
+    located = table.read() if table.exists() else layout.store_by_location(datasets.places(spark, data_dir), table)
+    selections = datasets.selections(spark, data_dir)
+    picks = selections.select("selection_id", "place_id").dropna()
+    picked = located.where(is_located() & filters.any_may_pass(filters.few(picks)))
+    centres = lookup(picked, picks, ["place_id"]).select("selection_id", *COORDINATES)
+    in_view = materialize(viewports.places_in_boxes(located, viewports.viewports(centres)))
+
+    key = ["selection_id", "place_id"]
+    pairs = lookup(in_view.select(*key).distinct(), filters.wanted(selections, VOTE_FILTERS), ["selection_id"])
+    rows = filters.match_votes(datasets.votes(spark, data_dir), pairs)
+    totals = rows.groupBy(*key).agg(F.count("*").alias("vote_rows"), F.sum("votes").alias("votes"))
+    counted = in_view.join(totals, key, "left").fillna(0, ["vote_rows", "votes"])
+    return counted.select("selection_id", "zoom", "place_id", *COORDINATES, "vote_rows", "votes")
+
+
 def map_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the point and the zoom level that the map moves to for each saved state."""
     markers = _markers(spark, data_dir).withColumn("marker_order", results.marker_order())
@@ -94,7 +134,7 @@ def dashboard_from_shards(spark: SparkSession, data_dir: str, target: str | None
     Shards that a manifest declares but that are absent or invalid are listed in the table ``shard_faults``.
     """
     files = datasets.files(spark, data_dir, "json_files")
-    Table(spark, output_folder(spark, target), "shard_faults").replace(audits.shard_faults(files))
+    Table(spark, output_folder(spark, target), "shard_faults").replace(audits.shard_faults(audits.inventory(files)))
     states = filters.wanted(filters.active(datasets.selections(spark, data_dir)), FILTERS, numbers=["year"])
     documents = filters.join_wanted(trees.read_shard_documents(files), states, PLACE_FILTERS)
     rows = trees.flatten(documents, COMPACT_TREE).where(filters.passes(VOTE_FILTERS))
