@@ -1,7 +1,5 @@
 """Continuous loading. Each function runs a stream into tables in ``folder`` and returns an account of them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,9 @@ from tallymap.model import ORIGIN, PLACE_COLUMNS, PLACE_KEY, PLACE_SPELLING, VOT
 from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import materialize, materialize_measuring, staged
 from tallymap.sources.csv_files import file_report, is_usable
-from tallymap.sources.files import FileSet
 from tallymap.star.dimension import first_listings
 from tallymap.star.linking import place_index, resolve_spellings, with_place_key
-from tallymap.streaming.runtime import BatchTable, Pace, RunningTable, run
+from tallymap.streaming.runtime import Arrivals, BatchTable, Pace, RunningTable, run
 
 
 def append_fact(delivered: DataFrame, places: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -77,9 +74,10 @@ def link_when_known(listed: DataFrame, delivered: DataFrame, folder: str, pace:
         known = places.read().select(*PLACE_KEY, F.lit(True).alias("is_listed"))
         rows = lookup(votes, spellings.join(known, list(PLACE_KEY), "left"), PLACE_SPELLING, null_safe=True)
         fact.add(rows.where("is_listed").select(*ORIGIN, *PLACE_KEY, *VOTE_COLUMNS, "counted_at"), batch_id)
-        if not waiting.has(batch_id):
-            write = waiting.replace if may_release else waiting.append
-            write(rows.where(F.isnull("is_listed")).drop("is_listed"), batch_id=batch_id)
+        unlisted = rows.where(F.isnull("is_listed")).drop("is_listed")
+        if may_release and not waiting.has(batch_id):
+            waiting.replace(unlisted, batch_id=batch_id)
+        waiting.add(unlisted, batch_id)
 
     both = listed.withColumn("is_listing", F.lit(True)).unionByName(
         delivered.withColumn("is_listing", F.lit(False)), allowMissingColumns=True
@@ -96,24 +94,33 @@ def link_when_known(listed: DataFrame, delivered: DataFrame, folder: str, pace:
     return states.select(*PLACE_KEY, status.alias("status"), "place_name", "address", "vote_rows", "votes").fillna(0)
 
 
-def ingest_vote_files(
-    arrivals: DataFrame, open_batch: Callable[[DataFrame], FileSet], folder: str, pace: Pace = Pace()
-) -> DataFrame:
+def ingest_vote_files(arrivals: Arrivals, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Append the records of arriving CSV files to ``vote_records``, and return the table ``file_log``.
 
-    A file that cannot be read is logged with the reason, and does not stop the stream.
+    A file that cannot be read is logged with the reason, and does not stop the stream. Files that the stream hides
+    are found by comparing the folder with the log. They are claimed in a table first, so that a sweep which stops
+    midway is repeated with the same files.
     """
-    votes, log = (BatchTable(arrivals.sparkSession, folder, name) for name in ("vote_records", "file_log"))
+    names = ("vote_records", "file_log", "claimed_files")
+    votes, log, claimed = (BatchTable(arrivals.stream.sparkSession, folder, name) for name in names)
 
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(VOTES.scan(open_batch(batch))) as scan:
-            votes.add(VOTES.records(scan), batch_id)
+    def take_batch(batch: DataFrame, batch_id: int, counter: str = "batch_id") -> None:
+        with staged(VOTES.scan(arrivals.open_batch(batch))) as scan:
+            votes.add(VOTES.records(scan), batch_id, counter)
             counts = scan.groupBy("file_path").agg(
                 F.count_if(is_usable()).alias("vote_rows"),
                 F.count_if(~is_usable()).alias("skipped_rows"),
                 sum_or_zero(F.when(is_usable(), F.col("votes"))).alias("votes"),
             )
-            log.add(file_report(scan).join(counts, "file_path"), batch_id)
+            log.add(file_report(scan).join(counts, "file_path"), batch_id, counter)
+
+    def sweep() -> None:
+        number = claimed.noted("sweep") or 0
+        if number and not log.has(number, "sweep"):
+            take_batch(claimed.read(), number, "sweep")
+        unseen = arrivals.hidden().join(log.read(), "file_path", "left_anti") if log.exists() else arrivals.hidden()
+        if not unseen.isEmpty():
+            take_batch(claimed.replace(unseen, sweep=number + 1), number + 1, "sweep")
 
-    run(arrivals, take_batch, [votes, log], folder, pace)
+    run(arrivals.stream, take_batch, [votes, log], folder, pace, sweep if arrivals.hidden else None)
     return log.read()

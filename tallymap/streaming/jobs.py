@@ -48,6 +48,6 @@ def stream_link_waiting_votes(
 
 def stream_vote_files(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Watch the vote folder and ingest each new CSV file exactly once, by its own header."""
-    arrivals, open_batch = file_stream(spark, data_dir, "csv_files", VOTES.name, pace)
-    log = intake.ingest_vote_files(arrivals.where(VOTES.is_member()), open_batch, output_folder(spark, target), pace)
+    arrivals = file_stream(spark, data_dir, "csv_files", VOTES, pace)
+    log = intake.ingest_vote_files(arrivals, output_folder(spark, target), pace)
     return log.select("file_path", (F.col("status") == "ok").alias("accepted"), "vote_rows", "skipped_rows", "votes")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymap import datasets, model, storage
 from tallymap.functions.text import file_name
+from tallymap.ingest.records import FileKind
 from tallymap.sinks.tables import Table
 from tallymap.sources.files import Archive, FileSet, Folder
 
 COMPACT_AFTER = 16
+SWEEP_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -30,22 +33,50 @@ class Pace:
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A ``stream`` with a row per arriving file, and the function that opens one of its batches.
+
+    ``hidden`` lists the files that Spark's file stream never shows, if there can be any.
+    """
+
+    stream: DataFrame
+    open_batch: Callable[[DataFrame], FileSet]
+    hidden: Callable[[], DataFrame] | None = None
+
+
 class BatchTable(Table):
-    """A table that remembers the last batch it took. A batch that is replayed after a stop is ignored."""
+    """A table that remembers the last batch it took. A batch that is replayed after a stop is ignored.
 
-    def has(self, batch_id: int) -> bool:
-        return self.exists() and self.noted("batch_id") >= batch_id
+    Each batch adds a part. Once there are enough parts that hold equally many batches, they are merged into one. So
+    the parts stay few, and a row is rewritten only a logarithmic number of times however long the stream runs.
+    Batches that come from elsewhere than the stream are numbered by a ``counter`` of their own.
+    """
+
+    def has(self, batch_id: int, counter: str = "batch_id") -> bool:
+        last = self.noted(counter)
+        return last is not None and last >= batch_id
+
+    def add(self, rows: DataFrame, batch_id: int, counter: str = "batch_id") -> None:
+        if self.has(batch_id, counter):
+            return
+        levels = [*(self.noted("levels") or []), *[0] * len(self.parts())][: len(self.parts())]
+        level = n_merged = 0
+        while levels[-COMPACT_AFTER:] == [level] * COMPACT_AFTER:
+            levels, level, n_merged = levels[:-COMPACT_AFTER], level + 1, n_merged + COMPACT_AFTER
+        if n_merged:
+            rows = self._merge(self.read_parts(slice(-n_merged, None)).unionByName(rows))
+        self.append(rows, instead_of_last=n_merged, levels=[*levels, level], **{counter: batch_id})
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.has(batch_id):
-            self.append(rows, batch_id=batch_id)
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        return parts
 
 
 class RunningTable(BatchTable):
-    """An aggregate kept as one partial result per batch, which ``combine`` merges on reading.
+    """An aggregate kept as partial results, which ``combine`` merges on reading.
 
-    A batch costs what it brings and not what the table holds. Every so often the parts are merged into one.
-    ``combine`` must accept its own output, and the order of rows must not matter to it.
+    A batch, which must already be combined, costs what it brings and not what the table holds. ``combine`` must
+    accept its own output, and the order of rows must not matter to it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, combine: Callable[[DataFrame], DataFrame]):
@@ -56,12 +87,8 @@ class RunningTable(BatchTable):
         parts = super().read()
         return self._combine(parts) if len(self.parts()) > 1 else parts
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Take a batch's partial result, which must already be combined."""
-        if len(self.parts()) < COMPACT_AFTER:
-            super().add(rows, batch_id)
-        elif not self.has(batch_id):
-            self.replace(self._combine(super().read().unionByName(rows)), batch_id=batch_id)
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        return self._combine(parts)
 
 
 def vote_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -74,25 +101,31 @@ def place_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return datasets.from_raw_places(_table_stream(spark, data_dir, "raw_places", model.RAW_PLACES, pace))
 
 
-def file_stream(
-    spark: SparkSession, data_dir: str, name: str, subfolder: str, pace: Pace
-) -> tuple[DataFrame, Callable[[DataFrame], FileSet]]:
-    """A stream with one row per arriving file of a collection, and the function that opens one of its batches.
+def file_stream(spark: SparkSession, data_dir: str, name: str, kind: FileKind, pace: Pace) -> Arrivals:
+    """The arriving files of one ``kind`` in a collection.
 
     In a real folder only the names are streamed, so that large files can still be read by many tasks.
     """
     root, block_bytes = storage.uri(data_dir, name), datasets.block_bytes(spark)
     if not storage.is_folder(root):
         archived = _table_stream(spark, data_dir, name, "file_path string, content binary", pace)
-        return archived.toDF("file_path", "data"), lambda batch: Archive(batch, block_bytes=block_bytes)
+        stream = archived.toDF("file_path", "data").where(kind.is_member())
+        return Arrivals(stream, lambda batch: Archive(batch, block_bytes=block_bytes))
 
+    def members(listing: DataFrame) -> DataFrame:
+        path = F.concat(F.lit(f"{kind.name}/"), file_name("file_path"))
+        return listing.withColumn("file_path", path).where(kind.is_member())
+
+    watched = storage.uri(root, kind.name)
+    is_hidden = (F.col("size") == 0) | file_name("file_path").rlike("^[_.]")
+    is_inside = ~F.col("file_path").contains("/")
     reader = pace.reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
-    listing = reader.load(storage.uri(root, subfolder), format="binaryFile").select(
-        F.concat(F.lit(f"{subfolder}/"), file_name("path")).alias("file_path"),
-        F.col("length").alias("size"),
-        F.unix_micros("modificationTime").alias("stamp"),
+    shown = reader.load(watched, format="binaryFile").select("path", "length", F.unix_micros("modificationTime"))
+    return Arrivals(
+        members(shown.toDF("file_path", "size", "stamp").where(~is_hidden)),
+        lambda batch: Folder(root, batch, block_bytes),
+        lambda: members(Folder.open(spark, watched).listing().where(is_hidden & is_inside)),
     )
-    return listing, lambda batch: Folder(root, batch, block_bytes)
 
 
 def run(
@@ -101,25 +134,36 @@ def run(
     tables: Sequence[Table],
     folder: str,
     pace: Pace,
-    output_mode: str = "append",
+    sweep: Callable[[], None] | None = None,
 ) -> None:
     """Feed ``stream`` to ``take_batch``, from where the last run in ``folder`` stopped.
 
-    If nothing has ever arrived, ``tables`` are created empty.
+    If nothing has ever arrived, ``tables`` are created empty. ``sweep`` is called every minute between batches, and
+    after the last one.
     """
     progress = storage.uri(folder, "_stream")
     if not storage.exists(progress) and any(table.exists() for table in tables):
         # A new stream numbers its batches from 0 again, and the tables would ignore them as replays.
         raise FileExistsError(f"{folder} holds tables that this stream did not write; give it a target of its own.")
+    turn = Lock()
+
+    def take_turn(batch: DataFrame, batch_id: int) -> None:
+        with turn:
+            take_batch(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(take_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", progress).start()
+    query = stream.writeStream.foreachBatch(take_turn).trigger(**trigger).option("checkpointLocation", progress).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(SWEEP_SECONDS):
+            if sweep:
+                with turn:
+                    sweep()
     finally:
         query.stop()
     if not all(table.exists() for table in tables):
         take_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    if sweep:
+        sweep()
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, pace: Pace) -> DataFrame:

@@ -10,13 +10,14 @@ from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import match_key, stripped
 from tallymap.model import CONTEST, PLACE_KEY, PLACE_SPELLING
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize
+from tallymap.operators.scratch import materialize, materialize_measuring
 from tallymap.star.facts import VOTE_TEXTS
 from tallymap.star.linking import add_up, link_votes, listed_keys, with_place_key
 from tallymap.star.updates import recency
 from tallymap.streaming.runtime import Pace, RunningTable, run
 
 PROGRESS_WINDOW = "10 minutes"
+_BOX_BUCKETS = 4096
 _BY_NAME = ("municipality_key", *CONTEST, "candidate")
 _BY_NUMBER = ("municipality_key", "year", "round", "office_key", "candidate_number")
 _VOTE = (*_BY_NUMBER, "place_key", "section")
@@ -44,35 +45,24 @@ def running_results(delivered: DataFrame, listed: DataFrame, folder: str, pace:
 
 def latest_counts_table(spark: SparkSession, folder: str) -> RunningTable:
     """The latest count of each ballot number in each box, and how often it was ``reported``."""
-
-    def newest(parts: DataFrame) -> DataFrame:
-        last = F.max_by(F.struct(*parts.drop(*_VOTE).columns), "reported")
-        return parts.groupBy(*_VOTE).agg(last.alias("last")).select(*_VOTE, "last.*")
-
-    return RunningTable(spark, folder, "latest_counts", newest)
+    return RunningTable(spark, folder, "latest_counts", _latest)
 
 
 def latest_counts(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the ``latest_counts_table``, and total it by municipality, contest and ballot number.
 
-    Spark's state store holds the counts, and the table takes those that a batch touched. The state grows with the
-    election, so the session should use the RocksDB store, as ``tallymap.session`` does.
+    Which count is latest does not depend on the order of arrival. So a batch just adds its own latest ones, and the
+    table is all the state that there is.
     """
     counts = latest_counts_table(delivered.sparkSession, folder)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        if counts.has(batch_id):
-            # The state store advances only when the batch is computed, even if the table already has it.
-            batch.write.format("noop").mode("append").save()
-        counts.add(batch, batch_id)
-
-    state = (
-        with_place_key(delivered)
-        .withColumn("office_key", match_key("office"))
-        .groupBy(*_VOTE)
-        .agg(F.max(recency("votes")).alias("latest"), F.count("*").alias("reported"))
-    )
-    run(state.select(*_VOTE, "latest.*", "reported"), take_batch, [counts], folder, pace, "update")
+        spelling = (*PLACE_SPELLING, "office")
+        keys = with_place_key(batch.groupBy(*spelling).count()).withColumn("office_key", match_key("office"))
+        keyed = lookup(batch, keys, spelling, null_safe=True, row_counts="count")
+        counts.add(_latest(keyed.withColumn("reported", F.lit(1))), batch_id)
+
+    run(delivered, take_batch, [counts], folder, pace)
     return counts.read().groupBy(*_BY_NUMBER).agg(
         F.count("*").alias("n_sections"),
         sum_or_zero("votes").alias("votes"),
@@ -94,16 +84,19 @@ def count_progress(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> Da
     """Keep the ``progress_table``, and return it.
 
     A late row can move a box into an earlier window. The table ``boxes`` therefore keeps each box's earliest
-    time, and a batch writes a new edition of all windows of the municipalities and rounds that it touched.
+    time, and a batch writes a new edition of all windows of the municipalities and rounds that it touched. Boxes
+    are stored in the order of a hash ``bucket`` of those, so that a batch reads only the buckets that it touched.
     """
-    boxes = RunningTable(delivered.sparkSession, folder, "boxes", _earliest)
+    boxes = RunningTable(delivered.sparkSession, folder, "boxes", _in_buckets)
     progress = progress_table(delivered.sparkSession, folder)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_earliest(with_place_key(_earliest(batch, PLACE_SPELLING))))
+        arrived = _in_buckets(with_place_key(_earliest(batch, PLACE_SPELLING)))
+        arrived, buckets = materialize_measuring(arrived, F.collect_set("bucket"))
         boxes.add(arrived, batch_id)
+        nearby = boxes.read_parts(slice(None)).where(F.col("bucket").isin(buckets))
         windows = (
-            lookup(boxes.read(), arrived.select(*_COUNT).distinct(), _COUNT, "left_semi")
+            _earliest(lookup(nearby, arrived.select(*_COUNT).distinct(), _COUNT, "left_semi"))
             .groupBy(*_COUNT, F.window("counted_at", PROGRESS_WINDOW)["start"].alias("window_start"))
             .agg(F.count("*").alias("n_boxes"))
         )
@@ -115,5 +108,15 @@ def count_progress(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> Da
     return progress.read().drop("edition")
 
 
+def _latest(counts: DataFrame) -> DataFrame:
+    votes = counts.groupBy(*_VOTE).agg(F.max(recency("votes")).alias("latest"), F.sum("reported").alias("reported"))
+    return votes.select(*_VOTE, "latest.*", "reported")
+
+
+def _in_buckets(boxes: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.hash(*_COUNT), F.lit(_BOX_BUCKETS))
+    return _earliest(boxes).withColumn("bucket", bucket).sortWithinPartitions("bucket")
+
+
 def _earliest(rows: DataFrame, place: tuple[str, str] = PLACE_KEY) -> DataFrame:
     return rows.groupBy(*place, *_BOX).agg(F.min("counted_at").alias("counted_at"))

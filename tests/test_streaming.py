@@ -133,12 +133,25 @@ def test_a_watched_folder_ingests_each_file_once(spark, awkward_tables, awkward_
     def run():
         return stream_vote_files(spark, str(tmp_path), str(tmp_path / "out"), Pace(files_per_batch=3))
 
-    # Spark's file streams take files without bytes, and those named with a leading underscore, for unfinished.
-    files = [(path, content) for path, content in awkward_tables["csv_files"] if content and "/_" not in path]
+    files = awkward_tables["csv_files"]
+    samples.write_files(tmp_path / "csv_files", {path: content for path, content in files if "/_" in path})
+    with stopping_before_commit("file_log", nth=2):
+        run()
     samples.write_files(tmp_path / "csv_files", dict(files[:-3]))
     with stopping_before_commit("file_log"):
         run()
     samples.write_files(tmp_path / "csv_files", dict(files[-3:]))
-    assert_same_rows(rows(run()), [row for row in brute_force.stream_vote_files(awkward_dir) if row[0] in dict(files)])
-    records = [row for row in brute_force.scan_vote_files(awkward_dir) if row[0] in dict(files)]
-    assert_same_rows(rows(Table(spark, tmp_path / "out", "vote_records").read()), records)
+    for _ in range(2):
+        assert_as_stated("stream_vote_files", run(), awkward_dir)
+    records = Table(spark, tmp_path / "out", "vote_records").read()
+    assert_same_rows(rows(records), brute_force.scan_vote_files(awkward_dir))
+
+
+def test_many_batches_leave_few_parts_and_rewrite_each_row_seldom(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "COMPACT_AFTER", 2)
+    table = runtime.BatchTable(spark, tmp_path, "log")
+    for batch_id in range(20):
+        table.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(table.parts()) <= 5
+    assert sorted(rows(table.read())) == [(batch_id,) for batch_id in range(20)]
+    assert spark.read.parquet(f"{tmp_path}/log/v*").count() <= 3 * 20
