@@ -9,8 +9,8 @@ from tallymap.llm.arrays import run_bounds, scramble
 
 # A rule takes as much room as four symbols of the sequence, so a rarer pair is not worth one.
 MIN_COUNT = 5
-# One pass replaces every pair that is at most this many times rarer than the most frequent one.
-PASS_SPREAD = 8
+# A pass replaces all pairs above a count, and that count falls by this factor from pass to pass.
+PASS_FACTOR = 4
 _FILTER_BITS = 19
 
 
@@ -36,13 +36,17 @@ class Grammar:
         is_used = np.bincount(ids) > 0
         alphabet, sequence = np.flatnonzero(is_used), (np.cumsum(is_used) - 1).astype(np.uint32).take(ids)
         lefts, rights, lengths = np.empty(0, np.int64), np.empty(0, np.int64), np.ones(len(alphabet), np.int64)
-        while len(sequence) > min_count:
+        live, floor = None, len(ids)
+        while len(sequence if live is None else live) >= min_count:
             n_symbols = len(lengths)
-            pairs = sequence[:-1] * (np.uint32 if n_symbols <= 2**16 else np.uint64)(n_symbols) + sequence[1:]
-            frequent = _most_frequent(pairs, min_count)
+            firsts, seconds = (sequence[:-1], sequence[1:]) if live is None else (sequence[live], sequence[live + 1])
+            pairs = firsts * (np.uint32 if n_symbols <= 2**16 else np.uint64)(n_symbols) + seconds
+            frequent, floor = _most_frequent(pairs, min_count, floor)
             if not len(frequent):
                 break
-            places, ranks = _without_overlaps(*_occurrences(pairs, frequent))
+            found, ranks = _occurrences(pairs, frequent)
+            found = found if live is None else live[found]
+            places, ranks = _without_overlaps(found, ranks)
             # A pair that lost most of its places to more frequent neighbors gets no rule.
             has_rule = 2 * np.bincount(ranks, minlength=len(frequent)) >= min_count
             replaced = np.flatnonzero(has_rule[ranks])
@@ -51,6 +55,11 @@ class Grammar:
             stays = np.ones(len(sequence), bool)
             stays[places + 1] = False
             sequence = sequence.compress(stays)
+            # Where a rare pair stands, any later pair is rarer still. Only the other places stay live.
+            live = found if floor <= min_count else live
+            if live is not None:
+                is_gone = ~stays[live + 1]
+                live = (live - np.cumsum(is_gone))[~is_gone]
             left, right = np.divmod(frequent[has_rule].astype(np.int64), n_symbols)
             lefts, rights = np.append(lefts, left), np.append(rights, right)
             lengths = np.append(lengths, lengths[left] + lengths[right])
@@ -76,15 +85,19 @@ class Grammar:
         return ids
 
 
-def _most_frequent(pairs: np.ndarray, min_count: int) -> np.ndarray:
-    """The pairs for one pass, most frequent first. Ties are in hash order, which keeps chains of overlaps short."""
+def _most_frequent(pairs: np.ndarray, min_count: int, last_floor: int) -> tuple[np.ndarray, int]:
+    """The pairs for one pass, most frequent first, and the count that they had to reach.
+
+    Ties are in hash order, which keeps chains of overlaps short.
+    """
     ordered = np.sort(pairs)
     ordered = ordered[min_count - 1 :].compress(ordered[min_count - 1 :] == ordered[: 1 - min_count])
     bounds = run_bounds(ordered)
     counts = np.diff(bounds) + min_count - 1
-    is_chosen = counts * PASS_SPREAD >= counts.max(initial=0)
+    floor = min(counts.max(initial=0), last_floor) // PASS_FACTOR
+    is_chosen = counts >= floor
     chosen = ordered[bounds[:-1][is_chosen]]
-    return chosen[np.lexsort((scramble(chosen.astype(np.uint64)), -counts[is_chosen]))]
+    return chosen[np.lexsort((scramble(chosen.astype(np.uint64)), -counts[is_chosen]))], floor
 
 
 def _occurrences(pairs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -55,13 +55,15 @@ def write_stream(
     rows that tie go by their text. Columns other than ``doc_id``, ``text`` and those of ``order`` are ignored.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it remembers.
+    kept = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = None, 0
+        offset = 0
         for batch in slices(batches, limit=shard_text_bytes):
-            encoder = encoder or Encoder(definition.value)
-            encoded = encoder.encode(batch["text"])
+            if "encoder" not in kept.value:
+                kept.value["encoder"] = Encoder(kept.value["definition"])
+            encoded = kept.value["encoder"].encode(batch["text"])
             bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
             header = {

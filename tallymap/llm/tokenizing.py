@@ -1,5 +1,6 @@
 """Token ids of Arrow texts, from a file of the tokenizers library."""
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -15,8 +16,8 @@ _LETTERS = r"^[A-Za-zÀ-ÖØ-öø-įα-ωА-я]+$"
 _PROBE = "It's  THE\tend, (Señor)...\n42 ökonomisch!? a-b x. Ωμέγα да;"
 _WORDS_PER_CALL = 64
 _TEXTS_PER_CALL = 256
-# The memory of encoded words starts afresh beyond this many.
-_MEMORY_WORDS = 2**20
+# The first so many distinct words are remembered, and those tend to be the frequent ones.
+_MEMORY_WORDS = 2**19
 
 
 class Encoder:
@@ -28,10 +29,12 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. The library's own threads would only fight over it, each with its own memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._stems, self._stem_ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
         self._by_word = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             vocabulary = self._tokenizer.get_vocab()
@@ -59,29 +62,28 @@ class Encoder:
         stems = pc.ascii_rtrim(words.distinct, _PUNCTUATION)
         is_plain = pc.match_substring_regex(stems, _LETTERS)
         tails = pc.replace_substring_regex(words.distinct, f"^[^{_PUNCTUATION}]+", "", max_replacements=1)
-        stems = pc.if_else(is_plain, pc.ascii_lower(stems), None)
+        stems = pc.if_else(is_plain, pc.ascii_lower(stems), "").dictionary_encode()
         rests = pc.if_else(is_plain, tails, words.distinct).dictionary_encode()
-        parts = pa.concat_arrays([self._recall(stems), self._encode_each(rests.dictionary).take(rests.indices)])
+        stem_ids, rest_ids = self._recall(stems.dictionary), self._encode_each(rests.dictionary)
+        parts = pa.concat_arrays([stem_ids.take(stems.indices), rest_ids.take(rests.indices)])
         in_turn = parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel())
         by_word = _regroup(in_turn, np.arange(0, len(parts) + 1, 2))
         return _regroup(by_word.take(words.ids), words.offsets)
 
     def _recall(self, stems: pa.Array) -> pa.ListArray:
         """The ids of runs of letters. New ones are encoded many to a call, and told apart by their word ends."""
-        if len(self._stems) > _MEMORY_WORDS:
-            self._forget()
-        n_known = len(self._stems)
-        numbered = pa.concat_arrays([self._stems, stems]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
+        places, numbers = pc.index_in(self._stems, stems), np.full(len(stems), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = stems.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._stems) + np.arange(len(new))
         calls = np.append(np.arange(0, len(new), _WORDS_PER_CALL), len(new)).astype(np.int32)
         ids = self._encode_each(pc.binary_join(pa.ListArray.from_arrays(calls, new), " ")).values
         bounds = np.append(0, np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1).astype(np.int32)
         encoded = pa.ListArray.from_arrays(bounds, ids) if len(bounds) == len(new) + 1 else self._encode_each(new)
-        self._stems, self._stem_ids = numbered.dictionary, pa.concat_arrays([self._stem_ids, encoded])
-        return self._stem_ids.take(numbered.indices[n_known:])
-
-    def _forget(self) -> None:
-        self._stems, self._stem_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        known = pa.concat_arrays([self._stem_ids, encoded])
+        if len(self._stems) < _MEMORY_WORDS:
+            self._stems, self._stem_ids = pa.concat_arrays([self._stems, new]), known
+        return known.take(numbers)
 
 
 def _regroup(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
