@@ -52,9 +52,10 @@ def test_the_rotation_balances_bits_and_quantizes_better_than_a_random_one():
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(1)
     originals = unit(random.normal(size=(3000, 64)) + 0.4)
-    matrix = np.concatenate([originals, turned(random, originals[:2000], 0.9801), turned(random, originals[2000:], 0.9799)])
-    found = [(n, vector.tolist(), 0) for n, vector in enumerate(matrix)]
-    n_links = np.array([n for _, n, _, _ in sorted(rows(embedding_components(vectors(spark, found), sample_rows=4500)))])
+    above, below = turned(random, originals[:2000], 0.9801), turned(random, originals[2000:], 0.9799)
+    found = [(n, vector.tolist(), 0) for n, vector in enumerate(np.concatenate([originals, above, below]))]
+    result = embedding_components(vectors(spark, found), sample_rows=4500)
+    n_links = np.array([n for _, n, _, _ in sorted(rows(result))])
     expected = np.array([n for _, n, _, _ in brute_force(found)])
     assert (n_links <= expected).all() and n_links.sum() >= 0.98 * expected.sum() == 0.98 * 4000
 

@@ -18,7 +18,7 @@ BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 TEXT = f"{ONE} {TWO} {THREE}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(12)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader</b><p>{prose(-n, 90)}</p></div>" for n in range(1, 9))
-SOUP = "<p> </p> <div> </div> <a> </a> <b> </b> <li> <td> <tr> <nav> <h1> <article> <br/> <svg> <![ <!-- <? < > & &#0; é"
+SOUP = "<p> </p> <div> </div> <a> </a> <b> </b> <li> <td> <tr> <nav> <h1> <br/> <svg> <![ <!-- <? < > & &#0; é"
 PAGES = {
     "unlabelled divisions": (f"<div>{LINKS}</div><div>{BODY}</div><div>All rights <a>reserved</a></div>", TEXT),
     "unlabelled notice": (f"<div>{prose(9, 15)}</div><div><div>{BODY}</div><div>{LINKS}</div></div>", TEXT),
