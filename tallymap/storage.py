@@ -7,6 +7,7 @@ mounted file system. On a cluster, jobs write to one only if it is spelled ``fil
 import os
 import posixpath
 import re
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -77,6 +78,12 @@ def write_text(location: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def copy(source: str, target: str) -> None:
+    store, path = resolve(source)
+    with store.open_input_stream(path, compression=None) as original, replacing(target) as stream:
+        shutil.copyfileobj(original, stream)
+
+
 @contextmanager
 def replacing(location: str) -> Iterator[pa.NativeFile]:
     """A stream whose content appears at ``location`` only once it is complete.
