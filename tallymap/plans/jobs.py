@@ -10,13 +10,13 @@ from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import stripped
 from tallymap.ingest.records import PLACES, VOTES
 from tallymap.model import PLACE_KEY, PLACE_SPELLING, RESULT_LINE
-from tallymap.operators.scratch import materialize, output_folder
+from tallymap.operators.scratch import output_folder
 from tallymap.plans import loading
 from tallymap.publishing.audits import shard_contents
 from tallymap.sources.files import FileSet
 from tallymap.star.dimension import first_listings
 from tallymap.star.facts import VOTE_TEXTS
-from tallymap.star.linking import link_votes, with_place_key
+from tallymap.star.linking import with_place_key
 from tallymap.star.store import Star
 
 
@@ -25,9 +25,11 @@ def election_results(spark: SparkSession, data_dir: str, selection: Selection =
     listed, delivered = datasets.deliveries(spark, data_dir)
     places = first_listings(with_place_key(listed)).withColumns(stripped(*PLACE_FILTERS))
     chosen = places.where(selection.predicate(PLACE_FILTERS) & F.lit(selection.is_active())).select(*PLACE_KEY)
-    # Summing by spelling first reads the deliveries once, and trims text per result line and not per vote row.
+    # The deliveries are read once and summed as spelled. Names are then normalized once per year, not per row.
     rows, votes = delivered.where(selection.predicate(["year", "section"])), F.sum("votes").alias("votes")
-    linked = link_votes(materialize(rows.groupBy(*PLACE_SPELLING, *RESULT_LINE).agg(votes)), chosen, "left_semi")
+    lines = rows.groupBy(*PLACE_SPELLING, *RESULT_LINE).agg(votes).groupBy(*PLACE_SPELLING, "year")
+    ballots = with_place_key(lines.agg(F.collect_list(F.struct("office", "candidate", "votes")).alias("lines")))
+    linked = ballots.join(chosen, list(PLACE_KEY), "left_semi").select("year", F.inline("lines"))
     spelled = linked.groupBy(*RESULT_LINE).agg(votes).withColumns(stripped(*VOTE_TEXTS))
     return result_table(spelled.where(selection.predicate(VOTE_TEXTS))).drop("total")
 
