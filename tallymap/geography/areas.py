@@ -13,7 +13,7 @@ from tallymap.model import CONTEST
 from tallymap.operators.components import with_component
 from tallymap.operators.joins import lookup
 from tallymap.operators.proximity import chain_edges, sums_within
-from tallymap.operators.scratch import materialize
+from tallymap.operators.scratch import materialize, materialize_measuring
 from tallymap.star.facts import most_voted, valid_votes
 
 MERCATOR_MAX_LATITUDE = 85
@@ -38,10 +38,24 @@ def tile_results(
 
 
 def circle_results(places: DataFrame, votes: DataFrame, radius_m: int = NEARBY_METRES) -> DataFrame:
-    """Each contest's places, valid votes and leading party within ``radius_m`` of every located place."""
-    points = located_points(places)
-    amounts = _place_amounts(votes).withColumnRenamed("place_id", "point_id")
-    circles = _with_leading_party(sums_within(points, amounts, [*CONTEST, "party"], radius_m), COORDINATES)
+    """Each contest's places, valid votes and leading party within ``radius_m`` of every located place.
+
+    The parties, of which there are at most 90, are columns. So each part of a circle adds one row per contest.
+    """
+    points, rows = located_points(places), valid_votes(votes).withColumn("party", party())
+    per_party, parties = materialize_measuring(
+        rows.groupBy("place_id", *CONTEST, "party").agg(F.sum("votes").alias("votes")), F.collect_set("party")
+    )
+    columns = {number: f"for_{number}" for number in parties or [0]}
+    amounts = per_party.groupBy(F.col("place_id").alias("point_id"), *CONTEST).agg(
+        F.lit(1).alias("n_places"),
+        F.sum("votes").alias("votes"),
+        *(F.sum(F.when(F.col("party") == number, F.col("votes"))).alias(name) for number, name in columns.items()),
+    )
+    standings = (F.struct((-F.zeroifnull(name)).alias("lack"), F.lit(n).alias("party")) for n, name in columns.items())
+    sums = sums_within(points, amounts, CONTEST, radius_m).withColumn("first", F.array_min(F.array(*standings)))
+    leader = {"leading_party": F.col("first.party"), "party_votes": -F.col("first.lack")}
+    circles = sums.withColumns(leader).drop("first", *columns.values())
     return lookup(points, circles, COORDINATES).drop(*COORDINATES).withColumnRenamed("point_id", "place_id")
 
 
