@@ -121,10 +121,11 @@ class _Page:
             element = waiting.pop()
             own, is_beside = self._counts[element], element.parent is heart.parent
             is_alike = (element.tag, element.style_class) == (heart.tag, heart.style_class)
-            is_next_section = is_alike and (element.tag == "section" or element.style_class)
+            is_dense = own.density >= threshold
+            is_next_section = is_alike and (element.tag == "section" or element.style_class and is_dense)
             if element is heart or is_beside and (element.tag == "h1" or is_next_section):
                 parts.append(element)
-            elif own.density >= threshold:
+            elif is_dense:
                 is_large = own.density_sum >= SECTION_SHARE * self._counts[heart].density_sum
                 if element not in path and (is_large or is_beside and element.tag in TEXT_BLOCKS):
                     parts.append(element)
