@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its result is stored as
 Parquet and read again as the next stage's ``docs``, so a lost executor costs part of one stage at most. All stages but
-the last return rows of their input with all their columns. Odd rows fare as the operator of each stage describes.
+the last return whole rows of their input, whatever further columns those have. Texts of any length are read whole,
+and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents without a letter, and those for which no language is more likely than not.
 
     The languages are learned from the documents' own ``lang``. If none has one, only the first test can be made.
+    Null and empty texts go. Null ids, labels and sources do not matter, and repeated rows stay or go together.
     """
     models = fit_languages(docs, read_vocabulary(corpus.tokenizer_file(PIECES)))
     if not models.languages:
@@ -32,24 +34,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once, null and empty texts form one group, and a null id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold an item of the data folder's benchmark.
+
+    Null and empty texts stay. Rows that share an id, null included, stay or go together.
+    """
     return drop_contaminated(docs, corpus.table(spark, sf_dir, "benchmark"))
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the sources that exceed their target weight, and sort the rest into the order of the mixture."""
+    """Thin out the sources that exceed their target weight, and sort the rest into the order of the mixture.
+
+    Null is a source of its own, texts play no part, and each of several repeated rows counts as a document.
+    """
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
     mixture = mix_sources(wrapped, capped_weights(docs)).where("selected")
     return mixture.orderBy("position").select("document.*")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Write the documents as token ids in the order in which they are stored, and read back where each one lies."""
+    """Write the documents as token ids in the order in which they are stored, and read back where each one lies.
+
+    A null or empty text is the end id alone. Every row is written, whether its id is null or repeated.
+    """
     folder, file = output_folder(spark, target), F.input_file_name()
     stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     token_shards.write_stream(docs, folder, corpus.tokenizer_file(TOKENIZER), END_ID, stored_order)

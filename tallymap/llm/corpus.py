@@ -1,4 +1,12 @@
-"""The inputs of the corpus jobs: tables found by name in a data folder, and the files of public tokenizers."""
+"""The inputs of the corpus jobs: tables found by name in a data folder, and the files of public tokenizers.
+
+The tables have these columns, and may have more::
+
+    documents   doc_id bigint, text string, lang string, source string
+    benchmark   item_id bigint, text string
+    embeddings  vec_id bigint, embedding array<float>, label int
+    pages       page_id bigint, url string, html string
+"""
 
 import os
 
@@ -7,16 +15,8 @@ from pyspark.sql import functions as F
 
 from tallymap import storage
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``. It has the columns of ``SCHEMAS[name]``, and may have more."""
     return spark.read.parquet(storage.uri(data_dir, f"{name}.parquet"))
 
 
