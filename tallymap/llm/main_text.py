@@ -13,12 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.llm.html_tree import CONTAINERS, TEXT_BLOCKS, Element, parse
+from tallymap.llm.html_tree import CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, parse
 
-# An element that calls itself the article counts as if its density sum were this many times as large.
+# A container that calls itself the article, or holds its title, counts as if its density sum were so many times larger.
 DECLARED_WEIGHTS = {"article": 4, "main": 2}
-# A dense container apart from the heart belongs to the article if it has this share of the heart's density sum.
+TITLE_WEIGHT = 3
+# A thread of posts is the heart only if it outweighs all else by far.
+THREAD_WEIGHT = 0.2
+# A dense container apart from the heart belongs to the article if it has this share of the heart's density sum, and
+# the share of its tags that are links is not much higher.
 SECTION_SHARE = 0.5
+EXTRA_LINK_SHARE = 0.15
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -66,6 +71,14 @@ class _Counts:
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def link_tag_share(self) -> float:
+        return self.link_tags / max(self.tags, 1)
+
+    def is_like(self, heart: "_Counts") -> bool:
+        is_large = self.density_sum >= SECTION_SHARE * heart.density_sum
+        return is_large and self.link_tag_share <= heart.link_tag_share + EXTRA_LINK_SHARE
+
 
 class _Page:
     def __init__(self, elements: list[Element]):
@@ -82,7 +95,7 @@ class _Page:
                 self._counts[element.parent].density_sum += own.density
 
     def article(self) -> str:
-        heart = max(self._containers(), key=lambda e: self._counts[e].density_sum * DECLARED_WEIGHTS.get(e.tag, 1))
+        heart = max(self._containers(), key=self._weighted_sum)
         path = list(_path_to_body(heart))
         threshold = min(self._counts[element].density for element in path)
         declared = next((element for element in path if element.tag == "article"), None)
@@ -114,6 +127,11 @@ class _Page:
                 if element.tag in CONTAINERS or not element.parent:
                     yield element
 
+    def _weighted_sum(self, container: Element) -> float:
+        has_title = container.parent and any(child.tag == "h1" for child in self._with_text(container))
+        weight = max(DECLARED_WEIGHTS.get(container.tag, 1), TITLE_WEIGHT if has_title else 1)
+        return self._counts[container].density_sum * (THREAD_WEIGHT if self._is_thread(container) else weight)
+
     def _parts_around(self, heart: Element, path: set[Element], threshold: float) -> list[Element]:
         """The heart and the other parts of the article, in page order, found by descending through dense elements."""
         parts, waiting = [], [self._elements[0]]
@@ -126,29 +144,44 @@ class _Page:
             if element is heart or is_beside and (element.tag == "h1" or is_next_section):
                 parts.append(element)
             elif is_dense:
-                is_large = own.density_sum >= SECTION_SHARE * self._counts[heart].density_sum
-                if element not in path and (is_large or is_beside and element.tag in TEXT_BLOCKS):
+                is_part = own.is_like(self._counts[heart]) or is_beside and element.tag in TEXT_BLOCKS
+                if is_part and element not in path:
                     parts.append(element)
                 else:
                     waiting += (child for child in reversed(element.children) if _is_readable_element(child))
         return parts
 
     def _pieces(self, parts: list[Element], path: set[Element], threshold: float) -> Iterator[str]:
-        """The text below ``parts``, with spaces around blocks, and without furniture and link lists."""
+        """The text below ``parts``, with spaces around blocks, and without furniture, link lists and threads."""
         waiting = [piece for part in reversed(parts) for piece in (part, " ")]
         while waiting:
             node = waiting.pop()
             if isinstance(node, str):
                 yield node
-            elif _is_readable_element(node) and (node in path or not self._is_link_list(node, threshold)):
+            elif _is_readable_element(node) and (node in path or not self._is_clutter(node, threshold)):
                 edge = " " if node.block is node else ""
                 waiting += (edge, *reversed(node.children), edge)
 
-    def _is_link_list(self, element: Element, threshold: float) -> bool:
+    def _is_clutter(self, element: Element, threshold: float) -> bool:
+        """Whether it is a sparse list of links, or a thread that is nearly all posts."""
+        if element.tag not in ("div", "section", "ul", "ol", "table"):
+            return False
         own = self._counts[element]
         is_mostly_links = own.link_chars - own.furniture_chars > 3 * (own.chars - own.link_chars)
-        is_list = element.tag in ("div", "section", "ul", "ol", "table")
-        return is_list and is_mostly_links and own.density < threshold
+        return is_mostly_links and own.density < threshold or self._is_thread(element)
+
+    def _is_thread(self, element: Element) -> bool:
+        posts = [self._counts[child].chars for child in self._with_text(element) if self._is_post(child)]
+        return len(posts) > 1 and sum(posts) > 0.8 * self._counts[element].chars
+
+    def _is_post(self, element: Element) -> bool:
+        """Whether it is a link on a line of its own, as to an author, and then a block of text."""
+        first, *rest = self._with_text(element) or [element]
+        is_byline = first.tag not in HEADINGS and self._counts[first].link_chars == self._counts[first].chars
+        return is_byline and not self._counts[first].furniture_chars and any(child.block is child for child in rest)
+
+    def _with_text(self, element: Element) -> list[Element]:
+        return [child for child in element.children if _is_readable_element(child) and self._counts[child].chars]
 
 
 def _is_readable_element(node: Element | str) -> bool:

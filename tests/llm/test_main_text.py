@@ -24,6 +24,11 @@ PAGES = {
     "unlabelled notice": (f"<div>{prose(9, 15)}</div><div><div>{BODY}</div><div>{LINKS}</div></div>", TEXT),
     "table layout": (f"<table><tr><td>{LINKS}<td>{ONE}<br>{TWO}<br><br>{THREE}</table>", TEXT),
     "longer comments": (f'<div>{BODY}</div><div id="readerComments">{COMMENTS}</div>', TEXT),
+    "short article": (
+        f"<div><div><h1>Title</h1><p>{ONE}</p></div><div>{TWO} <a>More</a></div><div>{THREE} <a>OK</a></div></div>",
+        f"Title {ONE}",
+    ),
+    "unlabelled thread": (f"<div>{BODY}<div>{f'<div><a>reader</a><p>{prose(9, 20)}</p></div>' * 3}</div></div>", TEXT),
     "title beside the body": (f"{LINKS}<div><h1>Title</h1><div>{BODY}</div></div>", f"Title {TEXT}"),
     "sections": (f"{LINKS}<div><section>{BODY}</section><section><p>End.</p></section></div>", f"{TEXT} End."),
     "furniture inside": (
