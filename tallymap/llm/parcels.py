@@ -4,37 +4,46 @@ A Spark row per token would take several times the bytes of the text, and more t
 are the columns of an integer matrix; its first row names the shard that each record is meant for.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tallymap.llm.arrays import run_bounds
+from tallymap.llm.arrays import run_bounds, scramble
 from tallymap.llm.words import slices
 
 PARCELS = "shard bigint, parcel binary"
 FAN_OUT = 1024
 
 
-def pack(records: np.ndarray) -> bytes:
-    """Compress a matrix, with the bytes of equal significance side by side."""
-    planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
-    return bytes([len(records)]) + zstandard.compress(np.ascontiguousarray(planes), 1)
+def pack(records: np.ndarray | Sequence[np.ndarray]) -> bytes:
+    """Compress a matrix. The bytes of equal significance lie side by side, and leading zero bytes are left out."""
+    rows = [np.ascontiguousarray(row, "<i8").view("<u8") for row in records]
+    widths = [max((int(row.max(initial=0)).bit_length() + 7) // 8, 1) for row in rows]
+    planes = np.empty((sum(widths), len(rows[0])), np.uint8)
+    np.concatenate([row.view(np.uint8).reshape(-1, 8).T[:width] for row, width in zip(rows, widths)], out=planes)
+    return bytes([len(rows), *widths]) + zstandard.compress(planes, 1)
 
 
 def unpack(parcels: Iterable[pa.Scalar]) -> np.ndarray:
     """The records of one or more packed matrices."""
     matrices = []
-    for parcel in parcels:
-        data = parcel.as_buffer()
-        planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], 8, -1)
-        matrices.append(np.stack(planes.transpose(1, 0, 2), axis=-1).view("<i8")[..., 0])
-    return np.concatenate(matrices, axis=1)
+    for data in (memoryview(parcel.as_buffer()) for parcel in parcels):
+        widths = list(data[1 : 1 + data[0]])
+        planes = iter(np.frombuffer(zstandard.decompress(data[1 + data[0] :]), np.uint8).reshape(sum(widths), -1))
+        matrices.append([list(islice(planes, width)) for width in widths])
+    bounds = np.cumsum([0, *(len(matrix[0][0]) for matrix in matrices)]).tolist()
+    octets = np.zeros((len(matrices[0]), bounds[-1], 8), np.uint8)
+    for matrix, (start, stop) in zip(matrices, pairwise(bounds)):
+        for row, planes in enumerate(matrix):
+            for place, plane in enumerate(planes):
+                octets[row, start:stop, place] = plane
+    return octets.view("<i8")[..., 0]
 
 
 @dataclass(frozen=True)
@@ -48,6 +57,9 @@ class Routes:
     n_shards: int
     fan_out: int = FAN_OUT
 
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        return (scramble(keys) % self.n_shards).view(np.int64)
+
     def send(self, records: np.ndarray) -> pa.RecordBatch:
         return _divide(records, self._widths()[0])
 

@@ -165,7 +165,7 @@ class _Windows:
 
     def _phrase_hashes(self, words: Words) -> np.ndarray:
         """A non-negative hash of the phrase that starts at each word."""
-        hashes = np.append(words.hashes(), np.zeros(self._phrase_words, np.uint64))
+        hashes = np.append(words.hashes()[words.ids], np.zeros(self._phrase_words, np.uint64))
         phrases = np.zeros(len(words.ids), np.uint64)
         for offset in range(self._phrase_words):
             phrases *= np.uint64(0x100000001B3)

@@ -32,12 +32,13 @@ from tallymap.operators.joins import sized
 
 # The baseline is a unigram model that adds this to every count.
 BASE_SMOOTHING = 0.1
-# Log probabilities are summed as multiples of this, so that the order of the sum does not matter.
+# Losses, the negated log probabilities, are summed as multiples of this, so that the order of the sum does not matter.
 _UNIT = 2.0**-32
 # Hashed words are negative and the most frequent ones are numbered from 0. This one ends a text and opens the next.
 _BOUNDARY = -1
 _SHARDS = "shard bigint, pairs binary, words binary, n_tokens bigint, n_tables bigint, n_parent_tables double"
-_SUMS = ("n_tokens", "n_known", "base_score", "score")
+_DOCUMENT_SUMS = ["doc_id", "n_tokens", "n_known", "base_loss", "loss"]
+_MERGED_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -78,15 +79,14 @@ def score_documents(docs: DataFrame, is_training: Column, settings: Settings = S
     )
     franchise = _Franchise.plan(texts, settings)
     shards, parent_totals = franchise.sample(texts)
-    sums = franchise.score(texts, shards, parent_totals).groupBy("doc_id").agg(*(F.sum(s).alias(s) for s in _SUMS))
-    return sums.select(
+    return franchise.score(texts, shards, parent_totals).select(
         F.nullif("doc_id", F.lit(-(2**63))).alias("doc_id"),
         "n_tokens",
         "n_known",
         F.lit(franchise.train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") * _UNIT).alias("base_score"),
-        (F.col("score") * _UNIT).alias("score"),
-        F.pow(10, -F.col("score") * _UNIT / F.col("n_tokens")).alias("perplexity"),
+        (-F.col("base_loss") * _UNIT).alias("base_score"),
+        (-F.col("loss") * _UNIT).alias("score"),
+        F.pow(10, F.col("loss") * _UNIT / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -118,8 +118,8 @@ class _Shard:
     def store(self, n_parent_tables: float) -> pa.Table:
         row = {
             "shard": self.number,
-            "pairs": pack(np.stack([self.dish, self.context, self.customers, self.tables, self.kept_tables])),
-            "words": pack(np.vstack([self.words, self.counts, self.parent_tables, self.kept_totals])),
+            "pairs": pack([self.dish, self.context, self.customers, self.tables, self.kept_tables]),
+            "words": pack([self.words, self.counts, self.parent_tables, *self.kept_totals]),
             "n_tokens": self.n_tokens,
             "n_tables": self.tables.sum(),
             "n_parent_tables": float(n_parent_tables),
@@ -127,7 +127,7 @@ class _Shard:
         return pa.Table.from_pylist([row])
 
     def by_word(self, role: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(role, amounts, len(self.words)).astype(np.int64)
+        return _sums(role, amounts, len(self.words))
 
 
 @dataclass(frozen=True)
@@ -186,7 +186,7 @@ class _Franchise:
         return shards.rows, parent_totals[self.settings.burn_in :]
 
     def score(self, texts: DataFrame, shards: DataFrame, parent_totals: list[tuple[int, int]]) -> DataFrame:
-        """Stream all tokens past their shards, for partial sums per document. A busy shard is served by copies."""
+        """Stream all tokens past their shards, and sum their losses by document. A busy shard is served by copies."""
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "parcel"):
@@ -195,7 +195,8 @@ class _Franchise:
                     if is_shard[start]:
                         answers = self._answers(_Shard.load(batch[stop - 1 : stop]), parent_totals)
                     else:
-                        yield answers.by_document(*unpack(batch["parcel"][start:stop])[1:])
+                        sums = answers.by_document(*unpack(batch["parcel"][start:stop])[1:])
+                        yield self.routes.send(np.stack([self.routes.shard_of(sums[0]), *sums]))
 
         n_copies = F.ceil(F.col("n_tokens") / (4 * self.settings.shard_tokens))
         copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
@@ -204,34 +205,40 @@ class _Franchise:
         tokens = tokens.select("shard", "parcel", F.zeroifnull(F.crc32("parcel") % F.col("n_copies")).alias("copy"))
         together = copies.unionByName(tokens, allowMissingColumns=True).repartition("shard", "copy")
         in_turn = together.sortWithinPartitions("shard", "copy", F.col("pairs").isNull())
-        return in_turn.mapInArrow(answer, ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMS)))
+        partial = self.routes.deliver(in_turn.mapInArrow(answer, PARCELS))
+        return partial.groupBy("shard").applyInArrow(_document_sums, ", ".join(f"{n} bigint" for n in _DOCUMENT_SUMS))
 
-    def _locate(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """The row, shard, context and dish of each token of some texts."""
-        tokens, row = _tokens(batch)
+    def _locate(self, words: np.ndarray, context: np.ndarray, dish: np.ndarray) -> list[np.ndarray]:
+        """The shard of each pair of positions in ``words``, and the codes of both."""
         frequent, n_parts = self.frequent.value
-        rank = frequent.get_indexer(tokens)
-        dish = np.where(rank >= 0, rank, tokens)
-        context, scrambled = np.roll(dish, 1), (scramble(dish) >> 2).view(np.int64)
-        return row, (scrambled + np.roll(scrambled, 1) % n_parts[rank]) % self.routes.n_shards, context, dish
+        rank = frequent.get_indexer(words)
+        codes = np.where(rank >= 0, rank, words)
+        scrambled = (scramble(codes) >> 2).view(np.int64)
+        shard, n_parts = (scrambled % self.routes.n_shards)[dish], n_parts[rank]
+        split = np.flatnonzero((n_parts > 1)[dish])
+        shard[split] = (shard[split] + scrambled[context[split]] % n_parts[dish[split]]) % self.routes.n_shards
+        return [shard, codes[context], codes[dish]]
 
     def _count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, shard, context, dish = self._locate(batch)
-            customers = batch["is_training"].to_numpy(zero_copy_only=False)[row]
-            yield self.routes.send(_merge_pairs(np.stack([shard, context, dish, customers, np.ones_like(row)])))
+            words, tokens, is_training = _tokens(batch, "is_training")
+            keys = np.sort(tokens << 32 | np.roll(tokens, 1) << 1 | is_training)
+            bounds = run_bounds(keys >> 1)
+            pairs, customers = keys[bounds[:-1]], _run_sums(keys & 1, bounds)
+            located = self._locate(words, (pairs & 0xFFFFFFFF) >> 1, pairs >> 32)
+            yield self.routes.send(np.stack([*located, customers, np.diff(bounds)]))
 
     def _send_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, shard, context, dish = self._locate(batch)
-            yield self.routes.send(np.stack([shard, batch["doc_id"].to_numpy()[row], context, dish]))
+            words, tokens, doc_ids = _tokens(batch, "doc_id")
+            yield self.routes.send(np.stack([*self._locate(words, np.roll(tokens, 1), tokens), doc_ids]))
 
     def _report(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each shard holds of each word: its tokens, the tables that serve it, and those of its restaurant."""
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = _Shard.load(batch[row : row + 1])
-                adder = (scramble(shard.words) % self.routes.n_shards).astype(np.int64)
+                adder = self.routes.shard_of(shard.words)
                 held = (shard.dish, shard.customers), (shard.dish, shard.tables), (shard.context, shard.tables)
                 sender = np.full(len(adder), shard.number)
                 yield self.routes.send(np.stack([adder, sender, shard.words, *(shard.by_word(*x) for x in held)]))
@@ -239,9 +246,9 @@ class _Franchise:
     def _add_up(self, reports: pa.Table) -> pa.Table:
         """Answer each report with the word's totals over all shards."""
         records = unpack(reports["parcel"])[1:]
-        word = pd.factorize(records[1])[0]
+        word, words = pd.factorize(records[1])
         for amounts in records[2:]:
-            amounts[:] = np.bincount(word, amounts)[word]
+            amounts[:] = _sums(word, amounts, len(words))[word]
         return pa.table(self.routes.send(records))
 
     def _reseat(self, row: pa.Table, totals: pa.Table, epoch: int, n_customers: int, n_tables: int) -> pa.Table:
@@ -291,8 +298,8 @@ class _Franchise:
             )
         base = (shard.counts + BASE_SMOOTHING) / (self.train_tokens + BASE_SMOOTHING * (self.train_words + 1))
         pairs = pd.Index(shard.dish * len(shard.words) + shard.context)
-        scores = np.log10(probability / len(parent_totals))
-        return _Answers(pd.Index(shard.words), shard.counts > 0, _in_units(np.log10(base)), pairs, _in_units(scores))
+        losses = _loss(probability / len(parent_totals))
+        return _Answers(pd.Index(shard.words), shard.counts > 0, _loss(base), pairs, losses)
 
 
 @dataclass(frozen=True)
@@ -301,56 +308,66 @@ class _Answers:
 
     words: pd.Index
     is_known: np.ndarray
-    base_scores: np.ndarray
+    base_losses: np.ndarray
     pairs: pd.Index
-    scores: np.ndarray
+    losses: np.ndarray
 
-    def by_document(self, doc_ids: np.ndarray, context: np.ndarray, dish: np.ndarray) -> pa.RecordBatch:
+    def by_document(self, context: np.ndarray, dish: np.ndarray, doc_ids: np.ndarray) -> list[np.ndarray]:
         dish = self.words.get_indexer(dish)
         pair = self.pairs.get_indexer(dish * len(self.words) + self.words.get_indexer(context))
         bounds = run_bounds(doc_ids)
-        amounts = self.is_known[dish].astype(np.int64), self.base_scores[dish], self.scores[pair]
-        sums = [np.diff(bounds), *(np.add.reduceat(values, bounds[:-1]) for values in amounts)]
-        return pa.record_batch([doc_ids[bounds[:-1]], *sums], ["doc_id", *_SUMS])
+        amounts = self.is_known[dish], self.base_losses[dish], self.losses[pair]
+        return [doc_ids[bounds[:-1]], np.diff(bounds), *(_run_sums(values, bounds) for values in amounts)]
 
 
-def _in_units(log_probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(log_probabilities / _UNIT).astype(np.int64)
+def _loss(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log10(probabilities) / _UNIT).astype(np.int64)
 
 
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed tokens of some texts, and the row of each."""
-    words = Words.of(pc.ascii_lower(batch["text"]))
-    tokens = np.insert((words.hashes() | np.uint64(2**63)).view(np.int64), words.offsets[1:], _BOUNDARY)
-    return tokens, np.repeat(np.arange(batch.num_rows), np.diff(words.offsets) + 1)
+def _sums(groups: np.ndarray, amounts: np.ndarray, n_groups: int) -> np.ndarray:
+    sums = np.zeros(n_groups, np.int64)
+    np.add.at(sums, groups, amounts)
+    return sums
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        tokens, row = _tokens(batch)
-        word, words = pd.factorize(tokens)
-        trained = np.bincount(word[batch["is_training"].to_numpy(zero_copy_only=False)[row]], minlength=len(words))
-        yield pa.record_batch({"word": words, "count": np.bincount(word), "trained": trained})
+def _run_sums(amounts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(0, np.cumsum(amounts))[bounds])
+
 
+def _tokens(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashed words of some texts, each token's position among them, and its row's ``column``."""
+    split = Words.of(pc.ascii_lower(batch["text"]))
+    words = np.append((split.hashes() | np.uint64(2**63)).view(np.int64), _BOUNDARY)
+    tokens = np.insert(split.ids, split.offsets[1:], len(words) - 1).astype(np.int64)
+    return words, tokens, np.repeat(batch[column].to_numpy(zero_copy_only=False), np.diff(split.offsets) + 1)
 
-def _merge_pairs(records: np.ndarray) -> np.ndarray:
-    """Add up records of (shard, context, dish, customers, tokens) by pair."""
-    pair, keys = pd.factorize(pd.factorize(records[1])[0] << 32 | pd.factorize(records[2])[0])
-    example = np.empty(len(keys), np.int64)
-    example[pair] = np.arange(len(pair))
-    sums = [np.bincount(pair, amounts).astype(np.int64) for amounts in records[3:]]
-    return np.vstack([records[:3].take(example, axis=1), *sums])
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words, tokens, is_training = _tokens(batch, "is_training")
+        trained = np.bincount(tokens[is_training], minlength=len(words))
+        yield pa.record_batch({"word": words, "count": np.bincount(tokens), "trained": trained})
 
 
 def _first_seating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge a shard's counts as they arrive, and start each pair with the square root of its customers as tables."""
-    records = np.empty((5, 0), np.int64)
-    for batch in slices(batches, "parcel"):
-        records = _merge_pairs(np.hstack([records, unpack(batch["parcel"])]))
-    indexes, words = pd.factorize(records[1:3].ravel(), sort=True)
-    context, dish = indexes.reshape(2, -1)
-    order = np.argsort(dish * len(words) + context)
-    customers, nothing = records[3][order], np.zeros(len(words), np.int64)
-    pairs = dish[order], context[order], customers, np.sqrt(customers).astype(np.int64), np.zeros_like(customers)
-    totals = np.empty((0, len(words)), np.int64)
-    yield from _Shard(records[0, 0], *pairs, words, nothing, nothing, totals, records[4].sum()).store(0).to_batches()
+    merged, n_tokens = np.empty((3, 0), np.int64), 0
+    for batch in slices(batches, "parcel", _MERGED_BYTES):
+        records = unpack(batch["parcel"])
+        merged, n_tokens = np.hstack([merged, records[1:4]]), n_tokens + records[4].sum()
+        indexes, words = pd.factorize(merged[:2].ravel(), sort=True)
+        keys = indexes[merged.shape[1] :] << 32 | indexes[: merged.shape[1]]
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        dish, context = np.divmod(keys[order[bounds[:-1]]], 2**32)
+        customers = _run_sums(merged[2][order], bounds)
+        merged = np.stack([words[context], words[dish], customers])
+    pairs = dish, context, customers, np.sqrt(customers).astype(np.int64), np.zeros_like(customers)
+    nothing, totals = np.zeros(len(words), np.int64), np.empty((0, len(words)), np.int64)
+    yield from _Shard(records[0, 0], *pairs, words, nothing, nothing, totals, n_tokens).store(0).to_batches()
+
+
+def _document_sums(parcels: pa.Table) -> pa.Table:
+    _, doc_ids, *amounts = unpack(parcels["parcel"])
+    document, doc_ids = pd.factorize(doc_ids)
+    return pa.table([doc_ids, *(_sums(document, values, len(doc_ids)) for values in amounts)], _DOCUMENT_SUMS)

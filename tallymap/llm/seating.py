@@ -10,12 +10,14 @@ from functools import cached_property
 
 import numpy as np
 
-from tallymap.llm.arrays import portions, scramble
+from tallymap.llm.arrays import scramble
 
 # Stirling numbers are exact up to this many customers. Beyond it their ratios depend on little but tables per
 # customer, and are read from the last row.
 _EXACT_CUSTOMERS = 512
-_CELLS_AT_ONCE = 2**16
+# Products of fewer odds than this cannot overflow.
+_SHORT_PRODUCT = 16
+_CELLS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -58,23 +60,23 @@ class Restaurant:
         present number, many standard deviations wide, which leaves the same distribution invariant.
         """
         drawn = tables.copy()
-        openings = self.strength + self.discount * (all_tables - tables)
-        chances = parent - parent_gain * tables
         free = np.flatnonzero(customers > 1)
-        log_widths = np.ceil(np.log2(np.minimum(customers[free], 16 * np.sqrt(customers[free])))).astype(np.int8)
-        for log_width in np.unique(log_widths).tolist():
-            width, alike = 2**log_width, free[log_widths == log_width]
-            for some in portions(np.full(len(alike), width), _CELLS_AT_ONCE):
-                dishes = alike[some]
+        customers, tables, all_tables, parent, seeds = (
+            np.broadcast_to(values, drawn.shape)[free] for values in (customers, tables, all_tables, parent, seeds)
+        )
+        openings, chances = self.strength + self.discount * (all_tables - tables), parent - parent_gain * tables
+        log_widths = np.ceil(np.log2(np.minimum(customers, 16 * np.sqrt(customers)))).astype(np.int8)
+        for log_width in np.flatnonzero(np.bincount(log_widths)).tolist():
+            width, alike = 2**log_width, np.flatnonzero(log_widths == log_width)
+            for dishes in np.array_split(alike, min(len(alike) * width // _CELLS_AT_ONCE + 1, len(alike))):
                 n, noise = customers[dishes], scramble(seeds[dishes])
-                lowest = np.where(n <= width, 1, tables[dishes] - (noise % width).astype(np.int64))
-                options = lowest + np.arange(width)[:, None]
-                steps = np.clip(options - 1, 1, n - 1)
-                odds = (openings[dishes] + self.discount * steps) * (chances[dishes] + parent_gain * steps)
-                odds = np.maximum(odds, np.finfo(float).tiny) * self._stirling_ratios(n, steps)
-                log_weights = np.where((options >= 1) & (options <= n), np.log(odds).cumsum(axis=0), -np.inf)
-                running = np.exp(log_weights - log_weights.max(axis=0)).cumsum(axis=0)
-                drawn[dishes] = lowest + (running <= running[-1] * ((noise >> 32) / 2**32)).sum(axis=0)
+                lowest = np.where(n <= width, 1, tables[dishes] - (noise & (width - 1)).view(np.int64))
+                steps = lowest + np.arange(width - 1)[:, None]
+                inside = np.clip(steps, 1, n - 1)
+                odds = (openings[dishes] + self.discount * inside) * (chances[dishes] + parent_gain * inside)
+                odds = np.maximum(odds, np.finfo(float).tiny) * self._stirling_ratios(n, inside)
+                running = _weights(odds, steps, n).cumsum(axis=0)
+                drawn[free[dishes]] = lowest + (running <= running[-1] * ((noise >> 32) / 2**32)).sum(axis=0)
         return drawn
 
     def _stirling_ratios(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -93,3 +95,15 @@ class Restaurant:
             ratios = np.append((1 + (n - (k + 1) * self.discount) * ratios) / (one_less + n - k * self.discount), 0)
             scaled[n + 1, k] = k * ratios[:-1]
         return scaled
+
+
+def _weights(odds: np.ndarray, steps: np.ndarray, customers: np.ndarray) -> np.ndarray:
+    """The weight of each number of tables from ``steps[0]`` on, given the ``odds`` of one table more at each step."""
+    weights = np.ones((len(odds) + 1, len(customers)))
+    if len(odds) < _SHORT_PRODUCT:
+        np.cumprod(odds * (steps < customers), axis=0, out=weights[1:])
+        return weights
+    weights[1:] = odds
+    options = np.vstack([steps[:1], steps + 1])
+    logarithms = np.where((options >= 1) & (options <= customers), np.log(weights).cumsum(axis=0), -np.inf)
+    return np.exp(logarithms - logarithms.max(axis=0))
