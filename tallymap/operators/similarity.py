@@ -63,7 +63,7 @@ def sharing_a_phrase(queries: DataFrame, options: DataFrame) -> DataFrame:
     """``(scope, query, option)`` of every option that has a selective phrase of the query.
 
     Abbreviating a name, misspelling a word or dropping common words leaves such a phrase intact. Phrases are a
-    name's spelled-out words, its pairs of adjacent ones, and its initials; those that no option has are ignored.
+    name's spelled-out words and its pairs of adjacent ones, or failing those its initials; unknown ones are ignored.
     A query whose words are all known is also paired by its rarest phrase, however common that is.
     """
 
@@ -79,7 +79,9 @@ def sharing_a_phrase(queries: DataFrame, options: DataFrame) -> DataFrame:
 
     own, count = Window.partitionBy("scope", "query"), F.col("count")
     has_unknown_word = F.bool_or(F.isnull(count) & ~F.col("phrase").rlike("[ .]")).over(own)
-    is_used = (count <= SELECTIVE_OPTIONS) | (count == F.min(count).over(own)) & ~has_unknown_word
+    is_selective, is_initials = count <= SELECTIVE_OPTIONS, F.col("phrase").endswith(".")
+    needs_initials = F.count_if(is_selective & ~is_initials).over(own) == 0
+    is_used = is_selective & (~is_initials | needs_initials) | (count == F.min(count).over(own)) & ~has_unknown_word
     used = counted.withColumn("is_used", is_used).where("is_used").select("scope", "query", "phrase")
     return lookup(offered, used, ["scope", "phrase"]).select("scope", "query", "option").distinct()
 
