@@ -22,7 +22,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those for which no language is more likely than not.
+    """Drop the documents without a letter, and those for which no learned language is more likely than not.
 
     The languages are learned from the documents' own ``lang``. If none has one, only the first test can be made.
     Null and empty texts go. Null ids, labels and sources do not matter, and repeated rows stay or go together.

@@ -27,12 +27,15 @@ MAX_LANGUAGES = 500
 DOCS_PER_LANGUAGE = 10_000
 # These shares of a language's probability follow the mean of all languages, and the uniform distribution.
 POOLED_SHARE, UNIFORM_SHARE = 0.01, 0.0001
+# A stand-in for all unlearned languages gives each piece this share of the uniform probability. So it outweighs the
+# learned ones only for a text that is mostly made of pieces which they never use.
+UNLEARNED_SHARE = 0.01
 _LATTICE_CELLS = 2**19
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """``log_probabilities`` has a row per piece of ``vocabulary`` and a column for each of ``languages``."""
+    """``log_probabilities`` has a row per piece, a column for each of ``languages``, and a last for all others."""
 
     languages: list[str]
     vocabulary: Vocabulary
@@ -43,7 +46,8 @@ class LanguageModels:
         """A struct of the likeliest language of the whole ``text``, ``lang``, and its posterior ``score``.
 
         It is ``und`` with a score of 0 if the text is null or has no letter, or if no language was learned. Of
-        languages that tie, the first in text order wins.
+        languages that tie, the first in text order wins. A text that fits none, as in an unlearned script, gets the
+        nearest one with a score near 0.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -54,8 +58,9 @@ class LanguageModels:
             for texts in batches:
                 for some in portions(byte_lengths(texts), 2 * SLICE_BYTES):
                     joint = self.log_likelihoods(texts[some]) + self.log_priors
-                    score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-                    language = pa.array(self.languages).take(joint.argmax(axis=1))
+                    learned = joint[:, :-1]
+                    score = np.exp(learned.max(axis=1) - np.logaddexp.reduce(joint, axis=1))
+                    language = pa.array(self.languages).take(learned.argmax(axis=1))
                     yield pa.StructArray.from_arrays([language, score], ["lang", "score"])
 
         return F.when(has_letter(text), likeliest(text)).otherwise(unknown)
@@ -63,8 +68,8 @@ class LanguageModels:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The natural log of each lower-cased text's probability in each language."""
         words = Words.of(pc.utf8_lower(texts))
-        by_word = np.zeros((len(words.distinct), len(self.languages)))
-        for word, lattice in self.vocabulary.lattices(words.distinct, _LATTICE_CELLS // len(self.languages)):
+        by_word = np.zeros((len(words.distinct), len(self.log_priors)))
+        for word, lattice in self.vocabulary.lattices(words.distinct, _LATTICE_CELLS // len(self.log_priors)):
             np.add.at(by_word, word, lattice.log_likelihoods(self.log_probabilities))
         text = words.text_of_word()
         return np.column_stack([np.bincount(text, scores.take(words.ids), len(texts)) for scores in by_word.T])
@@ -111,8 +116,9 @@ def fit_languages(
         smoothing = POOLED_SHARE * own.mean(axis=1, keepdims=True) + UNIFORM_SHARE / vocabulary.size
         log_probabilities = np.log((1 - POOLED_SHARE - UNIFORM_SHARE) * own + smoothing)
     counts.discard()
-    priors = np.array(list(sizes.values())) / sum(sizes.values())
-    return LanguageModels(list(sizes), vocabulary, log_probabilities, np.log(priors))
+    unlearned = np.full(vocabulary.size, np.log(UNLEARNED_SHARE / vocabulary.size))
+    priors = np.array([*sizes.values(), 1]) / (sum(sizes.values()) + 1)
+    return LanguageModels(list(sizes), vocabulary, np.column_stack([log_probabilities, unlearned]), np.log(priors))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,9 @@ def test_each_stage_drops_only_what_it_should_and_the_stream_follows_the_mixture
     spark, long = cramped_spark, prose("long", 40_000)
     clean = [(n, prose(n, 50), "aa", "hot" if n < 200 else f"s{n % 3}") for n in range(320)]
     clean += [(400, long, None, None), (401, prose(1, 50, "šč ví zd ął"), "bb", "s0")]
+    foreign = (503, prose(1, 50, "жи до ву ша"), None, "s0")
     planted = {
-        "language_id": [(500, None, "aa", "s0"), (501, "", None, "s0"), (502, "1 2 3 !", "aa", "s0")],
+        "language_id": [(500, None, "aa", "s0"), (501, "", None, "s0"), (502, "1 2 3 !", "aa", "s0"), foreign],
         "simhash_near_dedup": [(600, clean[0][1], "aa", "s1"), (601, f"{long} more", "aa", "s1"), clean[250]],
         "benchmark_decontamination": [(700, f"{prose(-1, 200)} {ITEM.upper()} {prose(-2, 9)}", "aa", "s2")],
     }

@@ -1,4 +1,3 @@
-import math
 import zlib
 
 import numpy as np
@@ -57,13 +56,14 @@ def test_odd_rows_neither_teach_nor_break_and_whole_texts_count(spark, vocabular
     labelled = [(n, prose(n, 40, parts), lang) for lang, parts in SYLLABLES.items() for n in range(30)]
     odd = [(None, text, "aa") for text in ODD_TEXTS] + [(7, "unlabelled", None), (8, "ka" * 50_000, "aa")]
     models = fit_languages(documents(spark, labelled + labelled[:3] + odd), vocabulary, docs_per_language=20)
-    assert np.allclose(np.exp(models.log_probabilities).sum(axis=0), 1)
+    assert np.allclose(np.exp(models.log_probabilities[:, :-1]).sum(axis=0), 1)
 
     turning = prose(1, 3000, SYLLABLES["aa"]) + " " + prose(2, 60_000, SYLLABLES["bb"])
-    texts = [None, "", "12 34 !!", turning, prose(3, 30_000, SYLLABLES["cc"]).replace(" ", ""), "KALO", "Ж"]
+    texts = [None, "", "12 34 !!", turning, prose(3, 30_000, SYLLABLES["cc"]).replace(" ", ""), "KALO"]
+    texts.append("Это другой язык, которого никто не учил")
     found = guesses(models, documents(spark, enumerate(texts)))
     assert [lang for lang, _ in found[:6]] == ["und", "und", "und", "bb", "cc", "aa"]
-    assert found[0][1] == 0 and found[6][0] in SYLLABLES and math.isfinite(found[6][1])
+    assert found[0][1] == 0 and found[6][0] in SYLLABLES and found[6][1] < 0.01 < 0.99 < found[4][1] <= 1
 
 
 def test_a_tie_goes_to_the_first_language(spark, vocabulary):
