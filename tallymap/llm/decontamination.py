@@ -12,7 +12,6 @@ Windows with too few votes to reach the threshold for any item are skipped, whic
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +21,7 @@ from tallymap.llm.staging import Staged
 from tallymap.operators.joins import equi_join, lookup
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
+_WINDOW = ("owner", "origin", "start", "stop")
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     votes = _Votes(2 * sizes[-1] * unknown_weight)
 
     weighted = Staged(lookup(terms.rows, weights, ["shingle"])).rows
-    hits = Staged(lookup(_shingles(docs, "doc_id", matching), weights, ["shingle"]).distinct()).rows
+    found = Staged(lookup(_shingles(docs, "doc_id", matching), weights, ["shingle"]).distinct())
+    hits = _by_stretch(found.rows, sizes[-1])
     windows = _window_fingerprints(hits, sizes, votes, matching)
     candidates = _within_radius(windows, _item_fingerprints(weighted, votes), matching)
     verified = _similarities(candidates, hits, weighted, unknown_weight)
@@ -100,22 +101,33 @@ class _Votes:
         self._ones = F.lit(sum(1 << shift for shift in range(0, 64, self.n_longs))).cast("bigint")
 
     def cast(self, shingle: str, weight: Column) -> list[Column]:
-        bits = (F.shiftright(F.xxhash64(shingle), shift).bitwiseAND(self._ones) for shift in range(self.n_longs))
-        return [weight * some for some in bits]
+        shifts = reversed(range(self.n_longs))
+        return [weight * F.shiftright(F.xxhash64(shingle), shift).bitwiseAND(self._ones) for shift in shifts]
 
-    def bias(self, weight: Column) -> Column:
-        """Adding this makes each counter above half of ``weight`` carry into its second highest bit."""
-        return (2 ** (self.n_longs - 2) - 1 - F.shiftright(weight, 1)) * self._ones
+    def fingerprint(self, sums: Column, weight: Column) -> Column:
+        """The bits whose counter in the array ``sums`` is above half of ``weight``.
 
-    def fingerprint(self, sums: list[Column], bias: Column) -> Column:
-        carries = (F.shiftright(counters + bias, self.n_longs - 2).bitwiseAND(self._ones) for counters in sums)
-        return reduce(lambda bits, more: bits.bitwiseOR(more), map(F.shiftleft, carries, range(self.n_longs)))
+        A bias makes just those carry into their second highest bit. This is a fold, because written out term by term
+        it gives a generated method so large that the JVM does not compile it.
+        """
+        bias = (2 ** (self.n_longs - 2) - 1 - F.shiftright(weight, 1)) * self._ones
+
+        def add_bits(bits: Column, counters: Column) -> Column:
+            carries = F.shiftright(counters + bias, self.n_longs - 2).bitwiseAND(self._ones)
+            return F.shiftleft(bits, 1).bitwiseOR(carries)
+
+        return F.aggregate(sums, F.lit(0).cast("bigint"), add_bits)
+
+
+def _computed_once(*columns: Column) -> Column:
+    """``columns``, through a generator. Spark would otherwise compute them anew for each use after an explode."""
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def _shingles(rows: DataFrame, key: str, matching: Matching) -> DataFrame:
     """``(owner, size, position, shingle)``: each shingle of each text, and how many that text has."""
     owner = F.struct(F.col(key).alias("id"), F.xxhash64("text").alias("version")).alias("owner")
-    words = rows.select(owner, F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
+    words = rows.select(_computed_once(owner, F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")))
     size = F.size("words") - matching.shingle_words + 1
     placed = words.select("*", F.explode(F.when(size > 0, F.sequence(F.lit(0), size - 1))).alias("position"))
     shingle = F.concat_ws(" ", *(F.get("words", F.col("position") + n) for n in range(matching.shingle_words)))
@@ -124,23 +136,27 @@ def _shingles(rows: DataFrame, key: str, matching: Matching) -> DataFrame:
 
 def _item_fingerprints(weighted: DataFrame, votes: _Votes) -> DataFrame:
     weight = F.col("weight") * F.col("count")
-    fingerprint = votes.fingerprint([F.sum(some) for some in votes.cast("shingle", weight)], votes.bias(F.sum(weight)))
+    fingerprint = votes.fingerprint(F.array(*map(F.sum, votes.cast("shingle", weight))), F.sum(weight))
     return weighted.groupBy("item", F.col("size").alias("length")).agg(
         F.sum(weight).alias("item_weight"), fingerprint.alias("item_fingerprint")
     )
 
 
-def _window_fingerprints(hits: DataFrame, sizes: list[int], votes: _Votes, matching: Matching) -> DataFrame:
-    """``(owner, start, stop, length, fingerprint)`` of each window that has enough hits, from running sums of votes.
+def _by_stretch(hits: DataFrame, longest: int) -> DataFrame:
+    """Each hit once for every *stretch* that needs it, partitioned by stretch.
 
-    A *stretch* holds the windows that start in as many positions as the longest item has, so it is bounded however
-    long the document is.
+    A stretch has the windows that start in the ``longest`` positions from its ``origin``, so it is bounded however
+    long the document is. Hits are few but make many windows, so their partitions are not merged for being small.
     """
-    longest = sizes[-1]
-    needs = [max(math.ceil(matching.min_similarity * size - 1e-9), 1) for size in sizes]
     own = F.col("position") - F.col("position") % longest
     placed = hits.withColumn("origin", F.explode(F.array(own, own - longest))).where(F.col("origin") >= 0)
+    return placed.repartition(int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions")), "owner", "origin")
 
+
+def _window_fingerprints(hits: DataFrame, sizes: list[int], votes: _Votes, matching: Matching) -> DataFrame:
+    """The weight and ``fingerprint`` of each window that has enough hits, from running sums of their votes."""
+    longest = sizes[-1]
+    needs = [max(math.ceil(matching.min_similarity * size - 1e-9), 1) for size in sizes]
     in_order = Window.partitionBy("owner", "origin").orderBy("position")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     amounts = [F.col("weight"), *votes.cast("shingle", F.col("weight"))]
@@ -150,25 +166,23 @@ def _window_fingerprints(hits: DataFrame, sizes: list[int], votes: _Votes, match
         F.array_repeat(F.row_number().over(in_order) - 1, F.col("position") - previous).alias("hits_before"),
         F.array(*(F.sum(amount).over(so_far) for amount in amounts)).alias("sums"),
     )
+    arrays = (
+        F.col("hits.position").alias("positions"),
+        F.flatten("hits.hits_before").alias("hits_before"),
+        F.concat(F.array_repeat(F.lit(0).cast("bigint"), len(amounts)), F.flatten("hits.sums")).alias("sums"),
+    )
     stretches = (
-        placed.select("owner", "origin", "size", hit.alias("hit"))
+        hits.select("owner", "origin", "size", hit.alias("hit"))
         .groupBy("owner", "origin", "size")
         .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
-        .select(
-            "owner",
-            "origin",
-            "size",
-            F.col("hits.position").alias("positions"),
-            F.flatten("hits.hits_before").alias("hits_before"),
-            F.concat(F.array_repeat(F.lit(0).cast("bigint"), len(amounts)), F.flatten("hits.sums")).alias("sums"),
-        )
+        .select("owner", "origin", "size", _computed_once(*arrays))
     )
 
     def hits_before(position: str) -> Column:
         return F.coalesce(F.get("hits_before", F.col(position) - F.col("origin")), F.size("positions"))
 
-    def in_window(amount: int) -> Column:
-        return F.get("sums", F.col("last") + amount) - F.get("sums", F.col("first") + amount)
+    def sums_before(position: str) -> Column:
+        return F.slice("sums", hits_before(position) * len(amounts) + 1, len(amounts)).alias(f"before_{position}")
 
     # A window that the end of the document cuts short may match with fewer hits, so all lengths are tried there.
     reaches_end = F.element_at("positions", -1) + F.col("length") > F.col("size")
@@ -183,12 +197,13 @@ def _window_fingerprints(hits: DataFrame, sizes: list[int], votes: _Votes, match
             hits_before("stop") - hits_before("start") + 1e-9
             >= matching.min_similarity * (F.col("stop") - F.col("start"))
         )
-        .withColumns({"first": hits_before("start") * len(amounts), "last": hits_before("stop") * len(amounts)})
-        .withColumn("window_weight", in_window(0))
-        .withColumn("bias", votes.bias(F.col("window_weight")))
+        .select(*_WINDOW, "length", _computed_once(sums_before("start"), sums_before("stop")))
+        .withColumn("sums", F.zip_with("before_stop", "before_start", lambda later, earlier: later - earlier))
     )
-    fingerprint = votes.fingerprint([in_window(amount) for amount in range(1, len(amounts))], F.col("bias"))
-    return windows.select("owner", "start", "stop", "length", "window_weight", fingerprint.alias("fingerprint"))
+    # Neither is ever null. Saying so spares the join a test for which both would be computed again.
+    weight = F.zeroifnull(F.col("sums")[0])
+    fingerprint = F.zeroifnull(votes.fingerprint(F.slice("sums", 2, votes.n_longs), weight)).alias("fingerprint")
+    return windows.select(*_WINDOW, "length", weight.alias("window_weight"), fingerprint)
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
@@ -210,17 +225,17 @@ def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) ->
     is_heavy_enough = F.col("window_weight") / F.col("item_weight") >= matching.min_similarity
     probes = windows.select("*", keys("fingerprint"))
     found = lookup(probes, index, ["length", "block", "key"], condition=is_near & is_heavy_enough)
-    return found.select("owner", "start", "stop", "item", "item_weight").distinct()
+    return found.select(*_WINDOW, "item", "item_weight").distinct()
 
 
 def _similarities(candidates: DataFrame, hits: DataFrame, weighted: DataFrame, unknown_weight: int) -> DataFrame:
     """Add the weight that window and item share over the weight that either has. Repeated shingles count each time."""
-    positions = candidates.withColumn("position", F.explode(F.sequence("start", F.col("stop") - 1)))
-    in_window = Staged(
-        positions.join(hits.hint("merge"), ["owner", "position"])
+    is_inside = F.col("position").between(F.col("start"), F.col("stop") - 1)
+    in_window = (
+        equi_join(candidates, hits.hint("merge"), ["owner", "origin"], condition=is_inside)
         .groupBy(*candidates.columns, "shingle", "weight")
         .agg(F.count("*").alias("found"))
-    ).rows
+    )
     compared = lookup(in_window, weighted.select("item", "shingle", "count"), ["item", "shingle"], "left")
     shared = F.sum(F.col("weight") * F.least("found", F.zeroifnull("count")))
     unknown = unknown_weight * (F.col("stop") - F.col("start") - F.sum("found"))
