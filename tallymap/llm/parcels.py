@@ -19,9 +19,10 @@ from tallymap.llm.words import slices
 
 PARCELS = "shard bigint, parcel binary"
 FAN_OUT = 1024
+Records = np.ndarray | Sequence[np.ndarray]
 
 
-def pack(records: np.ndarray | Sequence[np.ndarray]) -> bytes:
+def pack(records: Records) -> bytes:
     """Compress a matrix. The bytes of equal significance lie side by side, and leading zero bytes are left out."""
     rows = [np.ascontiguousarray(row, "<i8").view("<u8") for row in records]
     widths = [max((int(row.max(initial=0)).bit_length() + 7) // 8, 1) for row in rows]
@@ -46,12 +47,18 @@ def unpack(parcels: Iterable[pa.Scalar]) -> np.ndarray:
     return octets.view("<i8")[..., 0]
 
 
+def stable_order(shards: np.ndarray) -> np.ndarray:
+    """The order by shard in which records of one shard keep theirs. Short integers are sorted in linear time."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
 @dataclass(frozen=True)
 class Routes:
     """The way to ``n_shards`` shards.
 
     A task makes at most ``fan_out`` parcels of what it holds, so that they stay large. If there are more shards, a
-    parcel is meant for a range of them, and is divided again after each of a few shuffles.
+    parcel is meant for a range of them, and is divided again after each of a few shuffles. Records that are sent
+    together to one shard arrive together and in order.
     """
 
     n_shards: int
@@ -60,7 +67,7 @@ class Routes:
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return (scramble(keys) % self.n_shards).view(np.int64)
 
-    def send(self, records: np.ndarray) -> pa.RecordBatch:
+    def send(self, records: Records) -> pa.RecordBatch:
         return _divide(records, self._widths()[0])
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
@@ -77,12 +84,12 @@ class Routes:
         return widths
 
 
-def _divide(records: np.ndarray, width: int) -> pa.RecordBatch:
+def _divide(records: Records, width: int) -> pa.RecordBatch:
     """A parcel for each range of ``width`` shards. Records keep their order."""
     targets = records[0] // width
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+    order = stable_order(targets)
     bounds = run_bounds(targets[order])
-    parcels = [pack(records.take(order[start:stop], axis=1)) for start, stop in pairwise(bounds)]
+    parcels = [pack([row.take(order[start:stop]) for row in records]) for start, stop in pairwise(bounds)]
     return pa.record_batch({"shard": targets[order[bounds[:-1]]], "parcel": pa.array(parcels, pa.binary())})
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.llm.arrays import run_bounds, scramble
-from tallymap.llm.parcels import FAN_OUT, PARCELS, Routes, pack, unpack
+from tallymap.llm.parcels import FAN_OUT, PARCELS, Routes, pack, stable_order, unpack
 from tallymap.llm.seating import Restaurant
 from tallymap.llm.staging import Staged
 from tallymap.llm.words import Words, slices
@@ -36,9 +36,13 @@ BASE_SMOOTHING = 0.1
 _UNIT = 2.0**-32
 # Hashed words are negative and the most frequent ones are numbered from 0. This one ends a text and opens the next.
 _BOUNDARY = -1
-_SHARDS = "shard bigint, pairs binary, words binary, n_tokens bigint, n_tables bigint, n_parent_tables double"
+_SHARDS = (
+    "shard bigint, pairs binary, words binary, seating binary, totals binary, "
+    "n_tokens bigint, n_tables bigint, n_parent_tables double"
+)
 _DOCUMENT_SUMS = ["doc_id", "n_tokens", "n_known", "base_loss", "loss"]
-_MERGED_BYTES = 16 * 2**20
+# How much text, and how many bytes of parcels, a task counts at a time.
+_TEXT_BYTES, _MERGED_BYTES = 10 * 2**20, 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -90,41 +94,25 @@ def score_documents(docs: DataFrame, is_training: Column, settings: Settings = S
     )
 
 
-@dataclass
 class _Shard:
     """Some distinct word pairs with their seating. Pairs that are only scored have no customers.
 
-    ``dish`` and ``context`` point into the sorted ``words``. Each kept sample adds a row to ``kept_tables`` (by pair)
-    and three to ``kept_totals`` (by word): its customers and its tables in the parent, and its restaurant's tables.
+    ``dish`` and ``context`` point into the sorted ``words``. These and the ``customers`` never change, and stay packed
+    in ``row``. Each kept sample adds its tables to ``kept_tables``, and three rows to ``kept_totals``: each word's
+    customers and tables in the parent, and the tables of its own restaurant.
     """
 
-    number: int
-    dish: np.ndarray
-    context: np.ndarray
-    customers: np.ndarray
-    tables: np.ndarray
-    kept_tables: np.ndarray
-    words: np.ndarray
-    counts: np.ndarray
-    parent_tables: np.ndarray
-    kept_totals: np.ndarray
-    n_tokens: int
+    def __init__(self, row: pa.Table | pa.RecordBatch):
+        self.row, self.number = row, row["shard"][0].as_py()
+        (self.dish, self.context, self.customers), [self.words] = unpack(row["pairs"]), unpack(row["words"])
+        self.tables, self.kept_tables = unpack(row["seating"])
+        self.counts, self.parent_tables, *self.kept_totals = unpack(row["totals"])
 
-    @classmethod
-    def load(cls, row: pa.Table | pa.RecordBatch) -> "_Shard":
-        words = unpack(row["words"])
-        return cls(row["shard"][0].as_py(), *unpack(row["pairs"]), *words[:3], words[3:], row["n_tokens"][0].as_py())
-
-    def store(self, n_parent_tables: float) -> pa.Table:
-        row = {
-            "shard": self.number,
-            "pairs": pack([self.dish, self.context, self.customers, self.tables, self.kept_tables]),
-            "words": pack([self.words, self.counts, self.parent_tables, *self.kept_totals]),
-            "n_tokens": self.n_tokens,
-            "n_tables": self.tables.sum(),
-            "n_parent_tables": float(n_parent_tables),
-        }
-        return pa.Table.from_pylist([row])
+    def stored(self, n_parent_tables: float) -> pa.Table:
+        fixed = [self.row[name] for name in ("shard", "pairs", "words")]
+        packed = [pack([self.tables, self.kept_tables])], [pack([self.counts, self.parent_tables, *self.kept_totals])]
+        sums = self.row["n_tokens"], [self.tables.sum()], [n_parent_tables]
+        return pa.table([*fixed, *packed, *sums], self.row.schema.names)
 
     def by_word(self, role: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         return _sums(role, amounts, len(self.words))
@@ -193,10 +181,10 @@ class _Franchise:
                 is_shard = batch["pairs"].is_valid().to_numpy(zero_copy_only=False)
                 for start, stop in pairwise(run_bounds(is_shard)):
                     if is_shard[start]:
-                        answers = self._answers(_Shard.load(batch[stop - 1 : stop]), parent_totals)
+                        answers = self._answers(_Shard(batch[stop - 1 : stop]), parent_totals)
                     else:
                         sums = answers.by_document(*unpack(batch["parcel"][start:stop])[1:])
-                        yield self.routes.send(np.stack([self.routes.shard_of(sums[0]), *sums]))
+                        yield self.routes.send([self.routes.shard_of(sums[0]), *sums])
 
         n_copies = F.ceil(F.col("n_tokens") / (4 * self.settings.shard_tokens))
         copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
@@ -220,47 +208,47 @@ class _Franchise:
         return [shard, codes[context], codes[dish]]
 
     def _count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_TEXT_BYTES):
             words, tokens, is_training = _tokens(batch, "is_training")
             keys = np.sort(tokens << 32 | np.roll(tokens, 1) << 1 | is_training)
             bounds = run_bounds(keys >> 1)
             pairs, customers = keys[bounds[:-1]], _run_sums(keys & 1, bounds)
             located = self._locate(words, (pairs & 0xFFFFFFFF) >> 1, pairs >> 32)
-            yield self.routes.send(np.stack([*located, customers, np.diff(bounds)]))
+            yield self.routes.send([*located, customers, np.diff(bounds)])
 
     def _send_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_TEXT_BYTES):
             words, tokens, doc_ids = _tokens(batch, "doc_id")
-            yield self.routes.send(np.stack([*self._locate(words, np.roll(tokens, 1), tokens), doc_ids]))
+            yield self.routes.send([*self._locate(words, np.roll(tokens, 1), tokens), doc_ids])
 
     def _report(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each shard holds of each word: its tokens, the tables that serve it, and those of its restaurant."""
         for batch in batches:
             for row in range(batch.num_rows):
-                shard = _Shard.load(batch[row : row + 1])
+                shard = _Shard(batch[row : row + 1])
                 adder = self.routes.shard_of(shard.words)
                 held = (shard.dish, shard.customers), (shard.dish, shard.tables), (shard.context, shard.tables)
                 sender = np.full(len(adder), shard.number)
-                yield self.routes.send(np.stack([adder, sender, shard.words, *(shard.by_word(*x) for x in held)]))
+                yield self.routes.send([adder, sender, shard.words, *(shard.by_word(*x) for x in held)])
 
     def _add_up(self, reports: pa.Table) -> pa.Table:
-        """Answer each report with the word's totals over all shards."""
-        records = unpack(reports["parcel"])[1:]
-        word, words = pd.factorize(records[1])
-        for amounts in records[2:]:
-            amounts[:] = _sums(word, amounts, len(words))[word]
-        return pa.table(self.routes.send(records))
+        """Answer each report with the word's totals over all shards. Their order tells the words, which stay here."""
+        adder, sender, words, *amounts = unpack(reports["parcel"])
+        word, distinct = pd.factorize(words)
+        return pa.table(self.routes.send([sender, adder, *(_sums(word, own, len(distinct))[word] for own in amounts)]))
 
     def _reseat(self, row: pa.Table, totals: pa.Table, epoch: int, n_customers: int, n_tables: int) -> pa.Table:
         """One epoch of a shard. The totals agree with the seating that it starts from, so that one is the sample."""
-        settings, shard, records = self.settings, _Shard.load(row), unpack(totals["parcel"])
-        shard.counts, served, seated = records[2:].take(np.argsort(records[1]), axis=1)
+        settings, shard, records = self.settings, _Shard(row), unpack(totals["parcel"])
+        answer = np.empty(len(shard.words), np.int64)
+        answer[stable_order(self.routes.shard_of(shard.words))] = stable_order(records[1])
+        shard.counts, served, seated = records[2:].take(answer, axis=1)
         own_share = shard.by_word(shard.dish, shard.tables) / np.maximum(served, 1)
         served = np.where(np.bincount(shard.dish, minlength=len(served)), served, 0)
         uniform = 1 / (self.train_words + 1)
 
         def seeds(sweep: int) -> np.ndarray:
-            return scramble(shard.words ^ hash((settings.seed, epoch, sweep)))
+            return shard.words ^ hash((settings.seed, epoch, sweep))
 
         def reseat_parent(sweep: int, tables: np.ndarray) -> np.ndarray:
             tables = np.minimum(np.maximum(tables, 1), served)
@@ -270,27 +258,28 @@ class _Franchise:
         parent_tables = shard.parent_tables = reseat_parent(0, shard.parent_tables)
         if epoch >= settings.burn_in:
             shard.kept_tables = shard.kept_tables + shard.tables
-            shard.kept_totals = np.vstack([shard.kept_totals, served, parent_tables, seated])
+            shard.kept_totals += [served, parent_tables, seated]
 
         free = np.flatnonzero(shard.customers > 1)
         dish, context, customers = shard.dish[free], shard.context[free], shard.customers[free]
+        context_seeds = scramble(shard.words[context]).view(np.int64)
         gain = 1 / (settings.parent.strength + n_customers)
         is_last = epoch == settings.burn_in + settings.samples - 1
         for sweep in range(0 if is_last else settings.sweeps):
             if sweep:
                 parent_tables = reseat_parent(sweep, parent_tables)
-            parent = settings.parent.predict(served, parent_tables, n_customers, n_tables, uniform)
-            tables, pair_seeds = shard.tables[free], seeds(sweep)[dish] ^ scramble(shard.words[context])
-            drawn = settings.contexts.reseat(customers, tables, seated[context], parent[dish], gain, pair_seeds)
+            parent = settings.parent.predict(served[dish], parent_tables[dish], n_customers, n_tables, uniform)
+            tables, pair_seeds = shard.tables[free], seeds(sweep)[dish] ^ context_seeds
+            drawn = settings.contexts.reseat(customers, tables, seated[context], parent, gain, pair_seeds)
             shard.tables[free] = drawn
             served = served + shard.by_word(dish, drawn - tables)
             seated = seated + shard.by_word(context, drawn - tables)
-        return shard.store(own_share @ shard.parent_tables)
+        return shard.stored(own_share @ shard.parent_tables)
 
     def _answers(self, shard: _Shard, parent_totals: list[tuple[int, int]]) -> "_Answers":
         """Each pair's probability, averaged over the samples. It is linear in the pair's own tables."""
         probability, tables = 0, shard.kept_tables / len(parent_totals)
-        samples = shard.kept_totals.reshape(len(parent_totals), 3, -1)
+        samples = np.reshape(shard.kept_totals, (len(parent_totals), 3, -1))
         for (served, parent_tables, seated), totals in zip(samples, parent_totals):
             parent = self.settings.parent.predict(served, parent_tables, *totals, 1 / (self.train_words + 1))
             probability += self.settings.contexts.predict(
@@ -343,7 +332,7 @@ def _tokens(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray,
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=_TEXT_BYTES):
         words, tokens, is_training = _tokens(batch, "is_training")
         trained = np.bincount(tokens[is_training], minlength=len(words))
         yield pa.record_batch({"word": words, "count": np.bincount(tokens), "trained": trained})
@@ -362,9 +351,18 @@ def _first_seating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         dish, context = np.divmod(keys[order[bounds[:-1]]], 2**32)
         customers = _run_sums(merged[2][order], bounds)
         merged = np.stack([words[context], words[dish], customers])
-    pairs = dish, context, customers, np.sqrt(customers).astype(np.int64), np.zeros_like(customers)
-    nothing, totals = np.zeros(len(words), np.int64), np.empty((0, len(words)), np.int64)
-    yield from _Shard(records[0, 0], *pairs, words, nothing, nothing, totals, n_tokens).store(0).to_batches()
+    tables = np.sqrt(customers).astype(np.int64)
+    shard = {
+        "shard": records[0, 0],
+        "pairs": pack([dish, context, customers]),
+        "words": pack([words]),
+        "seating": pack([tables, np.zeros_like(tables)]),
+        "totals": pack(np.zeros((2, len(words)), np.int64)),
+        "n_tokens": n_tokens,
+        "n_tables": tables.sum(),
+        "n_parent_tables": 0.0,
+    }
+    yield pa.RecordBatch.from_pylist([shard])
 
 
 def _document_sums(parcels: pa.Table) -> pa.Table:
