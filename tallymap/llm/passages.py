@@ -82,7 +82,9 @@ def _confirmed_passages(sharded: DataFrame, windows: "_Windows", group_excerpts:
     """``(for_shard, passage)``: passages whose windows all recur, and which cover all such windows of the shard."""
     anchors = Staged(sharded.mapInArrow(windows.count_anchors, "shard bigint, anchor bigint, count bigint"))
     totals = anchors.rows.groupBy("anchor").agg(F.sum("count").alias("total")).where(F.col("total") > 1)
-    recurring = totals.select("anchor", F.ceil(F.col("total") / group_excerpts).alias("n_groups"))
+    # Once an anchor is split, each of an occurrence's windows can become an excerpt of its own.
+    n_excerpts = F.when(F.col("total") > group_excerpts, F.col("total") * windows.n_phrases).otherwise(F.col("total"))
+    recurring = totals.select("anchor", F.ceil(n_excerpts / group_excerpts).alias("n_groups"))
     wanted = lookup(anchors.rows.drop("count"), recurring, ["anchor"])
 
     by_shard = sharded.groupBy("shard").cogroup(wanted.groupBy("shard"))
@@ -110,7 +112,7 @@ class _Windows:
         return min(ANCHOR_WORDS, self.width)
 
     @property
-    def _n_phrases(self) -> int:
+    def n_phrases(self) -> int:
         return self.width - self._phrase_words + 1
 
     def count_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +121,8 @@ class _Windows:
             words = Words.of(batch["text"])
             phrases, starts = self._phrase_hashes(words), words.window_starts(self.width)
             anchors = np.zeros(len(phrases), np.int64)
-            anchors[starts] = _sliding(np.minimum, phrases, self._n_phrases)[starts]
-            highest_anchor_around = _sliding(np.maximum, anchors[::-1], self._n_phrases)[::-1]
+            anchors[starts] = _sliding(np.minimum, phrases, self.n_phrases)[starts]
+            highest_anchor_around = _sliding(np.maximum, anchors[::-1], self.n_phrases)[::-1]
             places = np.flatnonzero(highest_anchor_around == phrases)
             shards = batch["shard"].take(np.searchsorted(words.offsets, places, "right") - 1)
             found = pa.table({"shard": shards, "anchor": phrases[places]})
@@ -134,12 +136,12 @@ class _Windows:
         words = Words.of(docs["text"].combine_chunks())
         phrases, starts = self._phrase_hashes(words), words.window_starts(self.width)
         recurring, first = np.unique(wanted["anchor"].to_numpy(), return_index=True)
-        which = pd.Index(recurring).get_indexer(_sliding(np.minimum, phrases, self._n_phrases)[starts])
+        which = pd.Index(recurring).get_indexer(_sliding(np.minimum, phrases, self.n_phrases)[starts])
         starts, which = starts[which >= 0], which[which >= 0]
 
         n_groups = wanted["n_groups"].to_numpy()[first][which]
         running = np.append(0, np.cumsum(phrases))
-        groups = recurring[which] + (running[starts + self._n_phrases] - running[starts]) % n_groups
+        groups = recurring[which] + (running[starts + self.n_phrases] - running[starts]) % n_groups
         runs = run_bounds(groups, starts - np.arange(len(starts)), words.text_of_word()[starts])
         place_in_run = np.arange(len(starts)) - np.repeat(runs[:-1], np.diff(runs))
         firsts = np.flatnonzero(place_in_run % _EXCERPT_WINDOWS == 0)
