@@ -19,6 +19,17 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def run_sums(amounts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(0, np.cumsum(amounts))[bounds])
+
+
+def group_sums(groups: np.ndarray, amounts: np.ndarray, n_groups: int) -> np.ndarray:
+    """Exact sums of integers by group number, where ``bincount`` would round them to floats."""
+    sums = np.zeros(n_groups, np.int64)
+    np.add.at(sums, groups, amounts)
+    return sums
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of ``sizes`` that each add up to at most ``limit`` plus their last item."""
     for start, stop in pairwise(run_bounds((np.cumsum(sizes) - sizes) // limit).tolist()):

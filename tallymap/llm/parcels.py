@@ -10,11 +10,12 @@ from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tallymap.llm.arrays import run_bounds, scramble
+from tallymap.llm.arrays import group_sums, run_bounds, scramble
 from tallymap.llm.words import slices
 
 PARCELS = "shard bigint, parcel binary"
@@ -77,6 +78,19 @@ class Routes:
             parcels = gathered.mapInArrow(partial(_divide_again, width), PARCELS)
         return parcels
 
+    def send_by_key(self, keys: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
+        return self.send([self.shard_of(keys), keys, *amounts])
+
+    def sum_by_key(self, parcels: DataFrame, *names: str) -> DataFrame:
+        """A row per key of the parcels made by ``send_by_key``, with the sums of its amounts, under ``names``."""
+
+        def add_up(shard: pa.Table) -> pa.Table:
+            _, keys, *amounts = unpack(shard["parcel"])
+            groups, keys = pd.factorize(keys)
+            return pa.table([keys, *(group_sums(groups, values, len(keys)) for values in amounts)], list(names))
+
+        return self.deliver(parcels).groupBy("shard").applyInArrow(add_up, ", ".join(f"{n} bigint" for n in names))
+
     def _widths(self) -> list[int]:
         widths = [1]
         while widths[0] * self.fan_out < self.n_shards:

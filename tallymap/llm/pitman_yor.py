@@ -13,6 +13,7 @@ distributed Gibbs sampling (Newman et al., 2009). Words are told apart by a 63-b
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.llm.arrays import run_bounds, scramble
+from tallymap.llm.arrays import group_sums, run_bounds, run_sums, scramble
 from tallymap.llm.parcels import FAN_OUT, PARCELS, Routes, pack, stable_order, unpack
 from tallymap.llm.seating import Restaurant
 from tallymap.llm.staging import Staged
@@ -40,7 +41,6 @@ _SHARDS = (
     "shard bigint, pairs binary, words binary, seating binary, totals binary, "
     "n_tokens bigint, n_tables bigint, n_parent_tables double"
 )
-_DOCUMENT_SUMS = ["doc_id", "n_tokens", "n_known", "base_loss", "loss"]
 # How much text, and how many bytes of parcels, a task counts at a time.
 _TEXT_BYTES, _MERGED_BYTES = 10 * 2**20, 16 * 2**20
 
@@ -115,7 +115,7 @@ class _Shard:
         return pa.table([*fixed, *packed, *sums], self.row.schema.names)
 
     def by_word(self, role: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return _sums(role, amounts, len(self.words))
+        return group_sums(role, amounts, len(self.words))
 
 
 @dataclass(frozen=True)
@@ -132,9 +132,9 @@ class _Franchise:
     @classmethod
     def plan(cls, texts: DataFrame, settings: Settings) -> "_Franchise":
         """Count all words, to size the model and to find those whose pairs need more than one shard."""
-        partial = texts.mapInArrow(_count_words, "word bigint, count bigint, trained bigint")
+        adders = Routes(max(texts.rdd.getNumPartitions(), 1), settings.fan_out)
         counts = Staged(
-            partial.groupBy("word").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained")),
+            adders.sum_by_key(texts.mapInArrow(partial(_count_words, adders), PARCELS), "word", "count", "trained"),
             n_tokens=F.zeroifnull(F.sum("count")),
             train_tokens=F.zeroifnull(F.sum("trained")),
             train_words=F.count_if(F.col("trained") > 0),
@@ -184,7 +184,7 @@ class _Franchise:
                         answers = self._answers(_Shard(batch[stop - 1 : stop]), parent_totals)
                     else:
                         sums = answers.by_document(*unpack(batch["parcel"][start:stop])[1:])
-                        yield self.routes.send([self.routes.shard_of(sums[0]), *sums])
+                        yield self.routes.send_by_key(*sums)
 
         n_copies = F.ceil(F.col("n_tokens") / (4 * self.settings.shard_tokens))
         copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
@@ -193,8 +193,8 @@ class _Franchise:
         tokens = tokens.select("shard", "parcel", F.zeroifnull(F.crc32("parcel") % F.col("n_copies")).alias("copy"))
         together = copies.unionByName(tokens, allowMissingColumns=True).repartition("shard", "copy")
         in_turn = together.sortWithinPartitions("shard", "copy", F.col("pairs").isNull())
-        partial = self.routes.deliver(in_turn.mapInArrow(answer, PARCELS))
-        return partial.groupBy("shard").applyInArrow(_document_sums, ", ".join(f"{n} bigint" for n in _DOCUMENT_SUMS))
+        sums = "n_tokens", "n_known", "base_loss", "loss"
+        return self.routes.sum_by_key(in_turn.mapInArrow(answer, PARCELS), "doc_id", *sums)
 
     def _locate(self, words: np.ndarray, context: np.ndarray, dish: np.ndarray) -> list[np.ndarray]:
         """The shard of each pair of positions in ``words``, and the codes of both."""
@@ -212,7 +212,7 @@ class _Franchise:
             words, tokens, is_training = _tokens(batch, "is_training")
             keys = np.sort(tokens << 32 | np.roll(tokens, 1) << 1 | is_training)
             bounds = run_bounds(keys >> 1)
-            pairs, customers = keys[bounds[:-1]], _run_sums(keys & 1, bounds)
+            pairs, customers = keys[bounds[:-1]], run_sums(keys & 1, bounds)
             located = self._locate(words, (pairs & 0xFFFFFFFF) >> 1, pairs >> 32)
             yield self.routes.send([*located, customers, np.diff(bounds)])
 
@@ -235,7 +235,8 @@ class _Franchise:
         """Answer each report with the word's totals over all shards. Their order tells the words, which stay here."""
         adder, sender, words, *amounts = unpack(reports["parcel"])
         word, distinct = pd.factorize(words)
-        return pa.table(self.routes.send([sender, adder, *(_sums(word, own, len(distinct))[word] for own in amounts)]))
+        totals = (group_sums(word, own, len(distinct))[word] for own in amounts)
+        return pa.table(self.routes.send([sender, adder, *totals]))
 
     def _reseat(self, row: pa.Table, totals: pa.Table, epoch: int, n_customers: int, n_tables: int) -> pa.Table:
         """One epoch of a shard. The totals agree with the seating that it starts from, so that one is the sample."""
@@ -306,23 +307,13 @@ class _Answers:
         pair = self.pairs.get_indexer(dish * len(self.words) + self.words.get_indexer(context))
         bounds = run_bounds(doc_ids)
         amounts = self.is_known[dish], self.base_losses[dish], self.losses[pair]
-        return [doc_ids[bounds[:-1]], np.diff(bounds), *(_run_sums(values, bounds) for values in amounts)]
+        return [doc_ids[bounds[:-1]], np.diff(bounds), *(run_sums(values, bounds) for values in amounts)]
 
 
 def _loss(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-np.log10(probabilities) / _UNIT).astype(np.int64)
 
 
-def _sums(groups: np.ndarray, amounts: np.ndarray, n_groups: int) -> np.ndarray:
-    sums = np.zeros(n_groups, np.int64)
-    np.add.at(sums, groups, amounts)
-    return sums
-
-
-def _run_sums(amounts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.diff(np.append(0, np.cumsum(amounts))[bounds])
-
-
 def _tokens(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct hashed words of some texts, each token's position among them, and its row's ``column``."""
     split = Words.of(pc.ascii_lower(batch["text"]))
@@ -331,11 +322,11 @@ def _tokens(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray,
     return words, tokens, np.repeat(batch[column].to_numpy(zero_copy_only=False), np.diff(split.offsets) + 1)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(routes: Routes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, limit=_TEXT_BYTES):
         words, tokens, is_training = _tokens(batch, "is_training")
         trained = np.bincount(tokens[is_training], minlength=len(words))
-        yield pa.record_batch({"word": words, "count": np.bincount(tokens), "trained": trained})
+        yield routes.send_by_key(words, np.bincount(tokens), trained)
 
 
 def _first_seating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -349,7 +340,7 @@ def _first_seating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         order = np.argsort(keys)
         bounds = run_bounds(keys[order])
         dish, context = np.divmod(keys[order[bounds[:-1]]], 2**32)
-        customers = _run_sums(merged[2][order], bounds)
+        customers = run_sums(merged[2][order], bounds)
         merged = np.stack([words[context], words[dish], customers])
     tables = np.sqrt(customers).astype(np.int64)
     shard = {
@@ -363,9 +354,3 @@ def _first_seating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         "n_parent_tables": 0.0,
     }
     yield pa.RecordBatch.from_pylist([shard])
-
-
-def _document_sums(parcels: pa.Table) -> pa.Table:
-    _, doc_ids, *amounts = unpack(parcels["parcel"])
-    document, doc_ids = pd.factorize(doc_ids)
-    return pa.table([doc_ids, *(_sums(document, values, len(doc_ids)) for values in amounts)], _DOCUMENT_SUMS)

@@ -7,6 +7,7 @@ all arrangements of the customers at those tables summed out. Their total weight
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,7 +18,10 @@ from tallymap.llm.arrays import scramble
 _EXACT_CUSTOMERS = 512
 # Products of fewer odds than this cannot overflow.
 _SHORT_PRODUCT = 16
+# With up to this many customers, every possible number of tables is weighed.
+_WHOLE_RANGE = 256
 _CELLS_AT_ONCE = 2**14
+_TINY = np.finfo(float).tiny
 
 
 @dataclass(frozen=True)
@@ -65,22 +69,25 @@ class Restaurant:
             np.broadcast_to(values, drawn.shape)[free] for values in (customers, tables, all_tables, parent, seeds)
         )
         openings, chances = self.strength + self.discount * (all_tables - tables), parent - parent_gain * tables
-        log_widths = np.ceil(np.log2(np.minimum(customers, 16 * np.sqrt(customers)))).astype(np.int8)
+        log_widths = np.ceil(np.log2(np.minimum(customers, np.sqrt(_WHOLE_RANGE * customers)))).astype(np.int8)
         for log_width in np.flatnonzero(np.bincount(log_widths)).tolist():
             width, alike = 2**log_width, np.flatnonzero(log_widths == log_width)
             for dishes in np.array_split(alike, min(len(alike) * width // _CELLS_AT_ONCE + 1, len(alike))):
                 n, noise = customers[dishes], scramble(seeds[dishes])
-                lowest = np.where(n <= width, 1, tables[dishes] - (noise & (width - 1)).view(np.int64))
+                is_whole = width <= _WHOLE_RANGE
+                lowest = 1 if is_whole else tables[dishes] - (noise & (width - 1)).view(np.int64)
                 steps = lowest + np.arange(width - 1)[:, None]
-                inside = np.clip(steps, 1, n - 1)
+                inside = steps if is_whole else np.clip(steps, 1, n - 1)
                 odds = (openings[dishes] + self.discount * inside) * (chances[dishes] + parent_gain * inside)
-                odds = np.maximum(odds, np.finfo(float).tiny) * self._stirling_ratios(n, inside)
-                running = _weights(odds, steps, n).cumsum(axis=0)
+                odds = np.maximum(odds, _TINY) * self._stirling_ratios(n, inside)
+                running = _running_weights(odds, steps, n)
                 drawn[free[dishes]] = lowest + (running <= running[-1] * ((noise >> 32) / 2**32)).sum(axis=0)
         return drawn
 
     def _stirling_ratios(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """The weight of all seatings of ``customers`` at one table more, over that at ``tables``."""
+        if customers.max() <= _WHOLE_RANGE:
+            return self._scaled_ratios[customers, tables] / tables
         row = np.minimum(customers, _EXACT_CUSTOMERS)
         column = 1 + ((tables - 1) * ((row - 1) / (customers - 1))).astype(np.int64)
         return self._scaled_ratios[row, column] / tables
@@ -97,13 +104,16 @@ class Restaurant:
         return scaled
 
 
-def _weights(odds: np.ndarray, steps: np.ndarray, customers: np.ndarray) -> np.ndarray:
-    """The weight of each number of tables from ``steps[0]`` on, given the ``odds`` of one table more at each step."""
+def _running_weights(odds: np.ndarray, steps: np.ndarray, customers: np.ndarray) -> np.ndarray:
+    """The running weight of each number of tables from ``steps[0]`` on, given the ``odds`` of each further table."""
     weights = np.ones((len(odds) + 1, len(customers)))
     if len(odds) < _SHORT_PRODUCT:
-        np.cumprod(odds * (steps < customers), axis=0, out=weights[1:])
+        for step, factor in enumerate(odds):
+            np.multiply(weights[step], factor, out=weights[step + 1])
+        for earlier, later in pairwise(weights):
+            later += earlier
         return weights
-    weights[1:] = odds
+    weights[1:] = np.maximum(odds, _TINY)
     options = np.vstack([steps[:1], steps + 1])
     logarithms = np.where((options >= 1) & (options <= customers), np.log(weights).cumsum(axis=0), -np.inf)
-    return np.exp(logarithms - logarithms.max(axis=0))
+    return np.exp(logarithms - logarithms.max(axis=0)).cumsum(axis=0)
