@@ -5,24 +5,26 @@ of weight ``w`` is released at slot ``floor(j / w)`` and is due before slot ``ce
 released block with the earliest deadline. No block is then ever late, so after any number of slots every source is
 less than one block away from its share.
 
-With weights that are whole slots of a period, the schedule repeats. One period is therefore worked out slot by slot,
-and every document finds its own slot from it by arithmetic.
+A source's weight is the exact fraction of all blocks that its quota fills, however small. The schedule is the one that
+filling the slots one by one would give, but it is worked out side by side, and no task sees all sources or all slots.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.llm.staging import Staged
-from tallymap.operators.joins import equi_join, lookup
+from tallymap.operators.joins import equi_join, lookup, sized
 from tallymap.operators.ordering import ranked
 
 BLOCK_DOCS = 8
-# Halves, thirds, eighths, ninths and whole percentages are all exact in this many slots.
+# So many consecutive slots are worked through together. It has no effect on the result.
 PERIOD_SLOTS = 3600
 MAX_SHARE = 0.1
 SCHEDULE = ["selected", "weight", "block", "release", "deadline", "slot", "position"]
 # A source is numbered in buckets, of which each shuffle partition gets about this many.
 _BUCKETS_PER_PARTITION = 16
+# Each pass of the scheduler splits a tier of blocks into this many.
+_FAN_OUT = 16
 
 
 def capped_weights(docs: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
@@ -47,107 +49,132 @@ def mix_sources(
 
     By default it is the largest mixture that needs no document twice. Every row is returned with all its columns and
     those of ``SCHEDULE``, which replace any of the same name: whether it is ``selected``, and if so its source's
-    ``weight`` as rounded to whole slots of about ``period_slots``, its ``block`` with that block's ``release``,
-    ``deadline`` and ``slot``, and its own ``position``. Positions have gaps where a source has ended. Sources that are
-    too light for one slot of the period share a turn, so there may be any number of them.
+    ``weight`` as a share of the slots, its ``block`` with that block's ``release``, ``deadline`` and ``slot``, and its
+    own ``position``. Positions have gaps where a source's last block is short. There may be any number of sources,
+    and ``period_slots`` only divides the work.
 
     Null is a source like any other. A source without a positive, finite weight is not selected, repeated weights add
     up, and a weight without documents is ignored. Repeated rows each get a position. The text plays no part, and an
     empty table gives an empty one.
     """
-    sources = _quotas(docs, weights, n_docs, period_slots)
-    turns = _one_period(sources, period_slots)
+    sources = Staged(_quotas(docs, weights, n_docs, block_docs), n_slots=F.zeroifnull(F.sum("n_blocks")))
+    n_slots = sources.measures["n_slots"]
+    blocks = _earliest_deadline_first(_blocks(sources.rows, n_slots, period_slots), n_slots, period_slots)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
-    numbered = _numbered(docs.select(F.struct("*").alias("row"), "source", draw.alias("draw")), sources)
-
-    place = F.when(F.col("rank") < F.col("quota"), F.col("docs_before") + F.col("rank"))
-    blocks = numbered.withColumn("place", place).withColumn("block", F.expr(f"place div {block_docs}"))
-    # Both broadcasts have at most a row per slot of the period.
-    blocks = blocks.join(F.broadcast(turns.select("stream", "slots", "period").distinct()), "stream", "left")
-    placed = blocks.withColumn("turn", F.col("block") % F.col("slots")).join(
-        F.broadcast(turns.select("stream", "turn", "first_slot")), ["stream", "turn"], "left"
-    )
-    slot = F.expr("block div slots") * F.col("period") + F.col("first_slot")
-    schedule = [
-        F.col("place").isNotNull(),
-        F.when(F.col("place").isNotNull(), F.col("slots") / F.col("period")),
-        F.col("block"),
-        _release(F.col("block"), F.col("slots")),
-        _deadline(F.col("block"), F.col("slots")),
-        slot,
-        slot * block_docs + F.col("place") % block_docs,
-    ]
+    numbered = _numbered(docs.select(F.struct("*").alias("row"), "source", draw.alias("draw")), sources.rows)
+
+    block = F.when(F.col("rank") < F.col("quota"), _div(F.col("rank"), block_docs))
+    # Rows beyond the quota are joined by a block number too, which matches nothing, so that they are not one hot key.
+    numbered = numbered.withColumn("block", _div(F.col("rank"), block_docs))
+    placed = equi_join(numbered, sized(blocks), ["source", "block"], "left", null_safe=True)
+    position = F.col("slot") * block_docs + F.col("rank") % block_docs
+    schedule = [block.isNotNull(), F.col("weight"), block, *map(F.col, ("release", "deadline", "slot")), position]
     own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in SCHEDULE)
     return placed.select(*own, *(column.alias(name) for name, column in zip(SCHEDULE, schedule)))
 
 
-def _release(block: Column, slots: Column) -> Column:
-    return F.call_function("div", block * F.col("period"), slots)
-
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
-def _deadline(block: Column, slots: Column) -> Column:
-    return F.call_function("div", (block + 1) * F.col("period") + slots - 1, slots)
 
-
-def _quotas(docs: DataFrame, weights: DataFrame, n_docs: int | None, period_slots: int) -> DataFrame:
-    """Per source: its ``share`` and ``quota``, the ``stream`` that schedules it, and the documents before it there."""
+def _quotas(docs: DataFrame, weights: DataFrame, n_docs: int | None, block_docs: int) -> DataFrame:
+    """Per source: its ``quota`` of documents, the ``n_blocks`` that hold them, and the ``n_buckets`` to number it."""
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < float("inf"))).groupBy("source").agg(F.sum(weight).alias("weight"))
-    sized = Staged(
+    sizes = Staged(
         equi_join(docs.groupBy("source").count(), usable, ["source"], "left", null_safe=True).fillna(0, "weight"),
         n_docs=F.sum("count"),
         weight=F.sum("weight"),
         docs_per_weight=F.min(F.try_divide("count", "weight")),
     )
-    total = sized.measures["weight"] or 1.0
-    docs_per_weight = (sized.measures["docs_per_weight"] or 0.0) if n_docs is None else n_docs / total
+    total = sizes.measures["weight"] or 1.0
+    docs_per_weight = (sizes.measures["docs_per_weight"] or 0.0) if n_docs is None else n_docs / total
     n_buckets = _BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.col("weight") / total
-    has_own_stream = share * period_slots >= 1
-    stream = F.struct((~has_own_stream).alias("is_shared"), F.when(has_own_stream, F.col("source")).alias("name"))
-    sources = sized.rows.select(
+    quota = F.least("count", F.round(F.col("weight") * docs_per_weight)).cast("bigint")
+    return sizes.rows.select(
         "source",
-        share.alias("share"),
-        F.least("count", F.round(F.col("weight") * docs_per_weight)).cast("bigint").alias("quota"),
-        F.ceil(F.col("count") * n_buckets / (sized.measures["n_docs"] or 1)).alias("n_buckets"),
-        stream.alias("stream"),
+        quota.alias("quota"),
+        _div(quota + block_docs - 1, block_docs).alias("n_blocks"),
+        F.ceil(F.col("count") * n_buckets / (sizes.measures["n_docs"] or 1)).alias("n_buckets"),
     )
-    in_turn = ranked(sources, ["source"], ["stream"], weight="quota")
-    return Staged(in_turn.select(*sources.columns, F.expr("running_weight - quota").alias("docs_before"))).rows
 
 
-def _one_period(sources: DataFrame, period_slots: int) -> DataFrame:
-    """Earliest deadline first over one period: the ``first_slot`` of each ``turn`` of each ``stream``."""
-    slots = F.greatest(F.round(F.sum("share") * period_slots), F.lit(1)).cast("bigint")
-    streams = sources.where(F.col("share") > 0).groupBy("stream").agg(slots.alias("slots"))
-    listed = streams.agg(
-        F.sort_array(F.collect_list(F.struct("stream", "slots"))).alias("streams"), F.sum("slots").alias("period")
+def _blocks(sources: DataFrame, n_slots: int, period_slots: int) -> DataFrame:
+    """Every ``block`` of every ``source``, with its ``weight``, ``release`` and ``deadline``."""
+    n_blocks, first, block = F.col("n_blocks"), F.col("first"), F.col("block")
+    firsts = F.sequence(F.lit(0), n_blocks - 1, F.lit(period_slots))
+    parts = sources.where(n_blocks > 0).withColumn("first", F.explode(firsts)).repartition("source", "first")
+    return parts.withColumn("block", F.explode(F.sequence(first, F.least(first + period_slots, n_blocks) - 1))).select(
+        "source",
+        "block",
+        F.try_divide(n_blocks, F.lit(n_slots)).alias("weight"),
+        _div(block * n_slots, n_blocks).alias("release"),
+        _div((block + 1) * n_slots + n_blocks - 1, n_blocks).alias("deadline"),
     )
 
-    def fill(state: Column, slot: Column) -> Column:
-        def bid(done: Column, index: Column) -> Column:
-            slots = F.col("streams")[index]["slots"]
-            offer = F.struct(_deadline(done, slots).alias("deadline"), index.alias("index"), done.alias("turn"))
-            return F.when(_release(done, slots) <= slot, offer)
 
-        def take(winner: Column) -> Column:
-            done = F.transform(state["done"], lambda n, index: n + (index == winner["index"]).cast("bigint"))
-            return F.struct(done.alias("done"), F.array_append(state["taken"], winner).alias("taken"))
+def _earliest_deadline_first(blocks: DataFrame, n_slots: int, period_slots: int) -> DataFrame:
+    """Add each block's ``slot``. Of equal deadlines, that of the first source by name is the more urgent.
 
-        return F.transform(F.array(F.array_min(F.transform(state["done"], bid))), take)[0]
-
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("bigint"), F.size("streams")).alias("done"),
-        F.array().cast("array<struct<deadline: bigint, index: int, turn: bigint>>").alias("taken"),
+    A *tier* is ``width`` blocks that are next to each other in urgency. Which slots a tier takes does not depend on
+    the order within it. So one tier starts with all blocks and slots, and is split until each has one of both.
+    """
+    queue = Staged(ranked(blocks, ["deadline", "source"]).withColumn("urgency", F.col("position") - 1)).rows
+    slots = blocks.sparkSession.range(n_slots).select(F.lit(0).cast("bigint").alias("tier"), F.col("id").alias("slot"))
+    width, previous = 1, None
+    while width < n_slots:
+        width *= _FAN_OUT
+    while width > 1:
+        width //= _FAN_OUT
+        stored = Staged(_split_tiers(queue, slots, width, period_slots))
+        if previous:
+            previous.discard()
+        slots, previous = stored.rows, stored
+    return queue.join(slots.hint("merge"), F.col("urgency") == F.col("tier")).select(*blocks.columns, "slot")
+
+
+def _split_tiers(queue: DataFrame, slots: DataFrame, width: int, period_slots: int) -> DataFrame:
+    """Hand each ``slot`` of a ``tier`` to the most urgent of its parts, of ``width`` blocks, that has one waiting.
+
+    For each cut between two parts, the *balance* is the releases above the cut minus the tier's slots so far. Nothing
+    above the cut is waiting just when the balance falls to a new low under zero, and the slot then passes that cut.
+    Balances are run per period, and only each period's sum and low are needed to carry its backlog to the next.
+    """
+    cuts = range(1, _FAN_OUT)
+    part = _div(F.col("urgency"), width)
+    releases = queue.select(_div(part, _FAN_OUT), "release", part % _FAN_OUT).toDF("tier", "slot", "part")
+    n_free = F.count_if(F.isnull("part"))
+    changes = (
+        releases.unionByName(slots, allowMissingColumns=True)
+        .groupBy("tier", "slot")
+        .agg(n_free.alias("n_free"), *((F.count_if(F.col("part") < n) - n_free).alias(f"change_{n}") for n in cuts))
+        .withColumn("period", _div(F.col("slot"), period_slots))
     )
-    taken = F.aggregate(F.sequence(F.lit(0), F.col("period") - 1), start, fill, lambda state: state["taken"])
-    filled = listed.select("streams", "period", F.posexplode(taken).alias("first_slot", "winner"))
-    stream = F.col("streams")[F.col("winner.index")]
-    return Staged(
-        filled.select(
-            stream["stream"].alias("stream"), stream["slots"].alias("slots"), "period", "winner.turn", "first_slot"
-        )
-    ).rows
+    by_slot = Window.partitionBy("tier", "period").orderBy("slot")
+    by_period = Window.partitionBy("tier").orderBy("period")
+    so_far, before = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
+    balances = changes.withColumns(
+        {f"balance_{n}": F.sum(f"change_{n}").over(by_slot.rowsBetween(*so_far)) for n in cuts}
+    )
+    periods = balances.groupBy("tier", "period").agg(
+        *(F.sum(f"change_{n}").alias(f"sum_{n}") for n in cuts),
+        *(F.min(f"balance_{n}").alias(f"low_{n}") for n in cuts),
+    )
+    periods = periods.withColumns(
+        {f"opening_{n}": F.zeroifnull(F.sum(f"sum_{n}").over(by_period.rowsBetween(*before))) for n in cuts}
+    )
+
+    def backlog(n: int) -> Column:
+        low = F.min(F.col(f"opening_{n}") + F.col(f"low_{n}")).over(by_period.rowsBetween(*before))
+        return (F.col(f"opening_{n}") - F.least(low, F.lit(0))).alias(f"backlog_{n}")
+
+    def passes(n: int) -> Column:
+        low = F.min(f"balance_{n}").over(by_slot.rowsBetween(*before))
+        return (F.col(f"balance_{n}") < F.least(low, -F.col(f"backlog_{n}"))).cast("bigint")
+
+    carried = balances.join(periods.select("tier", "period", *map(backlog, cuts)).hint("merge"), ["tier", "period"])
+    handed = carried.select(sum(map(passes, cuts), F.col("tier") * _FAN_OUT).alias("taker"), "slot", "n_free")
+    return handed.where(F.col("n_free") > 0).select(F.col("taker").alias("tier"), "slot")
 
 
 def _numbered(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -157,7 +184,7 @@ def _numbered(rows: DataFrame, sources: DataFrame) -> DataFrame:
     shifted by the rows of those before it, so no task sees a whole source.
     """
     bucket = F.shiftright(F.shiftright("draw", 31) * F.col("n_buckets"), 32)
-    bucketed = lookup(rows, sources.drop("share"), ["source"], null_safe=True)
+    bucketed = lookup(rows, sources.drop("n_blocks"), ["source"], null_safe=True)
     bucketed = bucketed.withColumn("range", F.struct("source", bucket.alias("bucket")))
     before = F.sum("count").over(Window.partitionBy("range.source").orderBy("range.bucket")) - F.col("count")
     offsets = bucketed.groupBy("range").count().select("range", before.alias("rows_before"))

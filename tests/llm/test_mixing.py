@@ -32,6 +32,16 @@ def earliest_deadline_first(shares, n_slots):
         yield source
 
 
+def largest_deviation(sources):
+    """How many blocks a source is ever away from its share, given the source of each slot."""
+    totals, taken, largest = Counter(sources), Counter(), 0
+    for slot, source in enumerate(sources):
+        share = Fraction(totals[source], len(sources))
+        largest = max(largest, share * slot - taken[source], taken[source] + 1 - share * (slot + 1))
+        taken[source] += 1
+    return largest
+
+
 @pytest.mark.parametrize("parts", [[50, 30, 20], [88, 2, 2, 2, 2, 2, 1, 1], [1, 1, 1]])
 def test_the_order_is_earliest_deadline_first_and_never_a_block_off(cramped_spark, parts):
     shares = {f"s{n}": Fraction(part, sum(parts)) for n, part in enumerate(parts)}
@@ -66,6 +76,27 @@ def test_light_sources_share_a_turn(spark):
     assert Counter(row["source"][0] for row in mixed[:40]) == {"a": 10, "b": 10, "s": 20}
 
 
+def test_every_source_of_a_long_tail_keeps_its_own_pace(spark):
+    sizes = {"head": 6000, **{f"s{n}": 2 + n % 4 for n in range(5000)}}
+    docs, n_docs = corpus_of(spark, sizes), sum(sizes.values())
+    mixed = in_order(mix_sources(docs, capped_weights(docs, 1), block_docs=1))
+    assert largest_deviation([row["source"] for row in mixed]) < 1
+    assert [row["position"] for row in mixed] == list(range(n_docs))
+    assert all(row["weight"] == sizes[row["source"]] / n_docs for row in mixed)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in mixed)
+
+
+def test_blocks_that_wait_across_periods_keep_their_order(cramped_spark):
+    sizes = {f"s{n}": 1 + 500 // n for n in range(1, 80)}
+    n_blocks = {source: math.ceil(size / 3) for source, size in sizes.items()}
+    n_slots = sum(n_blocks.values())
+    order = list(earliest_deadline_first({source: Fraction(n, n_slots) for source, n in n_blocks.items()}, n_slots))
+    docs = corpus_of(cramped_spark, sizes)
+    mixed = in_order(mix_sources(docs, capped_weights(docs, 1), block_docs=3, period_slots=7))
+    assert sorted({(row["slot"], row["source"]) for row in mixed}) == list(enumerate(order))
+    assert Counter(row["source"] for row in mixed) == sizes
+
+
 def test_odd_rows_and_weights(spark):
     odd = [(1, "x" * 10**6, None, None), (1, "x" * 10**6, None, None), (None, "", None, "a"), (5, None, None, "a")]
     docs = documents(spark, odd + [(n, "", None, source) for n, source in enumerate("bcde")])
