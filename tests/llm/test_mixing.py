@@ -97,6 +97,13 @@ def test_blocks_that_wait_across_periods_keep_their_order(cramped_spark):
     assert Counter(row["source"] for row in mixed) == sizes
 
 
+def test_shares_that_are_no_whole_slots_of_a_period_do_not_drift(spark):
+    docs = corpus_of(spark, {"a": 229, "b": 19})
+    mixed = in_order(mix_sources(docs, capped_weights(docs, 1), block_docs=1, period_slots=20))
+    assert largest_deviation([row["source"] for row in mixed]) < 1
+    assert [row["position"] for row in mixed] == list(range(248))
+
+
 def test_odd_rows_and_weights(spark):
     odd = [(1, "x" * 10**6, None, None), (1, "x" * 10**6, None, None), (None, "", None, "a"), (5, None, None, "a")]
     docs = documents(spark, odd + [(n, "", None, source) for n, source in enumerate("bcde")])
