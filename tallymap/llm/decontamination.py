@@ -28,13 +28,14 @@ _WINDOW = ("owner", "origin", "start", "stop")
 class Matching:
     """What counts as a leak, and how it is searched.
 
-    A window at a similarity of 0.8 differs from its item in about 7 of 64 bits, give or take 2.5. Fingerprints within
-    ``radius`` differ in at most ``radius // n_blocks`` bits in one of their blocks, and all those variants are indexed.
+    A window at a similarity of 0.8 differs from its item in about 7 of 64 bits, give or take 2.5. If the end of its
+    document cuts it short, that is 9 or 10 bits, give or take 3, and ``radius`` is sized for those. Fingerprints within
+    it differ in at most ``radius // n_blocks`` bits in one of their blocks, and all those variants are indexed.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
+    radius: int = 19
     n_blocks: int = 5
 
 

@@ -67,6 +67,13 @@ def test_edited_cut_and_odd_leaks(request, session, width, min_similarity):
     assert_same_rows(rows(leaks), list(brute_force(docs, items, width, min_similarity)))
 
 
+def test_items_that_the_end_of_a_document_cuts_to_the_threshold_are_found(spark):
+    items = [(n, prose(f"item {n}", 54)) for n in range(150)]
+    docs = [(n, f"{prose(n, 10)} {text.rsplit(' ', 10)[0]}") for n, text in items]
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
+    assert_same_rows(rows(leaks), [(n, n, 0.8, 10, 54) for n in range(150)])
+
+
 def test_contaminated_rows_go_and_the_others_keep_their_columns(spark):
     docs = documents(spark, [(1, prose(1, 30)), (2, prose(2, 30)), (None, prose(1, 40)), (3, None)])
     items = documents(spark, [(7, prose(1, 20))]).withColumnRenamed("doc_id", "item_id")
