@@ -64,7 +64,8 @@ def sharing_a_phrase(queries: DataFrame, options: DataFrame) -> DataFrame:
 
     Abbreviating a name, misspelling a word or dropping common words leaves such a phrase intact. Phrases are a
     name's spelled-out words and its pairs of adjacent ones, or failing those its initials; unknown ones are ignored.
-    A query whose words are all known is also paired by its rarest phrase, however common that is.
+    A query that has no selective word or pair of words, or whose words are all known, is also paired by its rarest
+    phrase, however common that is.
     """
 
     def phrases(names: DataFrame, name: str, spelled_out: Column) -> DataFrame:
@@ -81,7 +82,10 @@ def sharing_a_phrase(queries: DataFrame, options: DataFrame) -> DataFrame:
     has_unknown_word = F.bool_or(F.isnull(count) & ~F.col("phrase").rlike("[ .]")).over(own)
     is_selective, is_initials = count <= SELECTIVE_OPTIONS, F.col("phrase").endswith(".")
     needs_initials = F.count_if(is_selective & ~is_initials).over(own) == 0
-    is_used = is_selective & (~is_initials | needs_initials) | (count == F.min(count).over(own)) & ~has_unknown_word
+    is_rarest = count == F.min(count).over(own)
+    # Initials can be rare by accident, so they do not stand in for the rarest words.
+    is_fallback = needs_initials & (is_rarest | (count == F.min(F.when(~is_initials, count)).over(own)))
+    is_used = is_selective & ~is_initials | is_rarest & ~has_unknown_word | is_fallback
     used = counted.withColumn("is_used", is_used).where("is_used").select("scope", "query", "phrase")
     return lookup(offered, used, ["scope", "phrase"]).select("scope", "query", "option").distinct()
 
