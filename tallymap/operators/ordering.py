@@ -4,7 +4,7 @@ A window function sends each group to one task. These operators sort by range in
 into slices that are numbered side by side, and then shifted by what the slices before them hold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -15,15 +15,20 @@ from tallymap.operators.scratch import materialize
 
 
 def ranked(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), weight: str | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    weight: str | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Add ``position``, from 1 in ``order`` within each group, and the group's size ``group_rows``.
 
     Given a non-null ``weight`` column, also add ``running_weight``, its sum up to and including the row, and
     ``group_weight``. Rows that tie in ``order`` share a slice, so the order should tell rows apart.
+    The sorted rows are computed once, by ``store``.
     """
     keys = [*within, *order]
-    sliced = materialize(
+    sliced = store(
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

@@ -50,7 +50,7 @@ class Table:
         for parent, folders in groupby(parts, posixpath.dirname):
             options = {} if parent == root else {"basePath": parent}
             scans.append(self.spark.read.schema(schema).options(**options).parquet(*folders))
-        return reduce(DataFrame.unionByName, scans).select(*schema.names)
+        return reduce(DataFrame.unionByName, scans).select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
 
     def replace(
         self, rows: DataFrame, *, bloom_filters: Sequence[str] = (), catalog_name: str | None = None, **note: Any
