@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap.llm import corpus, token_shards
+from tallymap.functions.text import or_empty
+from tallymap.llm import balanced_shards, corpus, token_shards
+from tallymap.llm.alignment import align_tokens, score_links
 from tallymap.llm.decontamination import flag_contaminated
 from tallymap.llm.embeddings import embedding_components
 from tallymap.llm.language import fit_languages, read_vocabulary
@@ -11,12 +13,13 @@ from tallymap.llm.main_text import extract_main_text
 from tallymap.llm.mixing import capped_weights, mix_sources
 from tallymap.llm.passages import remove_recurring_passages
 from tallymap.llm.pitman_yor import score_documents
+from tallymap.llm.prefix_trie import build_trie, summarize_nodes
 from tallymap.llm.secret_scan import ENTROPY, PATTERNS, scan_secrets
 from tallymap.llm.simhash import simhash_components
 from tallymap.operators.scratch import output_folder
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
-PIECES = "piece_bpe_32k.model"
+PIECES, BYTE_PAIRS = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
 def encode_token_shards(
@@ -99,3 +102,34 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         count(ENTROPY),
     )
+
+
+def write_balanced_shards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write all documents as eight shards of nearly equal bytes, copies together, and read back where each one lies."""
+    placed = balanced_shards.write_shards(corpus.table(spark, data_dir, "documents"), output_folder(spark, target))
+    return placed.select(
+        "doc_id",
+        balanced_shards.text_size().alias("size"),
+        F.crc32(or_empty("text")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        # Only shards that are chosen by id alone can tell where a document would go if there were one more.
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align the byte-level tokens of every document with its sentence pieces, and tell how usual its links are."""
+    files = (corpus.tokenizer_file(name, tokenizer_dir) for name in (BYTE_PAIRS, PIECES))
+    aligned = align_tokens(corpus.table(spark, data_dir, "documents"), *files)
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "id_pairs"}
+    sizes = (F.size(column).cast("bigint").alias(name) for name, column in counted.items())
+    digest = F.when(F.col("listing") == "", "").otherwise(F.sha2("listing", 256)).alias("groups_sha256")
+    scored = score_links(aligned.select("doc_id", *sizes, digest, "id_pairs"))
+    return scored.select("doc_id", *counted, "n_best", "count_sum", "groups_sha256")
+
+
+def merge_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all conversations into the trie of their turns, and tell at each node what sharing the turns saves."""
+    return summarize_nodes(build_trie(corpus.table(spark, data_dir, "conversations")))

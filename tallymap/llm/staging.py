@@ -42,3 +42,22 @@ class Staged:
         """Remove the table, once everything that is derived from it has been stored."""
         store, path = storage.resolve(self._folder)
         store.delete_dir(path)
+
+
+class Workspace:
+    """Stages tables for the length of a ``with`` block. What is to outlast the block must be stored by itself."""
+
+    def __enter__(self) -> "Workspace":
+        self._tables: list[Staged] = []
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for table in self._tables:
+            table.discard()
+
+    def stage(self, rows: DataFrame, **measures: Column) -> Staged:
+        self._tables.append(Staged(rows, **measures))
+        return self._tables[-1]
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return self.stage(rows).rows

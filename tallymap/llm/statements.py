@@ -38,3 +38,37 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
+
+# The nodes of the trie of ``conversations``, whose turns must have distinct numbers, and of the ids in ``conv_ids``.
+PREFIX_TRIE_NODES = r"""
+WITH spoken AS (
+    SELECT conv_id, list([coalesce(role, ''), coalesce(text, '')] ORDER BY turn NULLS FIRST) AS turns
+    FROM conversations GROUP BY conv_id
+), paths AS (
+    SELECT conv_id, depth, depth = len(turns) AS is_end,
+           min(conv_id) OVER (PARTITION BY turns[:depth]) AS owner,
+           count(*) OVER (PARTITION BY turns[:depth]) AS n_convs,
+           CASE WHEN depth > 0 THEN len(regexp_extract_all(turns[depth][2], '[^\x20\x09-\x0D]+')) ELSE 0 END AS n_words
+    FROM (SELECT conv_id, coalesce(turns, []) AS turns, unnest(range(coalesce(len(turns), 0) + 1)) AS depth
+          FROM conv_ids LEFT JOIN spoken USING (conv_id))
+), nodes AS (
+    SELECT own.conv_id, own.depth, above.owner AS parent_conv_id, own.n_convs, own.n_words
+    FROM paths own LEFT JOIN paths above ON above.conv_id = own.conv_id AND above.depth = own.depth - 1
+    WHERE own.conv_id = own.owner
+), counted AS (
+    SELECT *, (SELECT count(*) FROM nodes child WHERE child.parent_conv_id = n.conv_id AND child.depth = n.depth + 1)
+              AS n_children
+    FROM nodes n
+), subtrees AS (
+    SELECT above.owner AS conv_id, above.depth, count(*) FILTER (n_children = 0) AS n_leaves,
+           CAST(sum((below.n_convs - 1) * below.n_words) AS BIGINT) AS saved_tokens
+    FROM counted below JOIN paths above ON above.conv_id = below.conv_id AND above.depth <= below.depth
+    GROUP BY ALL
+), endings AS (
+    SELECT owner AS conv_id, depth, string_agg(CAST(paths.conv_id AS VARCHAR), ',' ORDER BY paths.conv_id) AS ids
+    FROM paths WHERE is_end GROUP BY owner, depth
+)
+SELECT conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens,
+       sha256(coalesce(ids, '')) AS ends_sha256
+FROM counted JOIN subtrees USING (conv_id, depth) LEFT JOIN endings USING (conv_id, depth)
+"""
