@@ -10,6 +10,8 @@ from tallymap.operators.scratch import materialize_measuring
 
 BROADCAST_SETTING = "spark.tallymap.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# A stream cannot be searched for hot keys beforehand, so each of its keys is dealt to this many tasks.
+_STREAM_SALTS = 16
 
 
 def equi_join(
@@ -22,7 +24,7 @@ def equi_join(
     condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` and ``condition``. If ``null_safe``, null equals null."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: _unused_name(f"_right_{key}", left, right) for key in keys}
     terms = [
         F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
         for key, other in renamed.items()
@@ -51,25 +53,47 @@ def lookup(
     Finding the hot keys takes a pass over ``rows``, unless the table's column ``row_counts`` tells how many have
     each key; that column is left out of the result. Both sides must have the same key types.
     """
-    table, fits = _measure(table)
+    table, fits = measured(table)
     options = {"null_safe": null_safe, "condition": condition}
     offered = table.drop(row_counts) if row_counts else table
     if fits:
         return equi_join(rows, F.broadcast(offered), keys, how, **options)
-    n_salts = _salts_per_key(table, keys, F.sum(row_counts)) if row_counts else _salts_per_key(rows, keys, F.count("*"))
+    counted, count = (table, F.sum(row_counts)) if row_counts else (rows, F.count("*"))
+    n_salts = F.lit(_STREAM_SALTS) if counted.isStreaming else _salts_per_key(counted, keys, count)
     if n_salts is None:
         return equi_join(rows, offered.hint("merge"), keys, how, **options)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    copies = offered.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return equi_join(salted, copies.hint("merge"), [*keys, "_salt"], how, **options).drop("_salt")
+    salt = _unused_name("_salt", rows, offered)
+    salted = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+    copies = offered.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return equi_join(salted, copies.hint("merge"), [*keys, salt], how, **options).drop(salt)
 
 
 def sized(table: DataFrame) -> DataFrame:
     """``table``, computed once and marked for a broadcast if its measured size allows, else for a shuffle."""
-    table, fits = _measure(table)
+    table, fits = measured(table)
     return F.broadcast(table) if fits else table.hint("merge")
 
 
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize ``table`` and tell whether it is small enough to broadcast."""
+    row_bytes = F.lit(16 + 8 * len(table.columns))
+    for field in table.schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            row_bytes += 2 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    table, n_bytes = materialize_measuring(table, F.sum(row_bytes))
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return table, (n_bytes or 0) <= limit
+
+
+def _unused_name(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def _salts_per_key(source: DataFrame, keys: Sequence[str], count: Column) -> Column | None:
     """To how many tasks a key is dealt, so that none gets over half a shuffle partition of it; None if always one.
 
@@ -83,16 +107,3 @@ def _salts_per_key(source: DataFrame, keys: Sequence[str], count: Column) -> Col
     hot = dict(counts.where(needed > 1).select("key_hash", needed).collect())
     salts = F.create_map(*(F.lit(value) for pair in hot.items() for value in pair))
     return F.when(key_hash.isin(list(hot)), salts[key_hash]).otherwise(1) if hot else None
-
-
-def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize ``table`` and tell whether it is small enough to broadcast."""
-    row_bytes = F.lit(16 + 8 * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            row_bytes += 2 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    table, n_bytes = materialize_measuring(table, F.sum(row_bytes))
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return table, (n_bytes or 0) <= limit
