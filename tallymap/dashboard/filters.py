@@ -11,9 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallymap.functions.text import stripped
+from tallymap.operators.bitmaps import explode_bits, has_bits, intersection, passed_filters
 from tallymap.operators.joins import lookup
 from tallymap.star.facts import VOTE_TEXTS
 
@@ -57,8 +57,8 @@ class Selection:
             cleared.append("place_id")
         return replace(self, **dict.fromkeys(cleared), **{name: value})
 
-    def is_active(self) -> bool:
-        return any(getattr(self, name) is not None for name in FILTERS)
+    def is_active(self, names: Sequence[str] = FILTERS) -> bool:
+        return any(getattr(self, name) is not None for name in names)
 
     def predicate(self, names: Sequence[str] = FILTERS) -> Column:
         """The filters among ``names`` that are on, as plain equalities that reach the scan."""
@@ -118,25 +118,22 @@ def any_may_pass(states: list[Row] | None) -> Column:
 def match_saved(places: DataFrame, votes: DataFrame, selections: DataFrame, *place_columns: str) -> DataFrame:
     """The trimmed vote rows that each saved state selects, with ``selection_id`` and ``place_columns``.
 
-    Place filters are settled on the dimension, which keeps one row per place with the numbers of the states that
-    want it. The fact is joined to that once for all states, and a vote row is tested only against those.
+    Each value of a filter has the bitmap of the states that it passes. Those of the place filters are combined on the
+    dimension, and the fact is joined to that once for all states. A vote row adds its own four bitmaps, and is then
+    repeated only for the states that remain.
     """
     places, states = places.withColumns(stripped(*PLACE_FILTERS)), wanted(active(selections), FILTERS)
     if (inlined := few(states)) is None:
         return match_votes(votes, join_wanted(places, states, PLACE_FILTERS), *place_columns)
 
-    constants = F.from_json(F.lit(json.dumps([state.asDict() for state in inlined])), ArrayType(states.schema))
-
-    def number_if_wanted(state: Column, number: Column) -> Column:
-        choices = {name: state[f"wanted_{name}"] for name in PLACE_FILTERS}
-        return F.when(_all_of([F.isnull(choice) | (choice == F.col(name)) for name, choice in choices.items()]), number)
-
-    numbers = F.array_compact(F.transform(constants, number_if_wanted)).alias("_states")
-    chosen = places.select("place_id", *place_columns, numbers).where(F.size("_states") > 0)
+    passed = {name: passed_filters(F.col(name), [state[f"wanted_{name}"] for state in inlined]) for name in FILTERS}
+    by_place = intersection(*map(passed.get, PLACE_FILTERS))
+    words = {f"_states_{index}": word for index, word in enumerate(by_place)}
+    chosen = places.where(has_bits(by_place)).withColumns(words).select("place_id", *place_columns, *words)
     rows = lookup(votes.where(any_may_pass(inlined)).withColumns(stripped(*VOTE_TEXTS)), chosen, ["place_id"])
-    paired = rows.withColumn("_number", F.explode("_states")).withColumn("_state", F.get(constants, "_number"))
-    matched = paired.select("*", "_state.*").where(passes(VOTE_FILTERS))
-    return matched.select(*votes.columns, "selection_id", *place_columns)
+    matched = explode_bits(rows, intersection(list(map(F.col, words)), *map(passed.get, VOTE_FILTERS)), "_number")
+    ids = F.from_json(F.lit(json.dumps([state.selection_id for state in inlined])), "array<bigint>")
+    return matched.select(*votes.columns, F.get(ids, "_number").alias("selection_id"), *place_columns)
 
 
 def match_votes(votes: DataFrame, pairs: DataFrame, *place_columns: str) -> DataFrame:

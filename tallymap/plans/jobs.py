@@ -9,28 +9,25 @@ from tallymap.dashboard.results import result_table
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import stripped
 from tallymap.ingest.records import PLACES, VOTES
-from tallymap.model import PLACE_KEY, PLACE_SPELLING, RESULT_LINE
+from tallymap.model import RESULT_LINE
 from tallymap.operators.scratch import output_folder
 from tallymap.plans import loading
 from tallymap.publishing.audits import shard_contents
 from tallymap.sources.files import FileSet
 from tallymap.star.dimension import first_listings
 from tallymap.star.facts import VOTE_TEXTS
-from tallymap.star.linking import with_place_key
+from tallymap.star.linking import linked_totals, with_place_key
 from tallymap.star.store import Star
 
 
 def election_results(spark: SparkSession, data_dir: str, selection: Selection = Selection(year=2022)) -> DataFrame:
     """Rank the candidates straight from the raw place lists and vote rows, under the seven filters."""
     listed, delivered = datasets.deliveries(spark, data_dir)
-    places = first_listings(with_place_key(listed)).withColumns(stripped(*PLACE_FILTERS))
-    chosen = places.where(selection.predicate(PLACE_FILTERS) & F.lit(selection.is_active())).select(*PLACE_KEY)
-    # The deliveries are read once and summed as spelled. Names are then normalized once per year, not per row.
-    rows, votes = delivered.where(selection.predicate(["year", "section"])), F.sum("votes").alias("votes")
-    lines = rows.groupBy(*PLACE_SPELLING, *RESULT_LINE).agg(votes).groupBy(*PLACE_SPELLING, "year")
-    ballots = with_place_key(lines.agg(F.collect_list(F.struct("office", "candidate", "votes")).alias("lines")))
-    linked = ballots.join(chosen, list(PLACE_KEY), "left_semi").select("year", F.inline("lines"))
-    spelled = linked.groupBy(*RESULT_LINE).agg(votes).withColumns(stripped(*VOTE_TEXTS))
+    places = with_place_key(listed)
+    if selection.is_active(PLACE_FILTERS):
+        places = first_listings(places).withColumns(stripped(*PLACE_FILTERS)).where(selection.predicate(PLACE_FILTERS))
+    rows = delivered.where(selection.predicate(["year", "section"]) & F.lit(selection.is_active()))
+    spelled = linked_totals(rows, places, RESULT_LINE).withColumns(stripped(*VOTE_TEXTS))
     return result_table(spelled.where(selection.predicate(VOTE_TEXTS))).drop("total")
 
 
@@ -55,7 +52,8 @@ def publish_site_from_raw(spark: SparkSession, data_dir: str, target: str | None
 def publish_site_from_downloads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Decode all delivered files, load and check the star, publish it, and summarize each published document.
 
-    Every download is tried, whatever its name; the table ``vote_downloads_skipped`` lists those without vote records.
+    Every download is tried, whatever its name and character set. The table ``vote_downloads_skipped`` lists those
+    without vote records, and ``unlinked_votes`` the place names whose votes found no place and are not published.
     A rerun with the same ``target`` skips the steps that are done and whose input has not changed.
     """
     place_lists, vote_files = _csv_folders(spark, data_dir)

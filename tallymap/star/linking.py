@@ -3,13 +3,17 @@
 There are far fewer spellings than vote rows, so names are normalized per distinct spelling and never per row.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import match_key
 from tallymap.model import PLACE_KEY, PLACE_SPELLING
-from tallymap.operators.joins import lookup
+from tallymap.operators.joins import equi_join, lookup, measured
+
+_BUNDLES = 4
 
 
 def with_place_key(rows: DataFrame) -> DataFrame:
@@ -27,25 +31,48 @@ def place_index(places: DataFrame) -> DataFrame:
     return with_place_key(places).groupBy(*PLACE_KEY).agg(F.min("place_id").alias("place_id"))
 
 
-def resolve_spellings(delivered: DataFrame, index: DataFrame) -> DataFrame:
-    """The spellings in ``delivered`` that ``index`` knows, with its columns. It must have one row per key."""
-    spellings = with_place_key(delivered.select(*PLACE_SPELLING).distinct())
-    return spellings.join(index, list(PLACE_KEY)).drop("place_key")
-
-
-def link_votes(delivered: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
+def link_votes(
+    delivered: DataFrame, index: DataFrame, how: str = "inner", counter: Observation | None = None
+) -> DataFrame:
     """Give each vote row its ``municipality_key`` and the other columns of ``index``, such as ``place_id``.
 
     Rows that find no place are dropped, or with ``how="left"`` kept with nulls. ``delivered`` is read twice: the
-    pass that finds its spellings also counts them, which tells the join its hot keys.
+    pass that finds its spellings also counts them, which tells the join its hot keys, and a ``counter`` at once how
+    many rows will find a place, as ``n_linked``.
     """
     spellings = with_place_key(delivered.groupBy(*PLACE_SPELLING).agg(F.count("*").alias("_n_rows")))
     known = index.withColumn("_is_known", F.lit(True))
     resolved = spellings.join(known, list(PLACE_KEY), "left").drop("place_key")
+    if counter:
+        n_linked = sum_or_zero(F.when(F.col("_is_known"), F.col("_n_rows")))
+        resolved = resolved.observe(counter, n_linked.alias("n_linked"))
     options = {"null_safe": True, "condition": F.col("_is_known"), "row_counts": "_n_rows"}
     return lookup(delivered, resolved, PLACE_SPELLING, how, **options).drop("_is_known")
 
 
+def linked_totals(delivered: DataFrame, keys: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``votes`` per ``by`` of the rows whose place key is among ``keys``. The size of those decides the plan.
+
+    If the keys and then the spellings that they know fit a broadcast, a pass over the names alone finds those, and
+    rows are linked where they are read, so only partial sums are shuffled. Otherwise ``delivered`` is summed as it is
+    spelled, in a single scan, and those sums are linked; a spelling then has too few to be a hot key.
+    """
+    keys, fits = measured(keys.select(*PLACE_KEY))
+    votes = F.sum("votes").alias("votes")
+    if fits:
+        spellings = with_place_key(delivered.select(*PLACE_SPELLING).distinct())
+        known = spellings.join(F.broadcast(keys), list(PLACE_KEY), "left_semi").select(*PLACE_SPELLING)
+        known, fits = measured(known)
+    if fits:
+        linked = equi_join(delivered, F.broadcast(known), PLACE_SPELLING, "left_semi", null_safe=True)
+        return linked.groupBy(*by).agg(votes)
+    # The sums of a spelling travel in a few bundles, so that its names are not normalized once for each sum.
+    sums = delivered.groupBy(*PLACE_SPELLING, *by).agg(votes).groupBy(*PLACE_SPELLING, F.pmod(F.hash(*by), _BUNDLES))
+    bundles = with_place_key(sums.agg(F.collect_list(F.struct(*by, "votes")).alias("sums")))
+    linked = bundles.join(keys.hint("merge"), list(PLACE_KEY), "left_semi").select(F.inline("sums"))
+    return linked.groupBy(*by).agg(votes)
+
+
 def with_match_key(rows: DataFrame, column: str) -> DataFrame:
     """Add ``<column>_key`` to many rows that have few distinct values of ``column``."""
     keys = rows.select(column).distinct().withColumn(f"{column}_key", match_key(column))
