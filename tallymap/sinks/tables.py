@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallymap import storage
 from tallymap.operators.scratch import shared_location
+from tallymap.sinks.buckets import Buckets, unused_table_name
 from tallymap.sinks.versions import Versions
 
 
@@ -37,57 +38,73 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        return self.read_parts(slice(None))
-
-    def read_parts(self, which: slice) -> DataFrame:
-        """The rows of some of the ``parts``, as stored."""
         root, version = self._versions.root, self._versions.current()
         if version is None:
             raise FileNotFoundError(f"No table has been written to {root}")
         schema = StructType.fromJson(version.note["schema"])
-        parts = sorted(storage.uri(root, part) for part in version.note["parts"][which]) or [version.folder]
+        parts = sorted(storage.uri(root, part) for part in version.note["parts"]) or [version.folder]
+        columns = [f"`{name.replace('`', '``')}`" for name in schema.names]
+        if version.note.get("bucketed_as"):
+            buckets = Buckets(*version.note["buckets"])
+            return buckets.read(self.spark, version.note["bucketed_as"], schema, parts).select(*columns)
         scans = []
         for parent, folders in groupby(parts, posixpath.dirname):
             options = {} if parent == root else {"basePath": parent}
             scans.append(self.spark.read.schema(schema).options(**options).parquet(*folders))
-        return reduce(DataFrame.unionByName, scans).select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
+        return reduce(DataFrame.unionByName, scans).select(*columns)
 
     def replace(
-        self, rows: DataFrame, *, bloom_filters: Sequence[str] = (), catalog_name: str | None = None, **note: Any
+        self,
+        rows: DataFrame,
+        *,
+        buckets: Buckets | None = None,
+        bloom_filters: Sequence[str] = (),
+        page_rows: int | None = None,
+        catalog_name: str | None = None,
+        **note: Any,
     ) -> DataFrame:
         """Make ``rows`` the whole table and return it as written.
 
-        ``bloom_filters`` names columns whose equality filters should skip row groups whatever the sort order.
+        A partitioned table may be given ``buckets``. ``bloom_filters`` names columns whose equality filters should
+        skip row groups whatever the sort order, and ``page_rows`` is the smallest run of rows that a filter can skip.
         ``catalog_name`` also registers the new version as an external table, under a name that must be free.
         """
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in bloom_filters}
-        draft, written = self._write(rows, options, catalog_name)
-        self._commit(draft, rows, written, note)
+        options |= {"parquet.page.row.count.limit": str(page_rows)} if page_rows else {}
+        draft, written = self._write(rows, buckets, options, catalog_name)
+        self._commit(draft, rows, written, note, buckets)
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, **note: Any) -> None:
         """Replace the partitions that occur in ``rows``, all in one step; the others are not rewritten."""
         if not self.partition_by:
             raise ValueError("The table is not partitioned.")
-        draft, written = self._write(rows)
+        buckets = self.noted("buckets") and Buckets(*self.noted("buckets"))
+        draft, written = self._write(rows, buckets)
         replaced = {posixpath.basename(part) for part in written}
         kept = [part for part in self.parts() if posixpath.basename(part) not in replaced]
-        self._commit(draft, rows, kept + written, note)
+        self._commit(draft, rows, kept + written, note, buckets)
 
-    def append(self, rows: DataFrame, *, instead_of_last: int = 0, **note: Any) -> None:
-        """Add ``rows`` as a new part, which may take the place of the last few."""
-        (draft, written), parts = self._write(rows), self.parts()
-        self._commit(draft, rows, parts[: len(parts) - instead_of_last] + written, note)
+    def append(self, rows: DataFrame, **note: Any) -> None:
+        draft, written = self._write(rows)
+        self._commit(draft, rows, self.parts() + written, note)
 
     def _write(
-        self, rows: DataFrame, options: dict[str, str] | None = None, catalog_name: str | None = None
+        self,
+        rows: DataFrame,
+        buckets: Buckets | None = None,
+        options: dict[str, str] | None = None,
+        catalog_name: str | None = None,
     ) -> tuple[str, list[str]]:
-        draft = self._versions.draft()
-        writer = rows.write.format("parquet").options(path=draft, **options or {})
+        draft, writer = self._versions.draft(), buckets.writer(rows) if buckets else rows.write
+        writer = writer.format("parquet").options(path=draft, **options or {})
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         if catalog_name:
             writer.saveAsTable(catalog_name)
+        elif buckets:
+            writer.saveAsTable(name := unused_table_name())
+            self.spark.sql(f"DROP TABLE {name}")
         else:
             writer.save()
         version = posixpath.basename(draft)
@@ -95,7 +112,11 @@ class Table:
             return draft, [version]
         return draft, [f"{version}/{name}" for name in storage.list_folder(draft) if "=" in name]
 
-    def _commit(self, draft: str, rows: DataFrame, parts: list[str], note: dict[str, Any]) -> None:
+    def _commit(
+        self, draft: str, rows: DataFrame, parts: list[str], note: dict[str, Any], buckets: Buckets | None = None
+    ) -> None:
         previous = self._versions.current()
         note = {**(previous.note if previous else {}), **note, "schema": rows.schema.jsonValue(), "parts": parts}
+        is_even = buckets and parts and buckets.are_even([storage.uri(self._versions.root, part) for part in parts])
+        note |= {"buckets": buckets, "bucketed_as": unused_table_name() if is_even else None}
         self._versions.commit(draft, **note)

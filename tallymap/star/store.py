@@ -1,12 +1,14 @@
 """A star in a folder, optionally registered in the Spark catalog."""
 
 import uuid
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallymap import storage
 from tallymap.model import VOTE_COLUMNS
+from tallymap.sinks.buckets import Buckets, sql_text
 from tallymap.sinks.tables import Table
 from tallymap.star.constraints import require_keys
 from tallymap.star.dimension import build_dimension
@@ -17,7 +19,7 @@ DETAIL_VIEW = "vote_detail"
 
 
 class Star:
-    """The tables ``places`` and ``votes`` in ``folder``. The fact is partitioned by year."""
+    """The tables ``places`` and ``votes`` in ``folder``. The fact is partitioned by year and bucketed by place."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, storage.uri(folder)
@@ -41,7 +43,12 @@ class Star:
     def replace(self, places: DataFrame, votes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Replace both tables by rows that already have their ids."""
         load_id = uuid.uuid4().hex
-        return self.places.replace(places, load_id=load_id), self.votes.replace(votes, load_id=load_id)
+        return self.places.replace(places, load_id=load_id), self.replace_votes(votes, load_id=load_id)
+
+    def replace_votes(self, votes: DataFrame, n_rows: int | None = None, **options: Any) -> DataFrame:
+        """Replace the fact. It is shuffled once here, so that no later sum by place has to shuffle it."""
+        buckets = Buckets.for_rows(self.spark, "place_id", votes.count() if n_rows is None else n_rows)
+        return self.votes.replace(votes, buckets=buckets, **options)
 
     def load(
         self,
@@ -59,8 +66,9 @@ class Star:
         load_id = load_id or uuid.uuid4().hex
         places_name, votes_name = (namespace and _name(namespace, table) for table in ("places", "votes"))
         places = self.places.replace(build_dimension(listed), catalog_name=places_name, load_id=load_id)
-        fact = link_votes(delivered, place_index(places)).select(*keep, "place_id", *VOTE_COLUMNS)
-        return places, self.votes.replace(fact, catalog_name=votes_name, load_id=load_id)
+        counter = Observation()
+        fact = link_votes(delivered, place_index(places), counter=counter).select(*keep, "place_id", *VOTE_COLUMNS)
+        return places, self.replace_votes(fact, counter.get["n_linked"], catalog_name=votes_name, load_id=load_id)
 
     def reload(self, listed: DataFrame, delivered: DataFrame, namespace: str) -> tuple[DataFrame, DataFrame]:
         """Drop the star in the catalog's ``namespace``, load and check it, and create its detail view again.
@@ -75,8 +83,7 @@ class Star:
         return places, votes
 
     def create_namespace(self, namespace: str) -> None:
-        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION '{location}'")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION {sql_text(self.folder)}")
 
 
 def create_detail_view(spark: SparkSession, namespace: str) -> None:

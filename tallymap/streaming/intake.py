@@ -3,49 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymap import storage
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.ingest.records import VOTES
 from tallymap.model import ORIGIN, PLACE_COLUMNS, PLACE_KEY, PLACE_SPELLING, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize, materialize_measuring, staged
+from tallymap.operators.scratch import materialize_measuring, staged
+from tallymap.sinks.tables import Table
 from tallymap.sources.csv_files import file_report, is_usable
 from tallymap.star.dimension import first_listings
-from tallymap.star.linking import place_index, resolve_spellings, with_place_key
-from tallymap.streaming.runtime import Arrivals, BatchTable, Pace, RunningTable, run
+from tallymap.star.linking import place_index, with_place_key
+from tallymap.streaming.runtime import Arrivals, Pace, append_batch, has_batch, resume, run
 
 
 def append_fact(delivered: DataFrame, places: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Append linked rows to the table ``votes`` and the others to ``quarantine``; account for them by file.
+    """Append linked rows to the fact and the others to the quarantine; account for them by file.
 
-    A batch's links are stored before either table is written. If the run stops between the two and the dimension
-    then changes, the replay still divides the rows as the first attempt did.
+    The two are the partitions ``table=votes`` and ``table=quarantine`` of the Parquet sink ``loaded``, so Spark commits
+    a batch to both at once. Read them from the top of that folder, where its log tells the committed files.
     """
-    spark = delivered.sparkSession
-    links, fact, quarantine = (BatchTable(spark, folder, name) for name in ("links", "votes", "quarantine"))
-    index = materialize(place_index(places))
-
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        if not links.has(batch_id):
-            links.replace(resolve_spellings(batch, index).drop("municipality_key"), batch_id=batch_id)
-        rows = lookup(batch, links.read(), PLACE_SPELLING, "left", null_safe=True)
-        fact.add(rows.where(F.isnotnull("place_id")).select(*ORIGIN, "place_id", *VOTE_COLUMNS, "counted_at"), batch_id)
-        quarantine.add(rows.where(F.isnull("place_id")).drop("place_id"), batch_id)
-
-    run(delivered, take_batch, [fact, quarantine], folder, pace)
-    linked = fact.read().groupBy("source_file").agg(
-        F.count("*").alias("fact_rows"),
+    spark, loaded = delivered.sparkSession, storage.uri(folder, "loaded")
+    is_linked = F.isnotnull("place_id")
+    rows = lookup(with_place_key(delivered), place_index(places), PLACE_KEY, "left").drop(*PLACE_KEY)
+    rows = rows.withColumn("table", F.when(is_linked, "votes").otherwise("quarantine"))
+    writer = rows.writeStream.format("parquet").partitionBy("table").option("path", loaded)
+    resume(writer, folder, pace, storage.exists(loaded))
+    return spark.read.schema(rows.schema).parquet(loaded).groupBy("source_file").agg(
+        F.count_if(is_linked).alias("fact_rows"),
         F.count_distinct("place_id").alias("n_places"),
-        sum_or_zero("votes").alias("fact_votes"),
-    )
-    unlinked = quarantine.read().groupBy("source_file").agg(
-        F.count("*").alias("quarantined_rows"), sum_or_zero("votes").alias("quarantined_votes")
+        sum_or_zero(F.when(is_linked, F.col("votes"))).alias("fact_votes"),
+        F.count_if(~is_linked).alias("quarantined_rows"),
+        sum_or_zero(F.when(~is_linked, F.col("votes"))).alias("quarantined_votes"),
     )
-    return linked.join(unlinked, "source_file", "full").fillna(0)
 
 
-def places_table(spark: SparkSession, folder: str) -> RunningTable:
+def places_table(spark: SparkSession, folder: str) -> Table:
     """The first listing of each place key among those that have arrived."""
-    return RunningTable(spark, folder, "places", first_listings)
+    return Table(spark, folder, "places")
 
 
 def link_when_known(listed: DataFrame, delivered: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -57,14 +51,16 @@ def link_when_known(listed: DataFrame, delivered: DataFrame, folder: str, pace:
     """
     spark = delivered.sparkSession
     places = places_table(spark, folder)
-    fact, waiting = BatchTable(spark, folder, "votes"), BatchTable(spark, folder, "waiting")
+    fact, waiting = Table(spark, folder, "votes"), Table(spark, folder, "waiting")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         first_listing = F.min(F.when(F.col("is_listing"), F.struct(*ORIGIN, *PLACE_COLUMNS)))
         spellings, n_listed = materialize_measuring(
             with_place_key(batch.groupBy(*PLACE_SPELLING).agg(first_listing.alias("listing"))), F.count("listing")
         )
-        places.add(first_listings(spellings.dropna(subset="listing").select(*PLACE_KEY, "listing.*")), batch_id)
+        if n_listed or not places.exists():
+            arrived = spellings.dropna(subset="listing").select(*PLACE_KEY, "listing.*")
+            places.replace(first_listings(arrived.unionByName(places.read()) if places.exists() else arrived))
         votes, spellings = batch.where(~F.col("is_listing")).select(*delivered.columns), spellings.drop("listing")
         # Only a new listing can release waiting rows, so other batches neither read nor rewrite them.
         may_release = n_listed > 0 and waiting.exists()
@@ -73,11 +69,11 @@ def link_when_known(listed: DataFrame, delivered: DataFrame, folder: str, pace:
             spellings = spellings.unionByName(waiting.read().select(*spellings.columns)).distinct()
         known = places.read().select(*PLACE_KEY, F.lit(True).alias("is_listed"))
         rows = lookup(votes, spellings.join(known, list(PLACE_KEY), "left"), PLACE_SPELLING, null_safe=True)
-        fact.add(rows.where("is_listed").select(*ORIGIN, *PLACE_KEY, *VOTE_COLUMNS, "counted_at"), batch_id)
+        append_batch(fact, rows.where("is_listed").select(*ORIGIN, *PLACE_KEY, *VOTE_COLUMNS, "counted_at"), batch_id)
         unlisted = rows.where(F.isnull("is_listed")).drop("is_listed")
-        if may_release and not waiting.has(batch_id):
+        if may_release and not has_batch(waiting, batch_id):
             waiting.replace(unlisted, batch_id=batch_id)
-        waiting.add(unlisted, batch_id)
+        append_batch(waiting, unlisted, batch_id)
 
     both = listed.withColumn("is_listing", F.lit(True)).unionByName(
         delivered.withColumn("is_listing", F.lit(False)), allowMissingColumns=True
@@ -102,21 +98,21 @@ def ingest_vote_files(arrivals: Arrivals, folder: str, pace: Pace = Pace()) -> D
     midway is repeated with the same files.
     """
     names = ("vote_records", "file_log", "claimed_files")
-    votes, log, claimed = (BatchTable(arrivals.stream.sparkSession, folder, name) for name in names)
+    votes, log, claimed = (Table(arrivals.stream.sparkSession, folder, name) for name in names)
 
     def take_batch(batch: DataFrame, batch_id: int, counter: str = "batch_id") -> None:
         with staged(VOTES.scan(arrivals.open_batch(batch))) as scan:
-            votes.add(VOTES.records(scan), batch_id, counter)
+            append_batch(votes, VOTES.records(scan), batch_id, counter)
             counts = scan.groupBy("file_path").agg(
                 F.count_if(is_usable()).alias("vote_rows"),
-                F.count_if(~is_usable()).alias("skipped_rows"),
+                (F.count_if(F.col("record_no") > 0) - F.count_if(is_usable())).alias("skipped_rows"),
                 sum_or_zero(F.when(is_usable(), F.col("votes"))).alias("votes"),
             )
-            log.add(file_report(scan).join(counts, "file_path"), batch_id, counter)
+            append_batch(log, file_report(scan).join(counts, "file_path"), batch_id, counter)
 
     def sweep() -> None:
         number = claimed.noted("sweep") or 0
-        if number and not log.has(number, "sweep"):
+        if number and not has_batch(log, number, "sweep"):
             take_batch(claimed.read(), number, "sweep")
         unseen = arrivals.hidden().join(log.read(), "file_path", "left_anti") if log.exists() else arrivals.hidden()
         if not unseen.isEmpty():

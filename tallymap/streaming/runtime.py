@@ -1,12 +1,13 @@
-"""File streams, and tables that take each of their batches exactly once."""
+"""File streams, and running them so that each batch takes effect exactly once."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallymap import datasets, model, storage
 from tallymap.functions.text import file_name
@@ -14,8 +15,8 @@ from tallymap.ingest.records import FileKind
 from tallymap.sinks.tables import Table
 from tallymap.sources.files import Archive, FileSet, Folder
 
-COMPACT_AFTER = 16
 SWEEP_SECONDS = 60
+_PROGRESS = "_stream"
 
 
 @dataclass(frozen=True)
@@ -45,50 +46,16 @@ class Arrivals:
     hidden: Callable[[], DataFrame] | None = None
 
 
-class BatchTable(Table):
-    """A table that remembers the last batch it took. A batch that is replayed after a stop is ignored.
+def has_batch(table: Table, batch_id: int, counter: str = "batch_id") -> bool:
+    """Whether ``table`` took this batch already. Batches from elsewhere than the stream have their own ``counter``."""
+    last = table.noted(counter)
+    return last is not None and last >= batch_id
 
-    Each batch adds a part. Once there are enough parts that hold equally many batches, they are merged into one. So
-    the parts stay few, and a row is rewritten only a logarithmic number of times however long the stream runs.
-    Batches that come from elsewhere than the stream are numbered by a ``counter`` of their own.
-    """
-
-    def has(self, batch_id: int, counter: str = "batch_id") -> bool:
-        last = self.noted(counter)
-        return last is not None and last >= batch_id
-
-    def add(self, rows: DataFrame, batch_id: int, counter: str = "batch_id") -> None:
-        if self.has(batch_id, counter):
-            return
-        levels = [*(self.noted("levels") or []), *[0] * len(self.parts())][: len(self.parts())]
-        level = n_merged = 0
-        while levels[-COMPACT_AFTER:] == [level] * COMPACT_AFTER:
-            levels, level, n_merged = levels[:-COMPACT_AFTER], level + 1, n_merged + COMPACT_AFTER
-        if n_merged:
-            rows = self._merge(self.read_parts(slice(-n_merged, None)).unionByName(rows))
-        self.append(rows, instead_of_last=n_merged, levels=[*levels, level], **{counter: batch_id})
 
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        return parts
-
-
-class RunningTable(BatchTable):
-    """An aggregate kept as partial results, which ``combine`` merges on reading.
-
-    A batch, which must already be combined, costs what it brings and not what the table holds. ``combine`` must
-    accept its own output, and the order of rows must not matter to it.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, name: str, combine: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, folder, name)
-        self._combine = combine
-
-    def read(self) -> DataFrame:
-        parts = super().read()
-        return self._combine(parts) if len(self.parts()) > 1 else parts
-
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        return self._combine(parts)
+def append_batch(table: Table, rows: DataFrame, batch_id: int, counter: str = "batch_id") -> None:
+    """Append ``rows``, unless their batch is being replayed after a stop."""
+    if not has_batch(table, batch_id, counter):
+        table.append(rows, **{counter: batch_id})
 
 
 def vote_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -135,35 +102,50 @@ def run(
     folder: str,
     pace: Pace,
     sweep: Callable[[], None] | None = None,
+    output_mode: str = "append",
 ) -> None:
     """Feed ``stream`` to ``take_batch``, from where the last run in ``folder`` stopped.
 
     If nothing has ever arrived, ``tables`` are created empty. ``sweep`` is called every minute between batches, and
     after the last one.
     """
-    progress = storage.uri(folder, "_stream")
-    if not storage.exists(progress) and any(table.exists() for table in tables):
-        # A new stream numbers its batches from 0 again, and the tables would ignore them as replays.
-        raise FileExistsError(f"{folder} holds tables that this stream did not write; give it a target of its own.")
     turn = Lock()
 
-    def take_turn(batch: DataFrame, batch_id: int) -> None:
+    def in_turn(step: Callable | None, *arguments: object) -> None:
         with turn:
-            take_batch(batch, batch_id)
+            if step:
+                step(*arguments)
 
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(partial(in_turn, take_batch))
+    resume(writer, folder, pace, any(table.exists() for table in tables), partial(in_turn, sweep))
+    if not all(table.exists() for table in tables):
+        take_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    in_turn(sweep)
+
+
+def resume(
+    writer: DataStreamWriter, folder: str, pace: Pace, has_output: bool, every_minute: Callable[[], None] | None = None
+) -> None:
+    """Run a streaming query from its checkpoint in ``folder``. If it ``has_output`` there, that must exist."""
+    progress = storage.uri(folder, _PROGRESS)
+    if has_output and not storage.exists(progress):
+        # A new stream numbers its batches from 0 again, and they would be taken for replays.
+        raise FileExistsError(f"{folder} holds tables that this stream did not write; give it a target of its own.")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = stream.writeStream.foreachBatch(take_turn).trigger(**trigger).option("checkpointLocation", progress).start()
+    query = writer.trigger(**trigger).option("checkpointLocation", progress).start()
     try:
         while not query.awaitTermination(SWEEP_SECONDS):
-            if sweep:
-                with turn:
-                    sweep()
+            if every_minute:
+                every_minute()
     finally:
         query.stop()
-    if not all(table.exists() for table in tables):
-        take_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
-    if sweep:
-        sweep()
+
+
+def read_state(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The keys and aggregates of the stream in ``folder`` after its last whole batch; None before the first."""
+    if not any(name.isdigit() for name in storage.list_folder(storage.uri(folder, _PROGRESS, "commits"))):
+        return None
+    return spark.read.load(storage.uri(folder, _PROGRESS), "statestore").select("key.*", "value.*")
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, pace: Pace) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live totals. Each stream of delivered votes runs into tables in a folder, which others can read meanwhile.
+"""Live totals. Each is a streaming aggregate, which Spark keeps in its state store and recovers after a stop.
 
 There are no watermarks: a ballot box that is reported days late still counts.
 """
@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
 from tallymap.functions.text import match_key, stripped
-from tallymap.model import CONTEST, PLACE_KEY, PLACE_SPELLING
+from tallymap.model import CONTEST, PLACE_KEY
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize, materialize_measuring
+from tallymap.sinks.tables import Table
 from tallymap.star.facts import VOTE_TEXTS
-from tallymap.star.linking import add_up, link_votes, listed_keys, with_place_key
+from tallymap.star.linking import listed_keys, with_place_key
 from tallymap.star.updates import recency
-from tallymap.streaming.runtime import Pace, RunningTable, run
+from tallymap.streaming.runtime import Pace, read_state, resume, run
 
 PROGRESS_WINDOW = "10 minutes"
-_BOX_BUCKETS = 4096
 _BY_NAME = ("municipality_key", *CONTEST, "candidate")
 _BY_NUMBER = ("municipality_key", "year", "round", "office_key", "candidate_number")
 _VOTE = (*_BY_NUMBER, "place_key", "section")
@@ -25,98 +24,72 @@ _COUNT = ("municipality_key", "year", "round")
 _BOX = ("year", "round", "section")
 
 
-def results_table(spark: SparkSession, folder: str) -> RunningTable:
+def results_table(spark: SparkSession, folder: str) -> Table:
     """The linked rows and their votes so far, per municipality, contest and candidate."""
-    return RunningTable(spark, folder, "results", lambda parts: add_up(parts, *_BY_NAME))
+    return Table(spark, folder, "results")
 
 
 def running_results(delivered: DataFrame, listed: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the ``results_table``, in which repeats and recounts add up, and return it."""
-    results, known = results_table(delivered.sparkSession, folder), materialize(listed_keys(listed))
-
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        linked = link_votes(batch, known)
-        spelled = linked.groupBy(*_BY_NAME).agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
-        results.add(add_up(spelled.withColumns(stripped(*VOTE_TEXTS)), *_BY_NAME), batch_id)
-
-    run(delivered.select(*PLACE_SPELLING, *CONTEST, "candidate", "votes"), take_batch, [results], folder, pace)
+    """Replace the ``results_table`` after each batch, and return it. Repeats and recounts add up."""
+    results = results_table(delivered.sparkSession, folder)
+    linked = lookup(with_place_key(delivered), listed_keys(listed), PLACE_KEY, "left_semi")
+    totals = linked.withColumns(stripped(*VOTE_TEXTS)).groupBy(*_BY_NAME)
+    totals = totals.agg(F.count("*").alias("vote_rows"), sum_or_zero("votes").alias("votes"))
+    run(totals, lambda batch, _: results.replace(batch), [results], folder, pace, output_mode="complete")
     return results.read()
 
 
-def latest_counts_table(spark: SparkSession, folder: str) -> RunningTable:
-    """The latest count of each ballot number in each box, and how often it was ``reported``."""
-    return RunningTable(spark, folder, "latest_counts", _latest)
+def live_counts(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The latest count of each ballot number in each box, and how often it was ``reported``; None before any batch.
+
+    They are read from the state store, also while the stream runs.
+    """
+    state = read_state(spark, folder)
+    return state and _as_counts(state)
 
 
 def latest_counts(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the ``latest_counts_table``, and total it by municipality, contest and ballot number.
+    """Keep the ``live_counts``, and total them by municipality, contest and ballot number.
 
-    Which count is latest does not depend on the order of arrival. So a batch just adds its own latest ones, and the
-    table is all the state that there is.
+    They are as many as the fact's rows, so a batch touches only its own, and they are copied to the table
+    ``latest_counts`` when the run ends.
     """
-    counts = latest_counts_table(delivered.sparkSession, folder)
-
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        spelling = (*PLACE_SPELLING, "office")
-        keys = with_place_key(batch.groupBy(*spelling).count()).withColumn("office_key", match_key("office"))
-        keyed = lookup(batch, keys, spelling, null_safe=True, row_counts="count")
-        counts.add(_latest(keyed.withColumn("reported", F.lit(1))), batch_id)
-
-    run(delivered, take_batch, [counts], folder, pace)
-    return counts.read().groupBy(*_BY_NUMBER).agg(
+    spark = delivered.sparkSession
+    table = Table(spark, folder, "latest_counts")
+    keyed = with_place_key(delivered).withColumn("office_key", match_key("office"))
+    latest = keyed.groupBy(*_VOTE).agg(F.max(recency("votes")), F.count("*"))
+    resume(latest.writeStream.outputMode("update").format("noop"), folder, pace, table.exists())
+    counts = table.replace(live_counts(spark, folder) or _as_counts(spark.createDataFrame([], latest.schema)))
+    return counts.groupBy(*_BY_NUMBER).agg(
         F.count("*").alias("n_sections"),
         sum_or_zero("votes").alias("votes"),
         F.sum(F.col("reported") - 1).alias("superseded_rows"),
     )
 
 
-def progress_table(spark: SparkSession, folder: str) -> RunningTable:
+def progress_table(spark: SparkSession, folder: str) -> Table:
     """How many ballot boxes each municipality first counted in each time window, and up to its end."""
-
-    def newest(parts: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*_COUNT).orderBy(F.desc("edition")))
-        return parts.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-    return RunningTable(spark, folder, "progress", newest)
+    return Table(spark, folder, "progress")
 
 
 def count_progress(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the ``progress_table``, and return it.
+    """Replace the ``progress_table`` after each batch, and return it.
 
-    A late row can move a box into an earlier window. The table ``boxes`` therefore keeps each box's earliest
-    time, and a batch writes a new edition of all windows of the municipalities and rounds that it touched. Boxes
-    are stored in the order of a hash ``bucket`` of those, so that a batch reads only the buckets that it touched.
+    A late row can move a box into an earlier window, so the state is each box's earliest time and not the windows.
     """
-    boxes = RunningTable(delivered.sparkSession, folder, "boxes", _in_buckets)
     progress = progress_table(delivered.sparkSession, folder)
 
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = _in_buckets(with_place_key(_earliest(batch, PLACE_SPELLING)))
-        arrived, buckets = materialize_measuring(arrived, F.collect_set("bucket"))
-        boxes.add(arrived, batch_id)
-        nearby = boxes.read_parts(slice(None)).where(F.col("bucket").isin(buckets))
-        windows = (
-            _earliest(lookup(nearby, arrived.select(*_COUNT).distinct(), _COUNT, "left_semi"))
-            .groupBy(*_COUNT, F.window("counted_at", PROGRESS_WINDOW)["start"].alias("window_start"))
-            .agg(F.count("*").alias("n_boxes"))
-        )
+    def take_boxes(boxes: DataFrame, batch_id: int) -> None:
+        window_start = F.window("counted_at", PROGRESS_WINDOW)["start"].alias("window_start")
+        windows = boxes.groupBy(*_COUNT, window_start).agg(F.count("*").alias("n_boxes"))
         so_far = F.sum("n_boxes").over(Window.partitionBy(*_COUNT).orderBy("window_start"))
-        progress.add(windows.withColumns({"boxes_so_far": so_far, "edition": F.lit(batch_id).cast("bigint")}), batch_id)
-
-    counted = delivered.select(*PLACE_SPELLING, *_BOX, "counted_at").dropna(subset=[*_BOX, "counted_at"])
-    run(counted, take_batch, [boxes, progress], folder, pace)
-    return progress.read().drop("edition")
-
-
-def _latest(counts: DataFrame) -> DataFrame:
-    votes = counts.groupBy(*_VOTE).agg(F.max(recency("votes")).alias("latest"), F.sum("reported").alias("reported"))
-    return votes.select(*_VOTE, "latest.*", "reported")
-
+        progress.replace(windows.withColumn("boxes_so_far", so_far))
 
-def _in_buckets(boxes: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.hash(*_COUNT), F.lit(_BOX_BUCKETS))
-    return _earliest(boxes).withColumn("bucket", bucket).sortWithinPartitions("bucket")
+    counted = with_place_key(delivered.dropna(subset=[*_BOX, "counted_at"]))
+    earliest = counted.groupBy(*PLACE_KEY, *_BOX).agg(F.min("counted_at").alias("counted_at"))
+    run(earliest, take_boxes, [progress], folder, pace, output_mode="complete")
+    return progress.read()
 
 
-def _earliest(rows: DataFrame, place: tuple[str, str] = PLACE_KEY) -> DataFrame:
-    return rows.groupBy(*place, *_BOX).agg(F.min("counted_at").alias("counted_at"))
+def _as_counts(latest: DataFrame) -> DataFrame:
+    return latest.toDF(*_VOTE, "latest", "reported").select(*_VOTE, "latest.*", "reported")

@@ -1,14 +1,15 @@
 """Streams must end in the batch answer, whatever the arrival order, the batch boundaries and the stops."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
 from tallymap.catalog import jobs
 from tallymap.sinks.tables import Table
-from tallymap.streaming import runtime
 from tallymap.streaming.jobs import stream_append_fact, stream_link_waiting_votes, stream_vote_files
 from tallymap.streaming.runtime import Pace
 from tallymap.streaming.tallies import results_table
@@ -16,12 +17,12 @@ from tests import brute_force, samples
 from tests.expectations import assert_as_stated, assert_same_rows, rows
 
 ONE_BY_ONE = Pace(files_per_batch=1)
-# Each stream, and the table that its batches write last.
+# Each stream, and the table that its batches write last, unless Spark alone commits them.
 LAST_TABLE = {
     "stream_running_results": "results",
-    "stream_latest_counts": "latest_counts",
+    "stream_latest_counts": None,
     "stream_count_progress": "progress",
-    "stream_append_fact": "quarantine",
+    "stream_append_fact": None,
     "stream_link_waiting_votes": "waiting",
 }
 
@@ -34,9 +35,21 @@ def listing(source_file, name):
     return source_file, 1, name, None, "9", "Vila", None, None, f"Rua de {source_file}", None, None, None
 
 
+@contextmanager
+def failing_to_read(data_dir, part):
+    """A context in which the stream must stop at one file of votes, which is damaged on purpose until it ends."""
+    file = data_dir / f"raw_votes.parquet/{part}.parquet"
+    content, arrival = file.read_bytes(), file.stat().st_mtime_ns
+    file.write_bytes(bytes(len(content)))
+    os.utime(file, ns=(arrival, arrival))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        yield
+    file.write_bytes(content)
+
+
 @pytest.mark.parametrize("name", LAST_TABLE)
 def test_order_batches_and_stops_do_not_matter(
-    spark, name, awkward_tables, awkward_dir, tmp_path, stopping_before_commit, monkeypatch
+    spark, name, awkward_tables, awkward_dir, tmp_path, stopping_before_commit
 ):
     def deliver(*parts):
         for table in ("raw_votes", "raw_places"):
@@ -47,12 +60,11 @@ def test_order_batches_and_stops_do_not_matter(
     def run():
         return jobs()[name](spark, str(tmp_path), str(tmp_path / "out"), ONE_BY_ONE)
 
-    monkeypatch.setattr(runtime, "COMPACT_AFTER", 2)
     samples.write_table(tmp_path, "stored_places", awkward_tables["stored_places"])
     if name == "stream_running_results":
         samples.write_table(tmp_path, "raw_places", awkward_tables["raw_places"], "all")
     deliver(0, 1, 2)
-    with stopping_before_commit(LAST_TABLE[name], nth=2):
+    with stopping_before_commit(LAST_TABLE[name], nth=2) if LAST_TABLE[name] else failing_to_read(tmp_path, part=1):
         run()
     run()
     # The tables have the third batch, but the stream forgets that it finished it and so replays it.
@@ -77,8 +89,10 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
 
 def test_a_stream_refuses_tables_whose_progress_it_does_not_know(spark, awkward_dir, tmp_path):
     Table(spark, tmp_path, "votes").replace(spark.range(1), batch_id=5)
-    with pytest.raises(FileExistsError, match="target of its own"):
-        stream_append_fact(spark, awkward_dir, str(tmp_path))
+    (tmp_path / "loaded").mkdir()
+    for job in (stream_append_fact, stream_link_waiting_votes):
+        with pytest.raises(FileExistsError, match="target of its own"):
+            job(spark, awkward_dir, str(tmp_path))
 
 
 def test_results_can_be_read_while_the_stream_watches(spark, tmp_path):
@@ -121,10 +135,11 @@ def test_a_vote_waits_for_its_place_and_an_earlier_listing_may_come_later(spark,
     assert run() == ("linked", "Rua de 2020", 2, 0)
 
 
-def test_no_row_is_lost_if_the_dimension_changes_between_the_two_writes(spark, tmp_path, stopping_before_commit):
+def test_no_row_is_lost_if_the_dimension_changes_before_a_replay(spark, tmp_path):
     samples.write_tables(tmp_path, raw_votes=[vote(1, "Escola")])
-    with stopping_before_commit("quarantine"):
-        stream_append_fact(spark, str(tmp_path), str(tmp_path / "out"))
+    stream_append_fact(spark, str(tmp_path), str(tmp_path / "out"))
+    for marker in (tmp_path / "out/_stream/commits").iterdir():
+        marker.unlink()
     samples.write_table(tmp_path, "stored_places", [(1, "Escola", "9", "Vila", None, None, None, None)])
     assert rows(stream_append_fact(spark, str(tmp_path), str(tmp_path / "out"))) == [("a.csv", 0, 0, 0, 1, 5)]
 
@@ -145,13 +160,3 @@ def test_a_watched_folder_ingests_each_file_once(spark, awkward_tables, awkward_
         assert_as_stated("stream_vote_files", run(), awkward_dir)
     records = Table(spark, tmp_path / "out", "vote_records").read()
     assert_same_rows(rows(records), brute_force.scan_vote_files(awkward_dir))
-
-
-def test_many_batches_leave_few_parts_and_rewrite_each_row_seldom(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runtime, "COMPACT_AFTER", 2)
-    table = runtime.BatchTable(spark, tmp_path, "log")
-    for batch_id in range(20):
-        table.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-        assert len(table.parts()) <= 5
-    assert sorted(rows(table.read())) == [(batch_id,) for batch_id in range(20)]
-    assert spark.read.parquet(f"{tmp_path}/log/v*").count() <= 3 * 20
