@@ -6,7 +6,7 @@ task's memory nor its running time depends on the size of the largest file.
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial, reduce
 
 import pandas as pd
@@ -40,8 +40,8 @@ class FileSet(ABC):
         self.spark, self.block_bytes = spark, block_bytes
 
     @abstractmethod
-    def where(self, condition: Column) -> "FileSet":
-        """The files whose ``file_path`` meets ``condition``."""
+    def keeping(self, choose: Callable[[DataFrame], DataFrame]) -> "FileSet":
+        """The files whose rows ``choose`` keeps, which must go by their ``file_path`` alone."""
 
     @abstractmethod
     def listing(self) -> DataFrame:
@@ -63,6 +63,15 @@ class FileSet(ABC):
     def read(self, ranges: DataFrame) -> DataFrame:
         """Add ``data``, the bytes from ``start`` up to ``end``, to distinct, non-empty ranges of large files."""
 
+    def where(self, condition: Column) -> "FileSet":
+        """The files whose ``file_path`` meets ``condition``."""
+        return self.keeping(lambda rows: rows.where(condition))
+
+    def measured(self) -> "FileSet":
+        """The same files, once it is known whether any is large. Their subsets then need not find that out again."""
+        self.has_large()
+        return self
+
     def reporting_errors(self) -> "FileSet":
         """The same files, but a failed read gives its ``error`` and empty ``data``."""
         return self
@@ -135,9 +144,8 @@ class Folder(FileSet):
             folders = entries.where("is_folder").repartition(n_tasks, "file_path") if n_folders else None
         return cls(root, reduce(DataFrame.union, levels), block_bytes, Row(total=total, largest=largest))
 
-    def where(self, condition: Column) -> "Folder":
-        chosen = self._listing.where(condition)
-        return Folder(self._root, chosen, self.block_bytes, self._known_sizes, self._report_errors)
+    def keeping(self, choose: Callable[[DataFrame], DataFrame]) -> "Folder":
+        return Folder(self._root, choose(self._listing), self.block_bytes, self._known_sizes, self._report_errors)
 
     def reporting_errors(self) -> "Folder":
         return Folder(self._root, self._listing, self.block_bytes, self._known_sizes, report_errors=True)
@@ -168,10 +176,11 @@ class Folder(FileSet):
         tasks = ranges.repartition(self._tasks_for(self._sizes.total), "file_path", "start")
         return tasks.withColumn("_fetched", fetched).select(*ranges.drop("error").columns, "_fetched.*")
 
-    @cached_property
+    @property
     def _sizes(self) -> Row:
         measures = F.sum("size").alias("total"), F.max("size").alias("largest")
-        return self._known_sizes or self._listing.agg(*measures).first()
+        self._known_sizes = self._known_sizes or self._listing.agg(*measures).first()
+        return self._known_sizes
 
 
 class Archive(FileSet):
@@ -186,8 +195,11 @@ class Archive(FileSet):
         self._whole = whole.select("file_path", size, offset, F.col("data").cast("binary"))
         self._parts = self._whole.limit(0) if parts is None else parts
 
-    def where(self, condition: Column) -> "Archive":
-        return Archive(self._whole.where(condition), self._parts.where(condition), self.block_bytes)
+    def keeping(self, choose: Callable[[DataFrame], DataFrame]) -> "Archive":
+        chosen = Archive(choose(self._whole), choose(self._parts), self.block_bytes)
+        if "_pages" in vars(self):
+            chosen._pages = choose(self._pages[0]), self._pages[1]
+        return chosen
 
     def listing(self) -> DataFrame:
         stamp = F.bit_xor(F.xxhash64("offset", "data"))
