@@ -75,7 +75,8 @@ def scan_vote_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """List the records that a load skips or pads, and keep their original text in the table ``bad_records``."""
     places, votes = (malformed(_scan(spark, data_dir, kind)) for kind in (PLACES, VOTES))
-    return Table(spark, output_folder(spark, target), "bad_records").replace(places.unionByName(votes)).drop("text")
+    kept = Table(spark, output_folder(spark, target), "bad_records").replace(places.unionByName(votes))
+    return kept.drop("text", "first_byte", "n_bytes")
 
 
 def _scan(spark: SparkSession, data_dir: str, kind: FileKind, headers_only: bool = False) -> DataFrame:

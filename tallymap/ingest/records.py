@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import parse_coordinate, parse_integer, parse_zone
-from tallymap.sources.csv_files import is_usable, scan_csv
+from tallymap.sources.csv_files import TOO_LONG, is_usable, scan_csv
 from tallymap.sources.files import FileSet
 
 # The required columns of the delivered files, and the names that they get in the model.
@@ -60,10 +60,11 @@ class FileKind:
 
 
 def malformed(scan: DataFrame) -> DataFrame:
-    """The records that a load skips or pads, with their original text."""
+    """The records that a load skips or pads, with their original text; of an oversized one, its start and its bytes."""
     action = F.when(is_usable(), "padded").otherwise("skipped")
-    return scan.where(F.col("n_fields") != F.col("n_expected")).select(
-        "file_path", "record_no", "n_fields", "n_expected", action.alias("action"), "text"
+    is_oversized = (F.col("status") == TOO_LONG) & (F.col("record_no") > 0)
+    return scan.where((F.col("n_fields") != F.col("n_expected")) | is_oversized).select(
+        "file_path", "record_no", "n_fields", "n_expected", action.alias("action"), "text", "first_byte", "n_bytes"
     )
 
 

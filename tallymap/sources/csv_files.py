@@ -8,14 +8,18 @@ A small file is one chunk. A large one is cut in two passes (after Ge et al., SI
 quotes of every block from each state that the parser can be in at its start. Chaining those outcomes tells the true
 state, where the block's first record starts and which number that has. The second pass reads from one such start to
 the next. So a file gives the same records at every block size, however its quotes are placed.
+
+A record that is too long for a task is set aside, and reading goes on with the next one. If its length comes from a
+quote that is never closed, the next one is taken to start on the line after that quote.
 """
 
 import codecs
 import csv
 import io
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,13 +36,15 @@ from tallymap.sources.files import FileSet
 # Field values that stand for a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN")
 
-# A longer record is taken for a quote that is never closed, and its file is rejected.
+# A longer record is not parsed. It is reported by its place in the file and by so many of its first bytes.
 MAX_RECORD_BYTES = 256 * 2**20
+EXCERPT_BYTES = 4096
+TOO_LONG = "record_too_long"
 
 _LINE_ENDS, _QUOTE = list(b"\r\n"), ord('"')
 # What a quote would do next: open a quoted field, be plain text within a field, or close a quoted field.
 _STATES = _OPENS, _IS_TEXT, _CLOSES = range(3)
-_RANGES = "file_path string, size bigint, fault string, first_record bigint, start bigint, end bigint"
+_RANGES = "file_path string, size bigint, fault string, first_record bigint, start bigint, end bigint, n_bytes bigint"
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
 _BOOKKEEPING = {
     "file_path": "string",
@@ -48,15 +54,28 @@ _BOOKKEEPING = {
     "n_fields": "int",
     "n_expected": "int",
     "text": "string",
+    "first_byte": "bigint",
+    "n_bytes": "bigint",
 }
 
 
+class Chunk(NamedTuple):
+    """The bytes of whole records from number ``first_record`` on, or of a single one that is set aside."""
+
+    first_record: int
+    start: int
+    end: int
+    is_set_aside: bool = False
+
+
 def scan_csv(files: FileSet, columns: Sequence[str], separator: str = ",", headers_only: bool = False) -> DataFrame:
     """One row per record of UTF-8 files whose header names all of ``columns``, in any order and any case.
 
     Every file has a record 0 that stands for its header; see ``file_report``. The data records of readable files
     follow from ``record_no`` 1, empty lines not counted. Each has ``n_fields``, the header's ``n_expected``, its
-    original ``text`` if those two differ, and ``columns`` as text, null where a field is absent or missing.
+    original ``text`` if those two differ, and ``columns`` as text, null where a field is absent or missing. A record
+    that was set aside has instead the ``status`` record_too_long, its ``first_byte`` and ``n_bytes``, and as ``text``
+    its beginning.
     """
     files, reader = files.reporting_errors(), _ChunkReader(tuple(columns), separator, headers_only)
     fault = F.when(~F.is_valid_utf8(F.col("data").cast("string")), "not_utf8")
@@ -69,11 +88,17 @@ def scan_csv(files: FileSet, columns: Sequence[str], separator: str = ",", heade
 def file_report(scan: DataFrame) -> DataFrame:
     """``(file_path, status, missing)`` of a scan.
 
-    The status is ok, unreadable, empty, not_utf8, record_too_long or missing_columns.
+    The status is ok, unreadable, empty, not_utf8, missing_columns, or record_too_long if the header is.
     """
     return scan.where(F.col("record_no") == 0).select("file_path", "status", "missing")
 
 
+def omissions(scan: DataFrame) -> DataFrame:
+    """What a scan could not read: whole files, as their record 0, and the records that it set aside."""
+    about = ("file_path", "status", "missing", "record_no", "first_byte", "n_bytes")
+    return scan.where(F.col("status") != "ok").select(*about)
+
+
 def is_usable() -> Column:
     """A data record without surplus fields. With too many, values cannot be assigned to columns."""
     return F.col("n_fields") <= F.col("n_expected")
@@ -109,7 +134,11 @@ class _ChunkReader:
         if first == 0:
             missing = missing if status == "missing_columns" else None
             yield self._table(1, file_path=path, record_no=0, status=status, missing=missing)
-        if status == "ok" and not self.headers_only:
+        if status == "ok" and chunk.get("n_bytes"):
+            place = {"record_no": first, "first_byte": chunk["start"], "n_bytes": chunk["n_bytes"]}
+            text = data.decode(errors="ignore").rstrip("\r\n")
+            yield self._table(1, file_path=path, status=TOO_LONG, n_expected=len(header), text=text, **place)
+        elif status == "ok" and not self.headers_only:
             yield from self._read_records(path, data, first, header)
 
     def _read_records(self, path: str, data: bytes, first: int, header: list[str]) -> Iterator[pa.Table]:
@@ -190,16 +219,18 @@ def _record_ranges(files: FileSet, separator: str) -> DataFrame:
     def ranges_of_file(blocks: pd.DataFrame) -> pd.DataFrame:
         blocks = blocks.sort_values("start")
         path, size = blocks["file_path"].iloc[0], blocks["size"].iloc[0]
-        cuts, longest = record_cuts(zip(blocks["start"], blocks["outcomes"]), size)
+        chunks = record_chunks(list(zip(blocks["start"], blocks["outcomes"])), size, max_record_bytes)
         faults = {
             "unreadable": blocks["error"].notna().any(),
             "not_utf8": not blocks["is_utf8"].all(),
-            "record_too_long": longest > max_record_bytes,
+            TOO_LONG: chunks and chunks[0].is_set_aside,
         }
         fault = next((name for name, applies in faults.items() if applies), None)
         # A file without usable records keeps one short chunk, so that it is still reported.
-        ends = [start for _, start in cuts[1:]] + [size]
-        ranges = [(0, 0, 1)] if fault or not cuts else [(*cut, end) for cut, end in zip(cuts, ends)]
+        ranges = [
+            (first, start, min(end, start + EXCERPT_BYTES), end - start) if is_set_aside else (first, start, end, 0)
+            for first, start, end, is_set_aside in ([Chunk(0, 0, 1)] if fault or not chunks else chunks)
+        ]
         return pd.DataFrame([(path, size, fault, *chunk) for chunk in ranges])
 
     blocks = files.blocks(files.large()).withColumns(
@@ -213,6 +244,9 @@ def follow_quotes(data: bytes, start: int, length: int, separator: str = ",") ->
 
     An even run of quotes changes nothing. An odd run closes an open field; otherwise it opens one at the start of a
     field, and is plain text elsewhere. A record start belongs to the block that holds the line end before it.
+
+    Each outcome goes on with where the block's last record or quoted field starts, and with the outcome of starting
+    afresh on the line after that, in case that field is never closed.
     """
     mark = len(codecs.BOM_UTF8) * (start == 0 and data.startswith(codecs.BOM_UTF8))
     octets = np.frombuffer((b"\n" * mark + data[mark:]).ljust(length + 1, b"\n"), np.uint8)
@@ -224,29 +258,54 @@ def follow_quotes(data: bytes, start: int, length: int, separator: str = ",") ->
     lines = lines[~np.isin(octets[lines], _LINE_ENDS)]
     runs_before_line = np.searchsorted(runs, lines)
 
-    outcomes = []
-    for state in _STATES:
-        may_open = np.where(runs == 0, state == _OPENS, follows_break)
-        toggles = np.cumsum(np.append(state == _CLOSES, is_odd & may_open))
-        is_open = (toggles - np.maximum.accumulate(toggles * np.append(False, is_odd & ~may_open))) % 2 == 1
+    def follow(state: int, origin: int) -> tuple[list[int], int]:
+        """The outcome from ``origin`` on, and the last position past it at which a record or a quoted field starts."""
+        first_run, first_line = np.searchsorted(runs, origin), np.searchsorted(lines, origin)
+        own, odd = runs[first_run:], is_odd[first_run:]
+        may_open = np.where(own == origin, state == _OPENS, follows_break[first_run:])
+        toggles = np.cumsum(np.append(state == _CLOSES, odd & may_open))
+        is_open = (toggles - np.maximum.accumulate(toggles * np.append(False, odd & ~may_open))) % 2 == 1
         has_just_closed = octets[length - 1] == _QUOTE and (may_open[-1] or is_open[-2])
         outside = _OPENS if has_just_closed or octets[length - 1] in breaks else _IS_TEXT
-        records = lines[~is_open[runs_before_line]]
+        records = lines[first_line:][~is_open[runs_before_line[first_line:] - first_run]]
         ends = records[[0, -1]].tolist() if len(records) else [0, 0]
-        outcomes.append([_CLOSES if is_open[-1] else outside, len(records), *ends])
+        latest = int(own[is_open[1:] & ~is_open[:-1]].max(initial=ends[1]))
+        return [_CLOSES if is_open[-1] else outside, len(records), *ends], latest
+
+    outcomes = []
+    for state in _STATES:
+        outcome, latest = follow(state, 0)
+        later = lines[lines > latest]
+        outcomes.append([*outcome, latest, *(follow(_OPENS, later[0])[0] if len(later) else [state, 0, 0, 0])])
     return outcomes
 
 
-def record_cuts(blocks: Iterable[tuple[int, Sequence]], size: int) -> tuple[list[tuple[int, int]], int]:
-    """Chain the start and ``follow_quotes`` of all blocks of a file.
+def record_chunks(blocks: Sequence[tuple[int, Sequence]], size: int, max_record_bytes: int) -> list[Chunk]:
+    """Chain the start and ``follow_quotes`` of all blocks of a file, and cut it at the first record of each block.
 
-    Returns the number and position of the first record of each block that has one, and the length of the longest
-    record that reaches from one block into another.
+    A record of more than ``max_record_bytes``, which must be at least a block, becomes a chunk that is set aside.
     """
-    cuts, state, n_records, last_start, longest = [], _OPENS, 0, size, 0
-    for start, outcomes in blocks:
-        state, count, first, last = outcomes[state]
+    chunks, state, n_records, last_start, index, recovery = [], _OPENS, 0, size, 0, None
+
+    def end_chunk(end: int, is_broken: bool) -> None:
+        if chunks:
+            chunk = chunks.pop()
+            if is_broken or end - last_start > max_record_bytes:
+                chunks.extend([chunk._replace(end=last_start)] if chunk.start < last_start else [])
+                chunk = Chunk(n_records - 1, last_start, end, is_set_aside=True)
+            chunks.append(chunk._replace(end=end))
+
+    while index < len(blocks) or (state == _CLOSES and recovery and size - last_start > max_record_bytes):
+        if is_broken := index == len(blocks):
+            (index, (state, count, first, last)), recovery = recovery, None
+        else:
+            state, count, first, last, latest, *restart = blocks[index][1][state]
+            if count or latest or not recovery:
+                recovery = (index, restart) if restart[1] else None
+        start, index = blocks[index][0], index + 1
         if count:
-            cuts.append((n_records, start + first))
-            n_records, last_start, longest = n_records + count, start + last, max(longest, start + first - last_start)
-    return cuts, max(longest, size - last_start)
+            end_chunk(start + first, is_broken)
+            chunks.append(Chunk(n_records, start + first, size))
+            n_records, last_start = n_records + count, start + last
+    end_chunk(size, is_broken=False)
+    return chunks
