@@ -14,10 +14,10 @@ from tallymap.ingest.records import FileKind
 from tallymap.operators.joins import lookup
 from tallymap.operators.parallel import side_by_side
 from tallymap.operators.scratch import materialize, materialize_measuring, shared_location
-from tallymap.sinks.files import write_files, write_whole_files
+from tallymap.sinks.files import write_file_parts, write_whole_files
 from tallymap.sinks.tables import Table
 from tallymap.sources import encodings
-from tallymap.sources.csv_files import file_report
+from tallymap.sources.csv_files import omissions
 from tallymap.sources.files import FileSet
 
 
@@ -40,7 +40,7 @@ def convert_files(files: FileSet, folder: str, guess: bool = False) -> DataFrame
 
     Files are taken for UTF-8, UTF-16 or cp1252, unless their encoding is to be a ``guess`` among all, which has a
     ``confidence``. Returns one row per file. One that is not text, or cannot be read or written, has an ``error``
-    and stops no other.
+    and stops no other. Text is written by the task that decodes it, and is neither stored nor shuffled on the way.
     """
     files, detect = files.reporting_errors(), guessing.guessed if guess else _sniffed
     about = ["file_path", "file_name", "codec", "encoding", "confidence"]
@@ -51,13 +51,8 @@ def convert_files(files: FileSet, folder: str, guess: bool = False) -> DataFrame
 
     report = write_whole_files(decoded(encodings.small_blocks(files, detect)).drop("start"), folder)
     if files.has_large():
-        blocks = materialize(decoded(encodings.large_blocks(files, detect)))
-        sources = blocks.groupBy(*about).agg(F.sum("n_replaced").alias("n_replaced"), F.max("error").alias("failure"))
-        intact = sources.where(F.isnotnull("codec") & F.isnull("failure")).select("file_name")
-        text = lookup(blocks.select("file_name", "start", "data"), intact, ["file_name"], "left_semi")
-        written = write_files(text, ["file_name", "start"], F.col("data"), folder, report_errors=True)
-        large = sources.join(written, "file_name", "left").withColumn("error", F.coalesce("failure", "error"))
-        report = report.unionByName(large.drop("failure"))
+        large = write_file_parts(decoded(encodings.large_blocks(files, detect)), folder, counts=["n_replaced"])
+        report = report.unionByName(large)
     ok = F.isnotnull("sha256")
     return report.select(
         "file_path",
@@ -93,26 +88,27 @@ def require_outside(output_folder: str, input_folder: str) -> None:
         raise ValueError("Converted files must go outside the input folder, or a load would read each one twice.")
 
 
-def load_decoded(files: FileSet, kind: FileKind, folder: str, name: str, **note: Any) -> DataFrame:
-    """Replace the table ``name`` by the typed records of CSV files in any of the usual encodings.
+def load_decoded(files: FileSet, kind: FileKind, folder: str, name: str, guess: bool = False, **note: Any) -> DataFrame:
+    """Replace the table ``name`` by the typed records of CSV files in the usual encodings, or by a ``guess`` in any.
 
     The decoded text goes straight to the CSV reader, so no converted copy is left for a later load to read. The
-    table ``<name>_skipped`` lists the files that were left out, and why.
+    table ``<name>_skipped`` lists the files and oversized records that were left out, and why.
     """
-    decoded, skipped = decode_files(files)
+    decoded, skipped = decode_files(files, guess)
     scan = kind.scan(decoded)
-    unreadable = file_report(scan).where(F.col("status") != "ok")
-    Table(files.spark, folder, f"{name}_skipped").replace(unreadable.unionByName(skipped, allowMissingColumns=True))
+    left_out = omissions(scan).unionByName(skipped, allowMissingColumns=True)
+    Table(files.spark, folder, f"{name}_skipped").replace(left_out)
     return Table(files.spark, folder, name).replace(kind.records(scan), **note)
 
 
-def decode_files(files: FileSet) -> tuple[FileSet, DataFrame]:
+def decode_files(files: FileSet, guess: bool = False) -> tuple[FileSet, DataFrame]:
     """The text files as UTF-8, and ``(file_path, status)`` of those left out.
 
     Left out are files that are ``unreadable`` or ``not_text``, and any ``converted_copy``: a file that has the name
     and the text that converting another one gives.
     """
-    blocks = materialize(encodings.in_utf8(encodings.sniffed_blocks(files.reporting_errors())))
+    detect = guessing.guessed if guess else encodings.sniff
+    blocks = materialize(encodings.in_utf8(encodings.sniffed_blocks(files.reporting_errors(), detect)))
     status = F.when(F.count("error") > 0, "unreadable").when(F.count("codec") == 0, "not_text")
     verdicts, n_unreadable = materialize_measuring(
         blocks.groupBy("file_path").agg(status.alias("status")), F.count_if(F.col("status") == "unreadable")

@@ -11,7 +11,7 @@ from tallymap.functions.geo import COORDINATES
 from tallymap.functions.numbers import parse_integer
 from tallymap.ingest.conversion import load_decoded
 from tallymap.ingest.records import PLACES, VOTES, FileKind, is_csv_in
-from tallymap.model import COMPACT_TREE, PLACE_COLUMNS, VOTE_COLUMNS
+from tallymap.model import COMPACT_TREE, PLACE_COLUMNS, PLACE_KEY, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
 from tallymap.operators.ordering import ranked
 from tallymap.operators.parallel import side_by_side
@@ -22,9 +22,10 @@ from tallymap.publishing.exports import publish_tree
 from tallymap.publishing.site import Site, superseded_folders, version_folder
 from tallymap.sinks.tables import Table
 from tallymap.sources import trees
-from tallymap.sources.csv_files import file_report
+from tallymap.sources.csv_files import omissions
 from tallymap.sources.files import FileSet
 from tallymap.star.constraints import require_keys
+from tallymap.star.linking import listed_keys, totals_by_place_key
 from tallymap.star.store import Star
 
 SITE = "site"
@@ -41,16 +42,15 @@ def load_folders(spark: SparkSession, places_folder: str, votes_folder: str, tar
 def load_files(place_lists: FileSet, vote_counts: FileSet, target: str) -> Star:
     """Replace the star in ``target`` by a load of UTF-8 CSV files, each of which is parsed once.
 
-    Files that cannot be read are left out and listed in the table ``rejected_files``. If there is no file of
-    one kind at all, the load fails before anything is replaced.
+    Files that cannot be read, and oversized records of the others, are left out and listed in the table
+    ``rejected_files``. If there is no file of one kind at all, the load fails before anything is replaced.
     """
 
     def parse(kind: FileKind, files: FileSet) -> tuple[DataFrame, DataFrame]:
         scan = stage(kind.scan(files))
         if scan.isEmpty():
             raise FileNotFoundError(f"There is no CSV file of {kind.name} to load.")
-        rejected = file_report(scan).where(F.col("status") != "ok")
-        return kind.records(scan), rejected.withColumn("kind", F.lit(kind.name))
+        return kind.records(scan), omissions(scan).withColumn("kind", F.lit(kind.name))
 
     star = Star(place_lists.spark, target)
     parsed = side_by_side(star.spark, partial(parse, PLACES, place_lists), partial(parse, VOTES, vote_counts))
@@ -61,16 +61,17 @@ def load_files(place_lists: FileSet, vote_counts: FileSet, target: str) -> Star:
 
 
 def load_downloads(place_lists: FileSet, vote_counts: Mapping[str, FileSet], target: str) -> Star:
-    """Load the star from CSV files in any of the usual encodings, redoing only the steps whose input changed.
+    """Load the star from CSV files in any character set, redoing only the steps whose input changed.
 
     Each collection of files is decoded into a table, named as in ``vote_counts``, that remembers the files'
     fingerprint. The star remembers all of them. A rerun after a stop thus resumes at the unfinished step.
+    The table ``unlinked_votes`` totals, by place key, the vote rows that find no place.
     """
 
     def decode(files: FileSet, kind: FileKind, name: str) -> Table:
         table, fingerprint = Table(files.spark, target, name), files.fingerprint()
         if table.noted("fingerprint") != fingerprint:
-            load_decoded(files, kind, target, name, fingerprint=fingerprint)
+            load_decoded(files, kind, target, name, guess=True, fingerprint=fingerprint)
         return table
 
     star = Star(place_lists.spark, target)
@@ -79,6 +80,8 @@ def load_downloads(place_lists: FileSet, vote_counts: Mapping[str, FileSet], tar
     load_id = " ".join(table.noted("fingerprint") for table in (listed, *counts))
     if star.load_id() != load_id:
         delivered = reduce(DataFrame.unionByName, (table.read() for table in counts))
+        unlinked = totals_by_place_key(delivered).join(listed_keys(listed.read()), list(PLACE_KEY), "left_anti")
+        Table(star.spark, target, "unlinked_votes").replace(unlinked)
         star.load(listed.read().withColumnsRenamed(_AS_ORIGIN), delivered, load_id=load_id)
     return star
 

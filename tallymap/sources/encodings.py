@@ -121,9 +121,10 @@ def large_blocks(files: FileSet, detect: Detector = sniff) -> DataFrame:
     return blocks.withColumn("error", F.coalesce("early_error", "error")).drop("early_error")
 
 
-def sniffed_blocks(files: FileSet) -> DataFrame:
-    """The blocks of all files, with the ``codec`` and ``has_mark`` of ``sniff``."""
-    return small_blocks(files).unionByName(large_blocks(files)) if files.has_large() else small_blocks(files)
+def sniffed_blocks(files: FileSet, detect: Detector = sniff) -> DataFrame:
+    """The blocks of all files, with the ``codec`` and the other columns of ``detect``."""
+    blocks = small_blocks(files, detect)
+    return blocks.unionByName(large_blocks(files, detect)) if files.has_large() else blocks
 
 
 def in_utf8(blocks: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
+from tallymap.ingest.guessing import guess
+
 PLACE_HEADER = "NAME ZONA LOCALIDADE ENDERECO BAIRRO LATITUDE LONGITUDE".split()
 VOTE_HEADER = (
     "ANO_ELEICAO NR_TURNO NR_SECAO DS_CARGO NR_VOTAVEL NM_VOTAVEL QT_VOTOS NM_LOCAL_VOTACAO NM_MUNICIPIO"
@@ -73,8 +75,8 @@ def encoding_of(content):
     return "cp1252"
 
 
-def converted(content):
-    encoding = encoding_of(content)
+def converted(content, detect=encoding_of):
+    encoding = detect(content)
     if encoding is None:
         return None
     text = content.decode("utf-8-sig" if encoding == "utf-8" else encoding, "replace")
@@ -186,7 +188,8 @@ def load_star_from_csv(data_dir):
 def publish_site_from_downloads(data_dir):
     def records(collection, pattern, header):
         files = [data for path, data in sorted(archive(data_dir, collection).items()) if re.fullmatch(pattern, path)]
-        return [record for data in files for record in read_csv(converted(data), header)[2] if record[1] <= record[2]]
+        texts = [converted(data, lambda content: guess(content[:SAMPLE]).encoding) for data in files]
+        return [record for text in texts for record in read_csv(text, header)[2] if record[1] <= record[2]]
 
     places, tuples = {}, defaultdict(Counter)
     for *_, (name, zone, municipality, _, area, _, _) in records("csv_files", r"places/[^/]*\.csv", PLACE_HEADER):
@@ -264,6 +267,20 @@ def read_keyed_trees(data_dir):
             yield path, shape, *place, *map((entry or {}).get, ("ano", "cargo", "candidato", "qtd"))
 
 
+def migrate_verbose_trees(data_dir):
+    def trimmed(values):
+        return (value.strip() if isinstance(value, str) else value for value in values)
+
+    folders, entries = defaultdict(lambda: defaultdict(list)), sorted(read_keyed_trees(data_dir), key=lambda r: r[0])
+    for path, shape, _, name, municipality, area, zone, lat, lng, *entry in entries:
+        if shape == "verbose" and None not in (name, municipality, entry[0]):
+            folders[path.rpartition("/")[0]][municipality, name, area or "", zone or ""].append((lat, lng, entry))
+    for folder, documents in folders.items():
+        for index, (place, own) in enumerate(sorted(documents.items())):
+            for *_, entry in own:
+                yield folder, index // 200 + 1, index % 200 + 1, *trimmed(place), *own[0][:2], *trimmed(entry)
+
+
 def dashboard_from_shards(data_dir):
     rows = list(read_compact_shards(data_dir))
     columns = {"municipality": 3, "neighborhood": 5, "zone": 6, "section": 9, "year": 10, "office": 11, "candidate": 12}
@@ -333,6 +350,7 @@ JOBS = (
     check_shard_manifests,
     read_compact_shards,
     read_keyed_trees,
+    migrate_verbose_trees,
     dashboard_from_shards,
     restore_star_from_site,
     bundle_compact_shards,

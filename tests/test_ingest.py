@@ -6,11 +6,13 @@ import hashlib
 import io
 import json
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallymap import datasets
 from tallymap.catalog import jobs
@@ -87,23 +89,41 @@ def test_a_stray_quote_spoils_no_other_record(cramped_spark, tmp_path):
     assert_same_rows(rows(scan.where(is_usable()).select("record_no", "A", "B")), expected)
 
 
+def record_chunks(content, n_bytes, max_record_bytes):
+    starts = range(0, len(content), n_bytes)
+    blocks = [(content[n : n + n_bytes + OVERLAP_BYTES], n, min(n_bytes, len(content) - n)) for n in starts]
+    outcomes = [(start, csv_files.follow_quotes(*block)) for start, block in zip(starts, blocks)]
+    return csv_files.record_chunks(outcomes, len(content), max_record_bytes)
+
+
 @settings(max_examples=2000, deadline=None, database=None)
 @given(st.text('""",,a\r\n', max_size=60), st.booleans(), st.sampled_from([8, 10, 16]))
 def test_every_block_finds_its_first_record_however_quotes_are_placed(text, has_mark, block_bytes):
     def records(data):
         return list(filter(None, csv.reader(io.StringIO(data.decode("utf-8-sig"), newline=""))))
 
-    def cuts(n_bytes):
-        starts = range(0, len(content), n_bytes)
-        blocks = [(content[n : n + n_bytes + OVERLAP_BYTES], n, min(n_bytes, len(content) - n)) for n in starts]
-        return csv_files.record_cuts(zip(starts, (csv_files.follow_quotes(*block) for block in blocks)), len(content))
-
     content = codecs.BOM_UTF8 * has_mark + text.encode()
-    found, longest = cuts(block_bytes)
-    chunks = [content[start:end] for (_, start), (_, end) in zip(found, [*found[1:], (None, None)])]
-    numbered = [pair for (first, _), chunk in zip(found, chunks) for pair in enumerate(records(chunk), first)]
-    assert numbered == list(enumerate(records(content)))
-    assert all(len(chunk) <= block_bytes + longest for chunk in chunks)
+    chunks = record_chunks(content, block_bytes, len(content))
+    numbered = [pair for first, start, end, _ in chunks for pair in enumerate(records(content[start:end]), first)]
+    assert numbered == list(enumerate(records(content))) and not any(chunk.is_set_aside for chunk in chunks)
+    for _, start, end, _ in chunks:
+        assert len(records(content[start:end])) == len(records(content[start:end][: block_bytes + 1]))
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from(["a,b", '"a\nb",c', '5" x', '"",""', "x" * 45, '"' + 'y""\n' * 12 + '"']), max_size=8),
+    st.sampled_from([None, '"never', 'a,"""b', "z" * 9 + ',"']),
+    st.sampled_from([8, 10, 16, 30]),
+)
+def test_reading_goes_on_after_an_oversized_record_or_a_quote_that_never_closes(lines, unclosed, block_bytes):
+    lines = ["head", *lines, *([unclosed, *['1,""', '2""'] * 9] if unclosed else [])]
+    content, starts = "".join(f"{line}\n" for line in lines).encode(), [0, *accumulate(len(line) + 1 for line in lines)]
+    chunks = record_chunks(content, block_bytes, 40)
+    assert [chunk.end for chunk in chunks] == [*(starts[chunk.first_record] for chunk in chunks[1:]), len(content)]
+    oversized = [(n, starts[n], starts[n + 1]) for n, line in enumerate(lines) if len(line) > 40 or line == unclosed]
+    assert [chunk[:3] for chunk in chunks if chunk.is_set_aside] == oversized
+    assert all(chunk.is_set_aside or chunk.end - chunk.start <= block_bytes + 40 for chunk in chunks)
 
 
 def test_stray_quotes_and_quoted_line_breaks_give_the_same_rows_at_every_block_size(spark, tmp_path):
@@ -121,10 +141,21 @@ def test_stray_quotes_and_quoted_line_breaks_give_the_same_rows_at_every_block_s
         assert_same_rows(rows(found), expected)
 
 
-def test_a_quote_that_swallows_a_large_file_rejects_it(cramped_spark, tmp_path, monkeypatch):
+def test_oversized_records_are_quarantined_and_the_rest_of_their_file_is_read(cramped_spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 1000)
-    files = datasets.folder(cramped_spark, samples.write_files(tmp_path, {"x.csv": 'a\n"' + "1\n" * 600}))
-    assert rows(scan_csv(files, ["A"]).select("record_no", "status")) == [(0, "record_too_long")]
+    header, vote = VOTES.splitlines()
+    long, unclosed = '2020,"' + "é\n" * 3000 + '",3', '2020,1,"never closed'
+    text = "\n".join([header, vote, long, vote, unclosed, *[vote] * 40])
+    samples.write_files(tmp_path / "csv_files", {"votes/a.csv": text, "votes/b.csv": f"{header},{'x' * 2000}\n{vote}"})
+
+    read = jobs()["scan_vote_files"](cramped_spark, str(tmp_path)).select("file_path", "record_no", "votes")
+    assert_same_rows(rows(read), [("votes/a.csv", number, 7) for number in (1, 3, *range(5, 45))])
+    assert ("votes/b.csv", "record_too_long", None) in rows(jobs()["check_file_headers"](cramped_spark, str(tmp_path)))
+    quarantine_bad_records(cramped_spark, str(tmp_path), str(tmp_path / "out"))
+    kept = Table(cramped_spark, tmp_path / "out", "bad_records").read().orderBy("record_no").collect()
+    assert [(row.record_no, row.action) for row in kept] == [(2, "skipped"), (4, "skipped")]
+    for row, record in zip(kept, (long, unclosed)):
+        assert text.encode()[row.first_byte :][: row.n_bytes].decode() == f"{record}\n" and record.startswith(row.text)
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -149,6 +180,18 @@ def test_only_one_whole_json_array_is_valid_at_any_size(spark, tmp_path, block_b
     assert found == {str(number): brute_force.parse_json(body, list) for number, body in enumerate(bodies)}
 
 
+def test_typing_an_array_in_one_parse_equals_typing_each_element(spark):
+    good, element = '{"a": 1.50, "b": [[1, "x"], null]}', "struct<a: string, b: array<array<string>>>"
+    mistyped = ("7", '""', "[]", '{"a": "kept", "b": 3}', '{"b": [[1], 2], "a": {}}', "null")
+    texts = [f"[{good}]", "[]", "", "null", good, f"[{good}", f"[{good}]]", f"[{good}],[{good}]", f"[{good}]]}}]}}"]
+    texts += [f"[{good},]", *(f"[{good}, {other}, {good}]" for other in mistyped)]
+    one_by_one = F.transform(json_arrays.whole_array(F.col("text")), lambda text: F.from_json(text, element))
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    parsed = table.select(json_arrays.typed_array(F.col("text"), element), one_by_one).collect()
+    assert [once for once, _ in parsed] == [each for _, each in parsed]
+    assert [once is not None for once, _ in parsed] == [brute_force.parse_json(t, list) is not None for t in texts]
+
+
 def test_unreadable_files_are_reported_and_stop_no_other(spark, tmp_path):
     contents = {"small.csv": VOTES, "large.csv": VOTES * 9, "small_gone.csv": VOTES, "large_gone.csv": VOTES * 9}
     inbox = Path(samples.write_files(tmp_path / "in", {**contents, "large_cut.csv": VOTES * 4000}))

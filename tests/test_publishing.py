@@ -9,7 +9,7 @@ import pytest
 
 from tallymap import cli, datasets, model
 from tallymap.plans import loading
-from tallymap.publishing import audits, documents, exports, jobs
+from tallymap.publishing import audits, documents, exports, jobs, migration
 from tallymap.sinks.tables import Table
 from tallymap.sinks.versions import Versions
 from tallymap.star.jobs import vote_detail_view
@@ -198,3 +198,32 @@ def test_publishing_twice_and_restoring_keeps_every_place_and_total(spark, tmp_p
     assert rows(Table(spark, star.folder, "shard_faults").read()) == [("b", 1, 1, "absent")]
     loading.publish_star(star)
     assert current_files(tmp_path / "star/site") == current_files(site)
+
+
+def test_verbose_trees_become_shards_and_manifests_folder_by_folder(spark, tmp_path, stopping_before_commit):
+    def place(name, lat, **sections):
+        listed = [{"secao": section[1:], "votos": entries(*votes)} for section, votes in sections.items()]
+        return {"nome": name, "municipio": "Açu", "lat": lat, "secoes": listed}
+
+    def shard(*places):
+        heads = ({"m": "Açu", "n": name, "b": "", "z": "", "lat": lat, "lng": None} for name, lat, _ in places)
+        listed = ([{"sec": section, "v": votes} for section, votes in own.items()] for *_, own in places)
+        return json.dumps([head | {"s": s} for head, s in zip(heads, listed)], ensure_ascii=False, separators=",:")
+
+    ana, blank = (2020, "PREFEITO", "ANA", 5), (None, None, None, None)
+    first = [place("B", 1.0, _1=[]), place("B", "-4,5 S", _10=[ana, ana], _x=[blank]), place("C", None, _1=[ana])]
+    second = [place("B", 2.0, _9=[ana], _10=[ana]), place("B ", 3, _1=[ana])]
+    trees, merged = {"a/votos_1.json": first, "a/votos_2.json": second}, {"9": [ana], "10": [ana] * 3, "x": [blank]}
+    contents = {name: json.dumps(tree) for name, tree in trees.items()} | {"b/votos_cut.json": json.dumps(first)[:-1]}
+    files = datasets.folder(spark, samples.write_files(tmp_path / "in", contents | {"c/dados_votos.json": "[]"}))
+    with stopping_before_commit("site"):
+        migration.migrate_trees(files, str(tmp_path / "out"), places_per_file=2)
+    assert not (tmp_path / "out/site/index.json").exists()
+    migration.migrate_trees(files, str(tmp_path / "out"), places_per_file=2)
+    assert current_files(tmp_path / "out/site") == {
+        "a/dados_votos_1.json": shard(("B", -4.5, merged), ("B", 3.0, {"1": [ana]})),
+        "a/dados_votos_2.json": shard(("C", None, {"1": [ana]})),
+        "a/manifesto.json": '{"total_arquivos": 2}',
+        "b/manifesto.json": '{"total_arquivos": 0}',
+    }
+    assert rows(Table(spark, tmp_path / "out", "invalid_files").read()) == [("b/votos_cut.json",)]
