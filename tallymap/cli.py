@@ -5,6 +5,7 @@ import inspect
 import json
 import posixpath
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -93,6 +94,8 @@ def _declare(command: argparse.ArgumentParser, parameter: inspect.Parameter) ->
     if name == "selection":
         for field in FILTERS:
             command.add_argument(f"--{field}", type=int if field in ("year", "section") else str, help="a filter")
+        command.add_argument("--place-id", type=int, help="the place that is picked on the map")
+        command.add_argument("--unfiltered", action="store_true", help="switch off the job's default filters")
         return partial(_selection, default)
     if name == "pace":
         command.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
@@ -115,7 +118,7 @@ def _declare(command: argparse.ArgumentParser, parameter: inspect.Parameter) ->
 
 def _selection(default: Selection, options: argparse.Namespace) -> Selection:
     chosen = Selection(**{name: getattr(options, name) for name in FILTERS})
-    return chosen if chosen.is_active() else default
+    return replace(chosen if chosen.is_active() or options.unfiltered else default, place_id=options.place_id)
 
 
 def _call(

@@ -19,6 +19,7 @@ from tallymap.sources import trees
 from tallymap.star import facts, layout
 
 OPENING_STATE = Selection(year=2018, municipality="PORTO ZAVELÚ", office="DEPUTADO FEDERAL")
+ZONE_STATE = OPENING_STATE.choose("office", "DEPUTADO ESTADUAL").choose("zone", "9")
 
 
 def dashboard_from_layout(
@@ -26,14 +27,21 @@ def dashboard_from_layout(
 ) -> DataFrame:
     """Answer one filter state with its ranked results, total and markers, from the table stored for fast filters.
 
-    The table is written only if ``target`` lacks it. After a new load, ``layout_detail_for_filters`` renews it.
+    The table is written only if ``target`` lacks it, or the star in ``data_dir`` has changed since.
     """
-    table = layout.detail_table(spark, output_folder(spark, target))
-    if not table.exists():
-        layout.store_detail(facts.trimmed_rows(*datasets.star(spark, data_dir)), table)
+    table, source = layout.detail_table(spark, output_folder(spark, target)), datasets.star_fingerprint(spark, data_dir)
+    if not layout.is_current(table, source):
+        layout.store_detail(facts.trimmed_rows(*datasets.star(spark, data_dir)), table, source=source)
     return DashboardView(table.read(), selection).page()
 
 
+def dashboard_page(spark: SparkSession, data_dir: str, selection: Selection = ZONE_STATE) -> DataFrame:
+    """Give all that the page shows for one filter state: seven option lists, results, total, markers and map focus."""
+    places, votes = datasets.star(spark, data_dir)
+    detail = facts.trimmed_rows(places.drop("address").withColumn("marker_order", results.marker_order()), votes)
+    return DashboardView(detail, selection).whole_page()
+
+
 def filter_vote_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the section totals that each saved state selects."""
     rows = _selected_rows(spark, data_dir, *PLACE_FILTERS)
@@ -77,11 +85,12 @@ def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def places_in_viewport(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """List the places in view around each saved state's picked place, at both zoom levels, with their filtered votes.
 
-    The places are looked up in the table stored by location, which is written only if ``target`` lacks it.
+    The places are looked up in the table stored by location, which is written only if it is absent or stale.
     """
     table = layout.location_table(spark, output_folder(spark, target))
-    located = table.read() if table.exists() else layout.store_by_location(datasets.places(spark, data_dir), table)
-    selections = datasets.selections(spark, data_dir)
+    if not layout.is_current(table, source := datasets.star_fingerprint(spark, data_dir, ("places",))):
+        layout.store_by_location(datasets.places(spark, data_dir), table, source=source)
+    located, selections = table.read(), datasets.selections(spark, data_dir)
     picks = selections.select("selection_id", "place_id").dropna()
     picked = located.where(is_located() & filters.any_may_pass(filters.few(picks)))
     centres = lookup(picked, picks, ["place_id"]).select("selection_id", *COORDINATES)

@@ -5,6 +5,7 @@ Tables are ``<name>.parquet``, a file or a folder of files. A collection of file
 ``stored_places`` and ``stored_votes``, unless the folder is the target of a load, whose star is then used.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,20 @@ def votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "stored_votes", model.VOTES)
 
 
+def star_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("places", "votes")) -> str | None:
+    """A text that changes whenever these tables of the stored star do, for which no row is read; None without them."""
+    if (loaded := Star(spark, data_dir)).exists():
+        return " ".join([str(loaded.load_id()), *(part for name in tables for part in getattr(loaded, name).parts())])
+    try:
+        paths = [table_path(data_dir, f"stored_{name}") for name in tables]
+        listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return Folder(data_dir, listing.drop("content").toDF("file_path", "stamp", "size")).fingerprint()
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The listed places and the delivered votes."""
     return listed_places(spark, data_dir), delivered_votes(spark, data_dir)

@@ -32,7 +32,7 @@ def vote_detail(places: DataFrame, votes: DataFrame) -> DataFrame:
 
 def trimmed_rows(places: DataFrame, votes: DataFrame) -> DataFrame:
     """Every vote row that has a place, with all columns of both and their text trimmed."""
-    places = places.withColumns(stripped(*PLACE_TEXTS))
+    places = places.withColumns(stripped(*(name for name in PLACE_TEXTS if name in places.columns)))
     return lookup(votes.withColumns(stripped(*VOTE_TEXTS)), places, ["place_id"])
 
 

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tallymap import datasets
 from tallymap.functions.geo import COORDINATES
-from tallymap.functions.numbers import finite, nan_to_null, sum_or_zero
+from tallymap.functions.numbers import nan_to_null, sum_or_zero
 from tallymap.model import ORIGIN, PLACE_COLUMNS
 from tallymap.operators.joins import lookup
 from tallymap.operators.parallel import side_by_side
 from tallymap.operators.scratch import materialize, output_folder, stage
 from tallymap.sinks.tables import Table
-from tallymap.sources.database import Database
-from tallymap.star import constraints, corrections, dimension, facts, layout, updates
+from tallymap.sources.database import Database, SqlTable
+from tallymap.star import constraints, corrections, delivery, dimension, facts, layout, updates
 from tallymap.star.store import DETAIL_VIEW, Star
 
 
@@ -98,8 +98,8 @@ def section_totals_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_detail_for_filters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the joined, trimmed vote rows so that dashboard filters skip data, and summarize what was written."""
-    table = layout.detail_table(spark, output_folder(spark, target))
-    detail = layout.store_detail(facts.trimmed_rows(*datasets.star(spark, data_dir)), table)
+    table, source = layout.detail_table(spark, output_folder(spark, target)), datasets.star_fingerprint(spark, data_dir)
+    detail = layout.store_detail(facts.trimmed_rows(*datasets.star(spark, data_dir)), table, source=source)
     return detail.groupBy("year", "office", "municipality").agg(
         F.count("*").alias("vote_rows"),
         F.count_distinct("place_id").alias("n_places"),
@@ -111,7 +111,8 @@ def layout_detail_for_filters(spark: SparkSession, data_dir: str, target: str |
 def layout_places_by_location(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store nearby places together, and list the grid cells of what was written with their bounds."""
     table = layout.location_table(spark, output_folder(spark, target))
-    return layout.cell_bounds(layout.store_by_location(datasets.places(spark, data_dir), table))
+    source = datasets.star_fingerprint(spark, data_dir, ("places",))
+    return layout.cell_bounds(layout.store_by_location(datasets.places(spark, data_dir), table, source=source))
 
 
 def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +148,7 @@ def database_round_trip(spark: SparkSession, data_dir: str, jdbc: Mapping[str, s
     """
     database = Database(spark, jdbc) if jdbc else Database.in_process(spark)
     places, votes = datasets.star(spark, data_dir)
-    database.replace("places", places.withColumns({name: finite(F.col(name)) for name in COORDINATES}))
-    database.replace("votes", votes)
+    database.replace_all(SqlTable("places", delivery.with_finite_coordinates(places)), SqlTable("votes", votes))
     fetched = database.read("votes", split_by="place_id")
     totals = stage(fetched.groupBy(*facts.ENTRY_KEY).agg(F.sum("votes").alias("total_votes")))
     described = database.read("places", split_by="place_id").select("place_id", "place_name", "address", *COORDINATES)
@@ -156,10 +156,24 @@ def database_round_trip(spark: SparkSession, data_dir: str, jdbc: Mapping[str, s
     return joined.select(*described.columns, "year", "section", "office", "candidate", "total_votes")
 
 
+def constrain_and_index_database(
+    spark: SparkSession, data_dir: str, target: str | None = None, jdbc: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Deliver the star to a SQL database with its keys, points and filter indexes, and list what its catalog confirms.
+
+    Vote rows whose place is missing go to the table ``orphan_votes`` in ``target`` instead.
+    """
+    database = Database(spark, jdbc) if jdbc else Database.in_process(spark)
+    quarantine = Table(spark, output_folder(spark, target), "orphan_votes")
+    orphans = delivery.deliver_star(database, *datasets.star(spark, data_dir), quarantine)
+    n_rejected = F.when(F.col("table_name") == "votes", orphans.count()).otherwise(0).cast("bigint")
+    return materialize(delivery.confirmed_keys(database).withColumn("n_rejected", n_rejected))
+
+
 def _prepare_update(spark: SparkSession, data_dir: str, target: str | None) -> tuple[Table, DataFrame, DataFrame]:
     """The fact to update, the dimension, and the delivered votes."""
     star = Star(spark, output_folder(spark, target))
     if not star.votes.exists():
-        star.votes.replace(datasets.votes(spark, data_dir))
+        star.replace_votes(datasets.votes(spark, data_dir))
     places = star.read()[0] if star.places.exists() else datasets.places(spark, data_dir)
     return star.votes, places, datasets.delivered_votes(spark, data_dir)

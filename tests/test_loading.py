@@ -8,6 +8,7 @@ import pytest
 
 from tallymap import cli
 from tallymap.dashboard.filters import Selection
+from tallymap.dashboard.jobs import dashboard_page
 from tallymap.dashboard.view import DashboardView
 from tallymap.plans import loading
 from tallymap.plans.jobs import election_results, publish_site_from_downloads
@@ -120,6 +121,48 @@ def test_each_option_list_heeds_only_its_own_parents(view, name, expected):
     assert [value for (value,) in rows(view(municipality="Vila Açu", zone="24", year=2020).options(name))] == expected
 
 
+def page(spark, star, **filters):
+    """The values that each part of the page has, row by row."""
+    parts = {}
+    for part, _, *values in sorted(rows(dashboard_page(spark, star.folder, Selection(**filters)))):
+        shown = tuple(value for value in values if value is not None)
+        parts.setdefault(part, []).append(shown if len(shown) > 1 else shown[0])
+    return parts
+
+
+def test_a_page_without_filters_has_whole_lists_and_no_results(spark, star):
+    assert page(spark, star) == {
+        "year": ["2024", "2020"],
+        "municipality": ["Porto Belo", "Vila Açu"],
+        "office": ["PREFEITO", "Prefeito"],
+        "zone": ["24", "58", "9"],
+        "neighborhood": ["CENTRO", "RURAL"],
+        "section": ["2", "3", "4", "10"],
+        "candidate": ["ANA", "BRUNO", "CARLA", "VOTO NULO"],
+        "total": [0],
+    }
+
+
+def test_a_page_focuses_on_its_first_marker_unless_a_place_is_picked(spark, star):
+    regional, picked = page(spark, star, year=2024), page(spark, star, year=2024, zone="58", place_id=1)
+    assert [marker[1] for marker in regional["marker"]] == [5, 1] and regional["total"] == [245]
+    assert regional["focus"] == [("Escola São João\n - Porto Belo", 5, -5.25, -41.5, 8, 0)]
+    assert picked["result"] == [(2024, "Prefeito", "ANA", 120), (2024, "Prefeito", "BRUNO", 70)]
+    assert (picked["total"], picked["section"], picked["marker"]) == ([190], ["2"], regional["marker"][:1])
+    assert "focus" not in picked
+
+
+def test_downloads_of_any_encoding_are_published_and_unlinked_votes_are_reported(spark, tmp_path):
+    lines = ["2018,1,3,SENADOR,111,SIMÕES,100,Escola São João,Vila Açu", "2018,1,3,SENADOR,111,JOÃO,2,Praça,Vila Açu"]
+    text = "\r\n".join([FILES["votes/a.csv"].splitlines()[0], *lines])
+    samples.write_files(tmp_path / "csv_files", {"places/a.csv": FILES["places/a.csv"]})
+    downloads = {f"{codec}.csv": text.encode(codec) for codec in ("utf-8", "cp1252", "cp850", "utf-16-le")}
+    samples.write_files(tmp_path / "encoded_files", downloads)
+    published = publish_site_from_downloads(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows(published.select("n", "n_tuples", "votes")) == [("Escola São João", 1, 400)]
+    assert rows(Table(spark, tmp_path / "out", "unlinked_votes").read()) == [("VILA ACU", "PRACA", 4, 8)]
+
+
 def test_a_choice_clears_the_choices_that_depended_on_it():
     full = Selection(2024, "Vila Açu", "24", "CENTRO", "Prefeito", 2, "ANA", place_id=1)
     assert full.choose("municipality", "Porto Belo") == Selection(2024, "Porto Belo", office="Prefeito")
