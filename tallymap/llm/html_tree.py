@@ -16,14 +16,19 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-# The elements, and the words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# The elements that surround an article by definition, and the words in a class, id or role that suggest as much.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal "
     "nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# A name's last word tells what it names. These leave that to the others: "ad-slot" is an advert, "social-history" not.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content icons inner item items left links list media "
+    "panel posts primary right secondary section slot stories text top unit wrap wrapper".split()
+)
 # Classes such as "has-sidebar" or "tag-cookies" describe the content, not the element.
 _DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -41,14 +46,21 @@ _ENDS = {
 
 @dataclass(eq=False)
 class Element:
-    """An element. ``block`` is itself or the nearest block around it."""
+    """An element. ``block`` is itself or the nearest block around it.
+
+    Its tag may say that it ``is_furniture``. A form, or a name that calls it furniture, only makes it a suspect.
+    ``last_words`` are those of its names that have a word for furniture anywhere in them.
+    """
 
     tag: str
     parent: "Element | None" = None
     block: "Element | None" = None
     style_class: str = ""
+    last_words: frozenset[str] = frozenset()
     is_furniture: bool = False
+    is_suspect: bool = False
     is_unseen: bool = False
+    in_article: bool = False
     children: list["Element | str"] = field(default_factory=list)
 
 
@@ -80,7 +92,8 @@ class _Builder(HTMLParser):
         parent = self._current
         element = Element(tag, parent, is_unseen=parent.is_unseen or tag in _UNSEEN)
         element.block = element if is_block or tag in ("br", "hr") else parent.block
-        if attrs or tag in _FURNITURE_TAGS:
+        element.in_article = parent.in_article or tag == "article"
+        if attrs or tag in _FURNITURE_TAGS or tag == "form":
             self._label(element, {name: value or "" for name, value in attrs})
         self.elements.append(element)
         parent.children.append(element)
@@ -111,7 +124,10 @@ class _Builder(HTMLParser):
             element.is_unseen = True
         if element.block is element and element.tag not in HEADINGS:
             names = _DESCRIPTION.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-            marks = _FURNITURE_WORDS & {word.lower() for word in _NAME_WORD.findall(names)}
-            marks |= _FURNITURE_TAGS & {element.tag}
             # The header of an article is its title, not the page's.
-            element.is_furniture = bool(marks - {"header"} if self._open["article"] else marks)
+            own = {"header"} if element.in_article else set()
+            spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
+            last_words = {words[-1] for words in spelled if _FURNITURE_WORDS.intersection(words) - own}
+            element.is_furniture = element.tag in _FURNITURE_TAGS - own
+            element.is_suspect = element.tag == "form" or any(last_words & w for w in (_FURNITURE_WORDS, _LAYOUT_WORDS))
+            element.last_words = frozenset(last_words)

@@ -3,11 +3,15 @@
 An article has many characters per tag and few of them in links. Every element gets such a link-adjusted density, and
 the sum of its children's. The container with the largest sum is the heart of the article. The lowest density on its
 path to the body is the threshold by which further parts of the article are taken in, and link lists inside it dropped.
+
+Tags and names only weigh those sums. Many sites wrap the article in a form, or in a division that is named after a
+sidebar or a widget. Such a suspect is left out only if the heart lies elsewhere.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,15 +19,19 @@ from pyspark.sql import functions as F
 
 from tallymap.llm.html_tree import CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, parse
 
-# A container that calls itself the article, or holds its title, counts as if its density sum were so many times larger.
-DECLARED_WEIGHTS = {"article": 4, "main": 2}
+# A container in what calls itself the article, or one with the title, counts as if its sum were so many times larger.
+DECLARED_WEIGHT = 2
 TITLE_WEIGHT = 3
-# A thread of posts is the heart only if it outweighs all else by far.
-THREAD_WEIGHT = 0.2
+# What lies in a suspect is the heart only if it outweighs all else by far, and is longer than a notice.
+SUSPECT_WEIGHT = 0.2
+NOTICE_CHARS = 250
+BYLINE_CHARS = 60
 # A dense container apart from the heart belongs to the article if it has this share of the heart's density sum, and
 # the share of its tags that are links is not much higher.
 SECTION_SHARE = 0.5
 EXTRA_LINK_SHARE = 0.15
+# On a page without links the base of the logarithm would tend to 1, and a short line be as dense as a paragraph.
+MIN_LINK_SHARE = 0.05
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -31,7 +39,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a space. Each row
     is read whole and on its own, so repeated rows repeat and an empty table stays empty. A page that is null, empty
-    or nothing but furniture gives an empty text. Broken markup is repaired much as a browser would.
+    or nothing but furniture gives an empty text. Broken markup is repaired much as a browser would. Of containers with
+    equal sums, the first is the heart.
     """
 
     @F.arrow_udf("string")
@@ -43,10 +52,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     elements = parse(html)
-    text = _Page(elements).article()
-    if not text and _unwrap(elements):
-        text = _Page(elements).article()
-    return text
+    page = _Page(elements)
+    if page.suspect_posts():
+        page = _Page(elements)
+    if _acquit(elements, page.heart(SUSPECT_WEIGHT)):
+        page = _Page(elements)
+    return page.article()
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
@@ -60,7 +71,7 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
 
 @dataclass
 class _Counts:
-    """What lies below an element. The text of declared furniture counts as link text: it is not there to be read."""
+    """What lies below an element. The text of furniture and suspects counts as link text: it is not to be read."""
 
     chars: int = 0
     link_chars: int = 0
@@ -87,28 +98,50 @@ class _Page:
         for element in reversed(self._elements):
             self._count(element)
         body = self._counts[elements[0]]
-        link_share = max(body.link_chars, 1) / max(body.chars, 1)
+        link_share = max(body.link_chars / max(body.chars, 1), MIN_LINK_SHARE)
         for element, own in self._counts.items():
             own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
             own.density_sum += composite_density(own.loose_chars, 0, 0, 0, link_share)
             if element.parent:
                 self._counts[element.parent].density_sum += own.density
 
+    def heart(self, suspect_weight: float = 0) -> Element:
+        """The container with the largest weighted density sum, outside all furniture."""
+        trust, sums = {None: 1}, {}
+        for element, own in self._counts.items():
+            if element.parent in trust and not element.is_furniture:
+                inherited = 1 if element.tag == "main" else trust[element.parent]
+                trust[element] = suspect_weight if element.is_suspect else inherited
+                is_credible = trust[element] == 1 or own.chars > NOTICE_CHARS or self._has_title(element)
+                if (element.tag in CONTAINERS or not element.parent) and is_credible:
+                    sums[element] = own.density_sum * trust[element] * self._weight(element)
+        return max(sums, key=sums.get)
+
     def article(self) -> str:
-        heart = max(self._containers(), key=self._weighted_sum)
-        path = list(_path_to_body(heart))
+        path = set(_path_to_body(heart := self.heart()))
         threshold = min(self._counts[element].density for element in path)
-        declared = next((element for element in path if element.tag == "article"), None)
-        parts = [declared] if declared else self._parts_around(heart, set(path), threshold)
-        return " ".join("".join(self._pieces(parts, set(path), threshold)).split())
+        return " ".join("".join(self._pieces(self._parts_around(heart, path, threshold), path, threshold)).split())
+
+    def suspect_posts(self) -> bool:
+        """Make suspects of the posts of unlabelled threads, and tell whether there were any.
+
+        Two with linked bylines are a thread. With plain ones it takes three, and in an article those are its sections.
+        """
+        found = False
+        for element in (element for element in self._elements if len(element.children) > 1):
+            bylines = {child: byline for child in self._with_text(element) if (byline := self._byline(child))}
+            linked = [post for post, byline in bylines.items() if byline.link_chars == byline.chars]
+            for post in bylines if len(bylines) > 2 and not element.in_article else linked if len(linked) > 1 else ():
+                post.is_suspect = found = True
+        return found
 
     def _count(self, element: Element) -> None:
         own = self._counts[element]
         own.loose_chars = sum(len(child.strip()) for child in element.children if isinstance(child, str))
         own.chars += own.loose_chars
-        if element.is_furniture:
-            own.furniture_chars = own.chars
-        if element.is_furniture or element.tag == "a":
+        if element.is_furniture or element.is_suspect:
+            own.furniture_chars = own.link_chars = own.chars
+        elif element.tag == "a":
             own.link_chars = own.chars
         if element.parent:
             above = self._counts[element.parent]
@@ -118,74 +151,68 @@ class _Page:
             above.tags += own.tags + 1
             above.link_tags += own.link_tags + (element.tag == "a")
 
-    def _containers(self) -> Iterator[Element]:
-        """The body and the containers outside all furniture."""
-        outside = {None}
-        for element in self._elements:
-            if element.parent in outside and not element.is_furniture:
-                outside.add(element)
-                if element.tag in CONTAINERS or not element.parent:
-                    yield element
-
-    def _weighted_sum(self, container: Element) -> float:
-        has_title = container.parent and any(child.tag == "h1" for child in self._with_text(container))
-        weight = max(DECLARED_WEIGHTS.get(container.tag, 1), TITLE_WEIGHT if has_title else 1)
-        return self._counts[container].density_sum * (THREAD_WEIGHT if self._is_thread(container) else weight)
-
-    def _parts_around(self, heart: Element, path: set[Element], threshold: float) -> list[Element]:
+    def _weight(self, container: Element) -> float:
+        is_declared = container.in_article or container.tag == "main"
+        return TITLE_WEIGHT if self._has_title(container) else DECLARED_WEIGHT if is_declared else 1
+
+    def _has_title(self, container: Element) -> bool:
+        return bool(container.parent) and any(child.tag == "h1" for child in self._with_text(container))
+
+    def _parts_around(self, heart: Element, path: set[Element], threshold: float) -> list[Element | str]:
         """The heart and the other parts of the article, in page order, found by descending through dense elements."""
         parts, waiting = [], [self._elements[0]]
         while waiting:
             element = waiting.pop()
+            if isinstance(element, str):
+                parts.append(element)
+                continue
             own, is_beside = self._counts[element], element.parent is heart.parent
             is_alike = (element.tag, element.style_class) == (heart.tag, heart.style_class)
             is_dense = own.density >= threshold
             is_next_section = is_alike and (element.tag == "section" or element.style_class and is_dense)
-            if element is heart or is_beside and (element.tag == "h1" or is_next_section):
+            shares_article = element not in path and element.parent in path and element.parent.in_article
+            if element is heart or shares_article or is_beside and (element.tag == "h1" or is_next_section):
                 parts.append(element)
             elif is_dense:
                 is_part = own.is_like(self._counts[heart]) or is_beside and element.tag in TEXT_BLOCKS
                 if is_part and element not in path:
                     parts.append(element)
                 else:
-                    waiting += (child for child in reversed(element.children) if _is_readable_element(child))
+                    has_prose = element in path and element.in_article
+                    waiting += (c for c in reversed(element.children) if _is_readable(c, with_text=has_prose))
         return parts
 
-    def _pieces(self, parts: list[Element], path: set[Element], threshold: float) -> Iterator[str]:
-        """The text below ``parts``, with spaces around blocks, and without furniture, link lists and threads."""
+    def _pieces(self, parts: list[Element | str], path: set[Element], threshold: float) -> Iterator[str]:
+        """The text below ``parts``, with spaces around blocks, and without furniture, suspects and clutter."""
         waiting = [piece for part in reversed(parts) for piece in (part, " ")]
         while waiting:
             node = waiting.pop()
             if isinstance(node, str):
                 yield node
-            elif _is_readable_element(node) and (node in path or not self._is_clutter(node, threshold)):
+            elif _is_readable(node) and (node in path or not self._is_clutter(node, threshold)):
                 edge = " " if node.block is node else ""
                 waiting += (edge, *reversed(node.children), edge)
 
     def _is_clutter(self, element: Element, threshold: float) -> bool:
-        """Whether it is a sparse list of links, or a thread that is nearly all posts."""
-        if element.tag not in ("div", "section", "ul", "ol", "table"):
-            return False
-        own = self._counts[element]
+        """Whether it is below the threshold, and either doubtful by its name or a list of links."""
+        own, is_list = self._counts[element], element.tag in ("div", "section", "ul", "ol", "table")
         is_mostly_links = own.link_chars - own.furniture_chars > 3 * (own.chars - own.link_chars)
-        return is_mostly_links and own.density < threshold or self._is_thread(element)
-
-    def _is_thread(self, element: Element) -> bool:
-        posts = [self._counts[child].chars for child in self._with_text(element) if self._is_post(child)]
-        return len(posts) > 1 and sum(posts) > 0.8 * self._counts[element].chars
+        return own.density < threshold and (bool(element.last_words) or is_list and is_mostly_links)
 
-    def _is_post(self, element: Element) -> bool:
-        """Whether it is a link on a line of its own, as to an author, and then a block of text."""
-        first, *rest = self._with_text(element) or [element]
-        is_byline = first.tag not in HEADINGS and self._counts[first].link_chars == self._counts[first].chars
-        return is_byline and not self._counts[first].furniture_chars and any(child.block is child for child in rest)
+    def _byline(self, element: Element) -> _Counts | None:
+        """The short line, such as an author's name, with which a post opens before its blocks of text."""
+        first, *rest = (self._with_text(element) if element.tag in ("div", "li", "article") else None) or [element]
+        own = self._counts[first]
+        is_name = own.link_chars == own.chars or first.tag not in TEXT_BLOCKS
+        is_byline = is_name and first.tag not in HEADINGS and own.chars <= BYLINE_CHARS and not own.furniture_chars
+        return own if is_byline and any(child.block is child for child in rest) else None
 
     def _with_text(self, element: Element) -> list[Element]:
-        return [child for child in element.children if _is_readable_element(child) and self._counts[child].chars]
+        return [child for child in element.children if _is_readable(child) and self._counts[child].chars]
 
 
-def _is_readable_element(node: Element | str) -> bool:
-    return isinstance(node, Element) and not (node.is_unseen or node.is_furniture)
+def _is_readable(node: Element | str, with_text: bool = False) -> bool:
+    return with_text if isinstance(node, str) else not (node.is_unseen or node.is_furniture or node.is_suspect)
 
 
 def _path_to_body(element: Element | None) -> Iterator[Element]:
@@ -194,10 +221,11 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _unwrap(elements: list[Element]) -> bool:
-    """Some pages wrap everything in a form or a badly named division. Clear those, and tell if there were any."""
-    anchor = next((element for element in elements if element.tag in ("main", "article", "h1")), None)
-    wrappers = [e for e in _path_to_body(anchor) if e.is_furniture and e.tag in ("form", "div", "main", "article")]
-    for wrapper in wrappers:
-        wrapper.is_furniture = False
-    return bool(wrappers)
+def _acquit(elements: list[Element], heart: Element) -> bool:
+    """Clear the suspects that hold the heart, and all others that are named like them. Tell if there were any."""
+    naming = attrgetter("tag", "style_class", "last_words")
+    cleared = {naming(element) for element in _path_to_body(heart) if element.is_suspect}
+    for element in elements if cleared else ():
+        if naming(element) in cleared:
+            element.is_suspect, element.last_words = False, frozenset()
+    return bool(cleared)

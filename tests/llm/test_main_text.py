@@ -1,5 +1,6 @@
 import html
 import math
+import random
 import re
 
 import pyarrow as pa
@@ -37,6 +38,29 @@ PAGES = {
         f"Title {ONE} {TWO}",
     ),
     "wrapped in a form": (f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>", f"Title {TEXT}"),
+    "a state in the class": (f'<div class="post comments-open">{BODY}</div><div>All rights reserved</div>', TEXT),
+    "wrapper named after the sidebar": (
+        f'<a href="#a">Skip</a><div class="content-sidebar-wrap"><main><article>{BODY}</article></main>'
+        f'<div class="sidebar">{ONE}</div></div>',
+        TEXT,
+    ),
+    "body in widgets": (
+        f'<article><h1>Title</h1><div class="page-widget-container">{BODY}</div><div class="share">Tell others</div>'
+        '<div class="page-widget-container"><p>End.</p></div></article>',
+        f"Title {TEXT} End.",
+    ),
+    "topics that sound like furniture": (
+        f'<article><p>{ONE}</p><section id="related-work"><h2>Work</h2><p>{TWO}</p></section>'
+        f'<div class="ad-billboard">Buy</div><section id="social-history"><p>{THREE}</p></section></article>',
+        f"{ONE} Work {TWO} {THREE}",
+    ),
+    "form and lesser title": (f"<form><div>{LINKS}</div><div><h2>Title</h2>{BODY}</div></form>", f"Title {TEXT}"),
+    "unlabelled comments": (f"<div>{BODY}</div><div>{COMMENTS}</div>", TEXT),
+    "comments without a wrapper": (f"<div>{BODY}{COMMENTS}</div>", TEXT),
+    "teaser": (f"<div>{BODY}</div><article><p>{prose(9, 60)}</p></article>", TEXT),
+    "loose lead": (f"<article>Lead <div>{BODY}</div><p>End.</p></article>", f"Lead {TEXT} End."),
+    "only an advert": (f'<div class="ad">{prose(9, 15)}</div><article></article>', ""),
+    "tie": ("".join(f'<div id="{name}"><p>{name[0] * 300}</p></div>' for name in ("sidebar", "widget")), "s" * 300),
     "describing class": (f'<div class="page has-sidebar">{BODY}</div><div class="sidebar">{ONE}</div>', TEXT),
     "short blocks and links": (
         "<article><p>a<b>b</b> <a href=x>c</a></p><ul><li>d<li>e</ul><p><a>f</a></p></article>",
@@ -57,6 +81,71 @@ def test_layouts(name):
     assert main_text(page) == expected
 
 
+def test_it_is_density_that_tells_the_article_from_short_lines(monkeypatch):
+    page = f"<div>{'<p>Open daily</p>' * 12}</div><div>{BODY}</div>"
+    assert main_text(page) == TEXT
+    monkeypatch.setattr("tallymap.llm.main_text.composite_density", lambda *counts: 1.0)
+    assert main_text(page) != TEXT
+
+
+def random_tree(draw, depth):
+    """``(tag, children)`` of unlabelled divisions, paragraphs and long lists of links."""
+    kind = draw.random()
+    if depth and kind < 0.45:
+        return "div", [random_tree(draw, depth - 1) for _ in range(draw.randint(1, 4))]
+    if kind < 0.8:
+        return "p", [prose(draw.random(), draw.randint(20, 90)), *[("a", ["more"])] * draw.randint(0, 2)]
+    return "ul", [("li", [("a", [prose(draw.random(), 6)])]) for _ in range(draw.randint(4, 9))]
+
+
+def recursive_main_text(body):
+    def inner(node):
+        return [child for child in node[1] if not isinstance(child, str)]
+
+    def counts(node):
+        """Characters, tags, link characters and link tags below the node."""
+        below = [(n, tags + 1, links, a + (c[0] == "a")) for c in inner(node) for n, tags, links, a in [counts(c)]]
+        loose = sum(len(child) for child in node[1] if isinstance(child, str))
+        chars, tags, links, link_tags = map(sum, zip((loose, 0, 0, 0), *below))
+        return chars, tags, chars if node[0] == "a" else links, link_tags
+
+    def density(node):
+        return composite_density(*counts(node), link_share)
+
+    def paths(path):
+        return [path, *(longer for child in inner(path[-1]) if child[0] == "div" for longer in paths([*path, child]))]
+
+    def text(node):
+        if isinstance(node, str):
+            return node
+        chars, _, links, _ = counts(node)
+        is_clutter = node[0] in ("div", "ul") and node is not heart and 4 * links > 3 * chars and density(node) < least
+        return "" if is_clutter else "".join(map(text, node[1])).join(["" if node[0] == "a" else " "] * 2)
+
+    def article(node, parent):
+        link_tags = [counts(n)[3] / max(counts(n)[1], 1) for n in (node, heart)]
+        loose = composite_density(sum(len(c) for c in node[1] if isinstance(c, str)), 0, 0, 0, link_share)
+        is_large = 2 * sum(map(density, inner(node)), loose) >= sum(map(density, inner(heart)))
+        is_part = is_large and link_tags[0] <= link_tags[1] + 0.15 or parent is path[-2] and node[0] != "div"
+        if node is heart or density(node) >= least and is_part and all(node is not above for above in path):
+            return text(node)
+        return " ".join(article(child, node) for child in inner(node)) if density(node) >= least else ""
+
+    link_share = max(counts(body)[2] / counts(body)[0], 0.05)
+    path = max(paths([None, body]), key=lambda path: sum(map(density, inner(path[-1]))))
+    heart, least = path[-1], min(map(density, path[1:]))
+    return " ".join(article(body, None).split())
+
+
+def test_a_plain_recursive_version_agrees_on_random_pages():
+    def markup(node):
+        return node if isinstance(node, str) else f"<{node[0]}>{''.join(map(markup, node[1]))}</{node[0]}>"
+
+    for draw in map(random.Random, range(150)):
+        body = "body", [random_tree(draw, 3) for _ in range(4)]
+        assert main_text(markup(body)) == recursive_main_text(body)
+
+
 def test_density_falls_with_tags_and_links():
     plain = composite_density(400, 4, 0, 0, 0.1)
     assert plain == pytest.approx(100 * math.log(1600) / math.log(math.log(40 + math.e)))
