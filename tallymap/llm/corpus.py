@@ -4,6 +4,7 @@ The tables have these columns, and may have more::
 
     documents      doc_id bigint, text string, lang string, source string
     benchmark      item_id bigint, text string
+    labels         doc_id bigint, quality int
     embeddings     vec_id bigint, embedding array<float>, label int
     pages          page_id bigint, url string, html string
     conversations  conv_id bigint, turn bigint, role string, text string

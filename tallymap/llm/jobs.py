@@ -10,7 +10,7 @@ from tallymap.llm.decontamination import flag_contaminated
 from tallymap.llm.embeddings import embedding_components
 from tallymap.llm.language import fit_languages, read_vocabulary
 from tallymap.llm.main_text import extract_main_text
-from tallymap.llm.mixing import capped_weights, mix_sources
+from tallymap.llm.mixing import mix_sources, quality_weights
 from tallymap.llm.passages import remove_recurring_passages
 from tallymap.llm.pitman_yor import score_documents
 from tallymap.llm.prefix_trie import build_trie, summarize_nodes
@@ -77,9 +77,9 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its place, or none, in a mixture to which no source gives over a tenth of the corpus."""
+    """Give every document its place, or none, in a mixture that weighs sources by capped size and by quality."""
     docs = corpus.table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, capped_weights(docs))
+    return mix_sources(docs, quality_weights(docs, corpus.table(spark, data_dir, "labels")))
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,24 @@
 """Interleaving sources at target weights by Pfair scheduling (Baruah et al., 1996). It runs wholly in the JVM.
 
-Each source is shuffled and cut into blocks, and the mixture has one block per slot. Block ``j``, from 0, of a source
-of weight ``w`` is released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Each slot takes the
-released block with the earliest deadline. No block is then ever late, so after any number of slots every source is
-less than one block away from its share.
-
-A source's weight is the exact fraction of all blocks that its quota fills, however small. The schedule is the one that
-filling the slots one by one would give, but it is worked out side by side, and no task sees all sources or all slots.
+Each source is shuffled and cut into blocks, and the mixture's positions are grouped into slots of a block's size. Block
+``j``, from 0, of a source of weight ``w`` is released at slot ``floor(j / w)`` and is due before slot
+``ceil((j + 1) / w)``, or at the end. Each position takes a document of the released block with the earliest deadline.
+No block is then ever late, so at every position every source is less than one block away from its share.
+
+A source's weight is the exact fraction of all documents that its quota fills, however small, and its short last block
+takes only as many positions as it has documents. The schedule is the one that filling the positions one by one would
+give, but it is worked out side by side, and no task sees all sources or all positions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.llm.staging import Staged
-from tallymap.operators.joins import equi_join, lookup, sized
+from tallymap.operators.joins import equi_join, lookup
 from tallymap.operators.ordering import ranked
 
 BLOCK_DOCS = 8
-# So many consecutive slots are worked through together. It has no effect on the result.
+# So many consecutive positions are worked through together. It has no effect on the result.
 PERIOD_SLOTS = 3600
 MAX_SHARE = 0.1
 SCHEDULE = ["selected", "weight", "block", "release", "deadline", "slot", "position"]
@@ -37,6 +38,18 @@ def capped_weights(docs: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
     return sizes.rows.select("source", F.least("count", F.lit(cap)).alias("weight"))
 
 
+def quality_weights(docs: DataFrame, labels: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
+    """The ``capped_weights``, each times the share of good documents among the source's ``labels(doc_id, quality)``.
+
+    One good and one bad label are added to every source, so a source without any counts as half good.
+    """
+    verdicts = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    good = ((F.zeroifnull(F.sum("quality")) + 1) / (F.count("quality") + 2)).alias("good")
+    shares = lookup(docs.select("doc_id", "source"), verdicts, ["doc_id"], "left").groupBy("source").agg(good)
+    weights = equi_join(capped_weights(docs, max_share), shares, ["source"], null_safe=True)
+    return weights.select("source", (F.col("weight") * F.col("good")).alias("weight"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -49,26 +62,25 @@ def mix_sources(
 
     By default it is the largest mixture that needs no document twice. Every row is returned with all its columns and
     those of ``SCHEDULE``, which replace any of the same name: whether it is ``selected``, and if so its source's
-    ``weight`` as a share of the slots, its ``block`` with that block's ``release``, ``deadline`` and ``slot``, and its
-    own ``position``. Positions have gaps where a source's last block is short. There may be any number of sources,
-    and ``period_slots`` only divides the work.
+    ``weight`` as a share of the positions, its ``block`` with that block's ``release`` and ``deadline``, and its own
+    ``slot`` and ``position``. Positions count from 0 without gaps. Once a short block has shifted the later ones off
+    the slots' bounds, a more urgent block may interrupt one. There may be any number of sources, and ``period_slots``
+    only divides the work.
 
     Null is a source like any other. A source without a positive, finite weight is not selected, repeated weights add
     up, and a weight without documents is ignored. Repeated rows each get a position. The text plays no part, and an
     empty table gives an empty one.
     """
-    sources = Staged(_quotas(docs, weights, n_docs, block_docs), n_slots=F.zeroifnull(F.sum("n_blocks")))
-    n_slots = sources.measures["n_slots"]
-    blocks = _earliest_deadline_first(_blocks(sources.rows, n_slots, period_slots), n_slots, period_slots)
+    sources = Staged(_quotas(docs, weights, n_docs), n_docs=F.zeroifnull(F.sum("quota")))
+    n_docs = sources.measures["n_docs"]
+    turns = _earliest_deadline_first(_turns(sources.rows, n_docs, block_docs, period_slots), n_docs, period_slots)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
     numbered = _numbered(docs.select(F.struct("*").alias("row"), "source", draw.alias("draw")), sources.rows)
 
-    block = F.when(F.col("rank") < F.col("quota"), _div(F.col("rank"), block_docs))
-    # Rows beyond the quota are joined by a block number too, which matches nothing, so that they are not one hot key.
-    numbered = numbered.withColumn("block", _div(F.col("rank"), block_docs))
-    placed = equi_join(numbered, sized(blocks), ["source", "block"], "left", null_safe=True)
-    position = F.col("slot") * block_docs + F.col("rank") % block_docs
-    schedule = [block.isNotNull(), F.col("weight"), block, *map(F.col, ("release", "deadline", "slot")), position]
+    placed = equi_join(numbered, turns.hint("merge"), ["source", "rank"], "left", null_safe=True)
+    position = F.col("slot")
+    in_docs = F.when(position.isNotNull(), F.col("rank")), F.col("release"), F.col("deadline"), position
+    schedule = [position.isNotNull(), F.col("weight"), *(_div(count, block_docs) for count in in_docs), position]
     own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in SCHEDULE)
     return placed.select(*own, *(column.alias(name) for name, column in zip(SCHEDULE, schedule)))
 
@@ -77,8 +89,8 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _quotas(docs: DataFrame, weights: DataFrame, n_docs: int | None, block_docs: int) -> DataFrame:
-    """Per source: its ``quota`` of documents, the ``n_blocks`` that hold them, and the ``n_buckets`` to number it."""
+def _quotas(docs: DataFrame, weights: DataFrame, n_docs: int | None) -> DataFrame:
+    """Per source: its ``quota`` of documents, and the ``n_buckets`` to number it."""
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < float("inf"))).groupBy("source").agg(F.sum(weight).alias("weight"))
     sizes = Staged(
@@ -94,33 +106,36 @@ def _quotas(docs: DataFrame, weights: DataFrame, n_docs: int | None, block_docs:
     return sizes.rows.select(
         "source",
         quota.alias("quota"),
-        _div(quota + block_docs - 1, block_docs).alias("n_blocks"),
         F.ceil(F.col("count") * n_buckets / (sizes.measures["n_docs"] or 1)).alias("n_buckets"),
     )
 
 
-def _blocks(sources: DataFrame, n_slots: int, period_slots: int) -> DataFrame:
-    """Every ``block`` of every ``source``, with its ``weight``, ``release`` and ``deadline``."""
-    n_blocks, first, block = F.col("n_blocks"), F.col("first"), F.col("block")
-    firsts = F.sequence(F.lit(0), n_blocks - 1, F.lit(period_slots))
-    parts = sources.where(n_blocks > 0).withColumn("first", F.explode(firsts)).repartition("source", "first")
-    return parts.withColumn("block", F.explode(F.sequence(first, F.least(first + period_slots, n_blocks) - 1))).select(
+def _turns(sources: DataFrame, n_docs: int, block_docs: int, period_slots: int) -> DataFrame:
+    """Every ``rank`` in the quota of a ``source``, with its ``weight`` and its block's ``release`` and ``deadline``.
+
+    Those two are given as positions.
+    """
+    quota, first, block = F.col("quota"), F.col("first"), _div(F.col("rank"), block_docs).cast("decimal(19,0)")
+    firsts = F.sequence(F.lit(0), quota - 1, F.lit(period_slots))
+    parts = sources.where(quota > 0).withColumn("first", F.explode(firsts)).repartition("source", "first")
+    due = F.least(_div((block + 1) * n_docs + quota - 1, quota), F.lit(-(-n_docs // block_docs)))
+    return parts.withColumn("rank", F.explode(F.sequence(first, F.least(first + period_slots, quota) - 1))).select(
         "source",
-        "block",
-        F.try_divide(n_blocks, F.lit(n_slots)).alias("weight"),
-        _div(block * n_slots, n_blocks).alias("release"),
-        _div((block + 1) * n_slots + n_blocks - 1, n_blocks).alias("deadline"),
+        "rank",
+        F.try_divide(quota, F.lit(n_docs)).alias("weight"),
+        (_div(block * n_docs, quota) * block_docs).alias("release"),
+        (due * block_docs).alias("deadline"),
     )
 
 
-def _earliest_deadline_first(blocks: DataFrame, n_slots: int, period_slots: int) -> DataFrame:
-    """Add each block's ``slot``. Of equal deadlines, that of the first source by name is the more urgent.
+def _earliest_deadline_first(turns: DataFrame, n_slots: int, period_slots: int) -> DataFrame:
+    """Add each turn's ``slot``, which from here on is one position. Of equal deadlines, the first source's is first.
 
-    A *tier* is ``width`` blocks that are next to each other in urgency. Which slots a tier takes does not depend on
-    the order within it. So one tier starts with all blocks and slots, and is split until each has one of both.
+    A *tier* is ``width`` turns that are next to each other in urgency. Which slots a tier takes does not depend on
+    the order within it. So one tier starts with all turns and slots, and is split until each has one of both.
     """
-    queue = Staged(ranked(blocks, ["deadline", "source"]).withColumn("urgency", F.col("position") - 1)).rows
-    slots = blocks.sparkSession.range(n_slots).select(F.lit(0).cast("bigint").alias("tier"), F.col("id").alias("slot"))
+    queue = Staged(ranked(turns, ["deadline", "source", "rank"]).withColumn("urgency", F.col("position") - 1)).rows
+    slots = turns.sparkSession.range(n_slots).select(F.lit(0).cast("bigint").alias("tier"), F.col("id").alias("slot"))
     width, previous = 1, None
     while width < n_slots:
         width *= _FAN_OUT
@@ -130,11 +145,11 @@ def _earliest_deadline_first(blocks: DataFrame, n_slots: int, period_slots: int)
         if previous:
             previous.discard()
         slots, previous = stored.rows, stored
-    return queue.join(slots.hint("merge"), F.col("urgency") == F.col("tier")).select(*blocks.columns, "slot")
+    return queue.join(slots.hint("merge"), F.col("urgency") == F.col("tier")).select(*turns.columns, "slot")
 
 
 def _split_tiers(queue: DataFrame, slots: DataFrame, width: int, period_slots: int) -> DataFrame:
-    """Hand each ``slot`` of a ``tier`` to the most urgent of its parts, of ``width`` blocks, that has one waiting.
+    """Hand each ``slot`` of a ``tier`` to the most urgent of its parts, of ``width`` turns, that has one waiting.
 
     For each cut between two parts, the *balance* is the releases above the cut minus the tier's slots so far. Nothing
     above the cut is waiting just when the balance falls to a new low under zero, and the slot then passes that cut.
@@ -184,7 +199,7 @@ def _numbered(rows: DataFrame, sources: DataFrame) -> DataFrame:
     shifted by the rows of those before it, so no task sees a whole source.
     """
     bucket = F.shiftright(F.shiftright("draw", 31) * F.col("n_buckets"), 32)
-    bucketed = lookup(rows, sources.drop("n_blocks"), ["source"], null_safe=True)
+    bucketed = lookup(rows, sources.drop("quota"), ["source"], null_safe=True)
     bucketed = bucketed.withColumn("range", F.struct("source", bucket.alias("bucket")))
     before = F.sum("count").over(Window.partitionBy("range.source").orderBy("range.bucket")) - F.col("count")
     offsets = bucketed.groupBy("range").count().select("range", before.alias("rows_before"))

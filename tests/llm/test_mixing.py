@@ -1,11 +1,12 @@
 import math
-from collections import Counter
+import statistics
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 
 from tallymap.llm import jobs
-from tallymap.llm.mixing import SCHEDULE, capped_weights, mix_sources
+from tallymap.llm.mixing import BLOCK_DOCS, SCHEDULE, capped_weights, mix_sources
 from tests.expectations import rows
 from tests.llm.samples import documents, records, stored
 
@@ -23,17 +24,23 @@ def in_order(mixture):
     return sorted((row for row in records(mixture) if row["selected"]), key=lambda row: row["position"])
 
 
-def earliest_deadline_first(shares, n_slots):
+def earliest_deadline_first(shares, n_docs, block_docs=1):
+    """The source of each position."""
+
+    def deadline(source):
+        return min(math.ceil((done[source] // block_docs + 1) / shares[source]), math.ceil(n_docs / block_docs))
+
     done = Counter()
-    for slot in range(n_slots):
-        released = [source for source, share in shares.items() if math.floor(done[source] / share) <= slot]
-        source = min(released, key=lambda source: (math.ceil((done[source] + 1) / shares[source]), source))
+    for slot in (position // block_docs for position in range(n_docs)):
+        unfinished = (source for source, share in shares.items() if done[source] < share * n_docs)
+        released = [source for source in unfinished if math.floor(done[source] // block_docs / shares[source]) <= slot]
+        source = min(released, key=lambda source: (deadline(source), source))
         done[source] += 1
         yield source
 
 
 def largest_deviation(sources):
-    """How many blocks a source is ever away from its share, given the source of each slot."""
+    """How many documents a source is ever away from its share, given the source of each position."""
     totals, taken, largest = Counter(sources), Counter(), 0
     for slot, source in enumerate(sources):
         share = Fraction(totals[source], len(sources))
@@ -88,15 +95,23 @@ def test_every_source_of_a_long_tail_keeps_its_own_pace(spark):
 
 def test_blocks_that_wait_across_periods_keep_their_order(cramped_spark):
     sizes = {f"s{n}": 1 + 500 // n for n in range(1, 80)}
-    n_blocks = {source: math.ceil(size / 3) for source, size in sizes.items()}
-    n_slots = sum(n_blocks.values())
-    order = list(earliest_deadline_first({source: Fraction(n, n_slots) for source, n in n_blocks.items()}, n_slots))
+    n_docs = sum(sizes.values())
+    order = earliest_deadline_first({source: Fraction(size, n_docs) for source, size in sizes.items()}, n_docs, 3)
     docs = corpus_of(cramped_spark, sizes)
     mixed = in_order(mix_sources(docs, capped_weights(docs, 1), block_docs=3, period_slots=7))
-    assert sorted({(row["slot"], row["source"]) for row in mixed}) == list(enumerate(order))
+    assert [(row["position"], row["source"]) for row in mixed] == list(enumerate(order))
     assert Counter(row["source"] for row in mixed) == sizes
 
 
+def test_short_blocks_put_no_source_a_block_off_its_target(spark):
+    sizes = {"head": 4000, **{f"one{n}": 1 for n in range(800)}, **{f"eight{n}": 8 for n in range(400)}}
+    targets = {source: size / 8000 for source, size in sizes.items()}
+    mixed = in_order(mix_sources(corpus_of(spark, sizes), weights_of(spark, targets.items())))
+    assert [row["position"] for row in mixed] == list(range(8000))
+    assert {row["source"]: row["weight"] for row in mixed} == targets
+    assert largest_deviation([row["source"] for row in mixed]) < BLOCK_DOCS
+
+
 def test_shares_that_are_no_whole_slots_of_a_period_do_not_drift(spark):
     docs = corpus_of(spark, {"a": 229, "b": 19})
     mixed = in_order(mix_sources(docs, capped_weights(docs, 1), block_docs=1, period_slots=20))
@@ -120,8 +135,20 @@ def test_an_empty_table(spark):
     assert rows(mix_sources(docs, capped_weights(docs))) == []
 
 
-def test_the_job_places_every_document_once(spark, data_dir):
-    mixed = in_order(jobs.schedule_mixture(spark, data_dir))
-    assert sorted(row["doc_id"] for row in mixed) == sorted(doc["doc_id"] for doc in stored(data_dir, "documents"))
-    assert len({row["position"] for row in mixed}) == len(mixed)
+def test_the_job_returns_every_document_and_keeps_unequal_targets(spark, data_dir):
+    docs, mixture = stored(data_dir, "documents"), jobs.schedule_mixture(spark, data_dir)
+    quality, sizes = {row["doc_id"]: row["quality"] for row in stored(data_dir, "labels")}, Counter()
+    verdicts = defaultdict(lambda: [0, 1])
+    for doc in docs:
+        sizes[doc["source"]] += 1
+        verdicts[doc["source"]] += [quality[doc["doc_id"]]] if doc["doc_id"] in quality else []
+    weights = {source: min(size, len(docs) / 10) * statistics.mean(verdicts[source]) for source, size in sizes.items()}
+
+    mixed, taken = in_order(mixture), Counter()
+    assert sorted(rows(mixture.select("doc_id"))) == sorted((doc["doc_id"],) for doc in docs)
+    assert [row["position"] for row in mixed] == list(range(len(mixed))) and len(set(weights.values())) > 1
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in mixed)
+    for n_taken, row in enumerate(mixed, 1):
+        taken[row["source"]] += 1
+        assert all(abs(taken[s] - n_taken * w / sum(weights.values())) < BLOCK_DOCS for s, w in weights.items())
+    assert any(taken[source] == size for source, size in sizes.items())
