@@ -43,14 +43,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """The best window for each document and item that match: ``(doc_id, item_id, similarity, start, end)``.
 
     ``start`` and ``end`` are word positions from 0, end exclusive; of equally good windows the first counts. A window
-    is cut short by the end of its document. Texts that are null or shorter than a shingle match nothing, on either
-    side. Repeated rows count once, null ids are passed on, and other columns are ignored. If either table is empty,
-    so is the result.
+    is cut short by the end of its document. An item that is shorter than a shingle is one as a whole, and texts
+    without words match nothing. Repeated rows count once, null ids are passed on, and other columns are ignored. If
+    either table is empty, so is the result.
     """
     items = benchmark.select("item_id", "text").distinct()
+    own_width = F.array(F.least(F.size("words"), F.lit(matching.shingle_words)))
+    shingles = _shingles(items, "item_id", own_width, matching)
     terms = Staged(
-        _shingles(items, "item_id", matching).groupBy(F.col("owner").alias("item"), "size", "shingle").count(),
+        shingles.groupBy(F.col("owner").alias("item"), "size", "shingle").count(),
         sizes=F.collect_set("size"),
+        widths=F.collect_set("item.width"),
     )
     n_items, sizes = items.count(), sorted(terms.measures["sizes"]) or [1]
     unknown_weight = (n_items + 1).bit_length()
@@ -59,13 +62,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     votes = _Votes(2 * sizes[-1] * unknown_weight)
 
     weighted = Staged(lookup(terms.rows, weights, ["shingle"])).rows
-    found = Staged(lookup(_shingles(docs, "doc_id", matching), weights, ["shingle"]).distinct())
+    widths = F.lit(sorted(terms.measures["widths"]) or [matching.shingle_words])
+    found = Staged(lookup(_shingles(docs, "doc_id", widths, matching), weights, ["shingle"]).distinct())
     hits = _by_stretch(found.rows, sizes[-1])
     windows = _window_fingerprints(hits, sizes, votes, matching)
     candidates = _within_radius(windows, _item_fingerprints(weighted, votes), matching)
     verified = _similarities(candidates, hits, weighted, unknown_weight)
 
-    end = F.col("stop") + matching.shingle_words - 1
+    end = F.col("stop") + F.col("owner.width") - 1
     best = F.min(F.struct((-F.col("similarity")).alias("loss"), "start", end.alias("end"))).alias("best")
     return (
         verified.where(F.col("similarity") >= matching.min_similarity)
@@ -125,14 +129,17 @@ def _computed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def _shingles(rows: DataFrame, key: str, matching: Matching) -> DataFrame:
-    """``(owner, size, position, shingle)``: each shingle of each text, and how many that text has."""
-    owner = F.struct(F.col(key).alias("id"), F.xxhash64("text").alias("version")).alias("owner")
-    words = rows.select(_computed_once(owner, F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")))
-    size = F.size("words") - matching.shingle_words + 1
-    placed = words.select("*", F.explode(F.when(size > 0, F.sequence(F.lit(0), size - 1))).alias("position"))
-    shingle = F.concat_ws(" ", *(F.get("words", F.col("position") + n) for n in range(matching.shingle_words)))
-    return placed.select("owner", size.alias("size"), "position", shingle.alias("shingle"))
+def _shingles(rows: DataFrame, key: str, widths: Column, matching: Matching) -> DataFrame:
+    """``(owner, size, position, shingle)``: each text's shingles of each of ``widths`` words, and their number."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
+    texts = rows.select(_computed_once(F.col(key).alias("id"), F.xxhash64("text").alias("version"), words))
+    width = F.col("width")
+    size = F.size("words") - width + 1
+    positions = F.explode(F.when((width > 0) & (size > 0), F.sequence(F.lit(0), size - 1)))
+    placed = texts.withColumn("width", F.explode(widths)).withColumn("position", positions)
+    taken = (F.when(width > n, F.get("words", F.col("position") + n)) for n in range(matching.shingle_words))
+    owner = F.struct("id", "version", "width").alias("owner")
+    return placed.select(owner, size.alias("size"), "position", F.concat_ws(" ", *taken).alias("shingle"))
 
 
 def _item_fingerprints(weighted: DataFrame, votes: _Votes) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 import regex
@@ -17,18 +18,18 @@ def benchmark(spark, items):
 def brute_force(docs, items, width=5, min_similarity=0.8):
     """The best item-sized window of every document for every item."""
 
-    def shingles(text):
+    def shingles(text, width):
         words = regex.findall(WORD, (text or "").lower())
-        return [tuple(words[n : n + width]) for n in range(len(words) - width + 1)]
+        return [tuple(words[n : n + width]) for n in range(len(words) - width + 1) if width]
 
-    bags = [(item_id, Counter(shingles(text))) for item_id, text in set(items)]
+    bags = [(item_id, Counter(shingles(text, min(width, len(shingles(text, 1)))))) for item_id, text in set(items)]
     spread = Counter(shingle for _, bag in bags for shingle in bag)
 
     def weight(bag):
         return sum(n * ((len(bags) + 1) // (spread[shingle] + 1)).bit_length() for shingle, n in bag.items())
 
-    for doc_id, text in set(docs):
-        own = shingles(text)
+    for (doc_id, text), width in product(set(docs), set(map(len, spread))):
+        own = shingles(text, width)
         known = spread.keys() & set(own)
         for item_id, bag in ((item_id, bag) for item_id, bag in bags if not known.isdisjoint(bag)):
             size = bag.total()
@@ -50,7 +51,8 @@ def test_the_job_flags_what_a_comparison_of_all_windows_flags(spark, data_dir):
 @pytest.mark.parametrize(("session", "width", "min_similarity"), [("spark", 5, 0.8), ("cramped_spark", 3, 0.85)])
 def test_edited_cut_and_odd_leaks(request, session, width, min_similarity):
     spark, draw = request.getfixturevalue(session), random.Random(0)
-    texts = [prose(n, draw.randint(12, 90)) for n in range(20)] + ["go on " * 20, "five words are just enough"]
+    texts = [prose(n, draw.randint(12, 90)) for n in range(20)]
+    texts += ["go on " * 20, "only four words here", "five words are just enough"]
     items = [*enumerate([*texts, *ODD_TEXTS]), (0, texts[0]), (99, texts[1]), (None, prose("long item", 400))]
 
     def edited(text):
@@ -62,6 +64,7 @@ def test_edited_cut_and_odd_leaks(request, session, width, min_similarity):
     docs = [f"{prose(-n, draw.randint(0, 500))} {edited(texts[n % 20])} {prose(-n, n % 7)}" for n in range(1, 80)]
     docs += [texts[2].upper().replace(" ", "!!\n"), texts[3].rsplit(" ", 2)[0], texts[4] + " " + texts[5], *ODD_TEXTS]
     docs += ["go on " * 100, texts[-1], f"{prose('long', 50_000)} {items[-1][1]}", f"{texts[6]} and {texts[6]}"]
+    docs += ["Only four words here.", f"{prose(1, 9)} only four words here", "only four words"]
     docs = [*enumerate(docs), (None, texts[7]), (500, texts[8]), (500, texts[8])]
     leaks = find_leaks(documents(spark, docs), benchmark(spark, items), Matching(width, min_similarity))
     assert_same_rows(rows(leaks), list(brute_force(docs, items, width, min_similarity)))
