@@ -79,7 +79,7 @@ def _tops(parents: np.ndarray) -> np.ndarray:
 def _split(nodes: DataFrame, routes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """The nodes in their next components; a centroid is in none.
 
-    Each also has its last ``component``, and whether it ``is_on_path`` or ``is_lower``, at or below the centroid, there.
+    Each also has its last ``component``, and whether there it ``is_on_path`` or ``is_lower``: at or under the centroid.
     """
     is_on_path = 2 * F.col("load") > F.col("top_load")
     centroids = nodes.where(is_on_path).groupBy("top")
