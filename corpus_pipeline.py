@@ -6,7 +6,8 @@ the last return whole rows of their input, whatever further columns those have.
 and an empty table passes through every stage.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.llm import corpus, token_shards
@@ -60,16 +61,25 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Write the documents as token ids in the order in which they are stored, and read back where each one lies.
+    """Write the documents as token ids in the order in which they come, and read back where each one lies.
 
     A null or empty text is the end id alone. Every row is written, whether its id is null or repeated.
     """
-    folder, file = output_folder(spark, target), F.input_file_name()
-    stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
-    token_shards.write_stream(docs, folder, corpus.tokenizer_file(TOKENIZER), END_ID, stored_order)
+    folder = output_folder(spark, target)
+    token_shards.write_stream(docs, folder, corpus.tokenizer_file(TOKENIZER), END_ID, _given_order(docs))
     return token_shards.read_checksums(spark, folder)
 
 
+def _given_order(docs: DataFrame) -> list[Column]:
+    """Spark reads a stored table's largest files first, so those go by name. Other rows go by their partitions."""
+    file, serial = F.input_file_name(), F.monotonically_increasing_id()
+    try:
+        docs.select(file)
+    except AnalysisException:
+        return [serial]
+    return [F.length(file), file, F.input_file_block_start(), serial]
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("simhash_near_dedup", keep_one_of_each_group),
