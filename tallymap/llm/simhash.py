@@ -55,19 +55,24 @@ def simhash_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row of each component, with all its columns: that of the smallest id, once even if it is repeated."""
+    """Keep one row of each component, with all its columns: that of the smallest id, once even if it is repeated.
+
+    Rows that share an id, null included, are told apart by their fingerprints.
+    """
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    verdicts = (
-        simhash_components(docs, shingle_words, max_distance)
-        .groupBy("doc_id")
-        .agg(F.bool_or(is_first).alias("stays"), (F.count("*") > 1).alias("is_repeated"))
+    components = simhash_components(docs, shingle_words, max_distance)
+    verdicts = components.groupBy("doc_id").agg(
+        F.bool_or(is_first).alias("stays"), (F.count("*") > 1).alias("is_repeated")
     )
     affected = Staged(verdicts.where(~F.col("stays") | F.col("is_repeated")), n_repeated=F.count_if("stays"))
     kept = lookup(docs, affected.rows.select("doc_id"), ["doc_id"], "left_anti", null_safe=True)
     if not affected.measures["n_repeated"]:
         return kept
     repeated = lookup(docs, affected.rows.where("stays").select("doc_id"), ["doc_id"], "left_semi", null_safe=True)
-    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
+    key = ["doc_id", "fingerprint"]
+    printed = repeated.select("doc_id", fingerprint(F.col("text"), shingle_words), F.struct("*")).toDF(*key, "row")
+    firsts = lookup(printed, components.where(is_first).select(*key).distinct(), key, "left_semi", null_safe=True)
+    return kept.union(firsts.dropDuplicates(key).select("row.*"))
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -46,6 +46,16 @@ def test_each_stage_drops_only_what_it_should_and_the_stream_follows_the_mixture
     assert Counter(source[row["doc_id"]] for row in stream[:32]) == {"hot": 8, "s0": 8, "s1": 8, "s2": 8}
 
 
+def test_stages_chain_without_files_despite_null_ids_and_clashing_columns(spark):
+    clean = [(n, prose(n, 30), None, f"s{n % 2}") for n in range(32)] + [(None, prose("own", 30), None, "s2")]
+    docs = documents(spark, [*clean, (None, *clean[1][1:])]).selectExpr("*", "1 AS _right_doc_id", "2 AS _salt")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "unused")
+    assert kept.columns == docs.columns and sorted(rows(kept.select("text"))) == sorted(doc[1:2] for doc in clean)
+    mixed = corpus_pipeline.interleave_sources(spark, kept, "unused")
+    stream = corpus_pipeline.write_token_ids(spark, mixed, "unused").orderBy("start")
+    assert rows(stream.select("doc_id")) == rows(mixed.select("doc_id"))
+
+
 def test_documents_without_any_label_or_source(spark, tmp_path):
     folder = data_folder(spark, tmp_path, [(1, prose(1, 20)), (None, prose(2, 20)), (3, None)])
     assert {row["doc_id"] for row in records(corpus_pipeline.run(spark, folder))} == {1, None}
