@@ -40,9 +40,9 @@ def convert_files(files: FileSet, folder: str, guess: bool = False) -> DataFrame
 
     Files are taken for UTF-8, UTF-16 or cp1252, unless their encoding is to be a ``guess`` among all, which has a
     ``confidence``. Returns one row per file. One that is not text, or cannot be read or written, has an ``error``
-    and stops no other. Text is written by the task that decodes it, and is neither stored nor shuffled on the way.
+    and stops no other. Decoded text is written by the task that decodes it, and is neither stored nor shuffled first.
     """
-    files, detect = files.reporting_errors(), guessing.guessed if guess else _sniffed
+    files, detect = files.reporting_errors(), guessing.with_guess if guess else _sniffed
     about = ["file_path", "file_name", "codec", "encoding", "confidence"]
 
     def decoded(blocks: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def decode_files(files: FileSet, guess: bool = False) -> tuple[FileSet, DataFram
     Left out are files that are ``unreadable`` or ``not_text``, and any ``converted_copy``: a file that has the name
     and the text that converting another one gives.
     """
-    detect = guessing.guessed if guess else encodings.sniff
+    detect = guessing.with_guess if guess else encodings.sniff
     blocks = materialize(encodings.in_utf8(encodings.sniffed_blocks(files.reporting_errors(), detect)))
     status = F.when(F.count("error") > 0, "unreadable").when(F.count("codec") == 0, "not_text")
     verdicts, n_unreadable = materialize_measuring(
@@ -129,9 +129,9 @@ def decode_files(files: FileSet, guess: bool = False) -> tuple[FileSet, DataFram
     return encodings.as_files(others, files.block_bytes), skipped
 
 
-def _sniffed(sample: Column) -> dict[str, Column]:
-    codec = encodings.sniff(sample)["codec"]
-    return {"codec": codec, "encoding": encodings.encoding_name(codec), "confidence": F.lit(None).cast("double")}
+def _sniffed(files: DataFrame) -> DataFrame:
+    about = {"encoding": encodings.encoding_name("codec"), "confidence": F.lit(None).cast("double")}
+    return encodings.sniff(files).withColumns(about)
 
 
 def _text_digests(files: FileSet) -> DataFrame:

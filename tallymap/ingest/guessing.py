@@ -1,18 +1,22 @@
 """Guessing an encoding among all character sets, for files from an unfamiliar source.
 
 Letter statistics of prose cannot tell cp1252 from cp1250 or cp850 on lists of names, and so turn ``Ã`` into ``Ă``.
-The common character sets are therefore judged by whether they give words that some alphabet could spell. Only if none
-does are all others tried, by the statistics of the optional package ``charset_normalizer``.
+The common character sets are therefore judged by whether they give words that some alphabet could spell.
+
+A byte order mark or valid UTF-8 settles a file where it is read. Any other becomes one row per character set that it
+may be in, and then one per word of each *reading*. The share of plausible words is a reading's *fit*, and the best fit
+wins. Python only decodes, because Spark knows few character sets, and asks the optional package
+``charset_normalizer`` about the files that nothing fits.
 """
 
 import codecs
-import re
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.operators.joins import lookup
 from tallymap.sources.encodings import SAMPLE_BYTES
 from tallymap.sources.files import FileSet
 
@@ -31,7 +35,8 @@ _MARKS = {
 }
 _WIDE_CODECS = ("utf-16-le", "utf-16-be", "utf-32-le", "utf-32-be")
 _ESCAPE_CODECS = ("iso-2022-jp", "iso-2022-jp-2", "iso-2022-jp-2004")
-# What a lower-case word looks like in the languages of each common character set. The first that fits best wins.
+# What a lower-case word looks like in the languages of each common character set. The first that fits best wins,
+# so of two that share their bytes, the one with the stricter spelling comes first.
 _LATIN = "(?!.*[^a-z]{4})[a-z%s]+"
 _PORTUGUESE = _LATIN % "áàâãçéêíóôõúüñºª"
 _CENTRAL = _LATIN % "áąčćďéęěíłńňóôřśšťúůýźżžäöüőű"
@@ -39,6 +44,8 @@ _WESTERN = "|".join(_LATIN % letters for letters in ("àâçèéêëîïôœùû
 _CYRILLIC = "(?=.*[аеёиоуыэюяіїє]|.{1,2}$)[а-яёіїєґў]+"
 _GREEK = "(?=.*[αεηιουωάέήίόύώ])[α-ρσ-ωάέήίόύώϊϋ]+ς?"
 _JAPANESE = "[a-z]*(?=.*[ぁ-ヺ]|.{1,4}$)[ぁ-ヺー一-鿿々]+[a-z]*"
+_HEBREW = "(?!.*[ךםןףץ].)[א-ת]+(?<![כמנצ])"
+_CHINESE = "[a-z]*[一-鿿]+[a-z]*"
 _SPELLINGS = (
     ("cp1252", _PORTUGUESE),
     ("cp850", _PORTUGUESE),
@@ -50,102 +57,149 @@ _SPELLINGS = (
     ("iso-8859-2", _CENTRAL),
     ("cp852", _CENTRAL),
     ("cp1254", _LATIN % "âçğıîöşûü\u0307"),
+    ("cp1257", _LATIN % "āąčēėęģīįķļņšūųž"),
+    ("cp1255", _HEBREW),
     ("cp1251", _CYRILLIC),
     ("shift_jis", _JAPANESE),
     ("cp932", _JAPANESE),
     ("koi8-r", _CYRILLIC),
     ("cp866", _CYRILLIC),
     ("cp1253", _GREEK),
+    ("cp1256", "(?!.*[ةى].)[ء-ي]+"),
+    ("euc_kr", "[가-힣]+"),
+    ("euc_jp", "(?=.*[ぁ-ヺ])" + _JAPANESE),
+    ("gbk", _CHINESE),
+    ("big5", _CHINESE),
 )
-_WORD = re.compile("[^\0-@[-`{-\x7f\xa0°«»–—‘’“”…€、。・「」（）\u3000]+")
-_CONTROL = re.compile("[\0-\x08\x0e-\x19\x1c-\x1f]")
+_WORD = r"[^\x00-@\[-`{-\x7f\xa0°«»–—‘’“”…€、。・「」（）\u3000]+"
+_CONTROL, _SPECIAL = r"[\x00-\x08\x0e-\x19\x1c-\x1f]", r"[^\x00-\x7f]"
 _GOOD_FIT, _POOR_FIT = 0.8, 0.5
 
 
-class Guess(NamedTuple):
-    """``codec`` decodes any part of the file. ``encoding`` is its name, without the byte order if a mark gives that."""
+def guess_encodings(files: FileSet) -> DataFrame:
+    """``(file_path, encoding, confidence, method)`` from the first 512 KiB of each file.
 
-    codec: str | None
-    confidence: float
-    method: str | None
+    The method says what decided: a byte order ``mark``, the pattern of ``zero_bytes``, ``escapes``, being (nearly)
+    ``valid_utf8``, an ``alphabet``, or ``statistics``. An alphabet's confidence is its fit less half that of the best
+    reading that differs. A file that is not text gets no encoding.
+    """
+    return _guesses(files.heads(SAMPLE_BYTES)).drop("codec")
 
-    @property
-    def encoding(self) -> str | None:
-        return re.sub("-[lb]e$", "", self.codec) if self.method == "mark" else self.codec
 
+def with_guess(files: DataFrame) -> DataFrame:
+    """Add the guess to ``files(file_path, data, ...)``, with the ``codec`` that decodes any part of the file."""
+    guesses = _guesses(files).drop("method").withColumn("n_rows", F.lit(1))
+    return lookup(files, guesses, ["file_path"], row_counts="n_rows")
 
-def guess_encodings(files: FileSet) -> DataFrame:
-    """``(file_path, encoding, confidence, method)`` from the first 512 KiB of each file.
 
-    The method says what decided: a byte order ``mark``, the pattern of ``zero_bytes``, ``escapes``, being (nearly)
-    ``valid_utf8``, an ``alphabet``, or ``statistics``. A file that is not text gets no encoding.
+def _guesses(files: DataFrame) -> DataFrame:
+    samples = files.select("file_path", F.substring("data", 1, SAMPLE_BYTES).alias("sample"))
+    method, fit = F.col("method"), F.col("fit")
+    merit = (method == "alphabet", method == "valid_utf8", -fit, "number")
+    reading = F.when(fit.isNotNull(), F.struct(*merit, "fit", "codec", "method", "digest"))
+    judged = _fits(_readings(samples)).groupBy("file_path").agg(
+        F.sort_array(F.collect_list(reading)).alias("readings"), F.max("fields").alias("fields")
+    )
+
+    best = F.get("readings", 0)
+    rivals = F.filter("readings", lambda other: (best["method"] == "alphabet") & (other["digest"] != best["digest"]))
+    confidence = F.greatest(best["fit"] - F.zeroifnull(F.get(rivals, 0)["fit"]) / 2, F.lit(0.0))
+    own = F.struct(best["codec"].alias("codec"), confidence.alias("confidence"), best["method"].alias("method"))
+    second = _by_statistics(F.when((best["method"] == "alphabet") & (best["fit"] < _GOOD_FIT), F.col("fields")))
+    guess = F.when(second["confidence"] > best["fit"], second).otherwise(own).alias("guess")
+    encoding = F.when(method == "mark", F.regexp_replace("codec", "-[lb]e$", "")).otherwise(F.col("codec"))
+    guesses = judged.select("file_path", guess).select("file_path", "guess.*")
+    return guesses.select("file_path", "codec", encoding.alias("encoding"), "confidence", "method")
+
+
+def _readings(samples: DataFrame) -> DataFrame:
+    """``(file_path, number, method, codec, evidence)`` for each character set that a file may be in.
+
+    An alphabet is shown only the distinct fields with bytes beyond ASCII, and a settled file needs no evidence.
     """
-    guesses = files.heads(SAMPLE_BYTES).withColumns(guessed(F.col("data")))
-    return guesses.select("file_path", "encoding", "confidence", "method")
+
+    def trials(**codecs_by_method: Sequence[Column | str]) -> Column:
+        pairs = ((F.lit(method), F.lit(codec)) for method, names in codecs_by_method.items() for codec in names)
+        return F.array(*(F.struct(method.alias("method"), codec.alias("codec")) for method, codec in pairs))
+
+    sample, octets = F.col("sample"), F.decode("sample", "ISO-8859-1")
+    marked = F.coalesce(*(F.when(F.substring(sample, 1, len(m)) == F.lit(m), codec) for m, codec in _MARKS.items()))
+    is_plain = F.is_valid_utf8(sample.cast("string")) & ~octets.rlike(r"[\x00\x1b]")
+    narrow = {"alphabet": [codec for codec, _ in _SPELLINGS], "valid_utf8": ["utf-8"]}
+    possible = (
+        F.when(marked.isNotNull(), trials(mark=[marked]))
+        .when(F.contains(sample, F.lit(b"\0")), trials(zero_bytes=_WIDE_CODECS))
+        .when(F.regexp_count(octets, F.lit(_CONTROL)) > 1 + F.length(sample) / 25, None)
+        .when(is_plain, trials(valid_utf8=["utf-8"]))
+        .when(F.contains(sample, F.lit(b"\x1b$")), trials(**narrow, escapes=_ESCAPE_CODECS))
+        .otherwise(trials(**narrow))
+    )
+    is_open = marked.isNull() & ~is_plain
+    special = F.filter(F.array_distinct(F.split(octets, r"[\x00-/]+")), lambda field: field.rlike(_SPECIAL))
+    evidence = {"sample": sample, "fields": F.encode(F.array_join(special, " "), "ISO-8859-1")}
+    facts = F.struct(possible.alias("trials"), *(F.when(is_open, part).alias(name) for name, part in evidence.items()))
+    # Passing through a generator of their own, these are computed once per file and not once per reading.
+    files = samples.select("file_path", F.inline(F.array(facts)))
+    shown = F.when(F.col("trial.method") == "alphabet", F.col("fields")).otherwise(sample).alias("evidence")
+    numbered = files.select("*", F.posexplode_outer("trials").alias("number", "trial"))
+    return numbered.select("file_path", "number", "trial.*", shown)
+
+
+def _fits(readings: DataFrame) -> DataFrame:
+    """Each reading's ``fit``, null if it is ruled out, and its text's ``digest``. The first keeps the ``fields``."""
+
+    @F.pandas_udf("string")
+    def decode(evidence: pd.Series, names: pd.Series) -> pd.Series:
+        """A character that the sample's end cuts short is left out."""
+        pairs = zip(evidence, names)
+        return pd.Series(codecs.getincrementaldecoder(n)("replace").decode(data) if data else "" for data, n in pairs)
+
+    method, text, word = F.col("method"), F.col("text"), F.col("word")
+    about = {
+        "validity": F.when(method != "alphabet", _validity(method, text)),
+        "digest": F.xxhash64(text),
+        "words": F.when(method == "alphabet", F.regexp_extract_all(text, F.lit(_WORD), 0)),
+    }
+    once = F.inline(F.array(F.struct(*(column.alias(name) for name, column in about.items()))))
+    decoded = readings.withColumn("text", decode("evidence", "codec")).select(*readings.columns, once)
+    words = decoded.select("*", F.posexplode_outer("words").alias("index", "word"))
+
+    is_special, is_evenly_cased = word.rlike(_SPECIAL), word.rlike(r"^(\P{Ll}*|.\P{Lu}*)$")
+    spellings = enumerate(f"^(?:{spelling})$" for _, spelling in _SPELLINGS)
+    is_spelled = F.coalesce(*(F.when(F.col("number") == n, F.lower(word).rlike(pattern)) for n, pattern in spellings))
+    share = F.try_divide(F.count_if(is_special & is_evenly_cased & is_spelled), F.count_if(is_special))
+    is_first = (F.col("number") == 0) & (method == "alphabet") & (F.col("index") == 0)
+    return words.groupBy("file_path", "number", "method", "codec", "digest", "validity").agg(
+        F.when(method == "alphabet", F.coalesce(share, F.lit(1.0))).otherwise(F.col("validity")).alias("fit"),
+        F.get(F.collect_list(F.when(is_first, F.col("evidence"))), 0).alias("fields"),
+    )
+
+
+def _validity(method: Column, text: Column) -> Column:
+    """The fit of a reading in which not all bytes are valid; text of another kind is so only by accident.
+
+    The right unit and byte order give a text with separators and digits of ASCII, and without control characters.
+    """
+    n_special, n_invalid, n_controls = (F.regexp_count(text, F.lit(kind)) for kind in (_SPECIAL, "\ufffd", _CONTROL))
+    valid, in_ascii = 1 - n_invalid / F.greatest(n_special, F.lit(1)), 1 - F.try_divide(n_special, F.length(text))
+    is_wide = (F.length(text) > 1) & (n_invalid + n_controls <= F.length(text) / 500) & (in_ascii >= 0.1)
+    return (
+        F.when(method == "zero_bytes", F.when(is_wide, (1 + in_ascii) / 2))
+        .when(method == "escapes", F.when(valid >= _GOOD_FIT, valid))
+        .when(valid >= _POOR_FIT, valid * F.when(text.contains("\x1b"), _POOR_FIT).otherwise(1))
+    )
 
 
-def guessed(sample: Column) -> dict[str, Column]:
-    """``codec``, ``confidence``, ``method`` and ``encoding`` of a file that begins with ``sample``."""
-    names = [*Guess._fields, "encoding"]
+def _by_statistics(fields: Column) -> Column:
+    """``(codec, confidence, method)`` among all character sets, by their letter statistics; null without ``fields``."""
 
-    @F.pandas_udf("codec string, confidence double, method string, encoding string")
+    def guess(data: bytes | None) -> tuple:
+        if data and charset_normalizer and (match := charset_normalizer.from_bytes(data).best()):
+            return codecs.lookup(match.encoding).name, (1 - match.chaos + match.coherence) / 2, "statistics"
+        return None, None, None
+
+    @F.pandas_udf("codec string, confidence double, method string")
     def guess_all(samples: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(*found, found.encoding) for found in map(guess, samples)], columns=names)
-
-    return {name: guess_all(sample)[name] for name in names}
-
-
-def guess(sample: bytes) -> Guess:
-    for mark, codec in _MARKS.items():
-        if sample.startswith(mark):
-            return Guess(codec, 1.0, "mark")
-    if b"\0" in sample:
-        return _guess_wide(sample)
-    if len(_CONTROL.findall(sample.decode("latin-1"))) > 1 + len(sample) / 25:
-        return Guess(None, 0.0, None)
-    if b"\x1b$" in sample:
-        fits = {codec: _valid_share(sample, codec) for codec in _ESCAPE_CODECS}
-        if max(fits.values()) >= _GOOD_FIT:
-            return Guess(max(fits, key=fits.get), max(fits.values()), "escapes")
-    # Text in other character sets forms valid sequences only by accident.
-    if (fit := _valid_share(sample, "utf-8")) >= _POOR_FIT:
-        return Guess("utf-8", fit * (_POOR_FIT if b"\x1b" in sample else 1), "valid_utf8")
-    spelled = _guess_by_spelling(sample)
-    if spelled.confidence < _GOOD_FIT and charset_normalizer:
-        match = charset_normalizer.from_bytes(sample).best()
-        if match and (confidence := (1 - match.chaos + match.coherence) / 2) > spelled.confidence:
-            return Guess(codecs.lookup(match.encoding).name, confidence, "statistics")
-    return spelled
-
-
-def _guess_wide(sample: bytes) -> Guess:
-    """The right unit and order give a text with separators and digits of ASCII, and without control characters."""
-    fits = {}
-    for codec in _WIDE_CODECS:
-        text = codecs.getincrementaldecoder(codec)("replace").decode(sample)
-        is_text = len(text) > 1 and len(_CONTROL.findall(text)) + text.count("\ufffd") <= len(text) / 500
-        fits[codec] = len(text.encode("ascii", "ignore")) / len(text) if is_text else 0
-    codec = max(fits, key=fits.get)
-    return Guess(codec, (1 + fits[codec]) / 2, "zero_bytes") if fits[codec] >= 0.1 else Guess(None, 0.0, None)
-
-
-def _valid_share(sample: bytes, codec: str) -> float:
-    """The share of the characters beyond ASCII that decode. One that the sample's end cuts short is left out."""
-    valid, with_invalid = (codecs.getincrementaldecoder(codec)(how).decode(sample) for how in ("ignore", "replace"))
-    n_special = len(with_invalid) - len(valid.encode("ascii", "ignore"))
-    return 1 - (len(with_invalid) - len(valid)) / max(n_special, 1)
-
-
-def _guess_by_spelling(sample: bytes) -> Guess:
-    """The character set in which most distinct words with special letters are spelled and capitalized plausibly."""
-    special = b" ".join({field for field in re.split(rb"[\0-/]+", sample) if not field.isascii()})
-    best = Guess(_SPELLINGS[0][0], 0.0, "alphabet")
-    for codec, spelling in _SPELLINGS:
-        words = [word for word in _WORD.findall(special.decode(codec, "replace")) if not word.isascii()]
-        evenly_cased = (word.lower() for word in words if word in (word.upper(), word.lower(), word.capitalize()))
-        fit = sum(bool(re.fullmatch(spelling, word)) for word in evenly_cased) / len(words) if words else 1.0
-        if fit > best.confidence:
-            best = Guess(codec, fit, "alphabet")
-        if fit == 1:
-            break
-    return best
+        return pd.DataFrame(map(guess, samples), columns=["codec", "confidence", "method"])
+
+    return guess_all(fields)

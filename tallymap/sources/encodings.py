@@ -13,8 +13,8 @@ from tallymap.operators.scratch import materialize_measuring
 from tallymap.sources.files import Archive, FileSet
 
 SAMPLE_BYTES = 512 * 1024
-# Gives the ``codec``, and any further columns, for a file that begins with a sample.
-Detector = Callable[[Column], dict[str, Column]]
+# Adds the ``codec``, and any further columns, to files of ``size`` bytes that begin with ``data``.
+Detector = Callable[[DataFrame], DataFrame]
 
 # In these families of codecs only a line end shows where a character starts.
 _LINE_BOUND_CODECS = "^(big5|cp932|cp949|cp950|euc|gb|hz|iso-?2022|johab|shift)"
@@ -28,12 +28,13 @@ def encoding_name(codec: Column | str) -> Column:
     return F.regexp_replace(codec, "-[lb]e$", "")
 
 
-def sniff(sample: Column) -> dict[str, Column]:
-    """``codec`` and ``has_mark`` of a file of ``size`` bytes that begins with ``sample``.
+def sniff(files: DataFrame) -> DataFrame:
+    """Add ``codec`` and ``has_mark``, which the first 512 KiB decide.
 
     A UTF-16 byte order mark settles it. Otherwise a zero byte means that the file is not text (null).
     Otherwise it is UTF-8 if it is marked or valid as such, and else cp1252.
     """
+    sample = F.substring("data", 1, SAMPLE_BYTES)
     little, big, utf8 = (
         F.substring(sample, 1, len(mark)) == F.lit(mark)
         for mark in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE, codecs.BOM_UTF8)
@@ -48,7 +49,7 @@ def sniff(sample: Column) -> dict[str, Column]:
         .when(utf8 | F.is_valid_utf8(sample.cast("string")) | valid_but_cut, "utf-8")
         .otherwise("cp1252")
     )
-    return {"codec": codec, "has_mark": little | big | utf8}
+    return files.withColumns({"codec": codec, "has_mark": little | big | utf8})
 
 
 def own_bytes(data: bytes, start: int, length: int, codec: str) -> bytes:
@@ -160,8 +161,7 @@ def as_files(blocks: DataFrame, block_bytes: int) -> Archive:
 
 
 def _with_codec(heads: DataFrame, detect: Detector) -> DataFrame:
-    detected = heads.withColumns(detect(F.substring("data", 1, SAMPLE_BYTES)))
-    return detected.withColumn("codec", F.when(F.isnull("error"), F.col("codec")))
+    return detect(heads).withColumn("codec", F.when(F.isnull("error"), F.col("codec")))
 
 
 def _blocks_of_whole_lines(files: FileSet, large: DataFrame) -> DataFrame:

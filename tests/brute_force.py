@@ -15,8 +15,6 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from tallymap.ingest.guessing import guess
-
 PLACE_HEADER = "NAME ZONA LOCALIDADE ENDERECO BAIRRO LATITUDE LONGITUDE".split()
 VOTE_HEADER = (
     "ANO_ELEICAO NR_TURNO NR_SECAO DS_CARGO NR_VOTAVEL NM_VOTAVEL QT_VOTOS NM_LOCAL_VOTACAO NM_MUNICIPIO"
@@ -75,6 +73,13 @@ def encoding_of(content):
     return "cp1252"
 
 
+def likeliest_encoding(content):
+    """As ``encoding_of``, but a few stray bytes do not make cp1252 of a text whose other special letters are UTF-8."""
+    special = [letter for letter in content[:SAMPLE].decode(errors="replace") if not letter.isascii()]
+    is_mostly_valid = 2 * special.count("\ufffd") <= len(special)
+    return "utf-8" if encoding_of(content) == "cp1252" and is_mostly_valid else encoding_of(content)
+
+
 def converted(content, detect=encoding_of):
     encoding = detect(content)
     if encoding is None:
@@ -188,7 +193,7 @@ def load_star_from_csv(data_dir):
 def publish_site_from_downloads(data_dir):
     def records(collection, pattern, header):
         files = [data for path, data in sorted(archive(data_dir, collection).items()) if re.fullmatch(pattern, path)]
-        texts = [converted(data, lambda content: guess(content[:SAMPLE]).encoding) for data in files]
+        texts = [converted(data, likeliest_encoding) for data in files]
         return [record for text in texts for record in read_csv(text, header)[2] if record[1] <= record[2]]
 
     places, tuples = {}, defaultdict(Counter)

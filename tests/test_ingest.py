@@ -278,10 +278,26 @@ def test_guessing_tells_look_alike_encodings_apart(spark, tmp_path):
     assert all(0 <= row.confidence <= 1 for row in guesses)
 
 
-def test_a_damaged_or_escaped_text_is_not_guessed_with_certainty():
-    damaged = guessing.guess(VOTES.encode() + b"\xff" + VOTES.encode())
+def test_a_damaged_escaped_or_ambiguous_text_is_not_guessed_with_certainty(spark, tmp_path):
+    files = {"damaged": b"\xff".join([VOTES.encode()] * 2), "escaped": b"plain \x1b[1m text", "short": b"CR\xc8ME"}
+    guesses = guessing.guess_encodings(datasets.folder(spark, samples.write_files(tmp_path, files))).collect()
+    damaged, escaped, short = sorted(guesses)
     assert damaged.encoding == "utf-8" and damaged.confidence < 1
-    assert guessing.guess(b"plain \x1b[1m text").confidence < 1
+    assert escaped.confidence < 1 and short.confidence == 0.5
+
+
+def test_short_lists_of_names_are_told_apart_from_their_look_alikes(spark, tmp_path):
+    names = {
+        "cp1255": "דוד כהן,שרה לוי,משה מזרחי,רחל פרץ",
+        "koi8-r": "ИВАН ПЕТРОВ,АННА СМИРНОВА,ОЛЕГ КОЗЛОВ",
+        "gbk": "王伟,李娜,张敏,刘洋,陈静",
+        "euc_kr": "김민준,이서연,박지훈",
+        "cp1257": "ŠARŪNAS ŽUKAS,GIEDRĖ ČEPAITĖ,KĘSTUTIS",
+        "cp1256": "محمد علي,فاطمة حسن,خالد يوسف",
+    }
+    files = {codec: f"nome\n{text}\n".encode(codec) for codec, text in names.items()}
+    guesses = guessing.guess_encodings(datasets.folder(spark, samples.write_files(tmp_path, files))).collect()
+    assert {row.file_path: row.encoding for row in guesses} == {codec: codec for codec in names}
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
