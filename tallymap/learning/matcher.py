@@ -11,7 +11,7 @@ from tallymap import storage
 from tallymap.functions.text import match_key
 from tallymap.operators.parallel import side_by_side
 from tallymap.operators.scratch import materialize
-from tallymap.operators.similarity import sharing_a_phrase, within_edit_distance, words
+from tallymap.operators.similarity import holding_all_words, sharing_a_phrase, within_edit_distance, words
 from tallymap.quality.links import open_questions
 from tallymap.sinks.versions import Versions
 
@@ -115,11 +115,13 @@ def held_out_scores(examples: DataFrame) -> DataFrame:
 def suggest_links(listed: DataFrame, delivered: DataFrame, matcher: Matcher) -> DataFrame:
     """For each name that does not link, the likeliest listed one in its municipality, if it is likelier than not.
 
-    The model scores every listed name that is within two typos or shares a selective word or phrase with it.
+    The model scores every listed name that is within two typos of it, or has all its known words up to a typo each.
+    Names that share just one selective word or phrase with it are scored as well.
     """
     queries, options = open_questions(listed, delivered)
     misspelled = within_edit_distance(queries, options, MAX_TYPOS).drop("distance")
-    candidates = misspelled.unionByName(sharing_a_phrase(queries, options)).distinct()
+    candidates = holding_all_words(queries, options).union(sharing_a_phrase(queries, options))
+    candidates = misspelled.unionByName(candidates).distinct()
     scored = with_features(candidates).withColumn("score", matcher.score())
     best = scored.groupBy("scope", "query").agg(F.min(F.struct(-F.col("score"), "option", "score")).alias("best"))
     return queries.join(best.where(F.col("best.score") > UNDECIDED), ["scope", "query"], "left").select(

@@ -1,6 +1,6 @@
 """Finding similar names without comparing all pairs.
 
-Both functions take distinct ``queries(scope, query)`` and ``options(scope, option)``, and pair only names of the
+The searches take distinct ``queries(scope, query)`` and ``options(scope, option)``, and pair only names of the
 same scope.
 """
 
@@ -73,8 +73,7 @@ def sharing_a_phrase(queries: DataFrame, options: DataFrame) -> DataFrame:
         found = F.array_append(F.array_compact(F.array_union("words", pairs)), _initials(words(name)))
         return names.withColumn("words", spelled_out).select("scope", name, F.explode(found).alias("phrase"))
 
-    tokens = F.regexp_extract_all("query", F.lit(f"{_WORD}{_ABBREVIATION_MARK}?"), 0)
-    asked = phrases(queries, "query", F.transform(tokens, lambda word: F.when(~word.rlike(_ABBREVIATION_MARK), word)))
+    asked = phrases(queries, "query", _spelled_out("query"))
     offered = phrases(options, "option", words("option"))
     counted = lookup(asked, offered.groupBy("scope", "phrase").count(), ["scope", "phrase"], "left")
 
@@ -90,11 +89,40 @@ def sharing_a_phrase(queries: DataFrame, options: DataFrame) -> DataFrame:
     return lookup(offered, used, ["scope", "phrase"]).select("scope", "query", "option").distinct()
 
 
+def holding_all_words(queries: DataFrame, options: DataFrame) -> DataFrame:
+    """``(scope, query, option)`` of at least every option that has each spelled-out word of the query, up to a typo.
+
+    Words that no option comes that close to are ignored, and those of under four letters must be equal. Such an option
+    has the query's rarest word too, so only that one is followed, however many names have it. Two words that are one
+    typo apart become equal once a letter is left out of either or both.
+    """
+
+    def variants(names: DataFrame, name: str, own_words: Column) -> DataFrame:
+        word = F.col("word")
+        gaps = F.sequence(F.lit(1), F.length(word) + 1)
+        shortened = F.array_distinct(F.transform(gaps, lambda gap: F.overlay(word, F.lit(""), gap, 1)))
+        variant = F.explode(F.when(F.length(word) >= 4, shortened).otherwise(F.array(word))).alias("variant")
+        return names.withColumn("word", F.explode(F.array_compact(own_words))).select("scope", name, "word", variant)
+
+    key, offered = ["scope", "variant"], variants(options, "option", words("option"))
+    known = lookup(variants(queries, "query", _spelled_out("query")), offered.groupBy(*key).count(), key)
+    rarity = F.struct(F.max("count").over(Window.partitionBy("scope", "query", "word")), "word")
+    first = F.rank().over(Window.partitionBy("scope", "query").orderBy("rarity"))
+    rarest = known.withColumn("rarity", rarity).withColumn("rank", first).where("rank = 1").select(*key, "query")
+    return lookup(offered, rarest, key).select("scope", "query", "option").distinct()
+
+
 def words(key: Column | str) -> Column:
     """The words and numbers of a match key."""
     return F.regexp_extract_all(key, F.lit(_WORD), 0)
 
 
+def _spelled_out(name: str) -> Column:
+    """The words of a name, with null for each that is marked as abbreviated."""
+    tokens = F.regexp_extract_all(name, F.lit(f"{_WORD}{_ABBREVIATION_MARK}?"), 0)
+    return F.transform(tokens, lambda word: F.when(~word.rlike(_ABBREVIATION_MARK), word))
+
+
 def _initials(word_list: Column) -> Column:
     return F.concat(F.array_join(F.transform(word_list, lambda word: F.substring(word, 1, 1)), "."), F.lit("."))
 
