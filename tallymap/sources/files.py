@@ -196,9 +196,11 @@ class Archive(FileSet):
         self._parts = self._whole.limit(0) if parts is None else parts
 
     def keeping(self, choose: Callable[[DataFrame], DataFrame]) -> "Archive":
-        chosen = Archive(choose(self._whole), choose(self._parts), self.block_bytes)
-        if "_pages" in vars(self):
-            chosen._pages = choose(self._pages[0]), self._pages[1]
+        is_measured = "_pages" in vars(self)
+        may_have_large = not is_measured or self.has_large()
+        chosen = Archive(choose(self._whole), choose(self._parts) if may_have_large else None, self.block_bytes)
+        if is_measured:
+            chosen._pages = (choose(self._pages[0]), self._pages[1]) if may_have_large else self._pages
         return chosen
 
     def listing(self) -> DataFrame:
