@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from tallymap.llm.arrays import portions, ranges, run_bounds
 
-# The sums take a step per byte of the longest word. A longer run without white space is therefore read, in full, as
-# stretches of this length, across which no piece reaches.
+# The sums take a step per byte of the longest string. A longer run without white space is therefore read as stretches
+# of about this length. They end where no piece reaches across, so their probabilities multiply to exactly the run's.
 STRETCH_BYTES = 1024
 
 
@@ -44,13 +44,35 @@ class Vocabulary:
         spaced = pc.binary_join_element_wise(" ", words.cast(pa.string()), "")
         bounds = np.frombuffer(spaced.buffers()[1], np.int32, len(spaced) + 1).astype(np.int64)
         data = np.frombuffer(spaced.buffers()[2], np.uint8)
-        n_stretches = -(-np.diff(bounds) // STRETCH_BYTES)
-        word = np.repeat(np.arange(len(words)), n_stretches)
-        starts = bounds[word] + STRETCH_BYTES * ranges(np.zeros_like(n_stretches), n_stretches)
-        lengths = np.minimum(bounds[word + 1] - starts, STRETCH_BYTES)
+        long = np.flatnonzero(np.diff(bounds) > STRETCH_BYTES)
+        inner = (bounds[n] + self._stretch_ends(data[bounds[n] : bounds[n + 1]]) for n in long)
+        edges = np.sort(np.concatenate([bounds, *inner]))
+        starts, lengths = edges[:-1], np.diff(edges)
+        word = np.searchsorted(bounds, starts, "right") - 1
         for some in portions(lengths, max_bytes):
             yield word[some], Lattice(self, data[starts[some.start] :][: lengths[some].sum()], lengths[some])
 
+    def matches(self, data: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        """The start, end and number of every piece in ``data`` that fits the ``bytes_left`` at its start."""
+        matches, starts, nodes = [], np.arange(len(data)), np.zeros(len(data), np.int64)
+        while len(starts):
+            length = len(matches) + 1
+            steps = self.steps.get_indexer(nodes * 256 + data[starts + length - 1])
+            pieces = self.piece_of_step[steps]
+            found = np.flatnonzero((steps >= 0) & (pieces >= 0))
+            matches.append(np.stack([starts[found], starts[found] + length, pieces[found]]))
+            going = np.flatnonzero((steps >= 0) & (bytes_left[starts] > length))
+            starts, nodes = starts[going], steps[going] + 1
+        return np.concatenate(matches, axis=1)
+
+    def _stretch_ends(self, run: np.ndarray) -> np.ndarray:
+        """Within each further ``STRETCH_BYTES`` of a run, the first position that no piece spans, if there is one."""
+        starts, ends, _ = self.matches(run, np.arange(len(run), 0, -1))
+        reach = np.zeros(len(run), np.int64)
+        np.maximum.at(reach, starts, ends)
+        free = np.flatnonzero(np.maximum.accumulate(reach[:-1]) == np.arange(1, len(run))) + 1
+        return free[np.diff(free // STRETCH_BYTES, prepend=0) > 0]
+
 
 class Lattice:
     """A graph with a node at every byte boundary of some strings, and an edge for every piece that fits there."""
@@ -60,19 +82,11 @@ class Lattice:
         bytes_left = np.cumsum(lengths)[string] - np.arange(len(data))
         self._lasts = np.cumsum(lengths + 1) - 1
         self._firsts = self._lasts - lengths
-        self._depths = ranges(np.zeros_like(lengths), lengths + 1).astype(np.int16)
+        depths = ranges(np.zeros_like(lengths), lengths + 1)
+        self._depths = depths.astype(np.int16 if lengths.max() < 2**15 else np.int32)
 
-        edges, starts, nodes = [], np.arange(len(data)), np.zeros(len(data), np.int64)
-        while len(starts):
-            length = len(edges) + 1
-            steps = vocabulary.steps.get_indexer(nodes * 256 + data[starts + length - 1])
-            pieces = vocabulary.piece_of_step[steps]
-            found = np.flatnonzero((steps >= 0) & (pieces >= 0))
-            sources = starts[found] + string[starts[found]]
-            edges.append(np.stack([sources, sources + length, pieces[found]]))
-            going = np.flatnonzero((steps >= 0) & (bytes_left[starts] > length))
-            starts, nodes = starts[going], steps[going] + 1
-        self._sources, self._targets, self._pieces = np.concatenate(edges, axis=1)
+        starts, ends, self._pieces = vocabulary.matches(data, bytes_left)
+        self._sources, self._targets = starts + string[starts], ends + string[starts]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The log of each string's probability, summed over all its cuts, under each column of piece probabilities."""

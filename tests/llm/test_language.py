@@ -43,6 +43,20 @@ def test_the_lattice_sums_over_every_segmentation():
     assert np.allclose(lattice.expected_counts(np.log(chances), weights), used)
 
 
+@pytest.mark.parametrize("word", ["abaéxba" * 900, "ab" * 17_000], ids=["with free positions", "without"])
+def test_a_run_without_spaces_loses_no_segmentation_however_long(word):
+    longer, data = [b"ab", b"aba", b"ba", "aé".encode()], f" {word}".encode()
+    pieces = sorted({*longer, *(bytes([byte]) for byte in range(256))})
+    scores = dict(zip(pieces, np.log(np.random.default_rng(0).dirichlet(np.ones(len(pieces))))))
+    sums = [0.0]
+    for end in range(1, len(data) + 1):
+        ways = [sums[start] + scores.get(data[start:end], -np.inf) for start in range(max(end - 3, 0), end)]
+        sums.append(np.logaddexp.reduce(ways))
+    lattices = Vocabulary.of(longer).lattices(pa.array(["b", word, "a"]), 3000)
+    found = sum(lattice.log_likelihoods(np.array([*scores.values()]))[own == 1].sum() for own, lattice in lattices)
+    assert found == pytest.approx(sums[-1], rel=1e-12)
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in stored(data_dir, "documents")}
     found = records(jobs.identify_languages(spark, data_dir))
