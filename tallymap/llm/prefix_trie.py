@@ -54,18 +54,18 @@ def build_trie(
     """
     with Workspace() as workspace:
         paths = workspace.stage(_paths(turns, conv_ids, block_rows, workspace), n_rows=F.count("*"))
-        nodes = workspace.store(_merge(paths.rows))
+        whole = {"top": F.lit(ROOT), "top_load": F.lit(paths.measures["n_rows"]), "route": F.col("conv_id")}
+        nodes = workspace.store(_merge(paths.rows).withColumns(whole))
         amounts = {
             "n_leaves": (F.col("n_children") == 0).cast("bigint"),
             "saved_tokens": (F.col("n_convs") - 1) * F.col("n_words"),
         }
-        whole = {"top": F.lit(ROOT), "top_load": F.lit(paths.measures["n_rows"]), "route": F.col("conv_id")}
         routes = paths.rows.select(F.col("conv_id").alias("route"), "node")
-        totals = subtree_totals(nodes.withColumns(amounts | whole), routes, list(amounts), workspace, task_load)
+        totals = subtree_totals(nodes.withColumns(amounts), routes, list(amounts), workspace, task_load)
 
         parents = nodes.where(F.col("n_children") > 0).select("node", "conv_id", "n_children")
         parents = parents.toDF("parent", "parent_conv_id", "n_rows")
-        totalled = nodes.drop("load").join(totals.hint("merge"), "node")
+        totalled = nodes.drop("load", *whole).join(totals.hint("merge"), "node")
         return Trie(
             Staged(lookup(totalled, parents, ["parent"], "left", row_counts="n_rows")).rows,
             Staged(paths.rows.where(F.col("load") == 1).select("conv_id", "node")).rows,
@@ -103,7 +103,7 @@ def _paths(turns: DataFrame, conv_ids: DataFrame | None, block_rows: int, worksp
     )
     ids = turns.select("conv_id")
     roots = (ids if conv_ids is None else ids.union(conv_ids.select("conv_id"))).distinct()
-    rows = spoken.unionByName(roots, allowMissingColumns=True)
+    rows = workspace.store(spoken.unionByName(roots, allowMissingColumns=True))
     # A conversation's root has neither a turn nor a role, and so comes first.
     numbered = ranked(rows, ["turn", "role", "digest", "input"], ["conv_id"], store=workspace.store)
     depth = F.col("position") - 1
