@@ -31,8 +31,8 @@ _SCHEMA = (
 )
 # What follows an id in a listing: within a side, after a group's A side, after its B side, and at the end.
 _SEPARATORS = (",", "|", ";", "")
-# Much text is encoded at once, so that words repeat. Little is aligned at once, so that the arrays stay small.
-_ENCODE_BYTES, _ALIGN_BYTES = 12 * 2**20, 2**18
+# A whole slice of text is encoded at once, so that words repeat. Less is aligned at once, to keep the arrays small.
+_ALIGN_BYTES = 2**18
 
 
 class Tokens(NamedTuple):
@@ -69,7 +69,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, link_rule: str = "sa
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = list(map(load_tokenizer, definitions.value))
-        for batch in slices(batches, limit=_ENCODE_BYTES):
+        for batch in slices(batches):
             encoded = _spelled_by_both(*(tokenizer.encode(batch["text"]) for tokenizer in tokenizers))
             for rows in portions(byte_lengths(batch["text"]), _ALIGN_BYTES):
                 a, b = (Tokens.of(lists[rows], tokenizer) for lists, tokenizer in zip(encoded, tokenizers))
