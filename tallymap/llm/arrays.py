@@ -1,6 +1,7 @@
 """Array helpers for the work inside a task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -44,6 +45,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def releasing_memory(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Have a task's ``step`` hand unused memory back to the system before and after it runs.
+
+    A Python worker outlives its task. What Arrow's allocator and the C library's have kept would otherwise add up from
+    one kind of task to the next.
+    """
+
+    def release() -> None:
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
+
+    @wraps(step)
+    def tidy_step(batches: Iterator) -> Iterator:
+        release()
+        yield from step(batches)
+        release()
+
+    return tidy_step
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Cut a stream that is sorted by the numeric ``keys`` anew, so that no group spans two batches.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallymap.llm.arrays import portions
+from tallymap.llm.arrays import portions, releasing_memory
 from tallymap.llm.lattice import Vocabulary
 from tallymap.llm.staging import Staged
 from tallymap.llm.words import SLICE_BYTES, Words, byte_lengths, slices
@@ -54,9 +54,10 @@ class LanguageModels:
             return unknown
 
         @F.arrow_udf("lang string, score double")
+        @releasing_memory
         def likeliest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                for some in portions(byte_lengths(texts), 2 * SLICE_BYTES):
+                for some in portions(byte_lengths(texts), SLICE_BYTES):
                     joint = self.log_likelihoods(texts[some]) + self.log_priors
                     learned = joint[:, :-1]
                     score = np.exp(learned.max(axis=1) - np.logaddexp.reduce(joint, axis=1))
@@ -121,6 +122,7 @@ def fit_languages(
     return LanguageModels(list(sizes), vocabulary, np.column_stack([log_probabilities, unlearned]), np.log(priors))
 
 
+@releasing_memory
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words.of(pc.utf8_lower(batch["text"]))
@@ -135,6 +137,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _expected_counts(word_counts: DataFrame, vocabulary: Vocabulary, present: np.ndarray) -> np.ndarray:
     """The expectation step: how often each language uses each piece, under the ``present`` log probabilities."""
 
+    @releasing_memory
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = np.zeros(present.shape)
         for batch in batches:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymap import storage
+from tallymap.llm.arrays import releasing_memory
 from tallymap.llm.grammar import MIN_COUNT, Grammar
 from tallymap.llm.staging import freeing_shuffles
 from tallymap.llm.tokenizing import Encoder
@@ -58,6 +59,7 @@ def write_stream(
     # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it remembers.
     kept = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
+    @releasing_memory
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for batch in slices(batches, limit=shard_text_bytes):
@@ -89,6 +91,7 @@ def write_stream(
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Decode a whole stream as ``(doc_id, start, n_tokens, ids)``; ``ids`` are little-endian 32-bit integers."""
 
+    @releasing_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _each_row(batches):
             ids = _loaded(shard).expand(0, shard["n_tokens"]).astype("<u4", copy=False)
