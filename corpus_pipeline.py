@@ -16,7 +16,7 @@ from tallymap.llm.jobs import END_ID, PIECES, TOKENIZER
 from tallymap.llm.language import fit_languages, has_letter, read_vocabulary
 from tallymap.llm.mixing import capped_weights, mix_sources
 from tallymap.llm.simhash import drop_near_duplicates
-from tallymap.llm.staging import Staged
+from tallymap.llm.staging import Staged, prefer_small_batches
 from tallymap.operators.scratch import output_folder
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -28,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the documents' own ``lang``. If none has one, only the first test can be made.
     Null and empty texts go. Null ids, labels and sources do not matter, and repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     models = fit_languages(docs, read_vocabulary(corpus.tokenizer_file(PIECES)))
     if not models.languages:
         return docs.where(has_letter(F.col("text")))
@@ -39,6 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once, null and empty texts form one group, and a null id stays only if its group has no other.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -65,6 +67,7 @@ def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, target: s
 
     A null or empty text is the end id alone. Every row is written, whether its id is null or repeated.
     """
+    prefer_small_batches(spark)
     folder = output_folder(spark, target)
     token_shards.write_stream(docs, folder, corpus.tokenizer_file(TOKENIZER), END_ID, _given_order(docs))
     return token_shards.read_checksums(spark, folder)
