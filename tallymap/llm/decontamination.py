@@ -1,82 +1,69 @@
 """Finding benchmark items inside documents, by SimHash of item-sized windows. It runs wholly in the JVM.
 
-Texts are read as lower-case runs of letters and digits, and compared by their word shingles. The benchmark's
-shingles are the features; each weighs more the fewer items have it. For every size that an item has, a window of that
-size slides over each document one word at a time. Its SimHash is looked up in a multi-index of the items'
-fingerprints (Norouzi et al., 2012), which finds every one within the radius, and the weighted Jaccard similarity of
-window and item decides.
-
-A shingle that no item has casts no vote in a fingerprint, but counts with the highest weight against a similarity.
-Windows with too few votes to reach the threshold for any item are skipped, which loses nothing.
+Texts are read as lower-case runs of letters and digits, and compared by their word shingles. A shingle weighs more the
+fewer items have it, and lends that weight to its words; a word takes the highest that it is lent. The *similarity* of a
+window to an item is what the shingles that both have lend to the window's words, as a share of the item's own weight.
+So a changed word costs about one word and not all five shingles across it, and it does not matter which end is cut off.
+
+A *hit* is a place where a document has a shingle of the benchmark. At each one a window opens for every size of item
+with that shingle; moving a window on to its first shared shingle never makes it worse. The words of hits vote in the
+window's SimHash, rare ones more. A multi-index of the items' fingerprints (Norouzi et al., 2012) finds every one within
+the radius, and the exact similarity decides.
 """
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.llm.staging import Staged
+from tallymap.llm.staging import Staged, Workspace
 from tallymap.operators.joins import equi_join, lookup
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
-_WINDOW = ("owner", "origin", "start", "stop")
+_STRETCH = ("owner", "origin")
+_WINDOW = (*_STRETCH, "start", "length")
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak, and how it is searched.
 
-    A window at a similarity of 0.8 differs from its item in about 7 of 64 bits, give or take 2.5. If the end of its
-    document cuts it short, that is 9 or 10 bits, give or take 3, and ``radius`` is sized for those. Fingerprints within
-    it differ in at most ``radius // n_blocks`` bits in one of their blocks, and all those variants are indexed.
+    A verbatim item has its window's fingerprint. At a similarity of 0.8 they differ in 9 or 10 of 64 bits, give or take
+    3, and ``radius`` is sized for that. Fingerprints within it differ in at most ``radius // n_blocks`` bits in one of
+    their blocks, and all those variants are indexed.
+
+    The index has a shard for every ``shard_items`` items, and a window asks only the shards that have its first
+    shingle. That finds the same leaks, and a window meets no more unrelated items as the benchmark grows.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 19
     n_blocks: int = 5
+    shard_items: int = 256
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The best window for each document and item that match: ``(doc_id, item_id, similarity, start, end)``.
 
-    ``start`` and ``end`` are word positions from 0, end exclusive; of equally good windows the first counts. A window
-    is cut short by the end of its document. An item that is shorter than a shingle is one as a whole, and texts
-    without words match nothing. Repeated rows count once, null ids are passed on, and other columns are ignored. If
-    either table is empty, so is the result.
+    ``start`` and ``end`` bound the words that they share, from 0, end exclusive; of equally good windows the first
+    counts. A shingle is shared at most as often as the item has it, and no similarity is above 1. An item that is
+    shorter than a shingle is one as a whole, and texts without words match nothing. Texts of any length are read whole.
+    Repeated rows count once, null ids are passed on, and other columns are ignored. If either table is empty, so is
+    the result.
     """
-    items = benchmark.select("item_id", "text").distinct()
-    own_width = F.array(F.least(F.size("words"), F.lit(matching.shingle_words)))
-    shingles = _shingles(items, "item_id", own_width, matching)
-    terms = Staged(
-        shingles.groupBy(F.col("owner").alias("item"), "size", "shingle").count(),
-        sizes=F.collect_set("size"),
-        widths=F.collect_set("item.width"),
-    )
-    n_items, sizes = items.count(), sorted(terms.measures["sizes"]) or [1]
-    unknown_weight = (n_items + 1).bit_length()
-    weight = F.length(F.bin(F.floor((n_items + 1) / (F.count("*") + 1))))
-    weights = terms.rows.groupBy("shingle").agg(weight.cast("bigint").alias("weight"))
-    votes = _Votes(2 * sizes[-1] * unknown_weight)
-
-    weighted = Staged(lookup(terms.rows, weights, ["shingle"])).rows
-    widths = F.lit(sorted(terms.measures["widths"]) or [matching.shingle_words])
-    found = Staged(lookup(_shingles(docs, "doc_id", widths, matching), weights, ["shingle"]).distinct())
-    hits = _by_stretch(found.rows, sizes[-1])
-    windows = _window_fingerprints(hits, sizes, votes, matching)
-    candidates = _within_radius(windows, _item_fingerprints(weighted, votes), matching)
-    verified = _similarities(candidates, hits, weighted, unknown_weight)
-
-    end = F.col("stop") + F.col("owner.width") - 1
-    best = F.min(F.struct((-F.col("similarity")).alias("loss"), "start", end.alias("end"))).alias("best")
-    return (
-        verified.where(F.col("similarity") >= matching.min_similarity)
-        .groupBy(F.col("owner.id").alias("doc_id"), F.col("item.id").alias("item_id"))
-        .agg(best)
-        .select("doc_id", "item_id", (-F.col("best.loss")).alias("similarity"), "best.start", "best.end")
-    )
+    with Workspace() as workspace:
+        items = _Items(benchmark, matching, workspace)
+        shingles = _shingles(docs, "doc_id", F.lit(items.widths), matching).drop("length")
+        hits = workspace.store(lookup(shingles, items.weights, ["shingle"]).distinct())
+        candidates = _within_radius(_windows(hits, items, matching), items, matching)
+        similarity = F.least(F.col("shared") / F.col("item_weight"), F.lit(1.0)).alias("similarity")
+        best = F.min(F.struct((-F.col("shared")).alias("loss"), similarity, "start", "end")).alias("best")
+        verified = _shared_weights(candidates, hits, items).where(similarity >= matching.min_similarity)
+        leaks = verified.groupBy(F.col("owner.id").alias("doc_id"), F.col("item.id").alias("item_id")).agg(best)
+        return Staged(leaks.select("doc_id", "item_id", "best.similarity", "best.start", "best.end")).rows
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -105,9 +92,9 @@ class _Votes:
         self.n_longs = next(bits for bits in (16, 32, 64) if max_weight < 2 ** (bits - 2))
         self._ones = F.lit(sum(1 << shift for shift in range(0, 64, self.n_longs))).cast("bigint")
 
-    def cast(self, shingle: str, weight: Column) -> list[Column]:
+    def cast(self, feature: str, weight: Column) -> list[Column]:
         shifts = reversed(range(self.n_longs))
-        return [weight * F.shiftright(F.xxhash64(shingle), shift).bitwiseAND(self._ones) for shift in shifts]
+        return [weight * F.shiftright(F.xxhash64(feature), shift).bitwiseAND(self._ones) for shift in shifts]
 
     def fingerprint(self, sums: Column, weight: Column) -> Column:
         """The bits whose counter in the array ``sums`` is above half of ``weight``.
@@ -124,13 +111,46 @@ class _Votes:
         return F.aggregate(sums, F.lit(0).cast("bigint"), add_bits)
 
 
+class _Items:
+    """The tables that describe a benchmark.
+
+    They are ``weights(shingle, weight)``, ``voices(word, voice)`` for what a word counts in a fingerprint,
+    ``prints(item, length, shard, item_weight, item_fingerprint)``, and ``terms``: those with each ``shingle`` of the
+    item and its ``count``.
+    """
+
+    def __init__(self, benchmark: DataFrame, matching: Matching, workspace: Workspace):
+        texts = benchmark.select("item_id", "text").distinct()
+        own_width = F.array(F.least(F.size("words"), F.lit(matching.shingle_words)))
+        listed = workspace.stage(
+            _shingles(texts, "item_id", own_width, matching).withColumnRenamed("owner", "item"),
+            longest=F.max("length"),
+            widths=F.collect_set("item.width"),
+        )
+        n_items, self.longest = texts.count(), listed.measures["longest"] or 1
+        self.widths = sorted(listed.measures["widths"]) or [matching.shingle_words]
+        self.votes = _Votes(2 * self.longest * (n_items + 1).bit_length())
+
+        rarity = F.length(F.bin(F.floor((n_items + 1) / (F.count_distinct("item") + 1)))).cast("bigint")
+        self.weights = listed.rows.groupBy("shingle").agg(rarity.alias("weight"))
+        words = workspace.store(_words(lookup(listed.rows, self.weights, ["shingle"]), ["item", "length"]))
+        self.voices = words.groupBy("word").agg(rarity.alias("voice"))
+        sums = F.array(*map(F.sum, self.votes.cast("word", F.col("voice"))))
+        shard = F.pmod(F.xxhash64("item"), F.lit(n_items // matching.shard_items + 1)).alias("shard")
+        prints = lookup(words, self.voices, ["word"]).groupBy("item", "length", shard)
+        fingerprint = self.votes.fingerprint(sums, F.sum("voice")).alias("item_fingerprint")
+        self.prints = workspace.store(prints.agg(F.sum("weight").alias("item_weight"), fingerprint))
+        counts = listed.rows.groupBy("item", "shingle").count()
+        self.terms = workspace.store(counts.join(self.prints.hint("merge"), "item"))
+
+
 def _computed_once(*columns: Column) -> Column:
     """``columns``, through a generator. Spark would otherwise compute them anew for each use after an explode."""
     return F.inline(F.array(F.struct(*columns)))
 
 
 def _shingles(rows: DataFrame, key: str, widths: Column, matching: Matching) -> DataFrame:
-    """``(owner, size, position, shingle)``: each text's shingles of each of ``widths`` words, and their number."""
+    """``(owner, length, position, shingle)``: each text's number of words, and its shingles of each of ``widths``."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
     texts = rows.select(_computed_once(F.col(key).alias("id"), F.xxhash64("text").alias("version"), words))
     width = F.col("width")
@@ -139,83 +159,68 @@ def _shingles(rows: DataFrame, key: str, widths: Column, matching: Matching) ->
     placed = texts.withColumn("width", F.explode(widths)).withColumn("position", positions)
     taken = (F.when(width > n, F.get("words", F.col("position") + n)) for n in range(matching.shingle_words))
     owner = F.struct("id", "version", "width").alias("owner")
-    return placed.select(owner, size.alias("size"), "position", F.concat_ws(" ", *taken).alias("shingle"))
+    return placed.select(owner, F.size("words").alias("length"), "position", F.concat_ws(" ", *taken).alias("shingle"))
 
 
-def _item_fingerprints(weighted: DataFrame, votes: _Votes) -> DataFrame:
-    weight = F.col("weight") * F.col("count")
-    fingerprint = votes.fingerprint(F.array(*map(F.sum, votes.cast("shingle", weight))), F.sum(weight))
-    return weighted.groupBy("item", F.col("size").alias("length")).agg(
-        F.sum(weight).alias("item_weight"), fingerprint.alias("item_fingerprint")
-    )
+def _words(shingles: DataFrame, text: Sequence[str]) -> DataFrame:
+    """Each ``word`` that the ``shingles`` of a ``text`` cover, with its ``position`` and their highest ``weight``."""
+    words = shingles.select("*", F.posexplode(F.split("shingle", " ")).alias("offset", "word"))
+    position = (F.col("position") + F.col("offset")).alias("position")
+    return words.groupBy(*text, position, "word").agg(F.max("weight").alias("weight"))
+
+
+def _own_origin(longest: int) -> Column:
+    return F.col("position") - F.col("position") % longest
 
 
-def _by_stretch(hits: DataFrame, longest: int) -> DataFrame:
-    """Each hit once for every *stretch* that needs it, partitioned by stretch.
+def _in_stretches(rows: DataFrame, longest: int) -> DataFrame:
+    """Each row once for every *stretch* that needs it.
 
     A stretch has the windows that start in the ``longest`` positions from its ``origin``, so it is bounded however
-    long the document is. Hits are few but make many windows, so their partitions are not merged for being small.
+    long the document is.
     """
-    own = F.col("position") - F.col("position") % longest
-    placed = hits.withColumn("origin", F.explode(F.array(own, own - longest))).where(F.col("origin") >= 0)
-    return placed.repartition(int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions")), "owner", "origin")
-
-
-def _window_fingerprints(hits: DataFrame, sizes: list[int], votes: _Votes, matching: Matching) -> DataFrame:
-    """The weight and ``fingerprint`` of each window that has enough hits, from running sums of their votes."""
-    longest = sizes[-1]
-    needs = [max(math.ceil(matching.min_similarity * size - 1e-9), 1) for size in sizes]
-    in_order = Window.partitionBy("owner", "origin").orderBy("position")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    amounts = [F.col("weight"), *votes.cast("shingle", F.col("weight"))]
-    previous = F.coalesce(F.lag("position").over(in_order), F.col("origin") - 1)
-    hit = F.struct(
-        "position",
-        F.array_repeat(F.row_number().over(in_order) - 1, F.col("position") - previous).alias("hits_before"),
-        F.array(*(F.sum(amount).over(so_far) for amount in amounts)).alias("sums"),
-    )
-    arrays = (
-        F.col("hits.position").alias("positions"),
-        F.flatten("hits.hits_before").alias("hits_before"),
-        F.concat(F.array_repeat(F.lit(0).cast("bigint"), len(amounts)), F.flatten("hits.sums")).alias("sums"),
-    )
-    stretches = (
-        hits.select("owner", "origin", "size", hit.alias("hit"))
-        .groupBy("owner", "origin", "size")
-        .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
-        .select("owner", "origin", "size", _computed_once(*arrays))
-    )
+    own = _own_origin(longest)
+    return rows.withColumn("origin", F.explode(F.array(own, own - longest))).where(F.col("origin") >= 0)
 
-    def hits_before(position: str) -> Column:
-        return F.coalesce(F.get("hits_before", F.col(position) - F.col("origin")), F.size("positions"))
-
-    def sums_before(position: str) -> Column:
-        return F.slice("sums", hits_before(position) * len(amounts) + 1, len(amounts)).alias(f"before_{position}")
-
-    # A window that the end of the document cuts short may match with fewer hits, so all lengths are tried there.
-    reaches_end = F.element_at("positions", -1) + F.col("length") > F.col("size")
-    first_start = F.greatest("origin", F.col("positions")[0] - F.col("length") + F.col("need"))
-    last_start = F.least(F.col("origin") + longest - 1, F.element_at("positions", -1))
-    windows = (
-        stretches.select("*", F.inline(F.arrays_zip(F.lit(sizes), F.lit(needs))).alias("length", "need"))
-        .where(((F.size("positions") >= F.col("need")) | reaches_end) & (first_start <= last_start))
-        .withColumn("start", F.explode(F.sequence(first_start, last_start)))
-        .withColumn("stop", F.least(F.col("start") + F.col("length"), "size"))
-        .where(
-            hits_before("stop") - hits_before("start") + 1e-9
-            >= matching.min_similarity * (F.col("stop") - F.col("start"))
-        )
-        .select(*_WINDOW, "length", _computed_once(sums_before("start"), sums_before("stop")))
-        .withColumn("sums", F.zip_with("before_stop", "before_start", lambda later, earlier: later - earlier))
+
+def _by_stretch(rows: DataFrame) -> DataFrame:
+    """Hits are few but make much work, so their partitions are not merged for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_STRETCH)
+
+
+def _windows(hits: DataFrame, items: _Items, matching: Matching) -> DataFrame:
+    """The first ``shingle``, ``window_weight`` and ``fingerprint`` of each window that is heavy enough to match.
+
+    Both edges of a window are sorted in among the words of its stretch, where they read off the running sums.
+    """
+    sizes = items.terms.groupBy("shingle", "length").agg(F.min("item_weight").alias("lightest"))
+    start = F.col("position")
+    edges = lookup(hits, sizes, ["shingle"]).select(
+        "owner",
+        _own_origin(items.longest).alias("origin"),
+        F.struct(start.alias("start"), "length", "shingle", "lightest").alias("window"),
+        F.stack(F.lit(2), start, F.lit(-1), start + F.col("length"), F.lit(1)).alias("position", "sign"),
+    )
+    words = _in_stretches(lookup(_words(hits, ["owner"]), items.voices, ["word"]), items.longest)
+    so_far = Window.partitionBy(*_STRETCH).orderBy("position", "word").rowsBetween(Window.unboundedPreceding, 0)
+    amounts = [F.col("weight"), F.col("voice"), *items.votes.cast("word", F.col("voice"))]
+    running = {f"sum_{n}": F.sum(amount).over(so_far) for n, amount in enumerate(amounts)}
+    # No sum is ever null. Saying so spares the join a test for which the fingerprint would be computed again.
+    weight, voices, *sums = (F.zeroifnull(F.sum(F.col("sign") * F.col(name))) for name in running)
+    fingerprint = F.zeroifnull(items.votes.fingerprint(F.array(*sums), voices))
+    return (
+        _by_stretch(words.unionByName(edges, allowMissingColumns=True))
+        .withColumns(running)
+        .where(F.isnotnull("sign"))
+        .groupBy(*_STRETCH, "window")
+        .agg(weight.alias("window_weight"), fingerprint.alias("fingerprint"))
+        .where(F.col("window_weight") / F.col("window.lightest") >= matching.min_similarity)
+        .select(*_STRETCH, "window.*", "window_weight", "fingerprint")
     )
-    # Neither is ever null. Saying so spares the join a test for which both would be computed again.
-    weight = F.zeroifnull(F.col("sums")[0])
-    fingerprint = F.zeroifnull(votes.fingerprint(F.slice("sums", 2, votes.n_longs), weight)).alias("fingerprint")
-    return windows.select(*_WINDOW, "length", weight.alias("window_weight"), fingerprint)
 
 
-def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Each window with each item of its length whose fingerprint is within the radius, once."""
+def _within_radius(windows: DataFrame, items: _Items, matching: Matching) -> DataFrame:
+    """Each window with each item of its length and shards whose fingerprint is within the radius, once."""
     blocks = list(pairwise(64 * n // matching.n_blocks for n in range(matching.n_blocks + 1)))
     slack = matching.radius // matching.n_blocks
 
@@ -227,25 +232,24 @@ def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) ->
         return [sum(1 << bit for bit in bits) for n in range(slack + 1) for bits in combinations(range(n_bits), n)]
 
     flips = F.from_json(F.lit(str([variants(high - low) for low, high in blocks])), "array<array<bigint>>")
-    index = items.select("*", keys("item_fingerprint")).withColumn("flips", F.explode(flips[F.col("block")]))
+    index = items.prints.select("*", keys("item_fingerprint")).withColumn("flips", F.explode(flips[F.col("block")]))
     index = index.withColumn("key", F.col("key").bitwiseXOR(F.col("flips"))).drop("flips")
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= matching.radius
     is_heavy_enough = F.col("window_weight") / F.col("item_weight") >= matching.min_similarity
-    probes = windows.select("*", keys("fingerprint"))
-    found = lookup(probes, index, ["length", "block", "key"], condition=is_near & is_heavy_enough)
+    shards = items.terms.select("shingle", "length", "shard").distinct()
+    probes = lookup(windows, shards, ["shingle", "length"]).select("*", keys("fingerprint"))
+    found = lookup(probes, index, ["shard", "length", "block", "key"], condition=is_near & is_heavy_enough)
     return found.select(*_WINDOW, "item", "item_weight").distinct()
 
 
-def _similarities(candidates: DataFrame, hits: DataFrame, weighted: DataFrame, unknown_weight: int) -> DataFrame:
-    """Add the weight that window and item share over the weight that either has. Repeated shingles count each time."""
-    is_inside = F.col("position").between(F.col("start"), F.col("stop") - 1)
-    in_window = (
-        equi_join(candidates, hits.hint("merge"), ["owner", "origin"], condition=is_inside)
-        .groupBy(*candidates.columns, "shingle", "weight")
-        .agg(F.count("*").alias("found"))
-    )
-    compared = lookup(in_window, weighted.select("item", "shingle", "count"), ["item", "shingle"], "left")
-    shared = F.sum(F.col("weight") * F.least("found", F.zeroifnull("count")))
-    unknown = unknown_weight * (F.col("stop") - F.col("start") - F.sum("found"))
-    either = F.col("item_weight") + F.sum(F.col("weight") * F.col("found")) + unknown - shared
-    return compared.groupBy(*candidates.columns).agg((shared / either).alias("similarity"))
+def _shared_weights(candidates: DataFrame, hits: DataFrame, items: _Items) -> DataFrame:
+    """For each window and item, the weight ``shared`` by their common shingles, and where those start and end."""
+    is_inside = (F.col("position") - F.col("start")).between(0, F.col("length") - F.col("owner.width"))
+    stretches = _by_stretch(_in_stretches(hits, items.longest))
+    inside = equi_join(candidates, stretches.hint("merge"), _STRETCH, condition=is_inside)
+    common = lookup(inside, items.terms.select("item", "shingle", "count"), ["item", "shingle"])
+    nth = F.row_number().over(Window.partitionBy(*candidates.columns, "shingle").orderBy("position"))
+    words = _words(common.withColumn("nth", nth).where(F.col("nth") <= F.col("count")), candidates.columns)
+    totals = F.struct(F.sum("weight"), F.min("position"), F.max("position") + 1)
+    found = totals.cast("struct<shared: bigint, start: int, end: int>").alias("found")
+    return words.groupBy(*candidates.columns).agg(found).select("owner", "item", "item_weight", "found.*")

@@ -22,22 +22,27 @@ def brute_force(docs, items, width=5, min_similarity=0.8):
         words = regex.findall(WORD, (text or "").lower())
         return [tuple(words[n : n + width]) for n in range(len(words) - width + 1) if width]
 
-    bags = [(item_id, Counter(shingles(text, min(width, len(shingles(text, 1)))))) for item_id, text in set(items)]
-    spread = Counter(shingle for _, bag in bags for shingle in bag)
-
-    def weight(bag):
-        return sum(n * ((len(bags) + 1) // (spread[shingle] + 1)).bit_length() for shingle, n in bag.items())
+    bags = [(item_id, shingles(text, min(width, len(shingles(text, 1))))) for item_id, text in set(items)]
+    spread = Counter(shingle for _, bag in bags for shingle in set(bag))
+
+    def lent(window, bag):
+        """The weight of each word that the window's shingles cover, as far as ``bag`` has them."""
+        weights, left = {}, Counter(bag)
+        for position, shingle in window:
+            left[shingle] -= 1
+            for word in range(position, position + len(shingle)) if left[shingle] >= 0 else ():
+                weights[word] = max(weights.get(word, 0), ((len(bags) + 1) // (spread[shingle] + 1)).bit_length())
+        return weights
 
     for (doc_id, text), width in product(set(docs), set(map(len, spread))):
-        own = shingles(text, width)
-        known = spread.keys() & set(own)
+        own = list(enumerate(shingles(text, width)))
+        known = {shingle for _, shingle in own if shingle in spread}
         for item_id, bag in ((item_id, bag) for item_id, bag in bags if not known.isdisjoint(bag)):
-            size = bag.total()
-            starts = sorted({max(n - back, 0) for n, found in enumerate(own) if found in bag for back in range(size)})
-            windows = [(start, Counter(own[start : start + size])) for start in starts]
-            start, window = max(windows, key=lambda pair: weight(pair[1] & bag) / weight(pair[1] | bag))
-            if (similarity := weight(window & bag) / weight(window | bag)) >= min_similarity:
-                yield doc_id, item_id, similarity, start, start + window.total() + width - 1
+            size, common = len(bag), known.intersection(bag)
+            starts = sorted({max(n - back, 0) for n, found in own if found in common for back in range(size)})
+            best = max((lent(own[start : start + size], bag) for start in starts), key=lambda w: sum(w.values()))
+            if (similarity := sum(best.values()) / sum(lent(enumerate(bag), bag).values())) >= min_similarity:
+                yield doc_id, item_id, min(similarity, 1.0), min(best), max(best) + 1
 
 
 def test_the_job_flags_what_a_comparison_of_all_windows_flags(spark, data_dir):
@@ -70,11 +75,31 @@ def test_edited_cut_and_odd_leaks(request, session, width, min_similarity):
     assert_same_rows(rows(leaks), list(brute_force(docs, items, width, min_similarity)))
 
 
-def test_items_that_the_end_of_a_document_cuts_to_the_threshold_are_found(spark):
+def test_items_that_either_end_of_a_document_cuts_are_found_down_to_the_threshold(spark):
     items = [(n, prose(f"item {n}", 54)) for n in range(150)]
     docs = [(n, f"{prose(n, 10)} {text.rsplit(' ', 10)[0]}") for n, text in items]
+    docs += [(200 + n, f"{text.split(' ', 10)[-1]} {prose(n, 10)}") for n, text in items]
+    docs += [(400 + n, f"{text.split(' ', 11)[-1]} {prose(n, 60)} {text.rsplit(' ', 11)[0]}") for n, text in items]
     leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
-    assert_same_rows(rows(leaks), [(n, n, 0.8, 10, 54) for n in range(150)])
+    expected = [(n, n, 44 / 54, 10, 54) for n in range(150)] + [(200 + n, n, 44 / 54, 0, 44) for n in range(150)]
+    assert_same_rows(rows(leaks), expected)
+
+
+def test_items_are_found_after_an_edit_however_the_index_is_sharded(spark, data_dir):
+    items, draw = [tuple(item.values()) for item in stored(data_dir, "benchmark")], random.Random(1)
+    edits = {"changed": (1, ["other"]), "dropped": (1, []), "added": (0, ["other"])}
+
+    def edited(text, n_removed, added):
+        words = text.split()
+        place = draw.randrange(len(words))
+        return " ".join([prose(place, 20), *words[:place], *added, *words[place + n_removed :], prose(-place, 20)])
+
+    cases = list(product(edits, items))
+    docs = [(n, edited(text, *edits[edit])) for n, (edit, (_, text)) in enumerate(cases)]
+    leaks = rows(find_leaks(documents(spark, docs), benchmark(spark, items), Matching(shard_items=16)))
+    assert_same_rows(leaks, list(brute_force(docs, items)))
+    found = Counter(cases[doc_id][0] for doc_id, item_id, *_ in leaks if cases[doc_id][1][0] == item_id)
+    assert min(found[edit] for edit in edits) >= 0.9 * len(items)
 
 
 def test_contaminated_rows_go_and_the_others_keep_their_columns(spark):
