@@ -13,7 +13,7 @@ give, but it is worked out side by side, and no task sees all sources or all pos
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.llm.staging import Staged
+from tallymap.llm.staging import Staged, Workspace
 from tallymap.operators.joins import equi_join, lookup
 from tallymap.operators.ordering import ranked
 
@@ -71,9 +71,42 @@ def mix_sources(
     up, and a weight without documents is ignored. Repeated rows each get a position. The text plays no part, and an
     empty table gives an empty one.
     """
-    sources = Staged(_quotas(docs, weights, n_docs), n_docs=F.zeroifnull(F.sum("quota")))
+    with Workspace() as workspace:
+        return Staged(_scheduled(docs, weights, workspace, n_docs, block_docs, period_slots, seed)).rows
+
+
+def in_mixture_order(docs: DataFrame, weights: DataFrame, **options: int) -> DataFrame:
+    """The rows that ``mix_sources`` selects, as they are, sorted by their positions.
+
+    Only ids are scheduled, and the texts are joined to them once. A row whose id does not name it alone, because it
+    is null or repeated, is carried through the schedule instead.
+    """
+    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    unclear = docs.groupBy("doc_id").count().where((F.col("count") > 1) | F.isnull("doc_id")).select("doc_id")
+    named = lookup(rows, unclear, ["doc_id"], "left_anti", null_safe=True)
+    carried = lookup(rows, unclear, ["doc_id"], "left_semi", null_safe=True)
+    with Workspace() as workspace:
+        entries = workspace.store(named.drop("document").unionByName(carried, allowMissingColumns=True))
+        mixture = mix_sources(entries, weights, **options).where("selected")
+    positions = mixture.where(F.isnull("document")).select("doc_id", "position")
+    placed = named.join(positions.hint("merge"), "doc_id").select("position", "document")
+    placed = placed.union(mixture.where(F.isnotnull("document")).select("position", "document"))
+    return placed.orderBy("position").select("document.*")
+
+
+def _scheduled(
+    docs: DataFrame,
+    weights: DataFrame,
+    workspace: Workspace,
+    n_docs: int | None,
+    block_docs: int,
+    period_slots: int,
+    seed: int,
+) -> DataFrame:
+    sources = workspace.stage(_quotas(docs, weights, n_docs, workspace), n_docs=F.zeroifnull(F.sum("quota")))
     n_docs = sources.measures["n_docs"]
-    turns = _earliest_deadline_first(_turns(sources.rows, n_docs, block_docs, period_slots), n_docs, period_slots)
+    turns = _turns(sources.rows, n_docs, block_docs, period_slots)
+    turns = _earliest_deadline_first(turns, n_docs, period_slots, workspace)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
     numbered = _numbered(docs.select(F.struct("*").alias("row"), "source", draw.alias("draw")), sources.rows)
 
@@ -89,11 +122,11 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _quotas(docs: DataFrame, weights: DataFrame, n_docs: int | None) -> DataFrame:
+def _quotas(docs: DataFrame, weights: DataFrame, n_docs: int | None, workspace: Workspace) -> DataFrame:
     """Per source: its ``quota`` of documents, and the ``n_buckets`` to number it."""
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < float("inf"))).groupBy("source").agg(F.sum(weight).alias("weight"))
-    sizes = Staged(
+    sizes = workspace.stage(
         equi_join(docs.groupBy("source").count(), usable, ["source"], "left", null_safe=True).fillna(0, "weight"),
         n_docs=F.sum("count"),
         weight=F.sum("weight"),
@@ -128,22 +161,23 @@ def _turns(sources: DataFrame, n_docs: int, block_docs: int, period_slots: int)
     )
 
 
-def _earliest_deadline_first(turns: DataFrame, n_slots: int, period_slots: int) -> DataFrame:
+def _earliest_deadline_first(turns: DataFrame, n_slots: int, period_slots: int, workspace: Workspace) -> DataFrame:
     """Add each turn's ``slot``, which from here on is one position. Of equal deadlines, the first source's is first.
 
     A *tier* is ``width`` turns that are next to each other in urgency. Which slots a tier takes does not depend on
     the order within it. So one tier starts with all turns and slots, and is split until each has one of both.
     """
-    queue = Staged(ranked(turns, ["deadline", "source", "rank"]).withColumn("urgency", F.col("position") - 1)).rows
+    by_urgency = ranked(turns, ["deadline", "source", "rank"], store=workspace.store)
+    queue = workspace.store(by_urgency.withColumn("urgency", F.col("position") - 1))
     slots = turns.sparkSession.range(n_slots).select(F.lit(0).cast("bigint").alias("tier"), F.col("id").alias("slot"))
     width, previous = 1, None
     while width < n_slots:
         width *= _FAN_OUT
     while width > 1:
         width //= _FAN_OUT
-        stored = Staged(_split_tiers(queue, slots, width, period_slots))
+        stored = workspace.stage(_split_tiers(queue, slots, width, period_slots))
         if previous:
-            previous.discard()
+            workspace.discard(previous)
         slots, previous = stored.rows, stored
     return queue.join(slots.hint("merge"), F.col("urgency") == F.col("tier")).select(*turns.columns, "slot")
 

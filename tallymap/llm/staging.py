@@ -71,3 +71,8 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         return self.stage(rows).rows
+
+    def discard(self, table: Staged) -> None:
+        """Remove one of the tables before the block ends."""
+        self._tables.remove(table)
+        table.discard()

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tallymap.llm import jobs
-from tallymap.llm.mixing import BLOCK_DOCS, SCHEDULE, capped_weights, mix_sources
+from tallymap.llm.mixing import BLOCK_DOCS, SCHEDULE, capped_weights, in_mixture_order, mix_sources
 from tests.expectations import rows
 from tests.llm.samples import documents, records, stored
 
@@ -152,3 +152,14 @@ def test_the_job_returns_every_document_and_keeps_unequal_targets(spark, data_di
         taken[row["source"]] += 1
         assert all(abs(taken[s] - n_taken * w / sum(weights.values())) < BLOCK_DOCS for s, w in weights.items())
     assert any(taken[source] == size for source, size in sizes.items())
+
+
+def test_whole_rows_come_in_the_order_of_the_schedule_also_with_null_and_repeated_ids(spark):
+    found = [(n, f"text {n}", None, f"s{n % 3}") for n in range(12)]
+    found += [(None, "no id", None, "s0"), (None, None, None, None), found[1], (2, "the same id", None, "s0")]
+    docs = documents(spark, found)
+    weights = capped_weights(docs, max_share=1.0)
+    ordered, scheduled = in_mixture_order(docs, weights), mix_sources(docs, weights).orderBy("position")
+    got = records(ordered)
+    assert Counter(map(str, got)) == Counter(map(str, records(docs)))
+    assert [(row["doc_id"], row["source"]) for row in got] == rows(scheduled.select("doc_id", "source"))
