@@ -7,7 +7,7 @@ into the tables; vectors are fetched just for the members that have a candidate.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.llm.arrays import portions, whole_groups
-from tallymap.llm.staging import Staged
+from tallymap.llm.staging import Staged, Workspace
 from tallymap.llm.tiles import PART_ROWS, TILE, Forest, by_tile, pairs_in_tiles, tiled, with_component_id
 from tallymap.operators.joins import lookup
 from tallymap.operators.parallel import spread
@@ -28,6 +28,7 @@ MAX_SHIFT = 0.25
 # A smaller sample is filled up with random directions, or many bits would learn the same few cuts.
 _MIN_TRAINING_ROWS = 4096
 _ITERATIONS = 30
+_MAX_KEY_BITS = 32
 _VALUES_AT_ONCE = 2**20
 
 
@@ -35,8 +36,7 @@ _VALUES_AT_ONCE = 2**20
 class Tables:
     """The shape of the index. With the defaults, a pair at a cosine of 0.98 meets in some table 999 times in 1,000.
 
-    ``key_bits`` (at most 32) should be near the binary logarithm of the number of vectors that share a label; each
-    further bit takes 8% more tables for the same recall.
+    ``count`` and ``key_bits`` (at most 32) are the least that are used; see ``grown_for``.
     """
 
     count: int = 16
@@ -51,9 +51,22 @@ class Tables:
     def key_type(self) -> np.dtype:
         return np.min_scalar_type(2**self.key_bits - 1)
 
+    def chance_meetings(self, n_vectors: int) -> float:
+        """How many of ``n_vectors`` evenly spread ones share a key with a given vector, over all tables."""
+        return self.count * n_vectors / 2**self.key_bits
+
+    def grown_for(self, n_vectors: int, min_cosine: float) -> "Tables":
+        """Keys so long that chance meetings stay at ``count`` or fewer, and enough tables to keep the recall."""
+        grown, agreement = self, 1 - _flip_chance(min_cosine)
+        while grown.chance_meetings(n_vectors) > self.count and grown.key_bits < _MAX_KEY_BITS and agreement > 0.5:
+            key_bits = grown.key_bits + 1
+            count = math.ceil(self.count / agreement ** (key_bits - self.key_bits))
+            grown = replace(self, count=count, key_bits=key_bits)
+        return grown
+
     def radius(self, min_cosine: float) -> float:
         """Five standard deviations above the expected Hamming distance of a pair at ``min_cosine``."""
-        flip = min(math.acos(min_cosine) / math.pi / (1 - MAX_SHIFT), 1)
+        flip = _flip_chance(min_cosine)
         return self.code_bits * flip + 5 * math.sqrt(self.code_bits * flip * (1 - flip))
 
 
@@ -97,21 +110,36 @@ def embedding_components(
 
     Returns for each row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
     links lead to) and ``kept`` (whether that is its own). No link is below the threshold, and few are missed. The
-    rotations are learned from at most ``sample_rows`` distinct vectors; all vectors are indexed.
+    rotations are learned from at most ``sample_rows`` distinct vectors; all vectors are indexed, in ``tables`` that
+    grow with the largest label.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a null or
     non-finite value. Vectors of different lengths never link. Repeated rows are copies of each other, other columns
     are ignored, and an empty table gives an empty one.
     """
+    with Workspace() as workspace:
+        return Staged(_components(vectors, min_cosine, tables, sample_rows, workspace)).rows
+
+
+def _flip_chance(cosine: float) -> float:
+    """How likely, at most, a bit differs between two vectors at this cosine."""
+    return min(math.acos(cosine) / math.pi / (1 - MAX_SHIFT), 1)
+
+
+def _components(
+    vectors: DataFrame, min_cosine: float, tables: Tables, sample_rows: int, workspace: Workspace
+) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), "label", "embedding").withColumn("content", _content())
     firsts = [F.min("vec_id").alias("first_id"), F.count("*").alias("copies")]
-    classes = Staged(
+    classes = workspace.stage(
         rows.where(F.col("content").isNotNull()).groupBy("content", "label", "embedding").agg(*firsts),
         width=F.max(F.size("embedding")),
     )
-    links = Staged(_links(classes.rows, classes.measures["width"] or 1, min_cosine, tables, sample_rows)).rows
+    largest_label = classes.rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    tables, width = tables.grown_for(largest_label, min_cosine), classes.measures["width"] or 1
+    links = workspace.store(_links(classes.rows, width, min_cosine, tables, sample_rows, workspace))
     edges = links.select(F.col("first_id").alias("a"), F.col("root").alias("b"))
-    named = with_component_id(classes.rows.select("content", "first_id", "copies"), "first_id", edges)
+    named = with_component_id(classes.rows.select("content", "first_id", "copies"), "first_id", edges, workspace)
     counted = named.join(links.groupBy("first_id").agg(F.sum("n_links").alias("n_links")), "first_id", "left")
     n_links = F.zeroifnull("n_links") + F.col("copies") - 1
     linked = counted.where(n_links > 0).select("content", n_links.alias("n_links"), "component_id")
@@ -133,7 +161,9 @@ def _content() -> Column:
     return F.when(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable, F.concat_ws("-", *halves))
 
 
-def _links(classes: DataFrame, width: int, min_cosine: float, tables: Tables, sample_rows: int) -> DataFrame:
+def _links(
+    classes: DataFrame, width: int, min_cosine: float, tables: Tables, sample_rows: int, workspace: Workspace
+) -> DataFrame:
     """Per tile and linked vector: the ``root`` that connects it, and to how many rows it is linked there."""
     sample = classes.orderBy("content").limit(sample_rows).select("embedding").toArrow()["embedding"]
     quantizer = Quantizer.fit(_unit_vectors(sample.combine_chunks(), width), tables.code_bits)
@@ -165,7 +195,7 @@ def _links(classes: DataFrame, width: int, min_cosine: float, tables: Tables, sa
             yield pa.record_batch({"first_id": ids, "root": ids[forest.roots], "n_links": n_links}).filter(n_links > 0)
 
     space = F.xxhash64("label", F.size("embedding")).alias("space")
-    codes = Staged(spread(classes, "first_id").select("first_id", space, keys_of("embedding").alias("keys"))).rows
+    codes = workspace.store(spread(classes, "first_id").select("first_id", space, keys_of("embedding").alias("keys")))
     entries = codes.select("*", F.posexplode("keys").alias("table", "key"))
     members = entries.select(F.xxhash64("space", "table", "key").alias("bucket"), "table", *codes.columns)
     tiles = by_tile(tiled(members, "first_id", tables.part_rows), "part")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.llm.arrays import whole_groups
-from tallymap.llm.staging import Staged
+from tallymap.llm.staging import Staged, Workspace
 from tallymap.llm.tiles import PART_ROWS, TILE, Forest, by_tile, pairs_in_tiles, tiled, with_component_id
 from tallymap.operators.joins import lookup
 from tallymap.operators.parallel import spread
@@ -42,14 +42,8 @@ def simhash_components(
     fingerprint 0 and link like any other. Repeated rows are returned as often as they come, a null id never names a
     component that has another, other columns are ignored, and an empty table gives an empty one.
     """
-    prints = Staged(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))).rows
-    distinct = Staged(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    ).rows
-    named = with_component_id(distinct, "fingerprint", link_fingerprints(distinct, max_distance, part_rows))
-    shared = named.where((F.col("copies") > 1) | ~F.col("component_id").eqNullSafe(F.col("first_id")))
-    found = lookup(prints, shared.select("fingerprint", "component_id"), ["fingerprint"], "left")
-    return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    with Workspace() as workspace:
+        return Staged(_components(docs, shingle_words, max_distance, part_rows, workspace)).rows
 
 
 def drop_near_duplicates(
@@ -60,18 +54,21 @@ def drop_near_duplicates(
     Rows that share an id, null included, are told apart by their fingerprints.
     """
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    components = simhash_components(docs, shingle_words, max_distance)
-    verdicts = components.groupBy("doc_id").agg(
-        F.bool_or(is_first).alias("stays"), (F.count("*") > 1).alias("is_repeated")
-    )
-    affected = Staged(verdicts.where(~F.col("stays") | F.col("is_repeated")), n_repeated=F.count_if("stays"))
+    key = ["doc_id", "fingerprint"]
+    with Workspace() as workspace:
+        components = _components(docs, shingle_words, max_distance, PART_ROWS, workspace)
+        verdicts = components.groupBy("doc_id").agg(
+            F.bool_or(is_first).alias("stays"), (F.count("*") > 1).alias("is_repeated")
+        )
+        affected = Staged(verdicts.where(~F.col("stays") | F.col("is_repeated")), n_repeated=F.count_if("stays"))
+        has_repeats = affected.measures["n_repeated"] > 0
+        staying = Staged(components.where(is_first).select(*key).distinct()).rows if has_repeats else None
     kept = lookup(docs, affected.rows.select("doc_id"), ["doc_id"], "left_anti", null_safe=True)
-    if not affected.measures["n_repeated"]:
+    if not has_repeats:
         return kept
     repeated = lookup(docs, affected.rows.where("stays").select("doc_id"), ["doc_id"], "left_semi", null_safe=True)
-    key = ["doc_id", "fingerprint"]
     printed = repeated.select("doc_id", fingerprint(F.col("text"), shingle_words), F.struct("*")).toDF(*key, "row")
-    firsts = lookup(printed, components.where(is_first).select(*key).distinct(), key, "left_semi", null_safe=True)
+    firsts = lookup(printed, staying, key, "left_semi", null_safe=True)
     return kept.union(firsts.dropDuplicates(key).select("row.*"))
 
 
@@ -106,6 +103,19 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, part_rows: int = P
     return tiles.mapInArrow(compare, "a bigint, b bigint")
 
 
+def _components(
+    docs: DataFrame, shingle_words: int, max_distance: int, part_rows: int, workspace: Workspace
+) -> DataFrame:
+    prints = workspace.store(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    distinct = workspace.store(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    )
+    named = with_component_id(distinct, "fingerprint", link_fingerprints(distinct, max_distance, part_rows), workspace)
+    shared = named.where((F.col("copies") > 1) | ~F.col("component_id").eqNullSafe(F.col("first_id")))
+    found = lookup(prints, shared.select("fingerprint", "component_id"), ["fingerprint"], "left")
+    return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def _at_anchors(prints: DataFrame, reach: int) -> DataFrame:
     """A copy of each fingerprint for every anchor, as ``bucket``, within ``reach`` bits of one of its halves.
 

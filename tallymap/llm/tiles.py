@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.llm.arrays import portions, ranges, run_bounds
-from tallymap.llm.staging import Staged
+from tallymap.llm.staging import Workspace
 from tallymap.operators.components import lowest_reachable, with_component
 from tallymap.operators.joins import lookup
 
@@ -60,9 +60,9 @@ class Forest:
         self.roots = self.roots[self.roots]
 
 
-def with_component_id(classes: DataFrame, vertex: str, edges: DataFrame) -> DataFrame:
+def with_component_id(classes: DataFrame, vertex: str, edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Add ``component_id``, the smallest ``first_id`` among the rows whose ``vertex`` the ``edges`` connect."""
-    labelled = Staged(with_component(classes, vertex, edges)).rows
+    labelled = workspace.store(with_component(classes, vertex, edges))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("size"))
     named = lookup(labelled, smallest.where(F.col("size") > 1).drop("size"), ["component"], "left")
     return named.select(*classes.columns, F.coalesce("component_id", "first_id").alias("component_id"))

@@ -60,6 +60,27 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert (n_links <= expected).all() and n_links.sum() >= 0.98 * expected.sum() == 0.98 * 4000
 
 
+def test_grown_tables_keep_meetings_flat_and_recall_high():
+    random, least = np.random.default_rng(3), Tables(key_bits=10)
+    for n_vectors in (1000, 10_000, 100_000):
+        tables, originals = least.grown_for(n_vectors, 0.98), unit(random.normal(size=(n_vectors, 64)))
+        bits = Quantizer.fit(originals[:1000], tables.code_bits).bits(originals).reshape(n_vectors, tables.count, -1)
+        sizes = [np.bincount(bits[:, n] @ (1 << np.arange(tables.key_bits))) for n in range(tables.count)]
+        assert sum((size * (size - 1)).sum() for size in sizes) / n_vectors < 1.25 * least.count
+
+    huge = Tables().grown_for(10**9, 0.98)
+    quantizer, some = Quantizer.fit(originals[:1000], huge.code_bits), originals[-2000:]
+    agree = quantizer.bits(some) == quantizer.bits(turned(random, some, 0.98))
+    assert huge.chance_meetings(10**9) <= 16 and agree.reshape(2000, huge.count, -1).all(2).any(1).mean() > 0.99
+
+
+def test_an_index_that_has_to_grow_finds_all_links(spark):
+    random = np.random.default_rng(4)
+    originals = unit(random.normal(size=(600, 64)))
+    found = [(n, v.tolist(), 0) for n, v in enumerate(np.concatenate([originals, turned(random, originals, 0.985)]))]
+    assert_same_rows(rows(embedding_components(vectors(spark, found), tables=Tables(key_bits=4))), brute_force(found))
+
+
 def test_crowds_chains_copies_and_labels(cramped_spark):
     random = np.random.default_rng(2)
     chain = [unit(random.normal(size=64))]
