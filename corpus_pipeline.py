@@ -14,7 +14,7 @@ from tallymap.llm import corpus, token_shards
 from tallymap.llm.decontamination import drop_contaminated
 from tallymap.llm.jobs import END_ID, PIECES, TOKENIZER
 from tallymap.llm.language import fit_languages, has_letter, read_vocabulary
-from tallymap.llm.mixing import capped_weights, mix_sources
+from tallymap.llm.mixing import capped_weights, in_mixture_order
 from tallymap.llm.simhash import drop_near_duplicates
 from tallymap.llm.staging import Staged, prefer_small_batches
 from tallymap.operators.scratch import output_folder
@@ -57,9 +57,7 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null is a source of its own, texts play no part, and each of several repeated rows counts as a document.
     """
-    wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    mixture = mix_sources(wrapped, capped_weights(docs)).where("selected")
-    return mixture.orderBy("position").select("document.*")
+    return in_mixture_order(docs, capped_weights(docs))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
