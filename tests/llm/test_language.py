@@ -43,6 +43,42 @@ def test_the_lattice_sums_over_every_segmentation():
     assert np.allclose(lattice.expected_counts(np.log(chances), weights), used)
 
 
+def test_fit_and_prediction_equal_an_enumeration_of_all_segmentations(spark):
+    longer = [b" a", b"ab", b"aba", b"ba", b" bb", "é".encode()]
+    pieces = sorted({*longer, *(bytes([byte]) for byte in range(256))})
+    taught = {"aa": ["abab aba", "ABA ab", "aba"], "bb": ["bb béb ba", "bba bb"]}
+
+    def cuts(data):
+        starts = [n for n, piece in enumerate(pieces) if data.startswith(piece)]
+        return [[n, *rest] for n in starts for rest in cuts(data[len(pieces[n]) :])] if data else [[]]
+
+    def segmentations(text):
+        return [cuts(f" {word}".encode()) for word in text.lower().split()]
+
+    def shares(texts, chances):
+        used = np.zeros(len(pieces))
+        for ways in segmentations(" ".join(texts)):
+            for cut in ways:
+                np.add.at(used, cut, chances[cut].prod() / sum(chances[way].prod() for way in ways))
+        return used / used.sum()
+
+    def likelihood(text, chances):
+        return np.prod([sum(chances[cut].prod() for cut in ways) for ways in segmentations(text)])
+
+    expected = np.full((2, len(pieces)), 1 / len(pieces))
+    for _ in range(3):
+        own = np.array(list(map(shares, taught.values(), expected)))
+        expected = 0.9899 * own + 0.01 * own.mean(axis=0) + 0.0001 / len(pieces)
+    labelled = documents(spark, [(None, text, lang) for lang, texts in taught.items() for text in [*texts, None, "1"]])
+    models = fit_languages(labelled, Vocabulary.of(longer), iterations=3)
+    assert np.allclose(models.log_probabilities[:, :2].T, np.log(expected))
+
+    asked, unlearned = ["ab", "Ba bb", "é aba", "b", "xyz"], np.full(len(pieces), 0.01 / len(pieces))
+    for text, guess in zip(asked, guesses(models, documents(spark, enumerate(asked)))):
+        joint = np.array([n_docs * likelihood(text, c) for n_docs, c in zip((3, 2, 1), (*expected, unlearned))])
+        assert guess == (list(taught)[joint[:2].argmax()], pytest.approx(joint[:2].max() / joint.sum()))
+
+
 @pytest.mark.parametrize("word", ["abaéxba" * 900, "ab" * 17_000], ids=["with free positions", "without"])
 def test_a_run_without_spaces_loses_no_segmentation_however_long(word):
     longer, data = [b"ab", b"aba", b"ba", "aé".encode()], f" {word}".encode()
