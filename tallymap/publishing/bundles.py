@@ -7,9 +7,9 @@ from tallymap.functions.text import folder_name
 from tallymap.model import BUNDLE_FILE
 from tallymap.operators.joins import lookup
 from tallymap.operators.scratch import stage
-from tallymap.sinks.trees import json_scalar, write_arrays
+from tallymap.sinks.trees import write_arrays
 from tallymap.sources.files import FileSet, Folder
-from tallymap.sources.json_arrays import read_elements, whole_value
+from tallymap.sources.json_arrays import read_elements
 from tallymap.sources.trees import shard_number
 
 
@@ -23,9 +23,7 @@ def write_bundles(files: FileSet, inventory: DataFrame, folder: str) -> FileSet:
         folder_name("file_path").alias("folder"), shard_number().alias("shard"), "index", "text"
     )
     taken = lookup(elements, inventory.where(is_taken).select("folder", "shard"), ["folder", "shard"], "left_semi")
-    # An element that is null or a string was read as such, not as JSON text.
-    text = F.when(F.isnotnull(whole_value(F.col("text"))), F.col("text")).otherwise(json_scalar(F.col("text")))
-    documents = stage(taken.withColumn("text", text))
+    documents = stage(taken)
     bare = inventory.select("folder").distinct().join(documents.select("folder").distinct(), "folder", "left_anti")
     chunks = documents.unionByName(bare.withColumn("text", F.lit("")), allowMissingColumns=True)
     named = chunks.withColumn("file_name", F.concat_ws("/", F.nullif("folder", F.lit("")), F.lit(BUNDLE_FILE)))

@@ -186,6 +186,18 @@ def test_bundles_hold_the_documents_unchanged_and_faults_are_reported(spark, cra
     assert_same_rows(rows(lone.drop("place_pos", "section_pos")), from_shards)
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_a_bundle_keeps_the_spelling_of_numbers_and_the_quotes_of_strings(request, session, tmp_path):
+    place = '{"m":"SÃO 1.50: \\"2\\" \\\\","n":"","lat":-5.12345678901234567890123,"lng":1.50e+400,"z":-0,"1":[1.0,true]}'
+    elements = ['"123"', "123", '"null"', "null", '":]"', '"{}"', '""', "false", "[[],{}]", *[place] * 9]
+    elements.append('{"n":"' + "a\\n" * 6000 + '"}')
+    shards = ["[ " + " ,\n".join(elements).replace("Ã", "\\u00c3") + " ]", "[{1: 2}]", "[01]"]
+    files = {f"a/dados_votos_{n}.json": shard for n, shard in enumerate(shards, 1)}
+    samples.write_files(tmp_path / "json_files", files)
+    jobs.bundle_compact_shards(request.getfixturevalue(session), str(tmp_path), tmp_path / "out")
+    assert (tmp_path / "out/bundles/a/dados_votos_ultra.json").read_text("utf-8") == f"[{','.join(elements)}]"
+
+
 def test_publishing_twice_and_restoring_keeps_every_place_and_total(spark, tmp_path):
     places = [(n, "Escola", zone, "Vila", None, "Centro", -5.0, -42.0) for n, zone in enumerate(("1", "2"))]
     votes = [(n, 2020, 1, 1, "PREFEITO", 11, "ANA", count) for n, count in enumerate((10, 5))]
