@@ -13,13 +13,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tallymap.llm.arrays import group_sums, run_bounds, scramble
 from tallymap.llm.words import slices
 
-PARCELS = "shard bigint, parcel binary"
+PARCELS = "shard int, parcel binary"
 FAN_OUT = 1024
+SHARDS_PER_TASK = 4
 Records = np.ndarray | Sequence[np.ndarray]
 
 
@@ -78,6 +79,14 @@ class Routes:
             parcels = gathered.mapInArrow(partial(_divide_again, width), PARCELS)
         return parcels
 
+    @property
+    def n_tasks(self) -> int:
+        return -(-self.n_shards // SHARDS_PER_TASK) or 1
+
+    def gather(self, rows: DataFrame) -> GroupedData:
+        """``rows`` by ``shard``. A task gets a few shards, however large the corpus is."""
+        return rows.repartitionById(self.n_tasks, "shard").groupBy("shard")
+
     def send_by_key(self, keys: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
         return self.send([self.shard_of(keys), keys, *amounts])
 
@@ -89,7 +98,7 @@ class Routes:
             groups, keys = pd.factorize(keys)
             return pa.table([keys, *(group_sums(groups, values, len(keys)) for values in amounts)], list(names))
 
-        return self.deliver(parcels).groupBy("shard").applyInArrow(add_up, ", ".join(f"{n} bigint" for n in names))
+        return self.gather(self.deliver(parcels)).applyInArrow(add_up, ", ".join(f"{n} bigint" for n in names))
 
     def _widths(self) -> list[int]:
         widths = [1]
@@ -100,7 +109,7 @@ class Routes:
 
 def _divide(records: Records, width: int) -> pa.RecordBatch:
     """A parcel for each range of ``width`` shards. Records keep their order."""
-    targets = records[0] // width
+    targets = (records[0] // width).astype(np.int32)
     order = stable_order(targets)
     bounds = run_bounds(targets[order])
     parcels = [pack([row.take(order[start:stop]) for row in records]) for start, stop in pairwise(bounds)]

@@ -38,7 +38,7 @@ _UNIT = 2.0**-32
 # Hashed words are negative and the most frequent ones are numbered from 0. This one ends a text and opens the next.
 _BOUNDARY = -1
 _SHARDS = (
-    "shard bigint, pairs binary, words binary, seating binary, totals binary, "
+    "shard int, pairs binary, words binary, seating binary, totals binary, "
     "n_tokens bigint, n_tables bigint, n_parent_tables double"
 )
 # How much text, and how many bytes of parcels, a task counts at a time.
@@ -83,7 +83,9 @@ def score_documents(docs: DataFrame, is_training: Column, settings: Settings = S
     )
     franchise = _Franchise.plan(texts, settings)
     shards, parent_totals = franchise.sample(texts)
-    return franchise.score(texts, shards, parent_totals).select(
+    scores = Staged(franchise.score(texts, shards.rows, parent_totals))
+    shards.discard()
+    return scores.rows.select(
         F.nullif("doc_id", F.lit(-(2**63))).alias("doc_id"),
         "n_tokens",
         "n_known",
@@ -146,7 +148,7 @@ class _Franchise:
         routes = Routes(math.ceil(counts.measures["n_tokens"] / settings.shard_tokens), settings.fan_out)
         return cls(settings, routes, frequent, **counts.measures)
 
-    def sample(self, texts: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
+    def sample(self, texts: DataFrame) -> tuple[Staged, list[tuple[int, int]]]:
         """Run the sampler. Returns the shards, and the parent's customers and tables in each kept sample."""
 
         def stage(rows: DataFrame) -> Staged:
@@ -154,16 +156,17 @@ class _Franchise:
             return Staged(rows, customers=F.zeroifnull(F.sum("n_tables")), tables=tables)
 
         def run_epoch(number: int, rows: DataFrame, customers: int, tables: int) -> Staged:
-            reports = self.routes.deliver(rows.mapInArrow(self._report, PARCELS))
-            sums = self.routes.deliver(reports.groupBy("shard").applyInArrow(lambda got: self._add_up(got), PARCELS))
+            reports = routes.gather(routes.deliver(rows.mapInArrow(self._report, PARCELS)))
+            sums = routes.deliver(reports.applyInArrow(lambda got: self._add_up(got), PARCELS))
             return stage(
-                rows.groupBy("shard")
-                .cogroup(sums.groupBy("shard"))
+                routes.gather(rows)
+                .cogroup(routes.gather(sums))
                 .applyInArrow(lambda row, got: self._reseat(row, got, number, customers, tables), _SHARDS)
             )
 
-        pairs = self.routes.deliver(texts.mapInArrow(self._count_pairs, PARCELS))
-        shards = stage(pairs.groupBy("shard").applyInArrow(_first_seating, _SHARDS))
+        routes = self.routes
+        pairs = routes.deliver(texts.mapInArrow(self._count_pairs, PARCELS))
+        shards = stage(routes.gather(pairs).applyInArrow(_first_seating, _SHARDS))
         parent_totals, n_tables = [], self.train_words
         for epoch in range(self.settings.burn_in + self.settings.samples):
             before, n_customers = shards, shards.measures["customers"]
@@ -171,7 +174,7 @@ class _Franchise:
             before.discard()
             n_tables = shards.measures["tables"]
             parent_totals.append((n_customers, n_tables))
-        return shards.rows, parent_totals[self.settings.burn_in :]
+        return shards, parent_totals[self.settings.burn_in :]
 
     def score(self, texts: DataFrame, shards: DataFrame, parent_totals: list[tuple[int, int]]) -> DataFrame:
         """Stream all tokens past their shards, and sum their losses by document. A busy shard is served by copies."""
@@ -191,7 +194,8 @@ class _Franchise:
         busy = sized(shards.where(n_copies > 1).select("shard", n_copies.alias("n_copies")))
         tokens = self.routes.deliver(texts.mapInArrow(self._send_tokens, PARCELS)).join(busy, "shard", "left")
         tokens = tokens.select("shard", "parcel", F.zeroifnull(F.crc32("parcel") % F.col("n_copies")).alias("copy"))
-        together = copies.unionByName(tokens, allowMissingColumns=True).repartition("shard", "copy")
+        together = copies.unionByName(tokens, allowMissingColumns=True)
+        together = together.repartitionById(self.routes.n_tasks, F.expr("int(shard + copy)"))
         in_turn = together.sortWithinPartitions("shard", "copy", F.col("pairs").isNull())
         sums = "n_tokens", "n_known", "base_loss", "loss"
         return self.routes.sum_by_key(in_turn.mapInArrow(answer, PARCELS), "doc_id", *sums)
@@ -344,7 +348,7 @@ def _first_seating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         merged = np.stack([words[context], words[dish], customers])
     tables = np.sqrt(customers).astype(np.int64)
     shard = {
-        "shard": records[0, 0],
+        "shard": np.int32(records[0, 0]),
         "pairs": pack([dish, context, customers]),
         "words": pack([words]),
         "seating": pack([tables, np.zeros_like(tables)]),

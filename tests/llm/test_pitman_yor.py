@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymap.llm import jobs, statements
-from tallymap.llm.parcels import pack, unpack
+from tallymap.llm.parcels import SHARDS_PER_TASK, Routes, pack, unpack
 from tallymap.llm.pitman_yor import Settings, score_documents
 from tallymap.llm.seating import Restaurant
-from tests.expectations import assert_same_rows
+from tests.expectations import assert_same_rows, rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, records, stored
+from tests.metrics import plan_of
 
 SMALL = Settings(Restaurant(0.6, 1.0), Restaurant(0.4, 2.0), burn_in=1, samples=2)
 
@@ -151,3 +152,11 @@ def test_without_training_texts_there_is_one_outcome(spark):
     [row] = scores(spark, [], ["a b"], settings).values()
     assert (row["n_known"], row["train_tokens"], row["base_score"], row["score"]) == (0, 0, 0, 0)
     assert scores(spark, [], [], settings) == {}
+
+
+def test_a_task_gets_a_few_shards_and_both_sides_of_an_epoch_are_shuffled_once(spark):
+    routes, shards = Routes(40), spark.range(400).selectExpr("int(id % 40) AS shard")
+    other = spark.range(40).selectExpr("int(id) AS shard")
+    met = routes.gather(shards).cogroup(routes.gather(other)).applyInArrow(lambda _, own: own, "shard int")
+    assert plan_of(met).count("Exchange") == 2
+    assert set(rows(met.groupBy(F.spark_partition_id()).count().select("count"))) == {(SHARDS_PER_TASK,)}
