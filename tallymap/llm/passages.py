@@ -67,7 +67,8 @@ def remove_recurring_passages(
     """
     windows = _Windows(window_words)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(n_bytes / shard_bytes)))
+    identity = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+    shard = F.pmod(identity, F.lit(math.ceil(n_bytes / shard_bytes)))
     sharded = docs.select(shard.alias("shard"), F.col("doc_id").cast("bigint"), "text")
     passages = _confirmed_passages(sharded.drop("doc_id"), windows, group_excerpts)
 
