@@ -48,7 +48,8 @@ def lookup(
 
     The table is computed and measured first. If it fits, it is broadcast and ``rows`` are not shuffled. Otherwise
     both are shuffled, and the rows of a hot key are dealt to as many tasks as their number calls for, each with its
-    own copy of that key's part of the table. They are dealt by their input partition, so identical rows spread too.
+    own copy of that key's part of the table. They are dealt by their whole numbers and their input partition, so
+    both identical rows and those that lie together spread, and a repeated task deals them as before.
 
     Finding the hot keys takes a pass over ``rows``, unless the table's column ``row_counts`` tells how many have
     each key; that column is left out of the result. Both sides must have the same key types.
@@ -63,7 +64,8 @@ def lookup(
     if n_salts is None:
         return equi_join(rows, offered.hint("merge"), keys, how, **options)
     salt = _unused_name("_salt", rows, offered)
-    salted = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+    numbers = (f"`{f.name.replace('`', '``')}`" for f in rows.schema if isinstance(f.dataType, T.IntegralType))
+    salted = rows.withColumn(salt, F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *numbers).cast("bigint"), n_salts))
     copies = offered.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return equi_join(salted, copies.hint("merge"), [*keys, salt], how, **options).drop(salt)
 
