@@ -13,7 +13,7 @@ from tallymap.ingest import guessing
 from tallymap.ingest.records import FileKind
 from tallymap.operators.joins import lookup
 from tallymap.operators.parallel import side_by_side
-from tallymap.operators.scratch import materialize, materialize_measuring, shared_location
+from tallymap.operators.scratch import materialize, materialize_measuring, shared_location, staged
 from tallymap.sinks.files import write_file_parts, write_whole_files
 from tallymap.sinks.tables import Table
 from tallymap.sources import encodings
@@ -91,14 +91,14 @@ def require_outside(output_folder: str, input_folder: str) -> None:
 def load_decoded(files: FileSet, kind: FileKind, folder: str, name: str, guess: bool = False, **note: Any) -> DataFrame:
     """Replace the table ``name`` by the typed records of CSV files in the usual encodings, or by a ``guess`` in any.
 
-    The decoded text goes straight to the CSV reader, so no converted copy is left for a later load to read. The
+    The decoded text is parsed once, as it is, so no converted copy is left for a later load to read. The
     table ``<name>_skipped`` lists the files and oversized records that were left out, and why.
     """
     decoded, skipped = decode_files(files, guess)
-    scan = kind.scan(decoded)
-    left_out = omissions(scan).unionByName(skipped, allowMissingColumns=True)
-    Table(files.spark, folder, f"{name}_skipped").replace(left_out)
-    return Table(files.spark, folder, name).replace(kind.records(scan), **note)
+    with staged(kind.scan(decoded)) as scan:
+        left_out = omissions(scan).unionByName(skipped, allowMissingColumns=True)
+        Table(files.spark, folder, f"{name}_skipped").replace(left_out)
+        return Table(files.spark, folder, name).replace(kind.records(scan), **note)
 
 
 def decode_files(files: FileSet, guess: bool = False) -> tuple[FileSet, DataFrame]:

@@ -1,6 +1,7 @@
 """From delivered CSV files to a star, on to a published site, and back."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tallymap.model import COMPACT_TREE, PLACE_COLUMNS, PLACE_KEY, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
 from tallymap.operators.ordering import ranked
 from tallymap.operators.parallel import side_by_side
-from tallymap.operators.scratch import materialize, stage
+from tallymap.operators.scratch import materialize, staged
 from tallymap.publishing import audits
 from tallymap.publishing.documents import Totals, compact_tree
 from tallymap.publishing.exports import publish_tree
@@ -47,16 +48,17 @@ def load_files(place_lists: FileSet, vote_counts: FileSet, target: str) -> Star:
     """
 
     def parse(kind: FileKind, files: FileSet) -> tuple[DataFrame, DataFrame]:
-        scan = stage(kind.scan(files))
+        scan = scans.enter_context(staged(kind.scan(files)))
         if scan.isEmpty():
             raise FileNotFoundError(f"There is no CSV file of {kind.name} to load.")
         return kind.records(scan), omissions(scan).withColumn("kind", F.lit(kind.name))
 
     star = Star(place_lists.spark, target)
-    parsed = side_by_side(star.spark, partial(parse, PLACES, place_lists), partial(parse, VOTES, vote_counts))
-    (listed, rejected_lists), (delivered, rejected_counts) = parsed
-    report = partial(Table(star.spark, target, "rejected_files").replace, rejected_lists.unionByName(rejected_counts))
-    side_by_side(star.spark, report, partial(star.load, listed.withColumnsRenamed(_AS_ORIGIN), delivered))
+    with ExitStack() as scans:
+        parsed = side_by_side(star.spark, partial(parse, PLACES, place_lists), partial(parse, VOTES, vote_counts))
+        (listed, bad_lists), (delivered, bad_counts) = parsed
+        report = partial(Table(star.spark, target, "rejected_files").replace, bad_lists.unionByName(bad_counts))
+        side_by_side(star.spark, report, partial(star.load, listed.withColumnsRenamed(_AS_ORIGIN), delivered))
     return star
 
 
@@ -100,15 +102,8 @@ def restore_star(published: FileSet, target: str) -> Star:
         return lookup(versioned, superseded, ["version"], "left_anti").drop("version")
 
     Table(star.spark, target, "shard_faults").replace(audits.shard_faults(current(audits.inventory(published))))
-    documents = stage(current(trees.read_shard_documents(published)))
-    first = F.min(F.struct("folder", "shard", "place_pos", *COORDINATES)).alias("first")
-    places = ranked(documents.groupBy(*_DOCUMENT_KEY).agg(first), ["first"]).select(
-        F.col("position").alias("place_id"), *_DOCUMENT_KEY, "first.*", F.lit(None).cast("string").alias("address")
-    )
-    numbered = lookup(documents, places.select("place_id", *_DOCUMENT_KEY), _DOCUMENT_KEY, null_safe=True)
-    unknown = dict.fromkeys(("round", "candidate_number"), F.lit(None).cast("int"))
-    votes = trees.flatten(numbered, COMPACT_TREE).withColumns({**unknown, "section": parse_integer("section")})
-    star.replace(places.select("place_id", *PLACE_COLUMNS), votes.select("place_id", *VOTE_COLUMNS))
+    with staged(current(trees.read_shard_documents(published))) as documents:
+        star.replace(*_as_star(documents))
     return star
 
 
@@ -121,3 +116,14 @@ def publish_star(star: Star) -> FileSet:
     places, votes = star.read()
     require_keys(places, votes)
     return publish_tree(compact_tree(Totals.of_star(places, votes)), site.versions.root, content=content)
+
+
+def _as_star(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    first = F.min(F.struct("folder", "shard", "place_pos", *COORDINATES)).alias("first")
+    places = ranked(documents.groupBy(*_DOCUMENT_KEY).agg(first), ["first"]).select(
+        F.col("position").alias("place_id"), *_DOCUMENT_KEY, "first.*", F.lit(None).cast("string").alias("address")
+    )
+    numbered = lookup(documents, places.select("place_id", *_DOCUMENT_KEY), _DOCUMENT_KEY, null_safe=True)
+    unknown = dict.fromkeys(("round", "candidate_number"), F.lit(None).cast("int"))
+    votes = trees.flatten(numbered, COMPACT_TREE).withColumns({**unknown, "section": parse_integer("section")})
+    return places.select("place_id", *PLACE_COLUMNS), votes.select("place_id", *VOTE_COLUMNS)

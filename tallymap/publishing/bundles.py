@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymap.functions.text import folder_name
 from tallymap.model import BUNDLE_FILE
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import stage
+from tallymap.operators.scratch import staged
 from tallymap.sinks.trees import write_arrays
 from tallymap.sources.files import FileSet, Folder
 from tallymap.sources.json_arrays import read_elements
@@ -23,10 +23,11 @@ def write_bundles(files: FileSet, inventory: DataFrame, folder: str) -> FileSet:
         folder_name("file_path").alias("folder"), shard_number().alias("shard"), "index", "text"
     )
     taken = lookup(elements, inventory.where(is_taken).select("folder", "shard"), ["folder", "shard"], "left_semi")
-    documents = stage(taken)
-    bare = inventory.select("folder").distinct().join(documents.select("folder").distinct(), "folder", "left_anti")
-    chunks = documents.unionByName(bare.withColumn("text", F.lit("")), allowMissingColumns=True)
-    named = chunks.withColumn("file_name", F.concat_ws("/", F.nullif("folder", F.lit("")), F.lit(BUNDLE_FILE)))
-    written = write_arrays(named, ["folder", "shard", "index"], F.col("text"), folder)
+    with staged(taken) as documents:
+        filled = documents.select("folder").distinct()
+        bare = inventory.select("folder").distinct().join(filled, "folder", "left_anti")
+        chunks = documents.unionByName(bare.withColumn("text", F.lit("")), allowMissingColumns=True)
+        named = chunks.withColumn("file_name", F.concat_ws("/", F.nullif("folder", F.lit("")), F.lit(BUNDLE_FILE)))
+        written = write_arrays(named, ["folder", "shard", "index"], F.col("text"), folder)
     listing = written.select("file_name", "n_bytes", F.xxhash64("sha256")).toDF("file_path", "size", "stamp")
     return Folder(folder, listing, files.block_bytes)

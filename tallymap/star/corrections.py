@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymap.model import ORIGIN, PLACE_KEY, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import stage
+from tallymap.operators.scratch import stage, staged
 from tallymap.quality.links import suggest_by_spelling
 from tallymap.sinks.tables import Table
 from tallymap.star.dimension import build_dimension
@@ -22,14 +22,8 @@ def load_corrected(star: Star, listed: DataFrame, delivered: DataFrame) -> DataF
     into the fact, and earlier counts and copies are ``superseded``. All that are not loaded go to the quarantine.
     """
     places = build_dimension(listed)
-    rows = stage(with_match_key(link_votes(delivered, _correcting_index(places, delivered), "left"), "office"))
-
-    is_valid = _is_valid()
-    counts = rows.where(is_valid & F.isnotnull("place_id")).groupBy(*VOTE_IDENTITY).agg(F.max(recency()).alias("last"))
-    latest = counts.select(*(F.col("last")[name].alias(name) for name in ORIGIN), F.lit("loaded").alias("fate"))
-    fate = F.when(~is_valid, "invalid").when(F.isnull("place_id"), "unlinked").otherwise(F.col("fate"))
-    judged = rows.join(latest.hint("merge"), list(ORIGIN), "left").fillna({"fate": "superseded"})
-    judged = stage(judged.withColumn("fate", fate).drop("municipality_key", "office_key"))
+    with staged(with_match_key(link_votes(delivered, _correcting_index(places, delivered), "left"), "office")) as rows:
+        judged = stage(_with_fate(rows))
 
     is_loaded = F.col("fate") == "loaded"
     _, fact = star.replace(places, judged.where(is_loaded).select(*ORIGIN, "place_id", *VOTE_COLUMNS))
@@ -39,6 +33,15 @@ def load_corrected(star: Star, listed: DataFrame, delivered: DataFrame) -> DataF
     return judged.select(*ORIGIN, "place.*", "distance", "fate", "votes")
 
 
+def _with_fate(rows: DataFrame) -> DataFrame:
+    is_valid = _is_valid()
+    counts = rows.where(is_valid & F.isnotnull("place_id")).groupBy(*VOTE_IDENTITY).agg(F.max(recency()).alias("last"))
+    latest = counts.select(*(F.col("last")[name].alias(name) for name in ORIGIN), F.lit("loaded").alias("fate"))
+    fate = F.when(~is_valid, "invalid").when(F.isnull("place_id"), "unlinked").otherwise(F.col("fate"))
+    judged = rows.join(latest.hint("merge"), list(ORIGIN), "left").fillna({"fate": "superseded"})
+    return judged.withColumn("fate", fate).drop("municipality_key", "office_key")
+
+
 def _correcting_index(places: DataFrame, delivered: DataFrame) -> DataFrame:
     """For each key that leads to a place, exactly or by a correction: ``place_id``, the ``place`` key, ``distance``."""
     exact = place_index(places).withColumn("place", F.struct(*PLACE_KEY))
