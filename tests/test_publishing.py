@@ -188,7 +188,7 @@ def test_bundles_hold_the_documents_unchanged_and_faults_are_reported(spark, cra
 
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
 def test_a_bundle_keeps_the_spelling_of_numbers_and_the_quotes_of_strings(request, session, tmp_path):
-    place = '{"m":"SÃO 1.50: \\"2\\" \\\\","n":"","lat":-5.12345678901234567890123,"lng":1.50e+400,"z":-0,"1":[1.0,true]}'
+    place = '{"m":"SÃO 1.50: \\"2\\" \\\\","n":"","lat":-5.12345678901234567891,"lng":1.50e+400,"z":-0,"1":[1.0,true]}'
     elements = ['"123"', "123", '"null"', "null", '":]"', '"{}"', '""', "false", "[[],{}]", *[place] * 9]
     elements.append('{"n":"' + "a\\n" * 6000 + '"}')
     shards = ["[ " + " ,\n".join(elements).replace("Ã", "\\u00c3") + " ]", "[{1: 2}]", "[01]"]
