@@ -1,4 +1,4 @@
-"""Live totals. Each is a streaming aggregate, which Spark keeps in its state store and recovers after a stop.
+"""Live totals. Small aggregates lie in Spark's state store, and those as large as the fact in a table.
 
 There are no watermarks: a ballot box that is reported days late still counts.
 """
@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
-from tallymap.functions.text import match_key, stripped
-from tallymap.model import CONTEST, PLACE_KEY
+from tallymap.functions.text import stripped
+from tallymap.model import CONTEST, PLACE_KEY, PLACE_SPELLING
 from tallymap.operators.joins import lookup
+from tallymap.operators.parallel import tasks_to_sort
+from tallymap.operators.scratch import materialize_measuring
 from tallymap.sinks.tables import Table
 from tallymap.star.facts import VOTE_TEXTS
 from tallymap.star.linking import listed_keys, with_place_key
+from tallymap.star.spellings import MatchKeys
 from tallymap.star.updates import recency
-from tallymap.streaming.runtime import Pace, read_state, resume, run
+from tallymap.streaming.runtime import Pace, has_batch, run
 
 PROGRESS_WINDOW = "10 minutes"
 _BY_NAME = ("municipality_key", *CONTEST, "candidate")
@@ -42,24 +45,34 @@ def running_results(delivered: DataFrame, listed: DataFrame, folder: str, pace:
 def live_counts(spark: SparkSession, folder: str) -> DataFrame | None:
     """The latest count of each ballot number in each box, and how often it was ``reported``; None before any batch.
 
-    They are read from the state store, also while the stream runs.
+    They can also be read while the stream runs.
     """
-    state = read_state(spark, folder)
-    return state and _as_counts(state)
+    table = _counts_table(spark, folder)
+    if not table.exists():
+        return None
+    parts, counts = table.parts(), table.read()
+    is_merged = len(parts) == 1 and table.parts() == parts
+    return counts if is_merged else _latest(counts, counts.count())
 
 
 def latest_counts(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the ``live_counts``, and total them by municipality, contest and ballot number.
 
-    They are as many as the fact's rows, so a batch touches only its own, and they are copied to the table
-    ``latest_counts`` when the run ends.
+    They are as many as the fact's rows, too many for executors to hold. So a batch only appends its own latest counts
+    to the table ``latest_counts``, and those of several batches are merged there when the run ends.
     """
     spark = delivered.sparkSession
-    table = Table(spark, folder, "latest_counts")
-    keyed = with_place_key(delivered).withColumn("office_key", match_key("office"))
-    latest = keyed.groupBy(*_VOTE).agg(F.max(recency("votes")), F.count("*"))
-    resume(latest.writeStream.outputMode("update").format("noop"), folder, pace, table.exists())
-    counts = table.replace(live_counts(spark, folder) or _as_counts(spark.createDataFrame([], latest.schema)))
+    table = _counts_table(spark, folder)
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(table, batch_id):
+            return
+        spelled, n_rows = materialize_measuring(batch.groupBy(*PLACE_SPELLING, "office").count(), sum_or_zero("count"))
+        keyed = MatchKeys(spelled.drop("count")).add_to(batch)
+        table.append(_latest(keyed.withColumn("reported", F.lit(1)), n_rows), batch_id=batch_id)
+
+    run(delivered.drop("candidate"), take_batch, [table], folder, pace)
+    counts = table.replace(live_counts(spark, folder)) if len(table.parts()) > 1 else table.read()
     return counts.groupBy(*_BY_NUMBER).agg(
         F.count("*").alias("n_sections"),
         sum_or_zero("votes").alias("votes"),
@@ -91,5 +104,17 @@ def count_progress(delivered: DataFrame, folder: str, pace: Pace = Pace()) -> Da
     return progress.read()
 
 
-def _as_counts(latest: DataFrame) -> DataFrame:
-    return latest.toDF(*_VOTE, "latest", "reported").select(*_VOTE, "latest.*", "reported")
+def _counts_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, folder, "latest_counts")
+
+
+def _latest(counts: DataFrame, n_rows: int) -> DataFrame:
+    """The latest of the ``counts`` of each vote, with the sum of how often they were ``reported``.
+
+    A ballot box's rows travel together, so they compress well, and numbers lead the sort, so it seldom compares names.
+    """
+    boxed = counts.withColumn("box", F.xxhash64(*PLACE_KEY, *_BOX))
+    dealt = boxed.repartition(tasks_to_sort(counts.sparkSession, n_rows), "box")
+    votes = dealt.groupBy("box", "candidate_number", "office_key", *_BOX, *PLACE_KEY)
+    latest = votes.agg(F.max(recency("votes")).alias("latest"), F.sum("reported").alias("reported"))
+    return latest.select(*_VOTE, "latest.*", "reported")

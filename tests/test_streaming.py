@@ -8,13 +8,17 @@ from contextlib import contextmanager
 
 import pytest
 
+from tallymap import datasets
 from tallymap.catalog import jobs
+from tallymap.operators.joins import BROADCAST_SETTING
 from tallymap.sinks.tables import Table
+from tallymap.streaming import intake
 from tallymap.streaming.jobs import stream_append_fact, stream_link_waiting_votes, stream_vote_files
 from tallymap.streaming.runtime import Pace
-from tallymap.streaming.tallies import results_table
+from tallymap.streaming.tallies import live_counts, results_table
 from tests import brute_force, samples
 from tests.expectations import assert_as_stated, assert_same_rows, rows
+from tests.metrics import recording_stages
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 # Each stream, and the table that its batches write last, unless Spark alone commits them.
@@ -160,3 +164,18 @@ def test_a_watched_folder_ingests_each_file_once(spark, awkward_tables, awkward_
         assert_as_stated("stream_vote_files", run(), awkward_dir)
     records = Table(spark, tmp_path / "out", "vote_records").read()
     assert_same_rows(rows(records), brute_force.scan_vote_files(awkward_dir))
+
+
+def test_latest_counts_lie_in_a_table_and_not_in_executor_state(spark, tmp_path, stopping_before_commit):
+    def run():
+        return rows(jobs()["stream_latest_counts"](spark, str(tmp_path), str(tmp_path / "out"), ONE_BY_ONE))
+
+    for part, delivery in enumerate([[vote(3, "Escola"), vote(1, "escóla")], [vote(2, "ESCOLA"), vote(4, None)]]):
+        samples.write_table(tmp_path, "raw_votes", delivery, part)
+    latest, columns = [("ESCOLA", 3, 3), ("", 4, 1)], ["place_key", "line_no", "reported"]
+    with stopping_before_commit("latest_counts", nth=3):
+        run()
+    assert_same_rows(rows(live_counts(spark, tmp_path / "out").select(columns)), latest)
+    assert run() == [("VILA", 2024, 1, "PREFEITO", 11, 2, 10, 2)]
+    assert_same_rows(rows(Table(spark, tmp_path / "out", "latest_counts").read().select(columns)), latest)
+    assert not (tmp_path / "out/_stream/state").exists()
