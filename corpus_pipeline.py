@@ -16,7 +16,8 @@ from tallymap.llm.jobs import END_ID, PIECES, TOKENIZER
 from tallymap.llm.language import fit_languages, has_letter, read_vocabulary
 from tallymap.llm.mixing import capped_weights, in_mixture_order
 from tallymap.llm.simhash import drop_near_duplicates
-from tallymap.llm.staging import Staged, prefer_small_batches
+from tallymap.llm.staging import Staged
+from tallymap.operators.batches import prefer_small_batches
 from tallymap.operators.scratch import output_folder
 
 MIN_LANGUAGE_SCORE = 0.5
