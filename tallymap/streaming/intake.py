@@ -8,11 +8,12 @@ from tallymap.functions.numbers import sum_or_zero
 from tallymap.ingest.records import VOTES
 from tallymap.model import ORIGIN, PLACE_COLUMNS, PLACE_KEY, PLACE_SPELLING, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize_measuring, staged
+from tallymap.operators.scratch import materialize, materialize_measuring, staged
 from tallymap.sinks.tables import Table
 from tallymap.sources.csv_files import file_report, is_usable
 from tallymap.star.dimension import first_listings
-from tallymap.star.linking import place_index, with_place_key
+from tallymap.star.linking import place_index, rarer_spellings, with_place_key
+from tallymap.star.spellings import MatchKeys
 from tallymap.streaming.runtime import Arrivals, Pace, append_batch, has_batch, resume, run
 
 
@@ -54,23 +55,23 @@ def link_when_known(listed: DataFrame, delivered: DataFrame, folder: str, pace:
     fact, waiting = Table(spark, folder, "votes"), Table(spark, folder, "waiting")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        first_listing = F.min(F.when(F.col("is_listing"), F.struct(*ORIGIN, *PLACE_COLUMNS)))
-        spellings, n_listed = materialize_measuring(
-            with_place_key(batch.groupBy(*PLACE_SPELLING).agg(first_listing.alias("listing"))), F.count("listing")
-        )
+        listing = F.when(F.col("is_listing"), F.struct(*ORIGIN, *PLACE_COLUMNS)).alias("listing")
+        named, n_listed = materialize_measuring(batch.select(*PLACE_SPELLING, listing).distinct(), F.count("listing"))
         if n_listed or not places.exists():
-            arrived = spellings.dropna(subset="listing").select(*PLACE_KEY, "listing.*")
+            arrived = with_place_key(named.dropna(subset="listing").select("listing.*"))
             places.replace(first_listings(arrived.unionByName(places.read()) if places.exists() else arrived))
-        votes, spellings = batch.where(~F.col("is_listing")).select(*delivered.columns), spellings.drop("listing")
+        votes = batch.where(~F.col("is_listing")).select(*delivered.columns)
+        spellings = named.where(F.isnull("listing")).drop("listing")
         # Only a new listing can release waiting rows, so other batches neither read nor rewrite them.
         may_release = n_listed > 0 and waiting.exists()
         if may_release:
             votes = votes.unionByName(waiting.read().select(*votes.columns))
-            spellings = spellings.unionByName(waiting.read().select(*spellings.columns)).distinct()
-        known = places.read().select(*PLACE_KEY, F.lit(True).alias("is_listed"))
-        rows = lookup(votes, spellings.join(known, list(PLACE_KEY), "left"), PLACE_SPELLING, null_safe=True)
-        append_batch(fact, rows.where("is_listed").select(*ORIGIN, *PLACE_KEY, *VOTE_COLUMNS, "counted_at"), batch_id)
-        unlisted = rows.where(F.isnull("is_listed")).drop("is_listed")
+            spellings = materialize(spellings.unionByName(waiting.read().select(*PLACE_SPELLING)).distinct())
+        keys, (rare, are_listed) = MatchKeys(spellings), rarer_spellings(spellings, places.read())
+        rows = lookup(votes, rare.withColumn("is_rare", F.lit(True)), PLACE_SPELLING, "left", null_safe=True)
+        is_listed = F.isnotnull("is_rare") == are_listed
+        linked, unlisted = (keys.add_to(rows.where(kind).drop("is_rare")) for kind in (is_listed, ~is_listed))
+        append_batch(fact, linked.select(*ORIGIN, *PLACE_KEY, *VOTE_COLUMNS, "counted_at"), batch_id)
         if may_release and not has_batch(waiting, batch_id):
             waiting.replace(unlisted, batch_id=batch_id)
         append_batch(waiting, unlisted, batch_id)

@@ -179,3 +179,18 @@ def test_latest_counts_lie_in_a_table_and_not_in_executor_state(spark, tmp_path,
     assert run() == [("VILA", 2024, 1, "PREFEITO", 11, 2, 10, 2)]
     assert_same_rows(rows(Table(spark, tmp_path / "out", "latest_counts").read().select(columns)), latest)
     assert not (tmp_path / "out/_stream/state").exists()
+
+
+@pytest.mark.parametrize("n_listed", [3, 97])
+def test_a_batch_of_votes_is_not_shuffled_when_its_names_outgrow_a_broadcast(spark, tmp_path, monkeypatch, n_listed):
+    session, out = spark.newSession(), str(tmp_path / "out")
+    session.conf.set(BROADCAST_SETTING, "1000")
+    places = [listing(f"list {n}", f"Escola {n}") for n in range(n_listed)]
+    votes = [vote(n, f"escola {n % 100}") for n in range(5000)]
+    data_dir = samples.write_tables(tmp_path, raw_places=places, raw_votes=votes)
+    monkeypatch.setattr(intake, "run", lambda batch, take_batch, *_: take_batch(batch, 0))
+    with recording_stages(session) as stages:
+        intake.link_when_known(*datasets.deliveries(session, data_dir), out)
+    counts = [Table(session, out, name).read().count() for name in ("votes", "waiting")]
+    assert counts == [50 * n_listed, 50 * (100 - n_listed)]
+    assert sum(stage.rows_shuffled for stage in stages) < len(votes) / 4
