@@ -1,17 +1,24 @@
 """A load in which each vote counts once, and every delivered row is accounted for."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.model import ORIGIN, PLACE_KEY, VOTE_COLUMNS
+from tallymap.functions.numbers import sum_or_zero
+from tallymap.model import ORIGIN, PLACE_KEY, PLACE_SPELLING, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import stage, staged
+from tallymap.operators.parallel import tasks_to_sort
+from tallymap.operators.scratch import materialize, materialize_measuring, stage
 from tallymap.quality.links import suggest_by_spelling
 from tallymap.sinks.tables import Table
 from tallymap.star.dimension import build_dimension
-from tallymap.star.linking import link_votes, place_index, with_match_key
+from tallymap.star.linking import place_index, with_match_key
+from tallymap.star.spellings import MatchKeys
 from tallymap.star.store import Star
-from tallymap.star.updates import VOTE_IDENTITY, recency
+from tallymap.star.updates import RECENCY
+
+# Rows are judged by place and lane. A valid row's lane is its section; invalid ones are dealt over this many.
+_INVALID_LANES = 64
+_LANE = ["lane", *PLACE_KEY]
 
 
 def load_corrected(star: Star, listed: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -22,8 +29,10 @@ def load_corrected(star: Star, listed: DataFrame, delivered: DataFrame) -> DataF
     into the fact, and earlier counts and copies are ``superseded``. All that are not loaded go to the quarantine.
     """
     places = build_dimension(listed)
-    with staged(with_match_key(link_votes(delivered, _correcting_index(places, delivered), "left"), "office")) as rows:
-        judged = stage(_with_fate(rows))
+    rows = _with_fate(_with_place(with_match_key(delivered, "office"), places, _corrections(places, delivered)))
+    about = {"place": F.struct(*PLACE_KEY), "distance": F.zeroifnull("distance")}
+    if_linked = (F.when(F.isnotnull("place_id"), value).alias(name) for name, value in about.items())
+    judged = stage(rows.select(*delivered.columns, "place_id", *if_linked, "fate"))
 
     is_loaded = F.col("fate") == "loaded"
     _, fact = star.replace(places, judged.where(is_loaded).select(*ORIGIN, "place_id", *VOTE_COLUMNS))
@@ -33,22 +42,39 @@ def load_corrected(star: Star, listed: DataFrame, delivered: DataFrame) -> DataF
     return judged.select(*ORIGIN, "place.*", "distance", "fate", "votes")
 
 
+def _corrections(places: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The ``suggested_key`` and its ``distance`` for each unlisted key that has a single nearest one."""
+    fixes = suggest_by_spelling(places, delivered).where(F.col("n_nearest") == 1)
+    return materialize(fixes.drop("n_nearest", "votes"))
+
+
+def _with_place(delivered: DataFrame, places: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add the corrected place key, the ``distance`` of any correction, and the ``place_id`` if there is one.
+
+    Names are corrected where the rows are read. So the one shuffle that brings the rows to their ids also brings
+    all counts of a vote together.
+    """
+    lane = F.when(_is_valid(), F.col("section")).otherwise(F.pmod(F.hash(*ORIGIN), _INVALID_LANES))
+    rows = delivered.withColumn("lane", lane)
+    lanes, n_rows = materialize_measuring(rows.groupBy(*PLACE_SPELLING, "lane").count(), sum_or_zero("count"))
+    keys, n_tasks = MatchKeys(lanes.select(*PLACE_SPELLING)), tasks_to_sort(rows.sparkSession, n_rows)
+
+    def corrected(spelled: DataFrame) -> DataFrame:
+        found = lookup(keys.add_to(spelled), corrections, PLACE_KEY, "left")
+        return found.withColumn("place_key", F.coalesce("suggested_key", "place_key"))
+
+    ids = corrected(lanes).select(*_LANE).join(place_index(places), list(PLACE_KEY))
+    ids = ids.repartition(n_tasks, *_LANE).distinct()
+    return corrected(rows).repartition(n_tasks, *_LANE).join(ids.hint("shuffle_hash"), _LANE, "left")
+
+
 def _with_fate(rows: DataFrame) -> DataFrame:
-    is_valid = _is_valid()
-    counts = rows.where(is_valid & F.isnotnull("place_id")).groupBy(*VOTE_IDENTITY).agg(F.max(recency()).alias("last"))
-    latest = counts.select(*(F.col("last")[name].alias(name) for name in ORIGIN), F.lit("loaded").alias("fate"))
-    fate = F.when(~is_valid, "invalid").when(F.isnull("place_id"), "unlinked").otherwise(F.col("fate"))
-    judged = rows.join(latest.hint("merge"), list(ORIGIN), "left").fillna({"fate": "superseded"})
-    return judged.withColumn("fate", fate).drop("municipality_key", "office_key")
-
-
-def _correcting_index(places: DataFrame, delivered: DataFrame) -> DataFrame:
-    """For each key that leads to a place, exactly or by a correction: ``place_id``, the ``place`` key, ``distance``."""
-    exact = place_index(places).withColumn("place", F.struct(*PLACE_KEY))
-    fixes = suggest_by_spelling(places, delivered).where(F.col("n_nearest") == 1).drop("n_nearest", "votes")
-    targets = exact.withColumnRenamed("place_key", "suggested_key")
-    corrected = lookup(fixes, targets, ["municipality_key", "suggested_key"]).drop("suggested_key")
-    return exact.withColumn("distance", F.lit(0)).unionByName(corrected)
+    """Numbers lead the sort, so that it seldom compares names."""
+    rows = rows.withColumns({"box": F.xxhash64(*_LANE, "year", "round"), "is_valid": _is_valid()})
+    counts = Window.partitionBy("box", "candidate_number", "office_key", "is_valid", "year", "round", *_LANE)
+    is_latest = F.rank().over(counts.orderBy(*map(F.desc, RECENCY))) == 1
+    fate = F.when(~F.col("is_valid"), "invalid").when(F.isnull("place_id"), "unlinked").when(is_latest, "loaded")
+    return rows.withColumn("fate", fate.otherwise("superseded"))
 
 
 def _is_valid() -> Column:

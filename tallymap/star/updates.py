@@ -14,11 +14,12 @@ from tallymap.star.linking import link_votes, place_index, with_match_key
 FACT_COLUMNS = ("place_id", *VOTE_COLUMNS)
 SLICE = ("year", "municipality_key")
 VOTE_IDENTITY = ("place_id", "year", "round", "section", "office_key", "candidate_number")
+RECENCY = ("counted_at", *ORIGIN)
 
 
 def recency(*carried: str) -> Column:
     """A struct that is highest for the latest count: by counting time (null lowest), then by origin."""
-    return F.struct("counted_at", *ORIGIN, *carried)
+    return F.struct(*RECENCY, *carried)
 
 
 def upsert_counts(fact: Table, places: DataFrame, delivered: DataFrame) -> DataFrame:
