@@ -12,6 +12,7 @@ from tallymap.sources.files import Archive
 FILE_JOBS = [
     "load_star_from_csv",
     "publish_site_from_downloads",
+    "quarantine_bad_records",
 ]
 
 
