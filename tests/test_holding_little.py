@@ -13,6 +13,7 @@ FILE_JOBS = [
     "load_star_from_csv",
     "publish_site_from_downloads",
     "quarantine_bad_records",
+    "stream_vote_files",
 ]
 
 
