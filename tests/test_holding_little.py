@@ -14,6 +14,7 @@ FILE_JOBS = [
     "publish_site_from_downloads",
     "quarantine_bad_records",
     "stream_vote_files",
+    "convert_guessed_encodings",
 ]
 
 
