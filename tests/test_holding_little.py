@@ -15,6 +15,7 @@ FILE_JOBS = [
     "quarantine_bad_records",
     "stream_vote_files",
     "convert_guessed_encodings",
+    "scan_vote_files",
 ]
 
 
