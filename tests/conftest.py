@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
+        # Past this many stages Spark forgets skipped ones first, even those that a test is about to measure.
+        "spark.ui.retainedStages": "100000",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log -XX:TieredStopAtLevel=1",
     }
     session = local_session(8, settings=settings)
