@@ -1,5 +1,7 @@
 """How much of the delivered files a Python worker holds at once. The files here are made up."""
 
+import weakref
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymap.catalog import jobs
 from tallymap.operators.batches import BATCH_SETTING
 from tallymap.sources.csv_files import _ChunkReader
-from tallymap.sources.files import Archive
+from tallymap.sources.files import Archive, Folder
 
 FILE_JOBS = [
     "load_star_from_csv",
@@ -28,6 +30,24 @@ def test_files_reach_a_worker_a_few_megabytes_at_a_time(spark):
     assert max(files.small().mapInArrow(sizes, "n_bytes bigint").collect()).n_bytes < 6 * 2**20
 
 
+def test_files_of_a_folder_are_handed_on_before_all_those_of_a_task_are_read(spark, monkeypatch):
+    class Content(bytearray):
+        pass
+
+    def read_range(root, report_errors, path, start, end):
+        """In place of an error, tells how many of the bytes read so far the worker still holds."""
+        data = Content(path.encode().ljust(end - start))
+        read.append(weakref.ref(data))
+        return data, str(sum(len(content() or b"") for content in read))
+
+    read = []
+    monkeypatch.setattr("tallymap.sources.files._read_range", read_range)
+    listing = spark.range(400).select(F.col("id").cast("string"), F.lit(2**18), "id").toDF("file_path", "size", "stamp")
+    files, is_own = Folder("/unused", listing).small(), F.trim(F.col("data").cast("string")) == F.col("file_path")
+    n_files, held = files.agg(F.count_if(is_own), F.max(F.col("error").cast("int"))).first()
+    assert n_files == 400 and held < 2 * 2**20
+
+
 def test_records_are_handed_on_before_a_whole_batch_of_files_is_parsed():
     data = b"A\n" + b"made up\n" * 20_000
     file = {"file_path": "a.csv", "size": len(data), "data": data, "error": None, "fault": None, "first_record": 0}
