@@ -1,6 +1,6 @@
 """A load in which each vote counts once, and every delivered row is accounted for."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
@@ -29,34 +29,48 @@ def load_corrected(star: Star, listed: DataFrame, delivered: DataFrame) -> DataF
     into the fact, and earlier counts and copies are ``superseded``. All that are not loaded go to the quarantine.
     """
     places = build_dimension(listed)
-    rows = _with_fate(_with_place(with_match_key(delivered, "office"), places, _corrections(places, delivered)))
+    lane = F.when(_is_valid(), F.col("section")).otherwise(F.pmod(F.hash(*ORIGIN), _INVALID_LANES))
+    rows = delivered.withColumn("lane", lane)
+    lanes, offices, tally = _summarize(rows)
+    rows = _with_fate(_with_place(with_match_key(rows, "office", offices), lanes, tally.n_rows, places))
     about = {"place": F.struct(*PLACE_KEY), "distance": F.zeroifnull("distance")}
     if_linked = (F.when(F.isnotnull("place_id"), value).alias(name) for name, value in about.items())
     judged = stage(rows.select(*delivered.columns, "place_id", *if_linked, "fate"))
 
     is_loaded = F.col("fate") == "loaded"
-    _, fact = star.replace(places, judged.where(is_loaded).select(*ORIGIN, "place_id", *VOTE_COLUMNS))
+    _, fact = star.replace(places, judged.where(is_loaded).select(*ORIGIN, "place_id", *VOTE_COLUMNS), tally.n_rows)
     quarantine = Table(star.spark, star.folder, "quarantine").replace(judged.where(~is_loaded))
-    if _tally(fact.select(*ORIGIN).union(quarantine.select(*ORIGIN))) != _tally(delivered):
+    if _tally(fact.select(*ORIGIN).union(quarantine.select(*ORIGIN))) != tally:
         raise RuntimeError("The fact and the quarantine do not hold every delivered row exactly once.")
     return judged.select(*ORIGIN, "place.*", "distance", "fate", "votes")
 
 
-def _corrections(places: DataFrame, delivered: DataFrame) -> DataFrame:
+def _summarize(rows: DataFrame) -> tuple[DataFrame, DataFrame, Row]:
+    """From one pass over ``rows``: the ``votes`` in each lane of each spelling, the offices, and the ``_tally``."""
+    by_lane = [*PLACE_SPELLING, "lane"]
+    groups = rows.withColumn("origin_hash", _origin_hash()).groupingSets([by_lane, ["office"]], *by_lane, "office")
+    sums = groups.agg(
+        F.count("*").alias("n_rows"), F.sum("origin_hash").alias("origin_hash"), F.try_sum("votes").alias("votes")
+    )
+    is_office = F.isnull("lane")
+    n_rows, origin_hash = (F.when(is_office, F.col(name)) for name in ("n_rows", "origin_hash"))
+    sums, tally = materialize_measuring(sums, F.struct(sum_or_zero(n_rows).alias("n_rows"), F.sum(origin_hash)))
+    return sums.where(~is_office).select(*by_lane, "votes"), sums.where(is_office).select("office"), tally
+
+
+def _corrections(places: DataFrame, lanes: DataFrame) -> DataFrame:
     """The ``suggested_key`` and its ``distance`` for each unlisted key that has a single nearest one."""
-    fixes = suggest_by_spelling(places, delivered).where(F.col("n_nearest") == 1)
+    fixes = suggest_by_spelling(places, lanes).where(F.col("n_nearest") == 1)
     return materialize(fixes.drop("n_nearest", "votes"))
 
 
-def _with_place(delivered: DataFrame, places: DataFrame, corrections: DataFrame) -> DataFrame:
+def _with_place(rows: DataFrame, lanes: DataFrame, n_rows: int, places: DataFrame) -> DataFrame:
     """Add the corrected place key, the ``distance`` of any correction, and the ``place_id`` if there is one.
 
     Names are corrected where the rows are read. So the one shuffle that brings the rows to their ids also brings
     all counts of a vote together.
     """
-    lane = F.when(_is_valid(), F.col("section")).otherwise(F.pmod(F.hash(*ORIGIN), _INVALID_LANES))
-    rows = delivered.withColumn("lane", lane)
-    lanes, n_rows = materialize_measuring(rows.groupBy(*PLACE_SPELLING, "lane").count(), sum_or_zero("count"))
+    corrections = _corrections(places, lanes)
     keys, n_tasks = MatchKeys(lanes.select(*PLACE_SPELLING)), tasks_to_sort(rows.sparkSession, n_rows)
 
     def corrected(spelled: DataFrame) -> DataFrame:
@@ -84,4 +98,8 @@ def _is_valid() -> Column:
 
 def _tally(rows: DataFrame) -> tuple:
     """The number of rows and a sum of hashes of their origins, which a lost or doubled row changes."""
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*ORIGIN).cast("decimal(38,0)"))).first())
+    return tuple(rows.agg(F.count("*"), F.sum(_origin_hash())).first())
+
+
+def _origin_hash() -> Column:
+    return F.xxhash64(*ORIGIN).cast("decimal(38,0)")

@@ -88,9 +88,13 @@ def linked_totals(delivered: DataFrame, keys: DataFrame, by: Sequence[str]) -> D
     return linked.groupBy(*by).agg(votes)
 
 
-def with_match_key(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``<column>_key`` to many rows that have few distinct values of ``column``."""
-    keys = rows.select(column).distinct().withColumn(f"{column}_key", match_key(column))
+def with_match_key(rows: DataFrame, column: str, spellings: DataFrame | None = None) -> DataFrame:
+    """Add ``<column>_key`` to many rows that have few distinct values of ``column``.
+
+    Finding those takes a pass over ``rows``, unless the smaller table ``spellings`` has all of them in that column.
+    """
+    values = (rows if spellings is None else spellings).select(column).distinct()
+    keys = values.withColumn(f"{column}_key", match_key(column))
     return lookup(rows, keys, [column], null_safe=True)
 
 

@@ -40,10 +40,10 @@ class Star:
             raise RuntimeError(f"The two tables of {self.folder} come from different loads; load both again.")
         return self.places.read(), self.votes.read()
 
-    def replace(self, places: DataFrame, votes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Replace both tables by rows that already have their ids."""
+    def replace(self, places: DataFrame, votes: DataFrame, n_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Replace both tables by rows that already have their ids. An upper bound ``n_rows`` spares counting votes."""
         load_id = uuid.uuid4().hex
-        return self.places.replace(places, load_id=load_id), self.replace_votes(votes, load_id=load_id)
+        return self.places.replace(places, load_id=load_id), self.replace_votes(votes, n_rows, load_id=load_id)
 
     def replace_votes(self, votes: DataFrame, n_rows: int | None = None, **options: Any) -> DataFrame:
         """Replace the fact. It is shuffled once here, so that no later sum by place has to shuffle it."""

@@ -9,8 +9,9 @@ from tallymap.dashboard.filters import Selection
 from tallymap.dashboard.view import DashboardView
 from tallymap.sinks.tables import Table
 from tallymap.sources.database import Database
-from tallymap.star import constraints, facts, jobs, layout
+from tallymap.star import constraints, corrections, facts, jobs, layout
 from tallymap.star.store import Star
+from tests import samples
 from tests.expectations import assert_as_stated, assert_same_rows, rows
 
 
@@ -154,3 +155,30 @@ def test_a_corrected_load_divides_all_rows_and_can_be_repeated_after_a_stop(
     constraints.require_keys(places, votes)
     quarantine = Table(spark, tmp_path, "quarantine").read().select(*fates.columns)
     assert_same_rows(rows(votes.select(*model.ORIGIN, F.lit("loaded"))) + rows(quarantine), rows(fates))
+
+
+def odd_delivery(folder):
+    """Made up for the test: missing offices, sections and names, huge counts, and a misspelled row sent twice."""
+    places = [("list", 1, "Escola", None, "9", "V", *[None] * 6), ("list", 2, *[None] * 10)]
+    votes = [
+        ("a.csv", 1, 2022, 1, 1, None, 11, "ANA", 1, "Escola", "V", None),
+        ("a.csv", 2, 2022, 1, None, "Senador", 11, "ANA", 2, None, None, None),
+        ("a.csv", 3, 2022, 1, 1, "Senador", 11, None, 2**62, None, None, None),
+        ("a.csv", 4, 2022, 1, 1, "Senador", 11, "ANA", 2**62, "Escola", "V", None),
+        *[("a.csv", 5, 2022, 1, 1, "SENADOR", 11, "ANA", 5, "Escoa", "V", None)] * 2,
+        ("a.csv", 6, 2022, 1, 1, "", 11, "ANA", 6, None, "V", None),
+    ]
+    return samples.write_tables(folder, raw_places=places, raw_votes=votes)
+
+
+def test_a_corrected_load_accounts_for_rows_with_nulls_and_for_copies(spark, tmp_path):
+    fates = jobs.load_corrected_fact(spark, odd_delivery(tmp_path)).select("line_no", "place_key", "distance", "fate")
+    expected = [(1, "ESCOLA", 0, "invalid"), (2, "", 0, "invalid"), (3, "", 0, "loaded"), (6, None, None, "unlinked")]
+    assert_same_rows(rows(fates), [*expected, (4, "ESCOLA", 0, "superseded"), *[(5, "ESCOLA", 1, "loaded")] * 2])
+
+
+def test_a_corrected_load_notices_a_row_that_took_the_place_of_another(spark, tmp_path, monkeypatch):
+    with_fate = corrections._with_fate
+    monkeypatch.setattr(corrections, "_with_fate", lambda judged: with_fate(judged).replace(6, 1, "line_no"))
+    with pytest.raises(RuntimeError, match="exactly once"):
+        jobs.load_corrected_fact(spark, odd_delivery(tmp_path))
