upsert_vote_counts: merge stored and new rows in one shuffle by place

Symptom: The upsert shuffled 675 MB for 0.06 GB of input, and broadcast a list of replaced votes that grows with the fact.
Evidence: Hashing on the whole vote scattered alike rows, which then compressed badly: 331 MB to merge and 196 MB to rewrite. Kept rows came from an anti join that ran twice, with a 143 MB broadcast, or with two more shuffles once that no longer fit.
Fix: Stored and new rows are dealt by place and year to as many tasks as their count calls for, and one window settles kept, updated and inserted. Only a place that would crowd a task still uses the partial aggregate and the anti join. Office keys are added after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1414 -> 1122 s, shuffle 12.86 -> 8.42 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 6826 -> 5104 s, shuffle 78.50 -> 51.38 GB, spill 1.52 -> 0.00 GB, read 18.45 -> 12.17 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 1007 -> 571 MB; with hot keys, at 1 GB of input CPU 1402 -> 1279 s, shuffle 11.13 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.45 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 520 -> 470 MB.

@@ -1,20 +1,25 @@
 """Applying a delivery to a stored fact: vote by vote, or a whole municipality and year at a time."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.numbers import sum_or_zero
-from tallymap.model import ORIGIN, VOTE_COLUMNS
+from tallymap.model import ORIGIN, PLACE_KEY, VOTE_COLUMNS
 from tallymap.operators.joins import lookup
-from tallymap.operators.scratch import materialize, stage
+from tallymap.operators.parallel import tasks_to_sort
+from tallymap.operators.scratch import materialize, materialize_measuring, stage
 from tallymap.sinks.tables import Table
 from tallymap.star.facts import municipality_keys, sums_by_municipality
-from tallymap.star.linking import link_votes, place_index, with_match_key
+from tallymap.star.linking import link_votes, place_index, totals_by_place_key, with_match_key
 
 FACT_COLUMNS = ("place_id", *VOTE_COLUMNS)
 SLICE = ("year", "municipality_key")
 VOTE_IDENTITY = ("place_id", "year", "round", "section", "office_key", "candidate_number")
 RECENCY = ("counted_at", *ORIGIN)
+# What a later count of a vote may change.
+_COUNT = ("office", "candidate", "votes")
 
 
 def recency(*carried: str) -> Column:
@@ -26,24 +31,24 @@ def upsert_counts(fact: Table, places: DataFrame, delivered: DataFrame) -> DataF
     """Let the latest linked row of each vote replace its stored rows; return the fact with each row's ``action``.
 
     Only the years in the delivery are compared and rewritten, and they are switched over in one step. Stored and
-    new rows meet in one aggregation, in which copies of a row collapse before the shuffle.
+    new rows meet in one shuffle by place and year, which keeps alike rows together for compression. A place that
+    would crowd its task is spread by vote instead, and its stored rows are then looked up among the replaced votes.
     """
-    is_delivered = _has_year_of(delivered)
-    stored = fact.read().select(*FACT_COLUMNS)
-    touched = with_match_key(stored.where(is_delivered), "office")
-    linked = link_votes(with_match_key(delivered, "office"), place_index(places))
-    latest = stage(
-        linked.select(*VOTE_IDENTITY, recency("office", "candidate", "votes").alias("arrival"))
-        .unionByName(touched.select(*VOTE_IDENTITY), allowMissingColumns=True)
-        .groupBy(*VOTE_IDENTITY)
-        .agg(F.max("arrival").alias("latest"), F.bool_or(F.isnull("arrival")).alias("was_stored"))
-        .where(F.isnotnull("latest"))
-        .select(*VOTE_IDENTITY, "latest.office", "latest.candidate", "latest.votes", "was_stored")
-    )
-    replaced = latest.where("was_stored").select(*VOTE_IDENTITY)
-    kept = lookup(touched, replaced, VOTE_IDENTITY, "left_anti", null_safe=True)
-    action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
-    merged = latest.select(*FACT_COLUMNS, action.alias("action")).unionByName(_marked_kept(kept))
+    contests = materialize(delivered.select("year", "office").distinct())
+    is_delivered = _has_year_of(contests)
+    stored, index = fact.read().select(*FACT_COLUMNS), materialize(place_index(places))
+    touched = stored.where(is_delivered).withColumn("is_new", F.lit(False))
+    linked = link_votes(delivered, index).withColumn("is_new", F.lit(True))
+    rows = linked.unionByName(touched, allowMissingColumns=True)
+    offices = materialize(contests.select("office").union(touched.select("office")).distinct())
+    keyed = partial(with_match_key, column="office", spellings=offices)
+
+    n_tasks, is_crowded = _tasks_by_place(touched, delivered, index)
+    by_place = _merge(keyed(rows.where(~is_crowded).repartition(n_tasks, "place_id", "year")))
+    settled = stage(by_place.unionByName(_latest_arrivals(keyed(rows.where(is_crowded)))))
+    replaced = settled.where(is_crowded & (F.col("action") == "updated")).select(*VOTE_IDENTITY)
+    kept = lookup(keyed(touched.where(is_crowded)), replaced, VOTE_IDENTITY, "left_anti", null_safe=True)
+    merged = settled.select(*FACT_COLUMNS, "action").unionByName(_marked_kept(kept))
     fact.replace_partitions(merged.drop("action"))
     return merged.unionByName(_marked_kept(stored.where(~is_delivered)))
 
@@ -62,6 +67,43 @@ def replace_slices(fact: Table, places: DataFrame, delivered: DataFrame) -> Data
     return summary
 
 
+def _tasks_by_place(stored: DataFrame, delivered: DataFrame, index: DataFrame) -> tuple[int, Column]:
+    """How many tasks the rows of both call for, and whether a row's place has over a quarter of a task's share.
+
+    Fewer than four places per task can have that many. They are told by their hashes, which are never null.
+    """
+    place_hash = F.xxhash64("place_id")
+    arriving = totals_by_place_key(delivered).join(index, list(PLACE_KEY)).select("place_id", "vote_rows")
+    both = arriving.unionByName(stored.select("place_id", F.lit(1).alias("vote_rows")))
+    counts = both.groupBy(place_hash.alias("place_hash")).agg(F.sum("vote_rows").alias("n_rows"))
+    counts, n_rows = materialize_measuring(counts, sum_or_zero("n_rows"))
+    n_tasks = tasks_to_sort(stored.sparkSession, n_rows)
+    crowded = counts.where(F.col("n_rows") > n_rows / n_tasks / 4).collect()
+    return n_tasks, place_hash.isin([row.place_hash for row in crowded])
+
+
+def _merge(rows: DataFrame) -> DataFrame:
+    """Each vote's latest new row, or all its stored rows if it has none."""
+    versions = rows.select(*VOTE_IDENTITY, "is_new", recency(*_COUNT).alias("version"))
+    latest_first = Window.partitionBy(*VOTE_IDENTITY).orderBy(F.desc("is_new"), F.desc("version"))
+    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    any_new, all_new = F.bool_or("is_new").over(whole), F.bool_and("is_new").over(whole)
+    action = F.when(~any_new, "kept").when(F.row_number().over(latest_first) == 1, _arrival_action(all_new))
+    judged = versions.withColumn("action", action).where(F.isnotnull("action"))
+    return judged.select(*VOTE_IDENTITY, *(f"version.{name}" for name in _COUNT), "action")
+
+
+def _latest_arrivals(rows: DataFrame) -> DataFrame:
+    """Each vote's latest new row. The rows of a vote collapse before the shuffle, however many there are."""
+    latest = F.max(F.when(F.col("is_new"), recency(*_COUNT))).alias("latest")
+    votes = rows.groupBy(*VOTE_IDENTITY).agg(latest, _arrival_action(F.bool_and("is_new")).alias("action"))
+    return votes.where(F.isnotnull("latest")).select(*VOTE_IDENTITY, *(f"latest.{name}" for name in _COUNT), "action")
+
+
+def _arrival_action(all_new: Column) -> Column:
+    return F.when(all_new, "inserted").otherwise("updated")
+
+
 def _compare_slices(stored: DataFrame, places: DataFrame, linked: DataFrame) -> DataFrame:
     old = stored.select("place_id", "year", F.lit(1).alias("old_rows"), F.col("votes").alias("old_votes"))
     old = sums_by_municipality(old, places, ["year"], "left")

@@ -111,6 +111,25 @@ def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, awkward_dir, tmp
     assert_same_rows(rows(fact.read()), rows(merged.drop("action")))
 
 
+@pytest.mark.parametrize("n_others", [0, 2000], ids=["crowded place", "usual place"])
+def test_an_upsert_matches_nulls_and_keeps_the_repeats_that_it_does_not_replace(spark, tmp_path, n_others):
+    # All rows are made up for the test.
+    nulls, others = (None,) * 5, [(10 + n, None, 1, 1, "Senador", 11, "ANA", 1) for n in range(n_others)]
+    repeats = [(1, None, 1, 1, "Senador", 11, "ANA", 2), (None, *nulls, None, 3)] * 2
+    stored = [*others, *repeats, (1, *nulls, "OLD", 4), (1, None, None, None, " ", None, None, 5)]
+    votes = [("a.csv", 1, *nulls, "EARLY", 2**62), *[("a.csv", 2, *nulls, None, 2**62)] * 2]
+    votes += [("a.csv", 3, None, 1, 2, "SENADOR", 11, "ANA", None)]
+    data_dir = samples.write_tables(
+        tmp_path,
+        stored_places=[(1, *[None] * 7)],
+        stored_votes=stored,
+        raw_votes=[(*vote, None, None, None) for vote in votes],
+    )
+    expected = [(1, *nulls, None, 2**62, "updated"), (1, None, 1, 2, "SENADOR", 11, "ANA", None, "inserted")]
+    expected += [(*row, "kept") for row in others + repeats]
+    assert_same_rows(rows(jobs.upsert_vote_counts(spark, data_dir)), expected)
+
+
 def test_a_reissue_leaves_other_years_in_place(spark, data_dir, tmp_path, stopping_before_commit):
     fact = Star(spark, tmp_path).votes
     with stopping_before_commit("votes", nth=2):
