stream_append_fact: write both tables without sorting the batch

Symptom: Each task held all rows of its input split before writing any, and spilled them once the files were large.
Evidence: The sink sorted whole rows by a partition column that has two values, fact or quarantine. That sort held 253 MB in a task at 10 times sf0.1; on a copy with twice the rows in larger files it held 538 MB and spilled 522 MB.
Fix: While the stream runs, a task keeps one file open for each table and writes rows as they come. The session's setting is restored afterwards; the layout and the single commit for both tables stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 832 s, shuffle 0.07 -> 0.07 GB, spill 2.24 -> 0.00 GB, read 0.58 -> 0.56 GB, longest task 64 -> 60 s, peak JVM execution memory of a task 923 -> 101 MB; at 6 GB of input CPU 6173 -> 5966 s, shuffle 44.88 -> 44.88 GB, spill 24.21 -> 0.00 GB, read 5.72 -> 5.72 GB, longest task 52 -> 53 s, peak JVM execution memory of a task 1346 -> 742 MB; with hot keys, at 1 GB of input CPU 870 -> 854 s, shuffle 0.07 -> 0.07 GB, spill 2.45 -> 0.00 GB, read 0.60 -> 0.58 GB, longest task 66 -> 63 s, peak JVM execution memory of a task 923 -> 84 MB.

@@ -14,7 +14,7 @@ from tallymap.sources.csv_files import file_report, is_usable
 from tallymap.star.dimension import first_listings
 from tallymap.star.linking import place_index, rarer_spellings, with_place_key
 from tallymap.star.spellings import MatchKeys
-from tallymap.streaming.runtime import Arrivals, Pace, append_batch, has_batch, resume, run
+from tallymap.streaming.runtime import Arrivals, Pace, append_batch, has_batch, resume, run, writing_unsorted
 
 
 def append_fact(delivered: DataFrame, places: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -28,7 +28,8 @@ def append_fact(delivered: DataFrame, places: DataFrame, folder: str, pace: Pace
     rows = lookup(with_place_key(delivered), place_index(places), PLACE_KEY, "left").drop(*PLACE_KEY)
     rows = rows.withColumn("table", F.when(is_linked, "votes").otherwise("quarantine"))
     writer = rows.writeStream.format("parquet").partitionBy("table").option("path", loaded)
-    resume(writer, folder, pace, storage.exists(loaded))
+    with writing_unsorted(spark, n_partitions=2):
+        resume(writer, folder, pace, storage.exists(loaded))
     return spark.read.schema(rows.schema).parquet(loaded).groupBy("source_file").agg(
         F.count_if(is_linked).alias("fact_rows"),
         F.count_distinct("place_id").alias("n_places"),

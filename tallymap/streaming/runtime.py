@@ -1,6 +1,7 @@
 """File streams, and running them so that each batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -16,6 +17,7 @@ from tallymap.sinks.tables import Table
 from tallymap.sources.files import Archive, FileSet, Folder
 
 SWEEP_SECONDS = 60
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _PROGRESS = "_stream"
 
 
@@ -141,6 +143,24 @@ def resume(
         query.stop()
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Within the block a task keeps a file open for each of ``n_partitions``, instead of sorting its rows by them.
+
+    A file sink reads this setting from the session for every batch, so the block must last as long as the stream.
+    Spark sorts again as soon as the limit is reached, which must therefore be above the number of partitions.
+    """
+    chosen = spark.conf.get(OPEN_FILES_SETTING, None)
+    spark.conf.set(OPEN_FILES_SETTING, max(int(chosen or 0), n_partitions + 1))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(OPEN_FILES_SETTING)
+        else:
+            spark.conf.set(OPEN_FILES_SETTING, chosen)
+
+
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, pace: Pace) -> DataFrame:
     path = datasets.table_path(data_dir, name)
     if storage.exists(path) and not storage.is_folder(path):

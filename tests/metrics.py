@@ -10,6 +10,7 @@ class Stage(NamedTuple):
     rows_written: int
     rows_shuffled: int
     bytes_shuffled: int
+    bytes_held: int
 
 
 @contextmanager
@@ -21,12 +22,18 @@ def recording_stages(spark):
         yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    stages.extend(stages_of(spark, group))
+
+
+def stages_of(spark, group):
+    """The stages of a job group. That of a streaming query is named by its run id."""
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
     for ran in map(store.lastStageAttempt, numbers):
         shuffled = ran.shuffleWriteRecords(), ran.shuffleWriteBytes()
-        stages.append(Stage(ran.inputRecords(), ran.outputRecords(), *shuffled))
+        yield Stage(ran.inputRecords(), ran.outputRecords(), *shuffled, ran.peakExecutionMemory())
 
 
 def run(frame):

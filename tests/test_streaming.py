@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallymap import datasets
 from tallymap.catalog import jobs
@@ -14,11 +15,11 @@ from tallymap.operators.joins import BROADCAST_SETTING
 from tallymap.sinks.tables import Table
 from tallymap.streaming import intake
 from tallymap.streaming.jobs import stream_append_fact, stream_link_waiting_votes, stream_vote_files
-from tallymap.streaming.runtime import Pace
+from tallymap.streaming.runtime import OPEN_FILES_SETTING, Pace
 from tallymap.streaming.tallies import live_counts, results_table
 from tests import brute_force, samples
 from tests.expectations import assert_as_stated, assert_same_rows, rows
-from tests.metrics import recording_stages
+from tests.metrics import recording_stages, stages_of
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 # Each stream, and the table that its batches write last, unless Spark alone commits them.
@@ -148,6 +149,39 @@ def test_no_row_is_lost_if_the_dimension_changes_before_a_replay(spark, tmp_path
     assert rows(stream_append_fact(spark, str(tmp_path), str(tmp_path / "out"))) == [("a.csv", 0, 0, 0, 1, 5)]
 
 
+def test_appended_rows_reach_their_two_tables_without_a_sort(spark, tmp_path, monkeypatch):
+    def noting(writer):
+        started.append((start(writer), int(spark.conf.get(OPEN_FILES_SETTING))))
+        return started[-1][0]
+
+    start, started = DataStreamWriter.start, []
+    monkeypatch.setattr(DataStreamWriter, "start", noting)
+    places = [(place_id, "Escola", "9", "Vila", None, None, None, None) for place_id in (2, 1)]
+    votes = [vote(1, "Escola"), vote(2, None), ("a.csv", 3, *[None] * 10)] * 100
+    data_dir = samples.write_tables(tmp_path, stored_places=places, raw_votes=votes)
+    assert rows(stream_append_fact(spark, data_dir, str(tmp_path / "out"))) == [("a.csv", 100, 1, 500, 200, 500)]
+    written = spark.read.parquet(str(tmp_path / "out/loaded")).groupBy("table", "place_id").count()
+    assert_same_rows(rows(written), [("votes", 1, 100), ("quarantine", None, 200)])
+
+    # The broadcast places take one page of memory, and a sort would take another.
+    [(query, open_files)] = started
+    page = spark.sparkContext._jsc.sc().env().memoryManager().pageSizeBytes()
+    assert 0 < max(stage.bytes_held for stage in stages_of(spark, str(query.runId))) < 2 * page
+    assert open_files > written.count()
+
+
+@pytest.mark.parametrize("chosen", [None, "1"])
+def test_a_stopped_append_leaves_the_session_as_it_was(spark, tmp_path, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(OPEN_FILES_SETTING, chosen)
+    samples.write_table(tmp_path, "stored_places", [])
+    samples.write_table(tmp_path, "raw_votes", [vote(1, "Escola")], 0)
+    with failing_to_read(tmp_path, part=0):
+        stream_append_fact(session, str(tmp_path))
+    assert session.conf.get(OPEN_FILES_SETTING, None) == chosen
+
+
 def test_a_watched_folder_ingests_each_file_once(spark, awkward_tables, awkward_dir, tmp_path, stopping_before_commit):
     def run():
         return stream_vote_files(spark, str(tmp_path), str(tmp_path / "out"), Pace(files_per_batch=3))
